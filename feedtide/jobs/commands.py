@@ -1,0 +1,267 @@
+"""The jobs' command-line entry points."""
+
+from __future__ import annotations
+
+import os
+import time
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedtide.jobs.archive import archive_job, read_archive
+from feedtide.jobs.backfill import backfill, history_table
+from feedtide.jobs.dashboard import feed_to_panels, refresh
+from feedtide.jobs.ingest import DELETE_TOPIC, POST_TOPIC, ingest_job
+from feedtide.jobs.quarantine import Quarantine
+from feedtide.jobs.trend_tables import PrintedOutput, StoredOutput, TrendSettings, trend_job
+from feedtide.operators.countries import TRACKED_COUNTRY, CountryTagger
+from feedtide.operators.keywords import TRACKED_KEYWORDS
+from feedtide.operators.windows import SLIDING, Windows
+from feedtide.sources.layout import POST_LAYOUT
+from feedtide.sources.tables import read_timed_posts, stream_table, table_schema
+from feedtide.sources.topics import CapturedTopic, FolderTopic, KafkaTopic, Topic, WritableTopic
+from feedtide.storage.files import SharedPath
+from feedtide.storage.results import FolderStore, JdbcStore, ResultStore
+from feedtide.storage.scratch import scratch_folder
+from feedtide.streaming.group import ROCKSDB_STATE, TRIGGER_PERIOD, StreamGroup
+
+PASSWORD_VARIABLE = "FEEDTIDE_DB_PASSWORD"
+
+
+class UsageError(ValueError):
+    """The options given do not fit together."""
+
+
+@dataclass(frozen=True)
+class Command:
+    """A named job, and the groups of options that it takes. Its help is the docstring of ``run``."""
+
+    name: str
+    run: Callable[[SparkSession, Namespace], object]
+    options: Sequence[Callable[[ArgumentParser], None]]
+
+
+def _feed_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--feed-dir", required=True, help="data folder with the posts and delete_notices tables")
+    parser.add_argument("--keywords", nargs="+", default=TRACKED_KEYWORDS, help="keep posts with any of these")
+    parser.add_argument("--delete-topic", default=DELETE_TOPIC, help="topic of the delete notices")
+
+
+def _broker_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--topic", default=POST_TOPIC, help="topic of the posts")
+    parser.add_argument("--bootstrap-servers", help="Kafka brokers, as host:port")
+    parser.add_argument("--topics-dir", help="folder with a subfolder of JSON lines per topic, in place of Kafka")
+    parser.add_argument("--max-per-batch", type=int, help="most Kafka records, or files, in one micro-batch")
+
+
+def _capture_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--capture", help="Parquet capture of the topic, in place of Kafka")
+
+
+def _layout_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--layout", default=POST_LAYOUT, help="layout file; a relative path starts in the package")
+
+
+def _gazetteer_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--gazetteer", help="Parquet table of place names")
+
+
+def _count_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--country", default=TRACKED_COUNTRY, help="country that has its own hashtag count")
+    parser.add_argument("--window", type=int, default=SLIDING.size, help="length of a window, in seconds")
+    parser.add_argument("--slide", type=int, default=SLIDING.slide, help="seconds between window starts")
+    parser.add_argument("--delay", type=int, default=SLIDING.delay, help="seconds to wait for late posts")
+
+
+def _store_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--db-url", help="JDBC URL of the database that holds the result tables")
+    parser.add_argument("--db-user", help=f"database user; the password is read from ${PASSWORD_VARIABLE}")
+    parser.add_argument("--results-dir", help="folder that holds the result tables, in place of a database")
+
+
+def _state_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--state-dir", help="shared folder for the job's progress; reuse it to resume")
+
+
+def _window_state_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--state-partitions", type=int, help="partitions of each count's state, fixed at first start")
+    parser.add_argument("--rocksdb", action="store_true", help="keep open windows in RocksDB, not on the heap")
+
+
+def _trigger_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--period", type=float, default=TRIGGER_PERIOD, help="seconds between micro-batches")
+    parser.add_argument("--once", action="store_true", help="process what is there and stop")
+
+
+def _dry_run_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--dry-run", action="store_true", help="print the outputs; touch no table or saved state")
+    parser.add_argument("--print-rows", type=int, default=20, help="rows to print per batch in a dry run")
+
+
+def _range_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--as-of", type=_epoch_seconds, help="ISO time that stands for now; UTC unless it has an offset")
+    parser.add_argument("--range-from", type=_epoch_seconds, help="start of the series; else an hour before its end")
+    parser.add_argument("--range-to", type=_epoch_seconds, help="end of the series; else now")
+
+
+def _output_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output-dir", required=True, help="folder that the job keeps its table in")
+
+
+def _backfill_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--archive-dir", help="archive of tagged posts")
+    source.add_argument("--feed-dir", help="data folder with the posts table; needs --gazetteer")
+    parser.add_argument("--dates", nargs="+", type=date.fromisoformat, help="UTC dates to replace; else all")
+
+
+def _epoch_seconds(text: str) -> int:
+    moment = datetime.fromisoformat(text)
+    return int(moment.replace(tzinfo=moment.tzinfo or timezone.utc).timestamp())
+
+
+def _one_of(args: Namespace, *names: str) -> str:
+    """The name of the one option among these that was given."""
+    given = [name for name in names if getattr(args, name)]
+    if len(given) != 1:
+        flags = " or ".join(f"--{name.replace('_', '-')}" for name in names)
+        raise UsageError(f"give {'just one of ' if given else ''}{flags}")
+    return given[0]
+
+
+def _named_topic(args: Namespace, name: str) -> WritableTopic:
+    if _one_of(args, "bootstrap_servers", "topics_dir") == "topics_dir":
+        return FolderTopic(f"{args.topics_dir}/{name}", args.max_per_batch)
+    return KafkaTopic(args.bootstrap_servers, name, args.max_per_batch)
+
+
+def _source_topic(args: Namespace) -> Topic:
+    if _one_of(args, "bootstrap_servers", "topics_dir", "capture") == "capture":
+        return CapturedTopic(args.capture, args.max_per_batch)
+    return _named_topic(args, args.topic)
+
+
+def _store(spark: SparkSession, args: Namespace) -> ResultStore:
+    if _one_of(args, "db_url", "results_dir") == "results_dir":
+        return FolderStore(SharedPath(spark, args.results_dir))
+    return JdbcStore(spark, args.db_url, args.db_user, os.environ.get(PASSWORD_VARIABLE))
+
+
+def _state(spark: SparkSession, args: Namespace) -> SharedPath:
+    return SharedPath(spark, getattr(args, _one_of(args, "state_dir")))
+
+
+def _tagger(spark: SparkSession, args: Namespace) -> CountryTagger:
+    return CountryTagger(spark.read.schema(table_schema("gazetteer")).parquet(getattr(args, _one_of(args, "gazetteer"))))
+
+
+def _windows(args: Namespace) -> Windows:
+    return Windows(args.window, args.slide, args.delay)
+
+
+def _trend_settings(args: Namespace) -> TrendSettings:
+    stream_settings = ROCKSDB_STATE if args.rocksdb else {}
+    return TrendSettings(args.layout, args.country, _windows(args), args.state_partitions, stream_settings)
+
+
+def _feed_and_topics(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame, WritableTopic, WritableTopic]:
+    return (
+        stream_table(spark, args.feed_dir, "posts"),
+        stream_table(spark, args.feed_dir, "delete_notices"),
+        _named_topic(args, args.topic),
+        _named_topic(args, args.delete_topic),
+    )
+
+
+def _run_group(group: StreamGroup, args: Namespace) -> None:
+    if args.once:
+        group.catch_up()
+    else:
+        group.serve(args.period)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Publish the posts on the tracked keywords, and all delete notices, to their topics."""
+    _run_group(ingest_job(*_feed_and_topics(spark, args), _state(spark, args), args.keywords), args)
+
+
+def _trends(spark: SparkSession, args: Namespace) -> StoredOutput | PrintedOutput:
+    """Count the topic's posts, hashtags and countries, and keep the five result tables up to date."""
+    if args.dry_run:
+        output, state = PrintedOutput(args.print_rows), scratch_folder(spark, "dry-run")
+    else:
+        output, state = StoredOutput(_store(spark, args)), _state(spark, args)
+    _run_group(trend_job(_source_topic(args), _tagger(spark, args), output, state, _trend_settings(args)), args)
+    return output
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the five panels from the result tables."""
+    as_of = int(time.time()) if args.as_of is None else args.as_of
+    return refresh(_store(spark, args), as_of, args.range_from, args.range_to).orderBy("row_no", "panel")
+
+
+def _all_stages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run ingest, trends and dashboard once, one after the other."""
+    stages = (*_feed_and_topics(spark, args), _tagger(spark, args), _store(spark, args), _state(spark, args))
+    return feed_to_panels(*stages, args.keywords, _trend_settings(args)).orderBy("row_no", "panel")
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Parse and country-tag the topic into an archive by event date and hour."""
+    archive = SharedPath(spark, args.output_dir)
+    _run_group(archive_job(_source_topic(args), _tagger(spark, args), archive, _state(spark, args), args.layout), args)
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Sort the topic's new records into accepted and rejected ones, and count the rejected by reason."""
+    quarantine = Quarantine(_source_topic(args), SharedPath(spark, args.output_dir), _state(spark, args), args.layout)
+    quarantine.catch_up()
+    return quarantine.rejected().groupBy("reason").count()
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the history of the five counts from stored posts."""
+    if args.archive_dir:
+        posts = read_archive(SharedPath(spark, args.archive_dir))
+    else:
+        posts = _tagger(spark, args).tag(read_timed_posts(spark, args.feed_dir))
+    backfill(posts, history_table(SharedPath(spark, args.output_dir)), args.dates, args.country, _windows(args))
+
+
+_READING = (_broker_options, _capture_options, _layout_options, _state_options)
+_COUNTING = (_gazetteer_options, _count_options, _window_state_options, _store_options)
+
+JOB_COMMANDS = (
+    Command("ingest", _ingest, (_feed_options, _broker_options, _state_options, _trigger_options)),
+    Command("trends", _trends, (*_READING, *_COUNTING, _trigger_options, _dry_run_options)),
+    Command("dashboard", _dashboard, (_store_options, _range_options)),
+    Command("all", _all_stages, (_feed_options, _broker_options, _layout_options, _state_options, *_COUNTING)),
+    Command("archive", _archive, (*_READING, _gazetteer_options, _output_options, _trigger_options)),
+    Command("quarantine", _quarantine, (*_READING, _output_options)),
+    Command("backfill", _backfill, (_backfill_options, _gazetteer_options, _count_options, _output_options)),
+)
+
+
+def build_parser(commands: Sequence[Command] = JOB_COMMANDS) -> ArgumentParser:
+    """A parser whose result has ``run``, the chosen command's function."""
+    parser = ArgumentParser(prog="feedtide", description="Trend analytics over a feed of social-media posts.")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for command in commands:
+        purpose = command.run.__doc__
+        subparser = subparsers.add_parser(
+            command.name, help=purpose, description=purpose, formatter_class=ArgumentDefaultsHelpFormatter
+        )
+        subparser.set_defaults(run=command.run)
+        for add_options in command.options:
+            add_options(subparser)
+    return parser
+
+
+def run_command(spark: SparkSession, argv: Sequence[str]):
+    """Run a job from its command line in an existing session, and give its result."""
+    args = build_parser().parse_args(argv)
+    return args.run(spark, args)
