@@ -1,0 +1,14 @@
+"""Every query whose result is stated in SQL gives exactly that result."""
+
+from __future__ import annotations
+
+import pytest
+
+from feedtide.plans import catalog, has_sql, sql_statement
+from tests.comparing import assert_same_table, run_sql
+
+
+@pytest.mark.parametrize("name", [name for name in catalog() if has_sql(name)])
+def test_on_the_sample_tables(spark, samples, name):
+    data_dir = str(samples / "sf0.001")
+    assert_same_table(catalog()[name](spark, data_dir).toArrow(), run_sql(sql_statement(name), data_dir))
