@@ -1,7 +1,7 @@
 """The few helpers that run in Python workers, on Arrow batches.
 
 This module imports nothing else from the package and travels to the workers by value, so executors
-need pyarrow but no installed copy of the library.
+need pyarrow and pyahocorasick but no installed copy of the library.
 """
 
 from __future__ import annotations
@@ -9,23 +9,16 @@ from __future__ import annotations
 import json
 import sys
 import unicodedata
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    int: "integer",
-    float: "number",
-    type(None): "null",
-}
+_JSON_SCALARS = {str: "string", bool: "boolean", int: "integer", float: "number", type(None): "null"}
 
 Place = tuple[str, bool]
 
@@ -60,55 +53,99 @@ def _best_place(words: list[str], places: Mapping[str, Place], longest: Mapping[
     return first_implied
 
 
+def matching_topics(texts: pa.Array, keywords: Automaton) -> pa.Array:
+    """For each searchable text, the ``(topic, keywords)`` that it holds as whole words.
+
+    The automaton (Aho and Corasick, 1975) finds all keywords in one pass over a text, however many
+    there are. Its value for a keyword is ``(keyword, topics)``.
+    """
+    routes = []
+    for text in texts.fill_null("").to_pylist():
+        found = {entry for end, entry in keywords.iter(text) if _stands_alone(text, end + 1 - len(entry[0]), end + 1)}
+        by_topic = defaultdict(list)
+        for keyword, topics in sorted(found):
+            for topic in topics:
+                by_topic[topic].append(keyword)
+        routes.append(list(by_topic.items()))
+    return pa.array(routes, pa.list_(pa.struct([("topic", pa.string()), ("keywords", pa.list_(pa.string()))])))
+
+
+def _stands_alone(text: str, start: int, stop: int) -> bool:
+    for neighbour in text[max(start - 1, 0) : start] + text[stop : stop + 1]:
+        if neighbour == "_" or unicodedata.category(neighbour)[0] in "LMN":
+            return False
+    return True
+
+
 def compatibility_forms(texts: pa.Array) -> pa.Array:
     """Each text in Unicode normal form NFKC."""
     return pa.array([text and unicodedata.normalize("NFKC", text) for text in texts.to_pylist()], pa.string())
 
 
 def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each batch of ``(payload, received_micros)`` to one row per field path and JSON type."""
+    """Reduce each batch of ``(payload, received_micros)`` to one row per field path and JSON type.
+
+    Payloads come in few shapes, so they are counted by shape and each shape is walked only once.
+    """
+    decoder = json.JSONDecoder(object_hook=_object_shape, parse_constant=_reject_constant)
     for batch in batches:
-        records: Counter[tuple[str, str]] = Counter()
-        first_seen = {}
-        for payload, received in zip(*batch.sort_by("received_micros").to_pydict().values()):
-            fields = _fields(payload)
-            records.update(fields.keys())
-            if len(records) > len(first_seen):
-                for field, parent in fields.items():
-                    first_seen.setdefault(field, (received, parent))
-        if records:
+        arrivals = defaultdict(list)
+        for payload, received in zip(*batch.to_pydict().values()):
+            try:
+                shape = decoder.decode(payload.decode("utf-8"))
+            except (ValueError, RecursionError):
+                continue
+            if isinstance(shape, tuple):
+                arrivals[shape].append(received)
+
+        fields = {}
+        for shape, times in arrivals.items():
+            earliest = min(times)
+            for field, parent in _fields(shape).items():
+                _, records, first = fields.get(field, (parent, 0, earliest))
+                fields[field] = (parent, records + len(times), min(first, earliest))
+        if fields:
             yield pa.RecordBatch.from_pylist(
                 [
                     {
                         "path": _encodable(path),
                         "json_type": json_type,
                         "parent": _encodable(parent),
-                        "records": records[path, json_type],
-                        "received_micros": received,
+                        "records": records,
+                        "received_micros": first,
                     }
-                    for (path, json_type), (received, parent) in first_seen.items()
+                    for (path, json_type), (parent, records, first) in fields.items()
                 ]
             )
 
 
-def _fields(payload: bytes) -> dict[tuple[str, str], str]:
-    """Each ``(path, JSON type)`` in a payload with its parent's path; nothing unless it is an object."""
-    try:
-        root = json.loads(payload.decode("utf-8"), parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return {}
-    if not isinstance(root, dict):
-        return {}
+def _object_shape(members: dict) -> tuple:
+    """An object as ``(keys, shapes of their values)``. The decoder calls this from the inside out."""
+    return tuple(members), tuple(_shapes(members.values()))
+
+
+def _shapes(values: Iterable) -> list:
+    """A scalar's shape is its type, and an array's the set of its elements' shapes."""
+    return [
+        value if (kind := type(value)) is tuple else frozenset(_shapes(value)) if kind is list else kind
+        for value in values
+    ]
+
+
+def _fields(root: tuple) -> dict[tuple[str, str], str]:
+    """Each ``(path, JSON type)`` in an object's shape, with its parent's path."""
     fields = {}
-    pending = [(key, value, "") for key, value in root.items()]
+    pending = [(key, shape, "") for key, shape in zip(*root)]
     while pending:
-        path, value, parent = pending.pop()
-        kind = type(value)
-        fields[path, _JSON_TYPES[kind]] = parent
-        if kind is dict:
-            pending += [(f"{path}.{key}", child, path) for key, child in value.items()]
-        elif kind is list:
-            pending += [(f"{path}[]", child, path) for child in value]
+        path, shape, parent = pending.pop()
+        if isinstance(shape, tuple):
+            fields[path, "object"] = parent
+            pending += [(f"{path}.{key}", child, path) for key, child in zip(*shape)]
+        elif isinstance(shape, frozenset):
+            fields[path, "array"] = parent
+            pending += [(f"{path}[]", child, path) for child in shape]
+        else:
+            fields[path, _JSON_SCALARS[shape]] = parent
     return fields
 
 

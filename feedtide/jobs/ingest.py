@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.operators.keywords import TRACKED_KEYWORDS, filter_by_keywords, route_by_keywords
+from feedtide.operators.keywords import TRACKED_KEYWORDS, KeywordRouter, filter_by_keywords
 from feedtide.operators.parsing import decode_feed, encode_feed
 from feedtide.sources.layout import load_layout
 from feedtide.sources.topics import FolderTopic, WritableTopic
@@ -44,7 +44,7 @@ def publish_subscriptions(posts: DataFrame, subscriptions: DataFrame, folder: Sh
 
     A topic whose name would not survive as a folder name is filed under a digest of it.
     """
-    routed = route_by_keywords(posts, subscriptions)
+    routed = KeywordRouter(subscriptions).route(posts)
     output = F.when(F.col("topic").rlike(_PLAIN_TOPIC_NAME), F.col("topic")).otherwise(F.sha2("topic", 256))
     routed.withColumn("output", output).write.partitionBy("output").parquet(str(folder))
     return folder.spark.read.schema(routed.schema).parquet(str(folder)).drop("output")

@@ -16,6 +16,9 @@ from feedtide.storage.scratch import Stored
 _FEATURE_STRETCHES = ((1, 1), (2, 3), (4, 6), (7, 12))
 _LOOKBACK = _FEATURE_STRETCHES[-1][1]
 _MIN_TRAINING_ROWS = 10
+_REWEIGHTINGS = 4
+# Counts are whole numbers, so a smaller error than this earns an example no more weight.
+_LEAST_ERROR = 0.5
 
 
 def backtest(posts: DataFrame, period: int = 10 * MINUTE, test_periods: int = 6, min_uses: int = 10) -> DataFrame:
@@ -73,8 +76,16 @@ def _examples(posts: DataFrame, period: int, first: int, last: int, min_uses: in
 
 
 def _fit(training: DataFrame) -> Column:
-    """The prediction of one linear model for all hashtags. Huber's loss keeps bursts from dominating the fit."""
-    regression = LinearRegression(labelCol="actual", loss="huber", fitIntercept=False, maxIter=20, tol=1e-4)
-    model = regression.fit(training.select("actual", array_to_vector(F.col("features")).alias("features")))
-    weighted = sum(F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
-    return F.greatest(weighted, F.lit(0.0))
+    """The prediction of one linear model for all hashtags, fitted for the least absolute error.
+
+    Plain least squares would let a single burst decide the fit. So each fit weighs an example by the
+    inverse of its error under the one before, starting from the guess that the last period repeats.
+    """
+    regression = LinearRegression(labelCol="actual", weightCol="weight", solver="normal", fitIntercept=False)
+    predicted = F.col("features")[0]
+    for _ in range(_REWEIGHTINGS):
+        weight = 1 / F.greatest(F.abs(F.col("actual") - predicted), F.lit(_LEAST_ERROR))
+        examples = training.withColumn("weight", weight).withColumn("features", array_to_vector(F.col("features")))
+        coefficients = regression.fit(examples).coefficients
+        predicted = sum(F.col("features")[i] * float(coefficient) for i, coefficient in enumerate(coefficients))
+    return F.greatest(predicted, F.lit(0.0))

@@ -1,22 +1,31 @@
-"""Themes learned from post texts, so that posts without hashtags also show in the trends."""
+"""Themes learned from post texts, so that posts without hashtags also show in the trends.
+
+A post is short and about one thing, so each gets a single theme: its cluster under spherical k-means
+on term weights (Dhillon and Modha, 2001). The model's size is themes times vocabulary, whatever the data.
+"""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.evaluation import let
 from feedtide.functions.text import searchable
 from feedtide.operators.windows import SLIDING, Windows, window_counts
-from feedtide.storage.scratch import cached
 
-# Links, mentions, the retweet mark and HTML escapes say nothing about a post's subject.
-_MARKUP = r"https?://\S+|@\w+|^rt |&\w+;"
-_TERM = r"[\p{L}\p{M}]{2,}"
+# Links, mentions, the retweet mark and HTML escapes say nothing about a post's subject, and capture nothing.
+_MARKUP_OR_TERM = r"https?://\S+|@\w+|^rt |&\w+;|([\p{L}\p{M}]{2,})"
+# Every post holds this term, at next to no weight, because a vector of zeros has no direction.
+_BLANK = ""
+
+
+def with_terms(posts: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``terms``, its distinct words."""
+    words = F.regexp_extract_all(searchable(F.coalesce("text", F.lit(""))), F.lit(_MARKUP_OR_TERM), 1)
+    return posts.withColumn("terms", F.array_union(words, F.array(F.lit(_BLANK)))).drop("text")
 
 
 def learn_themes(
@@ -25,63 +34,67 @@ def learn_themes(
     vocabulary_size: int = 20_000,
     min_posts: int = 3,
     max_share: float = 0.1,
-    iterations: int = 16,
+    iterations: int = 10,
     seed: int = 0,
 ) -> PipelineModel | None:
-    """Fit a topic model to the posts' ``text``, or give None if no term is common enough to learn from.
+    """Cluster posts by their ``terms``, or give None if no term is common enough to learn from.
 
     The vocabulary is the commonest terms that occur in ``min_posts`` posts but in no more than
-    ``max_share`` of them; commoner ones are function words or the tracked keyword itself. The model
-    is online LDA (Hoffman et al., 2010), whose size is themes times vocabulary whatever the data.
+    ``max_share`` of them; commoner ones are function words or the tracked keyword itself.
     """
-    terms = posts.select(_terms().alias("terms"))
+    post_count = posts.count()
     commonest = (
-        terms.select(F.explode("terms").alias("term"))
+        posts.select(F.explode("terms").alias("term"))
+        .where(F.col("term") != _BLANK)
         .groupBy("term")
         .count()
-        .where(F.col("count").between(min_posts, max_share * posts.count()))
+        .where(F.col("count").between(min_posts, max_share * post_count))
         .orderBy(F.desc("count"), "term")
         .limit(vocabulary_size)
+        .toArrow()
+        .to_pydict()
     )
-    vocabulary = commonest.toArrow()["term"].to_pylist()
-    if not vocabulary:
+    if not commonest["term"]:
         return None
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    # The mini-batches add up to two passes over the posts.
-    lda = LDA(k=themes, maxIter=iterations, subsamplingRate=min(2 / iterations, 1.0), learningOffset=1.0, seed=seed)
-    with cached(vectorizer.transform(terms).select("features")) as vectors:
-        return PipelineModel([vectorizer, lda.setOptimizeDocConcentration(False).fit(vectors)])
+    rarity = np.log((post_count + 1) / np.array([*commonest["count"], post_count]))
+    weighting = [
+        CountVectorizerModel.from_vocabulary([*commonest["term"], _BLANK], inputCol="terms", outputCol="known_terms"),
+        ElementwiseProduct(scalingVec=rarity, inputCol="known_terms", outputCol="features"),
+    ]
+    clustering = KMeans(k=themes, distanceMeasure="cosine", maxIter=iterations, seed=seed)
+    examples = PipelineModel(weighting).transform(posts).where(_has_known_term()).select("features")
+    return PipelineModel([*weighting, clustering.fit(examples)])
 
 
 def with_theme(posts: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add each post's main ``theme_no``; null if its text has no term of the vocabulary."""
+    """Add each post's ``theme_no``; null if none of its ``terms`` is in the vocabulary. Works on a stream."""
     if model is None:
         return posts.withColumn("theme_no", F.lit(None).cast("int"))
-
-    def strongest(shares: Column) -> Column:
-        return F.when(F.array_max(shares) > 0, F.array_position(shares, F.array_max(shares)).cast("int") - 1)
-
-    scored = model.transform(posts.withColumn("terms", _terms()))
-    return scored.select(*posts.columns, let(vector_to_array(F.col("topicDistribution")), strongest).alias("theme_no"))
+    theme_no = F.when(_has_known_term(), F.col("prediction"))
+    return model.transform(posts).select(*posts.columns, theme_no.alias("theme_no"))
 
 
 def theme_names(model: PipelineModel | None, terms_per_name: int = 5) -> list[str]:
     """Each theme's weightiest terms, in the order of the theme numbers."""
     if model is None:
         return []
-    vectorizer, lda = model.stages
+    vectorizer, _, clustering = model.stages
     vocabulary = vectorizer.vocabulary
-    weightiest = (-lda.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:terms_per_name]
-    return [" ".join(vocabulary[term] for term in terms) for terms in weightiest.T]
+
+    def name(weights: np.ndarray) -> str:
+        weightiest = np.argsort(-weights, kind="stable")[:terms_per_name]
+        return " ".join(vocabulary[term] for term in weightiest if weights[term] > 0).strip()
+
+    return [name(center) for center in clustering.clusterCenters()]
 
 
 def theme_counts(posts: DataFrame, model: PipelineModel | None, windows: Windows = SLIDING) -> DataFrame:
     """Posts per window and theme, and how many of them no hashtag count would have shown."""
-    themed = with_theme(posts.select("event_time", "text", "hashtags"), model)
     untagged = F.coalesce(F.size("hashtags") <= 0, F.lit(True))
+    themed = with_theme(posts.select("event_time", "terms", untagged.alias("untagged")), model)
     names = F.lit(theme_names(model)).cast("array<string>")
     return (
-        window_counts(themed.withColumn("untagged", untagged), windows, ["theme_no", "untagged"])
+        window_counts(themed, windows, ["theme_no", "untagged"])
         .groupBy("window_start", "window_end", "theme_no")
         .agg(
             F.get(names, F.col("theme_no")).alias("theme"),
@@ -91,6 +104,5 @@ def theme_counts(posts: DataFrame, model: PipelineModel | None, windows: Windows
     )
 
 
-def _terms() -> Column:
-    prose = F.regexp_replace(searchable(F.coalesce("text", F.lit(""))), _MARKUP, " ")
-    return F.array_distinct(F.regexp_extract_all(prose, F.lit(_TERM), 0))
+def _has_known_term() -> Column:
+    return F.size(F.unwrap_udt("known_terms")["indices"]) > 1

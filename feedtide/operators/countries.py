@@ -12,15 +12,12 @@ from feedtide.functions.batches import best_places
 from feedtide.functions.evaluation import computed_once
 from feedtide.functions.text import normalized_place
 from feedtide.operators.places import place_names, resolve_places
+from feedtide.operators.sizes import MAX_INDEX_ENTRIES, collect_if_small
 from feedtide.operators.skew import lookup_join
 
 UNKNOWN = "Unknown"
 TRACKED_COUNTRY = "Ukraine"
 
-# Together these bound the broadcast index to about 50 MB of text.
-MAX_BROADCAST_NAMES = 200_000
-_MAX_ENTRY_BYTES = 256
-
 
 class CountryTagger:
     """Applies the rule of ``feedtide.operators.places`` to rows, in one of two equivalent ways.
@@ -30,9 +27,9 @@ class CountryTagger:
     joined with the distinct locations, which needs a batch.
     """
 
-    def __init__(self, gazetteer: DataFrame):
+    def __init__(self, gazetteer: DataFrame, max_broadcast_names: int = MAX_INDEX_ENTRIES):
         self.gazetteer = gazetteer
-        self._find_place = _broadcast_lookup(gazetteer)
+        self._find_place = _broadcast_lookup(gazetteer, max_broadcast_names)
 
     @property
     def tags_streams(self) -> bool:
@@ -58,24 +55,18 @@ class CountryTagger:
         return placed.withColumns(tags).drop("_place", "_normalized")
 
 
-def _broadcast_lookup(gazetteer: DataFrame) -> Callable[[Column], Column] | None:
+def _broadcast_lookup(gazetteer: DataFrame, max_names: int) -> Callable[[Column], Column] | None:
     """A function from normalized text to its place, or None if the gazetteer exceeds the bound."""
-    fits = F.octet_length("place_name") + F.octet_length("country") <= _MAX_ENTRY_BYTES
-    entries = (
-        place_names(gazetteer)
-        .select(F.when(fits, F.struct("place_name", "country", "named")).alias("entry"))
-        .limit(MAX_BROADCAST_NAMES + 1)
-        .toArrow()["entry"]
-    )
-    if len(entries) > MAX_BROADCAST_NAMES or entries.null_count:
+    entries = collect_if_small(place_names(gazetteer).select("place_name", "country", "named"), max_names)
+    if entries is None:
         return None
 
-    names, countries, named = (column.to_pylist() for column in entries.flatten())
+    places = {name: (country, named) for name, country, named in entries}
     longest: dict[str, int] = {}
-    for name in names:
+    for name in places:
         words = name.split(" ")
         longest[words[0]] = max(len(words), longest.get(words[0], 0))
-    index = gazetteer.sparkSession.sparkContext.broadcast((dict(zip(names, zip(countries, named))), longest))
+    index = gazetteer.sparkSession.sparkContext.broadcast((places, longest))
 
     def find_place(texts: pa.Array) -> pa.Array:
         return best_places(texts, *index.value)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.operators.sizes import within_broadcast_threshold
 from feedtide.operators.skew import joined_repeatedly, lookup_join
-from feedtide.session import within_broadcast_threshold
 from feedtide.storage.scratch import Stored, read_together
 
 # Where a hop is only a lookup in a broadcast table, one pass can afford several.

@@ -7,14 +7,19 @@ underscore directly before or after it. Punctuation and spaces inside a keyword
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from functools import reduce
 
+import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.functions.batches import matching_topics
 from feedtide.functions.evaluation import let
 from feedtide.functions.text import clean_keyword, holds_keyword, search_tokens, searchable
+from feedtide.operators.sizes import MAX_INDEX_ENTRIES, collect_if_small
 from feedtide.operators.skew import lookup_join
 
 TRACKED_KEYWORDS = ("ukraine",)
@@ -30,25 +35,64 @@ def filter_by_keywords(posts: DataFrame, keywords: Sequence[str] = TRACKED_KEYWO
     return posts.where(let(searchable("text"), holds_any))
 
 
-def route_by_keywords(posts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """One row per post and ``topic`` that tracks it, with that topic's matching ``keywords``, sorted.
+class KeywordRouter:
+    """Serves many subscriptions, rows of ``topic`` and ``keyword``, from one feed.
 
-    ``subscriptions`` has ``topic`` and ``keyword``. Posts that are equal in every column are one
-    post, so give copies a position. A keyword can only match a text that has its longest token as a
-    whole token. Joining on that token makes the work follow the matches, not posts times keywords.
+    Subscriptions within the size bound are broadcast as an index, and posts are routed where they are
+    read, without a shuffle, so it also works on a stream. More of them are joined with the distinct
+    texts, which needs a batch.
+    """
+
+    def __init__(self, subscriptions: DataFrame, max_broadcast_keywords: int = MAX_INDEX_ENTRIES):
+        cleaned = subscriptions.select("topic", clean_keyword("keyword").alias("keyword"))
+        self.subscriptions = cleaned.where(F.col("keyword") != "").distinct()
+        self._find_routes = _broadcast_search(self.subscriptions, max_broadcast_keywords)
+
+    @property
+    def routes_streams(self) -> bool:
+        """Whether ``route`` takes a stream."""
+        return self._find_routes is not None
+
+    def route(self, posts: DataFrame) -> DataFrame:
+        """One row per post and ``topic`` that tracks it, with that topic's matching ``keywords``, sorted."""
+        if self._find_routes:
+            return posts.select("*", F.inline(self._find_routes(searchable("text"))))
+        return lookup_join(posts, _routes_by_join(posts.select("text").distinct(), self.subscriptions), ["text"])
+
+
+def _broadcast_search(subscriptions: DataFrame, max_keywords: int) -> Callable[[Column], Column] | None:
+    """A function from searchable text to its routes; None if there is no keyword or there are too many."""
+    entries = collect_if_small(subscriptions, max_keywords)
+    if not entries:
+        return None
+
+    topics = defaultdict(list)
+    for topic, keyword in entries:
+        topics[keyword].append(topic)
+    automaton = Automaton()
+    for keyword, its_topics in topics.items():
+        automaton.add_word(keyword, (keyword, frozenset(its_topics)))
+    automaton.make_automaton()
+    index = subscriptions.sparkSession.sparkContext.broadcast(automaton)
+
+    def find_routes(texts: pa.Array) -> pa.Array:
+        return matching_topics(texts, index.value)
+
+    return F.arrow_udf(find_routes, "array<struct<topic: string, keywords: array<string>>>")
+
+
+def _routes_by_join(texts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """A keyword can only match a text that has its longest token as a whole token.
+
+    Joining on that token makes the work follow the matches, not texts times keywords.
     """
     by_length = F.transform(search_tokens("keyword"), lambda token: F.struct(F.length(token), token.alias("token")))
-    keywords = (
-        subscriptions.select("topic", clean_keyword("keyword").alias("keyword"))
-        .where(F.col("keyword") != "")
-        .distinct()
-        .withColumn("token", F.array_max(by_length)["token"])
-    )
-    tokens = posts.withColumn("token", F.explode(F.array_distinct(search_tokens(searchable("text")))))
+    keywords = subscriptions.withColumn("token", F.array_max(by_length)["token"])
+    tokens = texts.withColumn("token", F.explode(F.array_distinct(search_tokens(searchable("text")))))
     confirmed = (F.col("keyword") == F.col("token")) | holds_keyword(searchable("text"), F.col("keyword"))
     return (
         lookup_join(tokens, keywords, ["token"])
         .where(confirmed)
-        .groupBy("topic", *posts.columns)
+        .groupBy("text", "topic")
         .agg(F.sort_array(F.collect_set("keyword")).alias("keywords"))
     )

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.session import shuffle_partitions, within_broadcast_threshold
+from feedtide.operators.sizes import within_broadcast_threshold
+from feedtide.session import shuffle_partitions
 from feedtide.storage.scratch import cached
 
 # A key with fewer rows than this is no burden on a task.

@@ -36,7 +36,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole system, from the feed to the panels: filter, publish, parse, tag, count, store and serve."""
     folder = scratch_folder(spark, "system")
     return feed_to_panels(
-        stream_table(spark, data_dir, "posts"),
+        stream_table(spark, data_dir, "posts", spread=True),
         stream_table(spark, data_dir, "delete_notices"),
         FolderTopic(str(folder / POST_TOPIC)),
         FolderTopic(str(folder / DELETE_TOPIC)),

@@ -15,7 +15,7 @@ from feedtide.operators.parsing import decode_feed, extract_fields, with_parsed_
 from feedtide.operators.topic_health import census_layout, field_census, offset_audit
 from feedtide.plans.support import captured_topic
 from feedtide.sources.layout import POST_DETAILS_LAYOUT, load_layout, narrow_layout
-from feedtide.sources.tables import read_table, row_position, stream_table, with_post_columns
+from feedtide.sources.tables import read_table, stream_table, with_post_columns
 from feedtide.sources.topics import FolderTopic
 from feedtide.storage.scratch import materialize, scratch_folder
 
@@ -26,13 +26,17 @@ def ingest_feed_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job, and read back the records on the post topic and the delete topic."""
     folder = scratch_folder(spark, "topics")
     topics = {name: FolderTopic(str(folder / name)) for name in (POST_TOPIC, DELETE_TOPIC)}
-    posts, notices = (stream_table(spark, data_dir, table) for table in ("posts", "delete_notices"))
+    posts = stream_table(spark, data_dir, "posts", spread=True)
+    notices = stream_table(spark, data_dir, "delete_notices")
     ingest_job(posts, notices, topics[POST_TOPIC], topics[DELETE_TOPIC], folder / "state").catch_up()
 
     published, withdrawn = (topic.read(spark).withColumn("topic", F.lit(name)) for name, topic in topics.items())
     records = with_parsed_record(published.union(withdrawn), narrow_layout(load_layout(), ["Id", "CreatedAt"]))
     return records.select(
-        "topic", F.col("record.Id").alias("post_id"), F.col("record.CreatedAt").alias("created_at"), F.col("payload").cast("string")
+        "topic",
+        F.col("record.Id").alias("post_id"),
+        F.col("record.CreatedAt").alias("created_at"),
+        F.col("payload").cast("string"),
     )
 
 
@@ -43,9 +47,7 @@ def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_by_tracked_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each post to every topic that tracks one of its words or phrases."""
-    posts = read_table(spark, data_dir, "posts").select(
-        row_position().alias("position"), "post_id", "created_at", "received_at", "text"
-    )
+    posts = read_table(spark, data_dir, "posts", spread=True).select("post_id", "created_at", "received_at", "text")
     subscriptions = read_table(spark, data_dir, "tracked_keywords")
     routed = publish_subscriptions(posts, subscriptions, scratch_folder(spark, "subscriptions") / "posts")
     return routed.select("topic", "post_id", "received_at", "keywords")
@@ -54,7 +56,7 @@ def route_by_tracked_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the whole feed as JSON lines, and load it again under the full layout."""
     folder = scratch_folder(spark, "dump") / "posts"
-    dump_feed(read_table(spark, data_dir, "posts"), folder)
+    dump_feed(read_table(spark, data_dir, "posts", spread=True), folder)
     bitrates = F.transform("media_entities.VideoVariants", lambda variants: F.array_max(variants["Bitrate"]))
     return with_post_columns(load_feed(folder)).select(
         "post_id",
@@ -70,7 +72,7 @@ def publish_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every record of the topic, damaged or not, into a typed table, and give its main columns."""
-    typed = materialize(decode_feed(read_table(spark, data_dir, "post_topic"), load_layout()))
+    typed = materialize(decode_feed(read_table(spark, data_dir, "post_topic", spread=True), load_layout()))
     return with_post_columns(typed).select(
         "partition_no",
         "record_offset",
@@ -97,7 +99,7 @@ def parse_with_layout_file(spark: SparkSession, data_dir: str, layout_path: str
         "longitude": "GeoLocation.Longitude",
         "badge_kind": "User.Badge.Kind",
     }
-    return extract_fields(read_table(spark, data_dir, "post_topic"), layout, paths).drop("received_at")
+    return extract_fields(read_table(spark, data_dir, "post_topic", spread=True), layout, paths).drop("received_at")
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path in the payloads, its JSON types and when each first came. Also writes a layout file."""
-    census = materialize(field_census(read_table(spark, data_dir, "post_topic")))
+    census = materialize(field_census(read_table(spark, data_dir, "post_topic", spread=True)))
     layout_file = scratch_folder(spark, "census") / "layout.json"
     layout_file.write_text(json.dumps(census_layout(census).jsonValue(), indent=2))
     log.info("wrote the layout of the fields seen to %s", layout_file)

@@ -11,7 +11,7 @@ from feedtide.models import forecast, themes
 from feedtide.models.country_model import CountryModel, accuracy_figures
 from feedtide.plans.support import country_tagger
 from feedtide.sources.tables import read_table, read_timed_posts
-from feedtide.storage.scratch import Stored, scratch_folder
+from feedtide.storage.scratch import Stored, materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,5 +35,5 @@ def hashtag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_text_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn themes from the posts' texts, and count every post under its theme in sliding windows."""
-    posts = read_timed_posts(spark, data_dir)
+    posts = materialize(themes.with_terms(read_timed_posts(spark, data_dir).select("event_time", "text", "hashtags")))
     return themes.theme_counts(posts, themes.learn_themes(posts))

@@ -8,7 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.operators.countries import CountryTagger
-from feedtide.session import estimated_bytes, shuffle_partitions
+from feedtide.operators.sizes import estimated_bytes
+from feedtide.session import shuffle_partitions
 from feedtide.sources.deliveries import Deliveries
 from feedtide.sources.tables import read_table, read_timed_posts, table_path
 from feedtide.sources.topics import CapturedTopic

@@ -32,6 +32,11 @@ _SCHEMAS = {
     ),
 }
 
+_LEAST_SPREAD_BYTES = 2**20
+# A quarter of Parquet's usual row group.
+_SPREAD_BYTES_PER_CORE = 32 * 2**20
+_ROWS_DEALT_TOGETHER = 64
+
 _RENAMED_KEYS = {"Id": "post_id", "User": "author"}
 _WORD_BOUNDARY = re.compile(r"(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
 
@@ -55,14 +60,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table in batch."""
-    return spark.read.schema(table_schema(name)).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """An input table in batch. Set ``spread`` ahead of costly work on each row; see ``spread_lone_file``."""
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(table_schema(name)).parquet(path)
+    return spread_lone_file(rows, path) if spread else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """An input table as a stream, from its first row. Files added to it later arrive as new batches."""
-    return stream_parquet(spark, table_path(data_dir, name), table_schema(name))
+    path = table_path(data_dir, name)
+    rows = stream_parquet(spark, path, table_schema(name))
+    return spread_lone_file(rows, path) if spread else rows
+
+
+def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows out over all cores if they were read from one file with too few row groups to keep them busy.
+
+    A task cannot read less than a row group. Folders and larger files are never shuffled.
+    """
+    file = SharedPath(rows.sparkSession, path)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not file.is_file() or not _LEAST_SPREAD_BYTES < file.size() < cores * _SPREAD_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores, F.floor(F.col("_metadata.row_index") / _ROWS_DEALT_TOGETHER))
 
 
 def stream_parquet(

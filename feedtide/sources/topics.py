@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedtide.sources.tables import stream_parquet, table_schema
+from feedtide.sources.tables import spread_lone_file, stream_parquet, table_schema
 
 
 class Topic(Protocol):
@@ -95,7 +95,8 @@ class CapturedTopic:
     max_files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, table_schema("post_topic"), self.max_files_per_batch)
+        records = stream_parquet(spark, self.path, table_schema("post_topic"), self.max_files_per_batch)
+        return spread_lone_file(records, self.path)
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
