@@ -11,6 +11,7 @@ import sys
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from operator import itemgetter
 
 import pyarrow as pa
 from ahocorasick import Automaton
@@ -53,28 +54,24 @@ def _best_place(words: list[str], places: Mapping[str, Place], longest: Mapping[
     return first_implied
 
 
-def matching_topics(texts: pa.Array, keywords: Automaton) -> pa.Array:
-    """For each searchable text, the ``(topic, keywords)`` that it holds as whole words.
+def matching_topics(texts: pa.Array, keywords: Automaton, topics: Mapping[str, Iterable[str]]) -> pa.Array:
+    """For each text, every ``(topic, keywords)`` of the keywords that the automaton finds in it.
 
-    The automaton (Aho and Corasick, 1975) finds all keywords in one pass over a text, however many
-    there are. Its value for a keyword is ``(keyword, topics)``.
+    The automaton (Aho and Corasick, 1975) needs one pass over a text, however many keywords there
+    are. Each distinct set of keywords in the batch is sorted into topics once.
     """
+    set_numbers: dict[frozenset[str], int] = {}
+    found = (frozenset(map(itemgetter(1), keywords.iter(text))) for text in texts.fill_null("").to_pylist())
+    numbers = [set_numbers.setdefault(matches, len(set_numbers)) for matches in found]
     routes = []
-    for text in texts.fill_null("").to_pylist():
-        found = {entry for end, entry in keywords.iter(text) if _stands_alone(text, end + 1 - len(entry[0]), end + 1)}
+    for matches in set_numbers:
         by_topic = defaultdict(list)
-        for keyword, topics in sorted(found):
-            for topic in topics:
+        for keyword in sorted(matches):
+            for topic in topics[keyword]:
                 by_topic[topic].append(keyword)
         routes.append(list(by_topic.items()))
-    return pa.array(routes, pa.list_(pa.struct([("topic", pa.string()), ("keywords", pa.list_(pa.string()))])))
-
-
-def _stands_alone(text: str, start: int, stop: int) -> bool:
-    for neighbour in text[max(start - 1, 0) : start] + text[stop : stop + 1]:
-        if neighbour == "_" or unicodedata.category(neighbour)[0] in "LMN":
-            return False
-    return True
+    route_type = pa.struct([("topic", pa.string()), ("keywords", pa.list_(pa.string()))])
+    return pa.array(routes, pa.list_(route_type)).take(pa.array(numbers, pa.int32()))
 
 
 def compatibility_forms(texts: pa.Array) -> pa.Array:

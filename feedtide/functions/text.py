@@ -13,9 +13,14 @@ _PLACE_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_EMOJI_SELECTOR}]]+"
 _KEYWORD_CHARACTERS = r"\p{L}\p{M}\p{N}_"
 
 
+def place_words(text: Column | str) -> Column:
+    """A text's lower-cased runs of letters, marks and numbers."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_PLACE_WORD), 0)
+
+
 def normalized_place(text: Column | str) -> Column:
-    """A text's lower-cased runs of letters, marks and numbers, joined by single spaces."""
-    return F.array_join(F.regexp_extract_all(F.lower(text), F.lit(_PLACE_WORD), 0), " ")
+    """A text's ``place_words``, joined by single spaces."""
+    return F.array_join(place_words(text), " ")
 
 
 def searchable(text: Column | str) -> Column:
@@ -33,12 +38,19 @@ def search_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[{_KEYWORD_CHARACTERS}]+|[^ ]"), 0)
 
 
+def with_boundaries(text: Column | str) -> Column:
+    """A searchable text with ``B`` wherever a whole word may begin, and ``E`` wherever one may end.
+
+    A keyword occurs in a text with no word character on either side exactly if its marked form is a
+    substring of the text's. The marks are capitals, which no lower-cased text holds.
+    """
+    return F.concat(F.lit("B"), F.regexp_replace(text, f"[^{_KEYWORD_CHARACTERS}]", "E$0B"), F.lit("E"))
+
+
 def holds_keyword(text: Column, keyword: Column) -> Column:
     """Whether a searchable text holds a clean keyword with no word character on either side."""
     literal = F.regexp_replace(keyword, r"\p{Punct}", r"\\$0")
-    pattern = F.concat(
-        F.lit(f"(?:^|[^{_KEYWORD_CHARACTERS}])"), literal, F.lit(f"(?![{_KEYWORD_CHARACTERS}])")
-    )
+    pattern = F.concat(F.lit(f"(?:^|[^{_KEYWORD_CHARACTERS}])"), literal, F.lit(f"(?![{_KEYWORD_CHARACTERS}])"))
     return (keyword != "") & F.contains(text, keyword) & F.rlike(text, pattern)
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.time import DAY, MINUTE, utc_date
+from feedtide.functions.time import DAY, MINUTE, instant, utc_date
 from feedtide.jobs.checks import require_none
 from feedtide.operators.countries import TRACKED_COUNTRY
 from feedtide.operators.trends import COUNTRIES, PER_MINUTE, TOTALS, condense, stack_counts, trend_counts
@@ -32,12 +32,15 @@ def backfill(
 ) -> None:
     """Replace the given dates of the history, or all of it, by counts over country-tagged posts.
 
-    The posts are read once, and only those that the dates need. Nothing is stored unless the counts
-    add up.
+    The posts are read once, and only those that the dates need; of an archive, only their folders.
+    Nothing is stored unless the counts add up.
     """
     if dates:
         first, last = ((day - date(1970, 1, 1)).days * DAY for day in (min(dates), max(dates)))
-        posts = created_between(posts, first, last + DAY + windows.size)
+        end = last + DAY + windows.size
+        posts = created_between(posts, first, end)
+        if "event_date" in posts.columns:
+            posts = posts.where(F.col("event_date").between(min(dates), utc_date(instant(end))))
     condensed = Stored(condense(posts, country, windows))
     counts = stack_counts(trend_counts(condensed.rows, country, windows))
     check_totals(counts, windows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.time import DAY, instant, period_no
 from feedtide.jobs.ingest import ingest_job
-from feedtide.jobs.trend_tables import StoredOutput, TrendSettings, stored_counts, trend_job
+from feedtide.jobs.trend_tables import DEFAULT_SETTINGS, StoredOutput, TrendSettings, stored_counts, trend_job
 from feedtide.operators import panels
 from feedtide.operators.countries import CountryTagger
 from feedtide.operators.keywords import TRACKED_KEYWORDS
@@ -22,9 +22,7 @@ from feedtide.storage.results import ResultStore
 from feedtide.streaming.monitoring import latest_time_seen
 
 
-def refresh(
-    store: ResultStore, as_of: int, range_from: int | None = None, range_to: int | None = None
-) -> DataFrame:
+def refresh(store: ResultStore, as_of: int, range_from: int | None = None, range_to: int | None = None) -> DataFrame:
     """All five panels, one row per shown value: ``panel``, ``row_no``, ``time``, ``label`` and ``num``.
 
     Times are epoch seconds. The range applies to the series, and defaults to the hour up to ``as_of``.
@@ -53,20 +51,20 @@ def _shown(panel: str, rows: DataFrame, row_no: Column, label: Column, num: str)
     return rows.select(F.lit(panel), row_no, "time", label, num).toDF("panel", "row_no", "time", "label", "num")
 
 
-def topic_to_panels(
+def update_tables(
     topic: Topic,
     tagger: CountryTagger,
     store: ResultStore,
     state: SharedPath,
-    settings: TrendSettings = TrendSettings(),
-) -> DataFrame:
-    """Bring the result tables up to date with the topic, and answer the panels from them.
+    settings: TrendSettings = DEFAULT_SETTINGS,
+) -> int:
+    """Bring the result tables up to date with the topic, and give the moment that they have reached.
 
-    The panels are as of the newest post just counted, or the newest stored minute if that is later.
+    That is the time of the newest post just counted, or the newest stored minute if that is later.
     """
     newest_post = latest_time_seen(trend_job(topic, tagger, StoredOutput(store), state, settings).catch_up())
     newest_minute = store.read(PER_MINUTE.name).agg(F.unix_seconds(F.max("window_start"))).first()[0]
-    return refresh(store, max(newest_post or 0, newest_minute or 0))
+    return max(newest_post or 0, newest_minute or 0)
 
 
 def feed_to_panels(
@@ -78,8 +76,8 @@ def feed_to_panels(
     store: ResultStore,
     state: SharedPath,
     keywords: Sequence[str] = TRACKED_KEYWORDS,
-    settings: TrendSettings = TrendSettings(),
+    settings: TrendSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Publish what is new in the feed, and go on from the post topic as ``topic_to_panels`` does."""
+    """Publish what is new in the feed, count it from the post topic into the tables, and answer the panels."""
     ingest_job(posts, notices, post_topic, delete_topic, state / "ingest", keywords).catch_up()
-    return topic_to_panels(post_topic, tagger, store, state / "trends", settings)
+    return refresh(store, update_tables(post_topic, tagger, store, state / "trends", settings))

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.operators.keywords import TRACKED_KEYWORDS, KeywordRouter, filter_by_keywords
-from feedtide.operators.parsing import decode_feed, encode_feed
+from feedtide.operators.parsing import encode_feed, payload_columns
 from feedtide.sources.layout import load_layout
-from feedtide.sources.topics import FolderTopic, WritableTopic
+from feedtide.sources.tables import column_name
+from feedtide.sources.topics import WritableTopic
 from feedtide.storage.files import SharedPath
 from feedtide.streaming.group import StreamGroup
+from feedtide.streaming.sinks import parquet_sink
 
 POST_TOPIC = "tweets"
 DELETE_TOPIC = "tweets-delete"
 
 _PLAIN_TOPIC_NAME = r"\A[A-Za-z0-9._-]{1,200}\z"
+_ROUTED_SCHEMA = """
+    topic string, post_id bigint, created_at bigint, received_at timestamp, text string,
+    keywords array<string>, output string
+"""
 
 
 def ingest_job(
@@ -39,22 +45,32 @@ def ingest_job(
     return group
 
 
-def publish_subscriptions(posts: DataFrame, subscriptions: DataFrame, folder: SharedPath) -> DataFrame:
-    """Write the posts that each topic tracks to a folder of its own, and give them as stored.
+def subscription_job(posts: DataFrame, router: KeywordRouter, folder: SharedPath, state: SharedPath) -> StreamGroup:
+    """Append the posts that each topic tracks, exactly once, to a folder of its own.
 
     A topic whose name would not survive as a folder name is filed under a digest of it.
     """
-    routed = KeywordRouter(subscriptions).route(posts)
+    group = StreamGroup(state)
+    posts = posts.select("post_id", "created_at", "received_at", "text")
+    routed = router.route(posts) if router.routes_streams else group.relay("routing", posts, router.route, cache=True)
     output = F.when(F.col("topic").rlike(_PLAIN_TOPIC_NAME), F.col("topic")).otherwise(F.sha2("topic", 256))
-    routed.withColumn("output", output).write.partitionBy("output").parquet(str(folder))
-    return folder.spark.read.schema(routed.schema).parquet(str(folder)).drop("output")
+    # Without this, every task would add a tiny file to every topic. A busy topic is still split.
+    filed = routed.withColumn("output", output).hint("rebalance", "output")
+    group.add("subscriptions", parquet_sink(filed, folder, ["output"]))
+    return group
+
+
+def read_subscriptions(folder: SharedPath) -> DataFrame:
+    """The posts of all topics, each with its ``topic`` and the ``keywords`` that brought it there."""
+    return folder.spark.read.schema(_ROUTED_SCHEMA).parquet(str(folder)).drop("output")
 
 
 def dump_feed(feed: DataFrame, folder: SharedPath) -> None:
-    """Write every post, with all its fields, as one line of JSON."""
-    encode_feed(feed, load_layout().names).select("payload").write.text(str(folder))
+    """Write every post, with all its fields under their payload keys, as one line of JSON in a new folder."""
+    feed.select(*payload_columns(load_layout().names)).write.json(str(folder))
 
 
 def load_feed(folder: SharedPath) -> DataFrame:
-    """Read a dump back under the full post layout."""
-    return decode_feed(FolderTopic(str(folder)).read(folder.spark), load_layout())
+    """Read a dump back under the full post layout. A damaged line is an error, as it would be a loss."""
+    layout = load_layout()
+    return folder.spark.read.json(str(folder), layout, mode="FAILFAST").toDF(*map(column_name, layout.names))

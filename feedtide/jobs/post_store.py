@@ -24,7 +24,7 @@ class PostStore:
     def __init__(self, folder: SharedPath, range_bits: int = 10):
         self._id_range = F.shiftright("post_id", 64 - range_bits).alias("id_range")
         # No superseded version is kept for readers, as it would still hold the erased text.
-        self.table = VersionedTable(folder, ["id_range"], kept_commits=1)
+        self.table = VersionedTable(folder, ["id_range"], kept_versions=1)
         self.table.create(_SCHEMA)
 
     def add_posts(self, posts: DataFrame, delivery: int | None = None) -> None:

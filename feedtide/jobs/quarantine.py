@@ -13,7 +13,7 @@ from feedtide.sources.layout import POST_LAYOUT, load_layout, narrow_layout
 from feedtide.sources.topics import Topic
 from feedtide.storage.files import SharedPath
 from feedtide.streaming.group import StreamGroup
-from feedtide.streaming.monitoring import total
+from feedtide.streaming.monitoring import observe_input, total
 from feedtide.streaming.sinks import parquet_sink
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ class Quarantine:
     def __init__(self, topic: Topic, folder: SharedPath, state: SharedPath, layout_path: str = POST_LAYOUT):
         layout = narrow_layout(load_layout(layout_path), ["CreatedAt"])
         judged = (
-            with_parsed_record(topic.stream(state.spark), layout)
+            with_parsed_record(observe_input(topic.stream(state.spark)), layout)
             .withColumn("reason", rejection_reason())
             .withColumn("verdict", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
             .drop("record")

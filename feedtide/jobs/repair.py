@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.time import utc_date
-from feedtide.jobs.checks import require_none
+from feedtide.functions.time import instant, utc_date
+from feedtide.jobs.checks import require, require_none
 from feedtide.operators.trends import country_counts
 from feedtide.operators.windows import SLIDING, Windows, is_closed
 from feedtide.storage.files import SharedPath
-from feedtide.storage.scratch import materialize
+from feedtide.storage.scratch import Stored, materialize
 from feedtide.storage.versioned import VersionedTable
 
-_KEY = ["window_start", "country"]
+_KEY = ["window_start", "window_end", "country"]
+_SCHEMA = "window_start timestamp, window_end timestamp, country string, num bigint, window_date date"
 
 
 class CountryHistory:
@@ -22,28 +23,49 @@ class CountryHistory:
     def __init__(self, folder: SharedPath, windows: Windows = SLIDING):
         self._windows = windows
         self._table = VersionedTable(folder, ["window_date"])
+        self._table.create(_SCHEMA)
 
-    def store(self, counts: DataFrame) -> None:
-        """Insert counts, replacing any stored for the same window and country."""
-        rows = counts.select(utc_date("window_start").alias("window_date"), *_KEY, "num")
-        self._table.merge(rows, lambda stored, new: stored.join(new, _KEY, "left_anti").unionByName(new))
+    def add_streamed(self, counts: DataFrame) -> None:
+        """Insert the counts that a stream emitted. Those stored already may have been repaired, and stay."""
+        self._table.merge(_dated(counts), _preferring)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("window_date")
 
-    def repair(self, posts: DataFrame, as_of: int | None) -> DataFrame:
-        """Recount the windows closed at ``as_of`` from all tagged posts, store the corrections and list them."""
-        recount = materialize(country_counts(posts, self._windows).where(is_closed(self._windows, as_of)))
-        corrections = materialize(self._differences(recount))
-        self.store(corrections.withColumnRenamed("recounted_num", "num"))
-        require_none(self._differences(recount), "the repaired history differs from the recount")
-        return corrections.withColumn("repair", F.when(F.col("streamed_num") == 0, "insert").otherwise("update"))
-
-    def _differences(self, recount: DataFrame) -> DataFrame:
-        return (
-            self.read()
-            .withColumnRenamed("num", "streamed_num")
-            .join(recount.select(*_KEY, F.col("num").alias("recounted_num")), _KEY, "full")
-            .fillna(0, ["streamed_num", "recounted_num"])
-            .where(F.col("streamed_num") != F.col("recounted_num"))
-        )
+    def repair(self, posts: DataFrame, as_of: int | None, since: int | None = None) -> DataFrame:
+        """Recount the windows closed at ``as_of`` from tagged posts, store the corrections and list them.
+
+        With ``since``, only windows that start at or after it are looked at, and only their posts are read.
+        """
+        wanted = is_closed(self._windows, as_of)
+        if since is not None:
+            posts = posts.where(F.col("created_at") >= since * 1000)
+            wanted &= F.col("window_start") >= instant(since)
+        recount = materialize(country_counts(posts, self._windows).where(wanted))
+        lowered = F.count_if(F.col("recounted_num") < F.col("streamed_num"))
+        corrections = Stored(_differences(self.read().where(wanted), recount), lowered=lowered)
+        require(not corrections.figures["lowered"], "the recount lacks posts that the stream has counted")
+
+        corrected = _dated(corrections.rows.withColumnRenamed("recounted_num", "num"))
+        self._table.merge(corrected, lambda stored, new: _preferring(new, stored))
+        require_none(_differences(self.read().where(wanted), recount), "the repaired history differs from the recount")
+        repair = F.when(F.col("streamed_num") == 0, "insert").otherwise("update")
+        return corrections.rows.drop("window_end").withColumn("repair", repair)
+
+
+def _dated(counts: DataFrame) -> DataFrame:
+    return counts.select(*_KEY, "num", utc_date("window_start").alias("window_date"))
+
+
+def _preferring(preferred: DataFrame, others: DataFrame) -> DataFrame:
+    return preferred.unionByName(others.join(preferred, _KEY, "left_anti"))
+
+
+def _differences(streamed: DataFrame, recount: DataFrame) -> DataFrame:
+    return (
+        streamed.withColumnRenamed("num", "streamed_num")
+        .unionByName(recount.withColumnRenamed("num", "recounted_num"), allowMissingColumns=True)
+        .groupBy(*_KEY)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("streamed_num", "recounted_num")))
+        .where(F.col("streamed_num") != F.col("recounted_num"))
+    )

@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from feedtide.jobs.checks import require
 from feedtide.operators.countries import CountryTagger
 from feedtide.operators.locations import merge_changes
+from feedtide.storage.files import SharedPath
 from feedtide.storage.versioned import VersionedTable
 
 
 def apply_gazetteer_changes(
-    gazetteer: DataFrame, changes: DataFrame, merged: VersionedTable, tagged_posts: VersionedTable
+    gazetteer: DataFrame, changes: DataFrame, merged_folder: SharedPath, tagged_posts: VersionedTable
 ) -> DataFrame:
-    """Store the merged gazetteer, retag the stored posts, and list the locations whose country changed.
+    """Write the merged gazetteer to a new folder, retag the stored posts, and list the locations that moved.
 
     The stored posts have ``location`` and ``country``. Each keeps its ``previous_country`` until the
     next retagging.
     """
-    merged.overwrite(merge_changes(gazetteer, changes))
+    merge_changes(gazetteer, changes).write.parquet(str(merged_folder))
+    tagger = CountryTagger(merged_folder.spark.read.schema(gazetteer.schema).parquet(str(merged_folder)))
     before = tagged_posts.read()
     expected = before.count()
-    tagged_posts.overwrite(CountryTagger(merged.read()).tag(before.withColumn("previous_country", F.col("country"))))
+    tagged_posts.overwrite(tagger.tag(before.withColumn("previous_country", F.col("country"))))
 
     after = tagged_posts.read()
     require(after.count() == expected, "retagging changed the number of stored posts")

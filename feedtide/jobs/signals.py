@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from feedtide.operators.ordered import rank_top
 from feedtide.operators.panels import TOP_LIMIT
+from feedtide.operators.trends import country_counts, named_hashtag_uses
+from feedtide.operators.windows import SLIDING, Windows, window_counts
 from feedtide.storage.batch_log import BatchLog
 from feedtide.storage.files import SharedPath
 from feedtide.storage.versioned import VersionedTable
-from feedtide.streaming.sinks import EmittedWindows
+from feedtide.streaming.sinks import EmittedWindows, windows_sink
 
 # The count at which the dashboard turns red.
 RED_THRESHOLD = 80
@@ -27,6 +30,11 @@ class RankingHistory:
         self._limit = limit
         self._rankings = BatchLog(folder, _RANKING_SCHEMA)
 
+    def sink(self, posts: DataFrame, windows: Windows = SLIDING) -> DataStreamWriter:
+        """A writer that counts and ranks the hashtags of a stream of posts."""
+        uses = named_hashtag_uses(windows.watermarked(posts.select("event_time", "hashtags")))
+        return windows_sink(window_counts(uses, windows, ["hashtag"]), self.add)
+
     def add(self, closed: EmittedWindows) -> None:
         """Rank hashtag counts. A window closes in one batch, so that batch holds all its hashtags."""
         ranked = rank_top(closed.counts, [F.desc("num"), "hashtag"], self._limit, ["window_start"])
@@ -45,6 +53,10 @@ class VolumeAlerts:
         self._levels = VersionedTable(folder / "levels")
         self._levels.create(_LEVEL_SCHEMA)
 
+    def sink(self, posts: DataFrame, windows: Windows = SLIDING) -> DataStreamWriter:
+        """A writer that counts a stream of country-tagged posts and signals the crossings."""
+        return windows_sink(country_counts(posts, windows), self.add)
+
     def add(self, closed: EmittedWindows) -> None:
         """Take in country counts. The levels move on only after the signals are stored, so a retry is safe."""
         level = F.when(F.col("num") >= self._threshold, "red").otherwise("green")

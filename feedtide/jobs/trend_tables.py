@@ -43,6 +43,15 @@ class TrendSettings:
     stream_settings: Mapping[str, str] = field(default_factory=dict)
 
 
+DEFAULT_SETTINGS = TrendSettings()
+
+
+def emitted_windows(history: SharedPath, table: ResultTable) -> BatchLog:
+    """The table, in a job's history folder, of all closed windows of one sliding count."""
+    key = f"{table.key} string, " if table.key else ""
+    return BatchLog(history / table.name, f"window_start timestamp, window_end timestamp, {key}num bigint")
+
+
 class StoredOutput:
     """Keeps the result tables in a store: every minute's count, and each sliding count's newest closed window.
 
@@ -59,7 +68,7 @@ class StoredOutput:
         """A writer for one count. Its table is created now, so a dashboard finds it before a window closes."""
         self._store.create(table.name, table.stored_form(counts))
         if self._history_folder and table is not PER_MINUTE:
-            self._histories[table] = BatchLog(self._history_folder / table.name, counts.schema)
+            self._histories[table] = emitted_windows(self._history_folder, table)
         return windows_sink(counts, partial(self._write, table), _output_mode(table))
 
     def _write(self, table: ResultTable, emitted: EmittedWindows) -> None:
@@ -116,7 +125,7 @@ def trend_job(
     tagger: CountryTagger,
     output: StoredOutput | PrintedOutput,
     state: SharedPath,
-    settings: TrendSettings = TrendSettings(),
+    settings: TrendSettings = DEFAULT_SETTINGS,
 ) -> StreamGroup:
     """The job's queries, ready to ``catch_up`` or ``serve``. They resume from what ``state`` holds."""
     layout = load_layout(settings.layout_path)

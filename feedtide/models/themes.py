@@ -61,7 +61,8 @@ def learn_themes(
         CountVectorizerModel.from_vocabulary([*commonest["term"], _BLANK], inputCol="terms", outputCol="known_terms"),
         ElementwiseProduct(scalingVec=rarity, inputCol="known_terms", outputCol="features"),
     ]
-    clustering = KMeans(k=themes, distanceMeasure="cosine", maxIter=iterations, seed=seed)
+    # Short texts are nearly all equally far apart, so passes spent on choosing distant starts gain nothing.
+    clustering = KMeans(k=themes, distanceMeasure="cosine", initMode="random", maxIter=iterations, seed=seed)
     examples = PipelineModel(weighting).transform(posts).where(_has_known_term()).select("features")
     return PipelineModel([*weighting, clustering.fit(examples)])
 

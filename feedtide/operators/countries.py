@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.batches import best_places
+from feedtide.functions.batches import Place, best_places
 from feedtide.functions.evaluation import computed_once
 from feedtide.functions.text import normalized_place
-from feedtide.operators.places import place_names, resolve_places
-from feedtide.operators.sizes import MAX_INDEX_ENTRIES, collect_if_small
+from feedtide.operators.places import entry_preference, normalized_entries, resolve_places
+from feedtide.operators.sizes import collect_if_small
 from feedtide.operators.skew import lookup_join
 
 UNKNOWN = "Unknown"
@@ -27,7 +27,7 @@ class CountryTagger:
     joined with the distinct locations, which needs a batch.
     """
 
-    def __init__(self, gazetteer: DataFrame, max_broadcast_names: int = MAX_INDEX_ENTRIES):
+    def __init__(self, gazetteer: DataFrame, max_broadcast_names: int | None = None):
         self.gazetteer = gazetteer
         self._find_place = _broadcast_lookup(gazetteer, max_broadcast_names)
 
@@ -46,7 +46,8 @@ class CountryTagger:
             places = resolve_places(texts, self.gazetteer).select(
                 F.col("normalized").alias("_normalized"), F.struct("country", "named").alias("_place")
             )
-            placed = lookup_join(rows.withColumn("_normalized", normalized), places, ["_normalized"], "left")
+            keyed = rows.withColumn("_normalized", normalized)
+            placed = lookup_join(keyed, places, ["_normalized"], "left")
         named = F.col("_place.named")
         tags = {
             "country": F.coalesce("_place.country", F.lit(UNKNOWN)),
@@ -57,13 +58,14 @@ class CountryTagger:
 
 def _broadcast_lookup(gazetteer: DataFrame, max_names: int) -> Callable[[Column], Column] | None:
     """A function from normalized text to its place, or None if the gazetteer exceeds the bound."""
-    entries = collect_if_small(place_names(gazetteer).select("place_name", "country", "named"), max_names)
+    entries = collect_if_small(normalized_entries(gazetteer).select("place_name", *entry_preference()), max_names)
     if entries is None:
         return None
 
-    places = {name: (country, named) for name, country, named in entries}
+    places: dict[str, Place] = {}
     longest: dict[str, int] = {}
-    for name in places:
+    for name, implied, *_, country in sorted(entries):
+        places.setdefault(name, (country, not implied))
         words = name.split(" ")
         longest[words[0]] = max(len(words), longest.get(words[0], 0))
     index = gazetteer.sparkSession.sparkContext.broadcast((places, longest))

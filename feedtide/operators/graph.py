@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedtide.operators.sizes import within_broadcast_threshold
 from feedtide.operators.skew import joined_repeatedly, lookup_join
-from feedtide.storage.scratch import Stored, read_together
+from feedtide.storage.scratch import Stored, materialize, read_together
 
 # Where a hop is only a lookup in a broadcast table, one pass can afford several.
 _BROADCAST_HOPS = 5
@@ -75,38 +75,51 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
 
     ``nodes`` need only name those without links. A node without outgoing links shares its score
     among all nodes, so the scores sum to one.
+
+    A score is a base that all nodes share plus what the node has received. What the base sends down
+    the links is summed once, as each node's ``inflow``. So the passes follow only the links of nodes
+    that receive something, and in a mention graph most do not.
     """
-    ends = links.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("source").alias("node"), F.lit(1).alias("out_degree"), F.lit(0).alias("in_degree")),
-                F.struct(F.col("target").alias("node"), F.lit(0).alias("out_degree"), F.lit(1).alias("in_degree")),
-            )
+    degrees = Stored(_degrees(nodes, links))
+    node_count = max(degrees.count, 1)
+    shares = materialize(
+        lookup_join(links, degrees.rows.withColumnRenamed("node", "source"), ["source"]).select(
+            "source",
+            F.col("target").alias("node"),
+            (damping / F.col("out_degree")).alias("share"),
+            (F.col("in_degree") > 0).alias("source_receives"),
         )
-    ).union(nodes.select("node", F.lit(0), F.lit(0)))
-    degrees = [F.sum(name).alias(name) for name in ("out_degree", "in_degree")]
-    unlinked = F.zeroifnull(F.sum(F.when(F.col("out_degree") == 0, F.col("weight"))))
-
-    # A weight is a score times the number of nodes.
-    state = Stored(ends.groupBy("node").agg(*degrees, F.lit(1.0).alias("weight")), unlinked=unlinked)
-    node_count = max(state.count, 1)
-    with joined_repeatedly(links, ["source"], state.rows) as follow_links:
-        for _ in range(iterations):
-            shares = state.rows.where(F.col("out_degree") > 0).select(
-                F.col("node").alias("source"), (F.col("weight") / F.col("out_degree")).alias("share")
-            )
-            received = follow_links(shares).select(F.col("target").alias("node"), "share")
-            base = 1 - damping + damping * state.figures["unlinked"] / node_count
-            weight = base + damping * F.zeroifnull(F.sum("share"))
-            previous = state
-            state = Stored(
-                received.unionByName(state.rows, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*degrees, weight.alias("weight")),
-                unlinked=unlinked,
-            )
+    )
+    all_received = F.zeroifnull(F.sum("received"))
+
+    def base(state: Stored) -> float:
+        return (1 - state.figures["received"]) / node_count
+
+    inflows = shares.groupBy("node").agg(F.sum("share").alias("inflow"))
+    state = Stored(inflows.withColumn("received", F.col("inflow") / node_count), received=all_received)
+    passed_on = (F.col("share") * F.col("received")).alias("received")
+    sums = [F.sum(name).alias(name) for name in ("inflow", "received")]
+    with joined_repeatedly(shares.where("source_receives"), ["source"], state.rows) as follow_links:
+        for _ in range(iterations - 1):
+            from_base = state.rows.withColumn("received", F.col("inflow") * base(state))
+            from_received = follow_links(state.rows.withColumnRenamed("node", "source")).select("node", passed_on)
+            arriving = from_base.unionByName(from_received, allowMissingColumns=True)
+            previous, state = state, Stored(arriving.groupBy("node").agg(*sums), received=all_received)
             previous.discard()
-    return state.rows.select("node", "in_degree", (F.col("weight") / node_count).alias("score"))
+    score = base(state) + F.zeroifnull("received")
+    return degrees.rows.join(state.rows, "node", "left").select("node", "in_degree", score.alias("score"))
+
+
+def _degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    return (
+        links.unpivot([], ["source", "target"], "end", "node")
+        .unionByName(nodes, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.count_if(F.col("end") == "source").alias("out_degree"),
+            F.count_if(F.col("end") == "target").alias("in_degree"),
+        )
+    )
 
 
 def spread_labels(seeds: DataFrame, links: DataFrame) -> DataFrame:

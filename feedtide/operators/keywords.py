@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.batches import matching_topics
 from feedtide.functions.evaluation import let
-from feedtide.functions.text import clean_keyword, holds_keyword, search_tokens, searchable
-from feedtide.operators.sizes import MAX_INDEX_ENTRIES, collect_if_small
+from feedtide.functions.text import clean_keyword, holds_keyword, search_tokens, searchable, with_boundaries
+from feedtide.operators.sizes import collect_if_small
 from feedtide.operators.skew import lookup_join
 
 TRACKED_KEYWORDS = ("ukraine",)
@@ -43,9 +43,9 @@ class KeywordRouter:
     texts, which needs a batch.
     """
 
-    def __init__(self, subscriptions: DataFrame, max_broadcast_keywords: int = MAX_INDEX_ENTRIES):
+    def __init__(self, subscriptions: DataFrame, max_broadcast_keywords: int | None = None):
         cleaned = subscriptions.select("topic", clean_keyword("keyword").alias("keyword"))
-        self.subscriptions = cleaned.where(F.col("keyword") != "").distinct()
+        self.subscriptions = cleaned.where(F.col("keyword") != "")
         self._find_routes = _broadcast_search(self.subscriptions, max_broadcast_keywords)
 
     @property
@@ -56,27 +56,45 @@ class KeywordRouter:
     def route(self, posts: DataFrame) -> DataFrame:
         """One row per post and ``topic`` that tracks it, with that topic's matching ``keywords``, sorted."""
         if self._find_routes:
-            return posts.select("*", F.inline(self._find_routes(searchable("text"))))
+            return posts.select("*", F.inline(self._find_routes(with_boundaries(searchable("text")))))
         return lookup_join(posts, _routes_by_join(posts.select("text").distinct(), self.subscriptions), ["text"])
 
 
+def keyword_yield(posts: DataFrame, router: KeywordRouter) -> DataFrame:
+    """Per subscription: the posts that its keyword brings, those that only it brings, and the newest arrival.
+
+    A keyword without ``sole_posts`` can be dropped from its topic without losing a post.
+    """
+    matches = router.route(posts.select("text", "received_at")).select(
+        "topic", F.explode("keywords").alias("keyword"), (F.size("keywords") == 1).alias("sole"), "received_at"
+    )
+    return (
+        matches.unionByName(router.subscriptions, allowMissingColumns=True)
+        .groupBy("topic", "keyword")
+        .agg(
+            F.count("sole").alias("posts"),
+            F.count_if("sole").alias("sole_posts"),
+            F.max("received_at").alias("last_received_at"),
+        )
+    )
+
+
 def _broadcast_search(subscriptions: DataFrame, max_keywords: int) -> Callable[[Column], Column] | None:
-    """A function from searchable text to its routes; None if there is no keyword or there are too many."""
-    entries = collect_if_small(subscriptions, max_keywords)
+    """A function from a text with boundaries to its routes; None if there is no keyword or there are too many."""
+    entries = collect_if_small(subscriptions.withColumn("marked", with_boundaries("keyword")), max_keywords)
     if not entries:
         return None
 
-    topics = defaultdict(list)
-    for topic, keyword in entries:
-        topics[keyword].append(topic)
+    topics = defaultdict(set)
     automaton = Automaton()
-    for keyword, its_topics in topics.items():
-        automaton.add_word(keyword, (keyword, frozenset(its_topics)))
+    for topic, keyword, marked in entries:
+        topics[keyword].add(topic)
+        automaton.add_word(marked, keyword)
     automaton.make_automaton()
-    index = subscriptions.sparkSession.sparkContext.broadcast(automaton)
+    index = subscriptions.sparkSession.sparkContext.broadcast((automaton, topics))
 
     def find_routes(texts: pa.Array) -> pa.Array:
-        return matching_topics(texts, index.value)
+        return matching_topics(texts, *index.value)
 
     return F.arrow_udf(find_routes, "array<struct<topic: string, keywords: array<string>>>")
 
@@ -87,7 +105,7 @@ def _routes_by_join(texts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     Joining on that token makes the work follow the matches, not texts times keywords.
     """
     by_length = F.transform(search_tokens("keyword"), lambda token: F.struct(F.length(token), token.alias("token")))
-    keywords = subscriptions.withColumn("token", F.array_max(by_length)["token"])
+    keywords = subscriptions.distinct().withColumn("token", F.array_max(by_length)["token"])
     tokens = texts.withColumn("token", F.explode(F.array_distinct(search_tokens(searchable("text")))))
     confirmed = (F.col("keyword") == F.col("token")) | holds_keyword(searchable("text"), F.col("keyword"))
     return (

@@ -46,14 +46,15 @@ def decode_posts(records: DataFrame, layout: StructType, columns: Sequence[str]
     return posts.withColumn("event_time", event_time(F.col("created_at")))
 
 
-def record_columns(layout: StructType) -> list[Column]:
-    """Every top-level field of ``record``, named as in the ``posts`` table."""
-    return [F.col("record")[key].alias(column_name(key)) for key in layout.names]
-
-
 def decode_feed(records: DataFrame, layout: StructType) -> DataFrame:
     """Each record's position and all fields of the layout, named as in the ``posts`` table."""
-    return with_parsed_record(records, layout).select(*RECORD_POSITION, *record_columns(layout))
+    fields = [F.col("record")[key].alias(column_name(key)) for key in layout.names]
+    return with_parsed_record(records, layout).select(*RECORD_POSITION, *fields)
+
+
+def payload_columns(keys: Sequence[str]) -> list[Column]:
+    """Columns of the ``posts`` table under their payload keys."""
+    return [F.col(column_name(key)).alias(key) for key in keys]
 
 
 def encode_feed(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,7 +65,7 @@ def encode_feed(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     identity = F.to_json(F.struct(F.col("post_id").alias("Id")))
     return feed.select(
         F.when(F.col("post_id").isNotNull(), identity).alias("record_key"),
-        F.to_json(F.struct(*(F.col(column_name(key)).alias(key) for key in keys))).alias("payload"),
+        F.to_json(F.struct(*payload_columns(keys))).alias("payload"),
     )
 
 

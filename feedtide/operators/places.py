@@ -7,7 +7,7 @@ the same name the highest priority wins, and then the least country.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtide.functions.text import normalized_place
@@ -19,19 +19,23 @@ def normalized_entries(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.withColumn("place_name", normalized_place("name")).where(F.col("place_name") != "")
 
 
-def place_names(gazetteer: DataFrame) -> DataFrame:
-    """One row per ``place_name``: its winning ``country``, whether it ``named`` one, and all its ``countries``."""
-    preference = F.struct(
+def entry_preference() -> list[Column]:
+    """Columns by which the least of the entries with one name is the one that wins."""
+    return [
         (F.col("kind") != "country").alias("implied"),
         F.col("priority").isNull().alias("unranked"),
         # The complement reverses the order and, unlike negation, cannot overflow.
-        F.bitwise_not("priority").alias("rank"),
-        "country",
-    )
+        F.bitwise_not(F.zeroifnull("priority")).alias("rank"),
+        F.col("country"),
+    ]
+
+
+def place_names(gazetteer: DataFrame) -> DataFrame:
+    """One row per ``place_name``: its winning ``country``, whether it ``named`` one, and all its ``countries``."""
     return (
         normalized_entries(gazetteer)
         .groupBy("place_name")
-        .agg(F.min(preference).alias("best"), F.collect_set("country").alias("countries"))
+        .agg(F.min(F.struct(*entry_preference())).alias("best"), F.collect_set("country").alias("countries"))
         .select("place_name", "best.country", (~F.col("best.implied")).alias("named"), "countries")
     )
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_INDEX_ENTRIES_SETTING = "spark.feedtide.maxIndexEntries"
+
 # Together these bound a broadcast index to about 100 MB of text.
-MAX_INDEX_ENTRIES = 200_000
+_DEFAULT_MAX_INDEX_ENTRIES = 200_000
 _MAX_ENTRY_BYTES = 512
 
 
@@ -21,11 +23,14 @@ def within_broadcast_threshold(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
-def collect_if_small(entries: DataFrame, max_entries: int = MAX_INDEX_ENTRIES) -> list[tuple] | None:
+def collect_if_small(entries: DataFrame, max_entries: int | None = None) -> list[tuple] | None:
     """All rows of a table of texts and flags, or None if there are too many or one is too long.
 
-    No more than the bound is ever fetched, even to find out that the table exceeds it.
+    The bound defaults to the session's. No more than that is ever fetched, even to find out that the
+    table exceeds it.
     """
+    if max_entries is None:
+        max_entries = int(entries.sparkSession.conf.get(MAX_INDEX_ENTRIES_SETTING, str(_DEFAULT_MAX_INDEX_ENTRIES)))
     text_bytes = sum(F.octet_length(name) for name, data_type in entries.dtypes if data_type == "string")
     fitting = F.when(text_bytes <= _MAX_ENTRY_BYTES, F.struct(*entries.columns))
     fetched = entries.select(fitting.alias("entry")).limit(max_entries + 1).toArrow()["entry"]

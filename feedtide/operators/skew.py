@@ -18,8 +18,10 @@ from feedtide.operators.sizes import within_broadcast_threshold
 from feedtide.session import shuffle_partitions
 from feedtide.storage.scratch import cached
 
+HOT_KEY_ROWS_SETTING = "spark.feedtide.hotKeyRows"
+
 # A key with fewer rows than this is no burden on a task.
-HOT_KEY_ROWS = 100_000
+_DEFAULT_HOT_KEY_ROWS = 100_000
 # Any key beyond the largest this many holds at most a thousandth of the rows, and joins unsplit.
 _MAX_HOT_KEYS = 1_000
 
@@ -28,7 +30,7 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_count: int | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti join. A known ``row_count`` can spare the search for hot keys."""
-    too_few_to_be_hot = row_count is not None and row_count <= HOT_KEY_ROWS
+    too_few_to_be_hot = row_count is not None and row_count <= _hot_key_rows(rows)
     if too_few_to_be_hot or within_broadcast_threshold(lookup):
         return rows.join(lookup, list(keys), how)
     hot = _HotKeys.find(rows, keys)
@@ -49,6 +51,10 @@ def joined_repeatedly(
         yield lambda lookup: hot.join(prepared, lookup, "inner")
 
 
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 @dataclass(frozen=True)
 class _HotKeys:
     keys: Sequence[str]
@@ -57,16 +63,17 @@ class _HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> _HotKeys:
+        threshold = _hot_key_rows(rows)
         hot = (
             rows.groupBy(F.xxhash64(*keys).alias("hash"))
             .count()
-            .where(F.col("count") > HOT_KEY_ROWS)
+            .where(F.col("count") > threshold)
             .orderBy(F.desc("count"))
             .take(_MAX_HOT_KEYS)
         )
         if not hot:
             return cls(keys)
-        shards = min(4 * hot[0]["count"] // HOT_KEY_ROWS, 4 * shuffle_partitions(rows.sparkSession))
+        shards = min(4 * hot[0]["count"] // threshold, 4 * shuffle_partitions(rows.sparkSession))
         return cls(keys, [row["hash"] for row in hot], shards)
 
     @property

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions.time import MINUTE, floor_time, instant
+from feedtide.storage.scratch import Stored
 
 
 @dataclass(frozen=True)
@@ -98,9 +99,12 @@ def newest_closed_counts(
     The rows have a usable ``created_at``. Only that window's stretch of them is read, unless the
     feed has been quiet and the last row before it has to be searched for.
     """
-    end = 0 if as_of is None else windows.last_closed_end(as_of)
-    if created_between(rows, end - windows.size, end).isEmpty():
-        last = latest_time(created_between(rows, 0, end))
-        end = 0 if last is None else last // windows.slide * windows.slide + windows.size
-    bounds = [instant(end - windows.size).alias("window_start"), instant(end).alias("window_end")]
-    return created_between(rows, end - windows.size, end).groupBy(*bounds, *keys).agg(F.count("*").alias("num"))
+
+    def ending_at(end: int) -> DataFrame:
+        bounds = [instant(end - windows.size).alias("window_start"), instant(end).alias("window_end")]
+        return created_between(rows, end - windows.size, end).groupBy(*bounds, *keys).agg(F.count("*").alias("num"))
+
+    newest_end = 0 if as_of is None else windows.last_closed_end(as_of)
+    newest = Stored(ending_at(newest_end))
+    last = None if newest.count else latest_time(created_between(rows, 0, newest_end))
+    return newest.rows if last is None else ending_at(last // windows.slide * windows.slide + windows.size)

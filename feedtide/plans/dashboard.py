@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.time import MINUTE, instant
-from feedtide.jobs.dashboard import feed_to_panels, topic_to_panels
+from feedtide.jobs.dashboard import feed_to_panels, refresh, update_tables
 from feedtide.jobs.ingest import DELETE_TOPIC, POST_TOPIC
 from feedtide.jobs.trend_tables import TrendSettings
 from feedtide.operators import panels
@@ -24,12 +24,20 @@ from feedtide.storage.results import FolderStore, ResultStore
 from feedtide.storage.scratch import Stored, scratch_folder
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: int | None = None,
+    range_from: int | None = None,
+    range_to: int | None = None,
+) -> DataFrame:
     """Fill the five result tables from the topic, and answer all panels from them for the same moment."""
     folder = scratch_folder(spark, "dashboard")
     settings = TrendSettings(state_partitions=state_partitions(spark, data_dir, "post_topic"))
     store = FolderStore(folder / "tables")
-    return topic_to_panels(captured_topic(data_dir), country_tagger(spark, data_dir), store, folder / "state", settings)
+    tagger = country_tagger(spark, data_dir)
+    newest = update_tables(captured_topic(data_dir), tagger, store, folder / "state", settings)
+    return refresh(store, newest if as_of is None else as_of, range_from, range_to)
 
 
 def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

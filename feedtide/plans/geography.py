@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtide.jobs.retag import apply_gazetteer_changes
 from feedtide.operators import locations
 from feedtide.operators.authors import country_stays
+from feedtide.operators.countries import CountryTagger
 from feedtide.plans.support import country_tagger, located_posts
 from feedtide.sources.tables import read_posts, read_table
 from feedtide.storage.scratch import scratch_folder
@@ -18,6 +19,12 @@ def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_tagger(spark, data_dir).tag(read_posts(spark, data_dir).select("post_id", "location"))
 
 
+def country_lookup_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``country_lookup`` by joins alone, the way that a gazetteer too large to broadcast is applied."""
+    tagger = CountryTagger(read_table(spark, data_dir, "gazetteer"), max_broadcast_names=0)
+    return tagger.tag(read_posts(spark, data_dir).select("post_id", "location"))
+
+
 def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts behind the unknown country, with their weight: what the gazetteer should learn next."""
     return locations.unresolved(read_posts(spark, data_dir), country_tagger(spark, data_dir))
@@ -39,7 +46,7 @@ def gazetteer_merge_retag(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged_posts = VersionedTable(folder / "posts")
     tagged_posts.overwrite(country_lookup(spark, data_dir))
     gazetteer, changes = (read_table(spark, data_dir, table) for table in ("gazetteer", "gazetteer_changes"))
-    return apply_gazetteer_changes(gazetteer, changes, VersionedTable(folder / "gazetteer"), tagged_posts)
+    return apply_gazetteer_changes(gazetteer, changes, folder / "gazetteer", tagged_posts)
 
 
 def author_country_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,63 +2,73 @@
 
 from __future__ import annotations
 
-import json
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.jobs.ingest import DELETE_TOPIC, POST_TOPIC, dump_feed, ingest_job, load_feed, publish_subscriptions
+from feedtide.jobs import ingest
+from feedtide.jobs.census import take_census
 from feedtide.jobs.quarantine import Quarantine
-from feedtide.operators.keywords import filter_by_keywords
-from feedtide.operators.parsing import decode_feed, extract_fields, with_parsed_record
-from feedtide.operators.topic_health import census_layout, field_census, offset_audit
+from feedtide.operators.keywords import TRACKED_KEYWORDS, KeywordRouter, filter_by_keywords, keyword_yield
+from feedtide.operators.parsing import decode_feed, extract_fields
+from feedtide.operators.topic_health import offset_audit
 from feedtide.plans.support import captured_topic
 from feedtide.sources.layout import POST_DETAILS_LAYOUT, load_layout, narrow_layout
 from feedtide.sources.tables import read_table, stream_table, with_post_columns
 from feedtide.sources.topics import FolderTopic
 from feedtide.storage.scratch import materialize, scratch_folder
 
-log = logging.getLogger(__name__)
 
-
-def ingest_feed_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_feed_to_topics(
+    spark: SparkSession,
+    data_dir: str,
+    keywords: Sequence[str] = TRACKED_KEYWORDS,
+    post_topic: str = ingest.POST_TOPIC,
+    delete_topic: str = ingest.DELETE_TOPIC,
+) -> DataFrame:
     """Run the ingest job, and read back the records on the post topic and the delete topic."""
-    folder = scratch_folder(spark, "topics")
-    topics = {name: FolderTopic(str(folder / name)) for name in (POST_TOPIC, DELETE_TOPIC)}
+    folder = scratch_folder(spark, "ingest")
+    topics = {name: FolderTopic(str(folder / "topics" / name)) for name in (post_topic, delete_topic)}
     posts = stream_table(spark, data_dir, "posts", spread=True)
     notices = stream_table(spark, data_dir, "delete_notices")
-    ingest_job(posts, notices, topics[POST_TOPIC], topics[DELETE_TOPIC], folder / "state").catch_up()
+    ingest.ingest_job(posts, notices, topics[post_topic], topics[delete_topic], folder / "state", keywords).catch_up()
 
     published, withdrawn = (topic.read(spark).withColumn("topic", F.lit(name)) for name, topic in topics.items())
-    records = with_parsed_record(published.union(withdrawn), narrow_layout(load_layout(), ["Id", "CreatedAt"]))
-    return records.select(
-        "topic",
-        F.col("record.Id").alias("post_id"),
-        F.col("record.CreatedAt").alias("created_at"),
-        F.col("payload").cast("string"),
+    payload = F.col("payload").cast("string")
+    return (
+        published.union(withdrawn)
+        .withColumn("record", F.from_json(payload, narrow_layout(load_layout(), ["Id", "CreatedAt"])))
+        .select("topic", F.col("record.Id").alias("post_id"), F.col("record.CreatedAt").alias("created_at"), payload)
     )
 
 
-def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_filter(spark: SparkSession, data_dir: str, keywords: Sequence[str] = TRACKED_KEYWORDS) -> DataFrame:
     """The posts whose text holds a tracked keyword as a whole word."""
-    return filter_by_keywords(read_table(spark, data_dir, "posts")).select("post_id", "received_at", "text")
+    return filter_by_keywords(read_table(spark, data_dir, "posts"), keywords).select("post_id", "received_at", "text")
 
 
 def route_by_tracked_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each post to every topic that tracks one of its words or phrases."""
-    posts = read_table(spark, data_dir, "posts", spread=True).select("post_id", "created_at", "received_at", "text")
-    subscriptions = read_table(spark, data_dir, "tracked_keywords")
-    routed = publish_subscriptions(posts, subscriptions, scratch_folder(spark, "subscriptions") / "posts")
-    return routed.select("topic", "post_id", "received_at", "keywords")
+    folder = scratch_folder(spark, "subscriptions")
+    router = KeywordRouter(read_table(spark, data_dir, "tracked_keywords"))
+    posts = stream_table(spark, data_dir, "posts", spread=True)
+    ingest.subscription_job(posts, router, folder / "posts", folder / "state").catch_up()
+    return ingest.read_subscriptions(folder / "posts").select("topic", "post_id", "received_at", "keywords")
+
+
+def tracked_keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each subscription's keyword brings in, to find those that are dead or add nothing."""
+    router = KeywordRouter(read_table(spark, data_dir, "tracked_keywords"))
+    return keyword_yield(read_table(spark, data_dir, "posts", spread=True), router)
 
 
 def publish_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the whole feed as JSON lines, and load it again under the full layout."""
     folder = scratch_folder(spark, "dump") / "posts"
-    dump_feed(read_table(spark, data_dir, "posts", spread=True), folder)
+    ingest.dump_feed(read_table(spark, data_dir, "posts", spread=True), folder)
     bitrates = F.transform("media_entities.VideoVariants", lambda variants: F.array_max(variants["Bitrate"]))
-    return with_post_columns(load_feed(folder)).select(
+    return with_post_columns(ingest.load_feed(folder)).select(
         "post_id",
         "created_at",
         "text",
@@ -107,18 +117,14 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "quarantine")
     quarantine = Quarantine(captured_topic(data_dir), folder / "records", folder / "state")
     quarantine.catch_up()
-    return quarantine.rejected().select(
-        "partition_no", "record_offset", "received_at", "reason", F.length("payload").cast("long").alias("payload_bytes")
-    )
+    payload_bytes = F.length("payload").cast("long").alias("payload_bytes")
+    return quarantine.rejected().select("partition_no", "record_offset", "received_at", "reason", payload_bytes)
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path in the payloads, its JSON types and when each first came. Also writes a layout file."""
-    census = materialize(field_census(read_table(spark, data_dir, "post_topic", spread=True)))
-    layout_file = scratch_folder(spark, "census") / "layout.json"
-    layout_file.write_text(json.dumps(census_layout(census).jsonValue(), indent=2))
-    log.info("wrote the layout of the fields seen to %s", layout_file)
-    return census.drop("parent")
+    records = read_table(spark, data_dir, "post_topic", spread=True)
+    return take_census(records, scratch_folder(spark, "census") / "layout.json")
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from feedtide.models import forecast, themes
 from feedtide.models.country_model import CountryModel, accuracy_figures
+from feedtide.models.place_model import PlaceModel
 from feedtide.plans.support import country_tagger
-from feedtide.sources.tables import read_table, read_timed_posts
+from feedtide.sources.tables import read_posts, read_table, read_timed_posts
 from feedtide.storage.scratch import Stored, materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,14 @@ def learned_country_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.rows.select("label_id", "location_text", "predicted")
 
 
+def model_place_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pretrain and save the place-name model, and give each post's country with its help."""
+    tagger = country_tagger(spark, data_dir)
+    model = PlaceModel(scratch_folder(spark, "place-model"))
+    model.pretrain(tagger.gazetteer, read_posts(spark, data_dir, spread=True))
+    return model.tag(read_posts(spark, data_dir).select("post_id", "location"), tagger)
+
+
 def hashtag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the established hashtags' uses over the final hour, and log the error next to a naive guess's."""
     predictions = Stored(forecast.backtest(read_timed_posts(spark, data_dir)), **forecast.error_figures())
@@ -35,5 +44,6 @@ def hashtag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_text_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn themes from the posts' texts, and count every post under its theme in sliding windows."""
-    posts = materialize(themes.with_terms(read_timed_posts(spark, data_dir).select("event_time", "text", "hashtags")))
+    texts = read_timed_posts(spark, data_dir, spread=True).select("event_time", "text", "hashtags")
+    posts = materialize(themes.with_terms(texts))
     return themes.theme_counts(posts, themes.learn_themes(posts))

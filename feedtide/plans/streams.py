@@ -9,7 +9,6 @@ from feedtide.jobs.signals import RankingHistory, VolumeAlerts
 from feedtide.jobs.trend_tables import StoredOutput
 from feedtide.jobs.volume_log import LoggedVolumeJob
 from feedtide.operators import trends
-from feedtide.operators.windows import SLIDING, window_counts
 from feedtide.plans.support import country_tagger, run_to_table, stream_group
 from feedtide.sources.deliveries import Deliveries
 from feedtide.sources.tables import read_posts, row_position, stream_posts, stream_table
@@ -17,7 +16,6 @@ from feedtide.storage.batch_log import BatchLog
 from feedtide.storage.results import FolderStore
 from feedtide.storage.scratch import scratch_folder
 from feedtide.streaming import stateful
-from feedtide.streaming.sinks import windows_sink
 
 _SNAPSHOT_SCHEMA = "delivery timestamp, window_start timestamp, window_end timestamp, hashtag string, num bigint"
 
@@ -77,11 +75,9 @@ def stream_match_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most used hashtags of every sliding window, published as it closes."""
-    posts = SLIDING.watermarked(stream_posts(spark, data_dir).select("event_time", "hashtags"))
-    counts = window_counts(trends.named_hashtag_uses(posts), keys=["hashtag"])
     rankings = RankingHistory(scratch_folder(spark, "rankings"))
     group = stream_group(spark, data_dir, "posts")
-    group.add("top_hashtags", windows_sink(counts, rankings.add))
+    group.add("top_hashtags", rankings.sink(stream_posts(spark, data_dir)))
     group.catch_up()
     return rankings.read()
 
@@ -96,9 +92,8 @@ def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A signal whenever a country's sliding post count crosses the dashboard's threshold, up or down."""
     group = stream_group(spark, data_dir, "posts")
     posts = stream_posts(spark, data_dir).select("event_time", "location")
-    counts = trends.country_counts(stateful.tag_stream(group, posts, country_tagger(spark, data_dir)))
     alerts = VolumeAlerts(scratch_folder(spark, "alerts"))
-    group.add("volume_alerts", windows_sink(counts, alerts.add))
+    group.add("volume_alerts", alerts.sink(stateful.tag_stream(group, posts, country_tagger(spark, data_dir))))
     group.catch_up()
     return alerts.read()
 

@@ -7,8 +7,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtide.cli.commands import run_command
 from feedtide.functions.time import instant
-from feedtide.jobs.commands import run_command
 from feedtide.jobs.trend_tables import StoredOutput, TrendSettings, stored_counts, trend_job
 from feedtide.operators import trends
 from feedtide.operators.countries import TRACKED_COUNTRY
@@ -37,7 +37,7 @@ def trend_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_tables_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop and restart the main job after each hour's records; give all windows emitted, and all minutes."""
     folder = scratch_folder(spark, "restarts")
-    deliveries = Deliveries(read_table(spark, data_dir, "post_topic"))
+    deliveries = Deliveries(read_table(spark, data_dir, "post_topic", spread=True))
     store = FolderStore(folder / "tables")
     output = StoredOutput(store, history=folder / "history")
     settings = TrendSettings(state_partitions=state_partitions(spark, data_dir, "post_topic"))

@@ -21,18 +21,31 @@ from feedtide.storage.scratch import scratch_folder
 
 def stream_archive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic's timed posts by event date and hour, and read the archive back."""
-    folder = scratch_folder(spark, "archive")
-    archive = folder / "posts"
-    archive_job(captured_topic(data_dir), country_tagger(spark, data_dir), archive, folder / "state").catch_up()
-    return read_archive(archive).select(
+    return _archived_posts(spark, data_dir).select(
         "partition_no", "record_offset", "post_id", "event_time", "event_date", "event_hour", "country"
     )
 
 
 def backfill_trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute every window of all five counts from stored posts, into folders by date."""
-    history = history_table(scratch_folder(spark, "history"))
-    backfill(located_posts(spark, data_dir), history)
+    return _backfilled(located_posts(spark, data_dir))
+
+
+def backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic, then recompute all five counts from the archive alone, as after the broker's retention."""
+    return _backfilled(_archived_posts(spark, data_dir))
+
+
+def _archived_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = scratch_folder(spark, "archive")
+    archive = folder / "posts"
+    archive_job(captured_topic(data_dir), country_tagger(spark, data_dir), archive, folder / "state").catch_up()
+    return read_archive(archive)
+
+
+def _backfilled(posts: DataFrame) -> DataFrame:
+    history = history_table(scratch_folder(posts.sparkSession, "history"))
+    backfill(posts, history)
     return history.read()
 
 
@@ -74,6 +87,6 @@ def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = Deliveries(located_posts(spark, data_dir).select("received_at", "event_time", "country"))
     counts = country_counts(deliveries.stream(spark))
     history = CountryHistory(scratch_folder(spark, "country-history"))
-    history.store(run_to_table(stream_group(spark, data_dir, "posts"), "streamed_countries", counts, deliveries))
+    history.add_streamed(run_to_table(stream_group(spark, data_dir, "posts"), "countries", counts, deliveries))
     arrived = deliveries.read()
     return history.repair(arrived, latest_time(arrived))

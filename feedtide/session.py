@@ -8,6 +8,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The main job's six queries generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _settings_lock = threading.RLock()
 
 
@@ -16,15 +25,11 @@ def open_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Open a session for the command-line jobs.
-
-    The library gives the same results in any session. UTC only makes printed times easier to read.
-    """
+    """Open a session for the command-line jobs. The library gives the same results in any other."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

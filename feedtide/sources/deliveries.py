@@ -30,7 +30,7 @@ class Deliveries:
     def arrive(self) -> Iterator[int]:
         """Hand over the deliveries one at a time, oldest first, yielding the name of each."""
         for delivery in sorted(int(value) for value in self._waiting.partition_values("delivery")):
-            (self._waiting / f"delivery={delivery}").rename(self._arrived / str(delivery))
+            (self._waiting / f"delivery={delivery}").move_to(self._arrived / str(delivery))
             yield delivery
 
     def stream(self, spark: SparkSession) -> DataFrame:

@@ -118,14 +118,14 @@ def with_post_columns(feed: DataFrame) -> DataFrame:
     )
 
 
-def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_posts(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """All stored posts."""
-    return with_post_columns(read_table(spark, data_dir, "posts"))
+    return with_post_columns(read_table(spark, data_dir, "posts", spread))
 
 
-def read_timed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_timed_posts(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The stored posts that have a usable time."""
-    return read_posts(spark, data_dir).where(is_usable(F.col("created_at")))
+    return read_posts(spark, data_dir, spread).where(is_usable(F.col("created_at")))
 
 
 def stream_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedtide.sources.tables import spread_lone_file, stream_parquet, table_schema
 
+KAFKA_FORMAT = "kafka"
+
 
 class Topic(Protocol):
     """A topic that can be read."""
@@ -59,11 +61,16 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = self.read_options(spark.sparkContext.defaultParallelism)
-        return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
+        return _from_kafka_rows(spark.readStream.load(format=KAFKA_FORMAT, **options))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records that the broker holds now, in batch."""
+        options = self.read_options(spark.sparkContext.defaultParallelism)
+        return _from_kafka_rows(spark.read.load(format=KAFKA_FORMAT, **options))
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
         messages = records.select(F.col("record_key").alias("key"), F.col("payload").alias("value"))
-        return messages.writeStream.format("kafka").options(**self.write_options())
+        return messages.writeStream.format(KAFKA_FORMAT).options(**self.write_options())
 
 
 @dataclass(frozen=True)
@@ -98,9 +105,12 @@ class CapturedTopic:
         records = stream_parquet(spark, self.path, table_schema("post_topic"), self.max_files_per_batch)
         return spread_lone_file(records, self.path)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records captured so far, in batch."""
+        return spread_lone_file(spark.read.schema(table_schema("post_topic")).parquet(self.path), self.path)
+
 
-def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """The Kafka connector's rows as topic records."""
+def _from_kafka_rows(rows: DataFrame) -> DataFrame:
     return rows.select(
         F.col("partition").cast("long").alias("partition_no"),
         F.col("offset").alias("record_offset"),

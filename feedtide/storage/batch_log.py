@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from feedtide.storage.files import SharedPath
+from feedtide.storage.files import OwnPath, SharedPath
 
 
 class BatchLog:
@@ -20,7 +18,7 @@ class BatchLog:
     def __init__(self, folder: SharedPath, schema: StructType | str):
         self._folder = folder
         self._schema = schema
-        self._appended: list[int] = []
+        self._appended: dict[int, OwnPath] = {}
         folder.make_folder()
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
@@ -29,10 +27,9 @@ class BatchLog:
         if target.exists():
             return False
         # Spark's readers skip names that start with an underscore.
-        pending = self._folder / f"_pending-{uuid.uuid4().hex}"
+        pending = self._folder.fresh("_pending")
         rows.write.parquet(str(pending))
-        pending.rename(target)
-        self._appended.append(batch_id)
+        self._appended[batch_id] = pending.move_to(target)
         return True
 
     def read(self, batch_id: int | None = None) -> DataFrame:
@@ -47,8 +44,9 @@ class BatchLog:
 
     def discard_through(self, batch_id: int) -> None:
         """Remove the batches up to this one that were appended through this object."""
-        while self._appended and self._appended[0] <= batch_id:
-            self._batch_folder(self._appended.pop(0)).remove()
+        for appended in list(self._appended):
+            if appended <= batch_id:
+                self._appended.pop(appended).remove()
 
     def _batch_folder(self, batch_id: int) -> SharedPath:
         return self._folder / f"batch-{batch_id:012d}"

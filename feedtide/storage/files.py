@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
 class SharedPath:
-    """A file or folder, reached through the session's Hadoop configuration."""
+    """A file or folder, reached through the session's Hadoop configuration.
 
-    def __init__(self, spark: SparkSession, path: str | SharedPath):
+    It can be read and added to, but not moved or removed: only an ``OwnPath`` can.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._text = str(path).rstrip("/")
+        self._text = path.rstrip("/")
 
     def __str__(self) -> str:
         return self._text
 
     def __repr__(self) -> str:
-        return f"SharedPath({self._text!r})"
+        return f"{type(self).__name__}({self._text!r})"
 
-    def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self._text}/{name}")
+    def __truediv__(self, name: str):
+        return type(self)(self.spark, f"{self._text}/{name}")
 
     @cached_property
     def _path(self):
@@ -36,6 +40,10 @@ class SharedPath:
         """The file system's URI scheme, such as ``file`` or ``hdfs``."""
         return self._system.getUri().getScheme()
 
+    def fresh(self, prefix: str) -> OwnPath:
+        """A path in this folder with a name that nothing has had before."""
+        return OwnPath(self.spark, f"{self._text}/{prefix}-{uuid.uuid4().hex}")
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -60,11 +68,6 @@ class SharedPath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def rename(self, target: SharedPath) -> None:
-        """Move to a path that must not exist yet."""
-        if target.exists() or not self._system.rename(self._path, target._path):
-            raise OSError(f"cannot move {self} to {target}")
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -80,8 +83,17 @@ class SharedPath:
         finally:
             stream.close()
 
+
+class OwnPath(SharedPath):
+    """A path that this run made itself, from ``SharedPath.fresh``, or one inside such a path."""
+
+    def move_to(self, target: SharedPath) -> OwnPath:
+        """Rename to a path that must not exist yet, which makes the contents appear there at once."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"cannot move {self} to {target}")
+        return OwnPath(self.spark, str(target))
+
     def remove(self) -> None:
-        """Remove a file or folder. Callers use it only on what they created in this run."""
         self._system.delete(self._path, True)
 
     def remove_on_exit(self) -> None:

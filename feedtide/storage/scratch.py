@@ -7,14 +7,13 @@ iterative jobs, and give the optimizer true sizes to plan joins with.
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.storage.files import SharedPath
+from feedtide.storage.files import OwnPath, SharedPath
 
 
 def shared_root(spark: SparkSession) -> SharedPath:
@@ -29,9 +28,9 @@ def shared_root(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, root)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnPath:
     """A new, empty shared folder that is removed when the application ends."""
-    folder = shared_root(spark) / f"feedtide-{purpose}-{uuid.uuid4().hex}"
+    folder = shared_root(spark).fresh(f"feedtide-{purpose}")
     folder.make_folder()
     folder.remove_on_exit()
     return folder

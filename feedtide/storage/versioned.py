@@ -1,14 +1,13 @@
 """A Parquet table that can be rewritten while it is being read.
 
 Overwriting a folder in place destroys the only copy before the new one exists, and cannot read the
-table that it replaces. Here each write goes to a new folder, and a small commit file then names the
-folders that make up the table. There must be one writer at a time.
+table that it replaces. So Spark writes each change to a new folder, and a small manifest then names
+the folders that make up the table. There must be one writer at a time; a second one fails.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections import deque
 from collections.abc import Callable, Iterable
 from contextlib import nullcontext
@@ -17,7 +16,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from feedtide.storage.files import SharedPath
+from feedtide.storage.files import OwnPath, SharedPath
 from feedtide.storage.scratch import cached
 
 _REMEMBERED_DELIVERIES = 10_000
@@ -26,13 +25,30 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass
-class _Commit:
-    number: int = 0
+class _Manifest:
+    version: int = 0
     schema: dict = field(default_factory=dict)
     # Each live folder, relative to the table, with the partition value that it holds.
     folders: dict[str, str | None] = field(default_factory=dict)
     deliveries: list[int] = field(default_factory=list)
 
+    @property
+    def file(self) -> str:
+        return f"_manifests/{self.version:012d}.json"
+
+    def paths(self) -> set[str]:
+        """All that this state of the table needs, relative to the table."""
+        return {self.file, *self.folders, *(folder.split("/")[0] for folder in self.folders)}
+
+    def outside(self, partitions: Iterable[object]) -> dict[str, str | None]:
+        values = {str(value) for value in partitions}
+        return {folder: value for folder, value in self.folders.items() if value not in values}
+
+    def has_applied(self, delivery: int) -> bool:
+        if len(self.deliveries) >= _REMEMBERED_DELIVERIES and delivery < self.deliveries[0]:
+            raise ValueError(f"delivery {delivery} is too old to tell whether it was applied")
+        return delivery in self.deliveries
+
 
 class VersionedTable:
     """A table whose every change appears at once or not at all.
@@ -40,86 +56,83 @@ class VersionedTable:
     ``partition_by`` lays the rows out in folders. Its first column, a date or an integer that is
     never null, is the unit that ``replace_partitions`` and ``merge`` rewrite.
 
-    The last ``kept_commits`` states stay readable, so that readers under way can finish. Older data
+    The last ``kept_versions`` states stay readable, so that readers under way can finish. Older data
     is removed if this object wrote it. What other runs wrote is only listed, by ``unused_folders``.
     """
 
-    def __init__(self, folder: SharedPath, partition_by: Iterable[str] = (), kept_commits: int = 3):
+    def __init__(self, folder: SharedPath, partition_by: Iterable[str] = (), kept_versions: int = 3):
         self._folder = folder
-        self._commits = folder / "_commits"
         self._partition_by = list(partition_by)
-        self._kept_commits = kept_commits
-        self._own_commits: deque[_Commit] = deque()
-        self._own_folders: set[str] = set()
+        self._readable: deque[_Manifest] = deque(maxlen=kept_versions)
+        self._written: dict[str, OwnPath] = {}
 
     def exists(self) -> bool:
-        return self._head().number > 0
+        return self._current().version > 0
 
     def create(self, schema: StructType | str) -> None:
         """Start the table empty, unless it exists."""
         if not self.exists():
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(_Commit(1, columns.jsonValue()))
+            self._publish(_Manifest(1, columns.jsonValue()))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        head = self._head()
-        if not head.number:
+        current = self._current()
+        if not current.version:
             raise FileNotFoundError(f"there is no table at {self._folder}")
-        return self._read(head.folders, StructType.fromJson(head.schema))
+        return self._read(current.folders, StructType.fromJson(current.schema))
 
     def deliveries(self) -> list[int]:
         """The newest deliveries that ``merge`` has applied."""
-        return self._head().deliveries
+        return self._current().deliveries
 
     def unused_folders(self) -> list[SharedPath]:
         """The folders that the current state does not use, for a retention process to remove."""
-        live = self._head().folders
-        in_use = _with_versions(live)
-        unused = []
-        for version in (name for name in self._folder.names() if name.startswith("table_version=")):
-            if version not in in_use:
-                unused.append(version)
-            elif version not in live:
-                partitions = (f"{version}/{name}" for name in (self._folder / version).names() if "=" in name)
-                unused += [partition for partition in partitions if partition not in live]
-        return [self._folder / folder for folder in unused]
+        current = self._current()
+        in_use = current.paths()
+        folders = [name for name in self._folder.names() if name.startswith("table_version=")]
+        for version in in_use.intersection(folders).difference(current.folders):
+            folders += [f"{version}/{name}" for name in (self._folder / version).names() if "=" in name]
+        return [self._folder / folder for folder in sorted(folders) if folder not in in_use]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._write(self._head(), rows, kept={})
+        self._write(self._current(), rows, kept={})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        head = self._head()
-        self._write(head, rows, kept=head.folders)
+        current = self._current()
+        self._write(current, rows, kept=current.folders)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> None:
         """Replace the given partitions by ``rows``, which lie in them, and leave the others."""
-        head = self._head()
-        self._write(head, rows, kept=_outside(head.folders, partitions))
+        current = self._current()
+        self._write(current, rows, kept=current.outside(partitions))
 
     def merge(self, changes: DataFrame, combine: Combine, delivery: int | None = None) -> bool:
         """Replace the partitions that ``changes`` touches by ``combine(stored rows, changes)``.
 
-        The changes have the table's columns. A numbered delivery is recorded in the same commit as
+        The changes have the table's columns. A numbered delivery is recorded in the same manifest as
         its rows, so offering it again changes nothing. Tells whether the changes were applied.
         """
-        head = self._head()
-        if delivery is not None and _has_applied(head.deliveries, delivery):
+        current = self._current()
+        if delivery is not None and current.has_applied(delivery):
             return False
-        with cached(changes) if self._partition_by else nullcontext():
-            kept = {}
-            if self._partition_by and head.folders:
-                touched = changes.select(self._partition_by[0]).distinct().collect()
-                kept = _outside(head.folders, [value for (value,) in touched])
-            stored = self._read(head.folders.keys() - kept.keys(), changes.schema)
-            self._write(head, combine(stored, changes), kept, delivery)
+        may_keep_some = self._partition_by and current.folders
+        with cached(changes) if may_keep_some else nullcontext():
+            kept = current.outside(self._partitions_of(changes)) if may_keep_some else {}
+            stored = self._read(current.folders.keys() - kept.keys(), changes.schema)
+            self._write(current, combine(stored, changes), kept, delivery)
         return True
 
-    def _head(self) -> _Commit:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return _Commit(**json.loads((self._commits / names[-1]).read_text())) if names else _Commit()
+    def _partitions_of(self, rows: DataFrame) -> list[object]:
+        """One value for each folder that the rows would be written to."""
+        return [value for (value,) in rows.select(self._partition_by[0]).distinct().collect()]
+
+    def _current(self) -> _Manifest:
+        manifests = self._folder / "_manifests"
+        names = [name for name in manifests.names() if name.endswith(".json")]
+        return _Manifest(**json.loads((manifests / names[-1]).read_text())) if names else _Manifest()
 
     def _read(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         reader = self._folder.spark.read.schema(schema)
@@ -129,54 +142,26 @@ class VersionedTable:
         return reader.parquet(*paths).select(*schema.names)
 
     def _write(
-        self, head: _Commit, rows: DataFrame, kept: dict[str, str | None], delivery: int | None = None
+        self, current: _Manifest, rows: DataFrame, kept: dict[str, str | None], delivery: int | None = None
     ) -> None:
-        version = f"table_version=v{head.number + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*self._partition_by).parquet(str(self._folder / version))
-        written: dict[str, str | None] = {version: None}
-        if self._partition_by:
-            column = self._partition_by[0]
-            values = (self._folder / version).partition_values(column)
-            written = {f"{version}/{column}={value}": value for value in values}
-        self._own_folders |= {version, *written}
-        deliveries = sorted(head.deliveries + ([] if delivery is None else [delivery]))
-        self._commit(
-            _Commit(
-                head.number + 1, rows.schema.jsonValue(), kept | written, deliveries[-_REMEMBERED_DELIVERIES:]
-            )
-        )
-
-    def _commit(self, commit: _Commit) -> None:
-        pending = self._commits / f"{uuid.uuid4().hex}.pending"
-        pending.write_text(json.dumps(asdict(commit)))
-        pending.rename(self._commit_file(commit))
-        self._own_commits.append(commit)
-        self._discard_superseded()
-
-    def _commit_file(self, commit: _Commit) -> SharedPath:
-        return self._commits / f"{commit.number:012d}.json"
-
-    def _discard_superseded(self) -> None:
-        if len(self._own_commits) <= self._kept_commits:
-            return
-        self._commit_file(self._own_commits.popleft()).remove()
-        in_use = _with_versions(folder for commit in self._own_commits for folder in commit.folders)
-        for folder in self._own_folders - in_use:
-            (self._folder / folder).remove()
-        self._own_folders &= in_use
-
-
-def _with_versions(folders: Iterable[str]) -> set[str]:
-    """The folders, and the version folders that hold them."""
-    return {name for folder in folders for name in (folder, folder.split("/")[0])}
-
-
-def _outside(folders: dict[str, str | None], partitions: Iterable[object]) -> dict[str, str | None]:
-    values = {str(value) for value in partitions}
-    return {folder: value for folder, value in folders.items() if value not in values}
-
-
-def _has_applied(deliveries: list[int], delivery: int) -> bool:
-    if len(deliveries) >= _REMEMBERED_DELIVERIES and delivery < deliveries[0]:
-        raise ValueError(f"delivery {delivery} is too old to tell whether it was applied")
-    return delivery in deliveries
+        target = self._folder.fresh(f"table_version=v{current.version + 1}")
+        rows.write.partitionBy(*self._partition_by).parquet(str(target))
+
+        name = str(target).rpartition("/")[2]
+        self._written[name] = target
+        folders = dict(kept) if self._partition_by else kept | {name: None}
+        for column in self._partition_by[:1]:
+            for value in target.partition_values(column):
+                folders[f"{name}/{column}={value}"] = value
+                self._written[f"{name}/{column}={value}"] = target / f"{column}={value}"
+        deliveries = sorted(current.deliveries + ([] if delivery is None else [delivery]))[-_REMEMBERED_DELIVERIES:]
+        self._publish(_Manifest(current.version + 1, rows.schema.jsonValue(), folders, deliveries))
+
+    def _publish(self, manifest: _Manifest) -> None:
+        pending = (self._folder / "_manifests").fresh("pending")
+        pending.write_text(json.dumps(asdict(manifest)))
+        self._written[manifest.file] = pending.move_to(self._folder / manifest.file)
+
+        self._readable.append(manifest)
+        for superseded in set(self._written).difference(*(readable.paths() for readable in self._readable)):
+            self._written.pop(superseded).remove()

@@ -1,4 +1,7 @@
-"""Figures that a running query reports about itself, at no extra pass over the data."""
+"""Figures that a running query reports about itself, at no extra pass over the data.
+
+Rows that are observed ahead of a shuffle are counted again if a lost executor makes Spark redo them.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 
+def observe_input(rows: DataFrame) -> DataFrame:
+    """Count these rows as the ones that the query read, in place of Spark's count at the source."""
+    return rows.observe("input", F.count("*").alias("rows_read"))
+
+
 def observe_times(posts: DataFrame) -> DataFrame:
     """Note the greatest time, and count the posts without one, which vanish from all counts."""
     return posts.observe(
@@ -47,20 +55,21 @@ class BatchReport:
 
     @classmethod
     def of(cls, query: str, progress: StreamingQueryProgress) -> BatchReport:
-        observed = {
-            name: value
-            for figures in progress.observedMetrics.values()
-            for name, value in figures.asDict().items()
-            if name in cls.__dataclass_fields__ and value is not None
+        figures = {
+            "rows_read": progress.numInputRows,
+            "late_rows_dropped": sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+            "state_rows": sum(state.numRowsTotal for state in progress.stateOperators),
         }
-        return cls(
-            query=query,
-            batch_id=progress.batchId,
-            seconds=progress.batchDuration / 1000,
-            rows_read=progress.numInputRows,
-            late_rows_dropped=sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
-            state_rows=sum(state.numRowsTotal for state in progress.stateOperators),
-            **observed,
+        for observed in progress.observedMetrics.values():
+            known = (item for item in observed.asDict().items() if item[0] in cls.__dataclass_fields__)
+            figures |= {name: value for name, value in known if value is not None}
+        return cls(query, progress.batchId, progress.batchDuration / 1000, **figures)
+
+    def __str__(self) -> str:
+        return (
+            f"{self.query}, batch {self.batch_id}: read {self.rows_read} rows in {self.seconds:.1f} s, "
+            f"{self.rows_without_time} without a usable time, {self.late_rows_dropped} dropped as late; "
+            f"emitted {self.rows_emitted}, holds {self.state_rows} in state"
         )
 
 
