@@ -1,12 +1,15 @@
-"""Comparing a query's rows with those of its SQL statement."""
+"""Comparing a result's rows with expected ones, or with those of a SQL statement."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 TABLES = (
     "posts",
@@ -20,6 +23,22 @@ TABLES = (
 )
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """A result's rows, ``in_order``, with timestamps in epoch seconds."""
+    table = result.select(*columns or "*").toArrow()
+    rows = zip(*(column.to_pylist() for column in table.columns))
+    return in_order(tuple(cell.timestamp() if isinstance(cell, datetime) else cell for cell in row) for row in rows)
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows sorted by their columns in turn, with nulls first."""
+    return sorted(rows, key=lambda row: [(cell is not None, _sortable(cell)) for cell in row])
+
+
+def _sortable(cell: object) -> object:
+    return repr(cell) if isinstance(cell, list | dict) else cell
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over a data folder's tables."""
     with duckdb.connect() as connection:

@@ -1,4 +1,4 @@
-"""One local session for all tests, and the folders of sample tables."""
+"""One local session for all tests, and the folders of tables that they read."""
 
 from __future__ import annotations
 
@@ -9,8 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from feedtide.operators.countries import CountryTagger
+from feedtide.operators.sizes import MAX_INDEX_ENTRIES_SETTING
+from feedtide.operators.skew import HOT_KEY_ROWS_SETTING
 from feedtide.session import open_session
+from feedtide.sources.tables import table_schema
 from feedtide.storage.files import SharedPath
+from tests.building import GAZETTEER, frame, write_tables
+from tests.odd_feed import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,26 +24,57 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     root = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(root / "shared"),
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={root}",
+        # The tests are over before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": (
+            f"-Dderby.system.home={root} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.driver.memory": "4g",
         # A zone with an odd offset shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "2",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = open_session("feedtide-tests", "local[4, 2]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session = open_session("feedtide-tests", "local[8, 2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark: SparkSession) -> SparkSession:
+    """A session in which small tables take the ways meant for huge ones: nothing is broadcast, and keys are hot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(MAX_INDEX_ENTRIES_SETTING, "0")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "3")
+    return session
+
+
+@pytest.fixture(params=["spark", "cramped_spark"])
+def either_spark(request: pytest.FixtureRequest) -> SparkSession:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder with the tables of ``tests.odd_feed``."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def tagger(spark: SparkSession) -> CountryTagger:
+    return CountryTagger(frame(spark, GAZETTEER, table_schema("gazetteer")))
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> SharedPath:
     return SharedPath(spark, str(tmp_path))
