@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructField, StructType
 
 from feedtide.functions.evaluation import let
 
@@ -29,32 +29,33 @@ def parse_object(payload: Column, layout: StructType) -> Column:
     A missing or wrongly typed field is null, a text field that holds other JSON keeps it as text,
     and of repeated keys the last counts.
     """
-    # The flag behind the payload is only reached if the payload ends where it should.
+    # The payload is parsed between two seals that bear its own hash, which it cannot itself contain.
+    # So it is one JSON value exactly if the list has three elements and both seals are in their places.
+    digest = F.xxhash64(payload)
+    seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
     text = F.try_validate_utf8(payload.cast("string"))
-    framed = F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}'))
+    framed = F.concat(F.lit('{"body":['), seal, F.lit(","), text, F.lit(","), seal, F.lit('],"complete":true}'))
+
+    def unseal(frame: Column) -> Column:
+        first, body, last = (F.get(frame["body"], place) for place in range(3))
+        intact = (F.size(frame["body"]) == 3) & (first["_seal"] == digest) & (last["_seal"] == digest)
+        return F.when(intact, body.dropFields("_seal"))
 
     def choose(first_try: Column) -> Column:
         stumbled_on = first_try["_stumbled"]
         well_formed = F.from_json(stumbled_on, "complete boolean", STRICT_JSON)["complete"]
-        second_try = _parse_carefully(stumbled_on, layout, _parse_body)
-        return F.when(stumbled_on.isNull(), _only_object(first_try)).when(well_formed, second_try)
+        second_try = _parse_carefully(stumbled_on, layout, lambda again, loose: let(_parse_frame(again, loose), unseal))
+        return F.when(stumbled_on.isNull(), unseal(first_try)).when(well_formed, second_try)
 
     return let(_parse_frame(framed, layout), choose)
 
 
-def _parse_frame(framed: Column, layout: DataType) -> Column:
-    frame = StructType().add("body", ArrayType(layout)).add("complete", BooleanType())
+def _parse_frame(framed: Column, layout: StructType) -> Column:
+    element = StructType([*layout, StructField("_seal", LongType())])
+    frame = StructType().add("body", ArrayType(element)).add("complete", BooleanType())
     return F.from_json(framed, frame.add("_stumbled", StringType()), STRICT_JSON)
 
 
-def _only_object(frame: Column) -> Column:
-    return F.when(frame["complete"] & (F.size(frame["body"]) == 1), F.get(frame["body"], 0))
-
-
-def _parse_body(framed: Column, layout: DataType) -> Column:
-    return let(_parse_frame(framed, layout), _only_object)
-
-
 def _parse_carefully(text: Column, data_type: DataType, parse: Callable[[Column, DataType], Column]) -> Column:
     """Parse with list elements left as text, once as it is and once with repeated keys erased.
 

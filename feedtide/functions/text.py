@@ -33,11 +33,6 @@ def clean_keyword(keyword: Column | str) -> Column:
     return F.trim(searchable(keyword))
 
 
-def search_tokens(text: Column | str) -> Column:
-    """The words of a searchable text, and each other character of it that is not a space."""
-    return F.regexp_extract_all(text, F.lit(f"[{_KEYWORD_CHARACTERS}]+|[^ ]"), 0)
-
-
 def with_boundaries(text: Column | str) -> Column:
     """A searchable text with ``B`` wherever a whole word may begin, and ``E`` wherever one may end.
 
@@ -47,6 +42,11 @@ def with_boundaries(text: Column | str) -> Column:
     return F.concat(F.lit("B"), F.regexp_replace(text, f"[^{_KEYWORD_CHARACTERS}]", "E$0B"), F.lit("E"))
 
 
+def keyword_pieces(text: Column | str) -> Column:
+    """A searchable text as its words, which may be empty, in turn with the single characters between them."""
+    return F.split(F.regexp_replace(text, f"[^{_KEYWORD_CHARACTERS}]", "X$0X"), "X")
+
+
 def holds_keyword(text: Column, keyword: Column) -> Column:
     """Whether a searchable text holds a clean keyword with no word character on either side."""
     literal = F.regexp_replace(keyword, r"\p{Punct}", r"\\$0")

@@ -2,7 +2,7 @@
 
 It is trained beforehand, without labels, on the gazetteer's names and on ordinary text. For each run
 of a few characters it learns how likely a word that holds the run is to be a place in some country.
-That finds adjectives, inflections and misspellings anywhere in a location.
+That finds inflections and misspellings of longer names anywhere in a location.
 """
 
 from __future__ import annotations
@@ -36,11 +36,12 @@ class PlaceModel:
         place_vocabulary = gazetteer.select(
             F.explode(place_words("name")).alias("word"), "country", (F.col("kind") == "country").alias("named")
         )
-        ordinary_vocabulary = texts.select(F.explode(place_words("text")).alias("word"))
+        written = texts.select(F.explode(place_words("text")).alias("word")).distinct()
+        ordinary_vocabulary = written.join(place_vocabulary, "word", "left").where("country is null").select("word")
         is_place = F.col("country").isNotNull()
         counts = Stored(
-            place_vocabulary.unionByName(ordinary_vocabulary, allowMissingColumns=True)
-            .distinct()
+            place_vocabulary.distinct()
+            .unionByName(ordinary_vocabulary, allowMissingColumns=True)
             .transform(_with_grams)
             .groupBy("gram", "country")
             .agg(F.count("*").alias("uses"), F.count_if("named").alias("named_uses")),

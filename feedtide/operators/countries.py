@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedtide.functions.batches import Place, best_places
 from feedtide.functions.evaluation import computed_once
 from feedtide.functions.text import normalized_place
+from feedtide.operators.phrases import text_key
 from feedtide.operators.places import entry_preference, normalized_entries, resolve_places
 from feedtide.operators.sizes import collect_if_small
 from feedtide.operators.skew import lookup_join
@@ -38,22 +39,20 @@ class CountryTagger:
 
     def tag(self, rows: DataFrame, location: str = "location") -> DataFrame:
         """Add ``country``, never null, and its ``basis``: ``named``, ``implied`` or ``none``."""
-        normalized = normalized_place(location)
         if self._find_place:
-            placed = rows.withColumn("_place", computed_once(self._find_place(normalized)))
+            placed = rows.withColumn("_place", computed_once(self._find_place(normalized_place(location))))
         else:
-            texts = rows.select(normalized.alias("normalized")).distinct()
-            places = resolve_places(texts, self.gazetteer).select(
-                F.col("normalized").alias("_normalized"), F.struct("country", "named").alias("_place")
+            locations = rows.select(F.col(location).alias("location")).distinct()
+            places = resolve_places(locations, self.gazetteer).select(
+                F.col("text_key").alias("_key"), F.struct("country", "named").alias("_place")
             )
-            keyed = rows.withColumn("_normalized", normalized)
-            placed = lookup_join(keyed, places, ["_normalized"], "left")
+            placed = lookup_join(rows.withColumn("_key", text_key(location)), places, ["_key"], "left")
         named = F.col("_place.named")
         tags = {
             "country": F.coalesce("_place.country", F.lit(UNKNOWN)),
             "basis": F.when(named, "named").when(~named, "implied").otherwise("none"),
         }
-        return placed.withColumns(tags).drop("_place", "_normalized")
+        return placed.withColumns(tags).drop("_place", "_key")
 
 
 def _broadcast_lookup(gazetteer: DataFrame, max_names: int) -> Callable[[Column], Column] | None:

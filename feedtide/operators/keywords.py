@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.batches import matching_topics
 from feedtide.functions.evaluation import let
-from feedtide.functions.text import clean_keyword, holds_keyword, search_tokens, searchable, with_boundaries
+from feedtide.functions.text import clean_keyword, holds_keyword, keyword_pieces, searchable, with_boundaries
+from feedtide.operators.phrases import find_phrases, text_key
 from feedtide.operators.sizes import collect_if_small
 from feedtide.operators.skew import lookup_join
 
@@ -57,7 +58,8 @@ class KeywordRouter:
         """One row per post and ``topic`` that tracks it, with that topic's matching ``keywords``, sorted."""
         if self._find_routes:
             return posts.select("*", F.inline(self._find_routes(with_boundaries(searchable("text")))))
-        return lookup_join(posts, _routes_by_join(posts.select("text").distinct(), self.subscriptions), ["text"])
+        routes = _routes_by_join(posts.select("text").distinct(), self.subscriptions)
+        return lookup_join(posts.withColumn("text_key", text_key("text")), routes, ["text_key"]).drop("text_key")
 
 
 def keyword_yield(posts: DataFrame, router: KeywordRouter) -> DataFrame:
@@ -100,17 +102,8 @@ def _broadcast_search(subscriptions: DataFrame, max_keywords: int) -> Callable[[
 
 
 def _routes_by_join(texts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """A keyword can only match a text that has its longest token as a whole token.
-
-    Joining on that token makes the work follow the matches, not texts times keywords.
-    """
-    by_length = F.transform(search_tokens("keyword"), lambda token: F.struct(F.length(token), token.alias("token")))
-    keywords = subscriptions.distinct().withColumn("token", F.array_max(by_length)["token"])
-    tokens = texts.withColumn("token", F.explode(F.array_distinct(search_tokens(searchable("text")))))
-    confirmed = (F.col("keyword") == F.col("token")) | holds_keyword(searchable("text"), F.col("keyword"))
-    return (
-        lookup_join(tokens, keywords, ["token"])
-        .where(confirmed)
-        .groupBy("text", "topic")
-        .agg(F.sort_array(F.collect_set("keyword")).alias("keywords"))
+    matches = find_phrases(
+        texts.select(text_key("text").alias("text_key"), keyword_pieces(searchable("text")).alias("pieces")),
+        subscriptions.distinct().withColumn("pieces", keyword_pieces("keyword")),
     )
+    return matches.groupBy("text_key", "topic").agg(F.sort_array(F.collect_set("keyword")).alias("keywords"))

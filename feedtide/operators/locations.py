@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.text import normalized_place
 from feedtide.operators.countries import CountryTagger
+from feedtide.operators.phrases import text_key
 from feedtide.operators.places import normalized_entries, resolve_places
 from feedtide.operators.skew import lookup_join
 from feedtide.storage.scratch import Stored, materialize
@@ -35,12 +36,10 @@ def unresolved(posts: DataFrame, tagger: CountryTagger) -> DataFrame:
 
 def ambiguous(posts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The locations that point to several countries, with the one chosen and their number of posts."""
-    locations = materialize(
-        posts.groupBy("location").agg(F.count("*").alias("num")).withColumn("normalized", normalized_place("location"))
-    )
-    places = resolve_places(locations.select("normalized").distinct(), gazetteer)
-    contested = places.where(F.size("candidates") > 1)
-    return lookup_join(locations, contested, ["normalized"]).select("location", "country", "candidates", "num")
+    locations = materialize(posts.groupBy("location").agg(F.count("*").alias("num")))
+    contested = resolve_places(locations, gazetteer).where(F.size("candidates") > 1)
+    keyed = locations.withColumn("text_key", text_key("location"))
+    return keyed.join(contested, "text_key").select("location", "country", "candidates", "num")
 
 
 def misspelled(posts: DataFrame, tagger: CountryTagger, min_length: int = 5) -> DataFrame:

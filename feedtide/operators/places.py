@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtide.functions.text import normalized_place
-from feedtide.operators.skew import lookup_join
+from feedtide.functions.text import normalized_place, place_words
+from feedtide.operators.phrases import find_phrases, text_key
 
 
 def normalized_entries(gazetteer: DataFrame) -> DataFrame:
@@ -40,54 +40,27 @@ def place_names(gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def resolve_places(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Resolve distinct ``normalized`` texts. Those without a match give no row.
+def resolve_places(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Resolve each distinct ``location``, giving a row under its ``text_key`` if it has a match.
 
-    The others get the winning ``country``, whether it is ``named``, and as ``candidates`` the sorted
-    countries of all their matches.
+    The row has the winning ``country``, whether it is ``named``, and as ``candidates`` the sorted
+    countries of all matches.
     """
-    matches = _matches(texts, gazetteer)
-    earlier = (
-        Window.partitionBy("normalized").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    matches = find_phrases(
+        locations.select(text_key("location").alias("text_key"), place_words("location").alias("pieces")),
+        place_names(gazetteer).withColumn("pieces", F.split("place_name", " ")).drop("place_name"),
     )
+    earlier = Window.partitionBy("text_key").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     preference = F.struct((~F.col("named")).alias("implied"), "start", "country")
     return (
         matches.withColumn("covered", F.zeroifnull(F.max("end").over(earlier)))
         .where(F.col("end") > F.col("covered"))
-        .groupBy("normalized")
+        .groupBy("text_key")
         .agg(F.min(preference).alias("best"), F.flatten(F.collect_set("countries")).alias("candidates"))
         .select(
-            "normalized",
+            "text_key",
             "best.country",
             (~F.col("best.implied")).alias("named"),
             F.sort_array(F.array_distinct("candidates")).alias("candidates"),
         )
     )
-
-
-def _matches(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Every occurrence of a name in a text, from word ``start`` up to word ``end``.
-
-    A phrase is only cut out where a name of that length begins with that word.
-    """
-    name_words = F.split("place_name", " ")
-    openings = (
-        normalized_entries(gazetteer)
-        .select(name_words[0].alias("word"), F.size(name_words).alias("length"))
-        .distinct()
-    )
-    words = texts.select("normalized", F.split("normalized", " ").alias("words")).select(
-        "*", F.posexplode("words").alias("start", "word")
-    )
-    phrases = (
-        lookup_join(words, openings, ["word"])
-        .withColumn("end", F.col("start") + F.col("length"))
-        .where(F.col("end") <= F.size("words"))
-        .select(
-            "normalized",
-            "start",
-            "end",
-            F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("place_name"),
-        )
-    )
-    return lookup_join(phrases, place_names(gazetteer), ["place_name"])

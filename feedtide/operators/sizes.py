@@ -24,16 +24,16 @@ def within_broadcast_threshold(rows: DataFrame) -> bool:
 
 
 def collect_if_small(entries: DataFrame, max_entries: int | None = None) -> list[tuple] | None:
-    """All rows of a table of texts and flags, or None if there are too many or one is too long.
+    """All rows of a flat table without nulls, or None if there are too many or one is too long.
 
     The bound defaults to the session's. No more than that is ever fetched, even to find out that the
     table exceeds it.
     """
     if max_entries is None:
         max_entries = int(entries.sparkSession.conf.get(MAX_INDEX_ENTRIES_SETTING, str(_DEFAULT_MAX_INDEX_ENTRIES)))
-    text_bytes = sum(F.octet_length(name) for name, data_type in entries.dtypes if data_type == "string")
-    fitting = F.when(text_bytes <= _MAX_ENTRY_BYTES, F.struct(*entries.columns))
-    fetched = entries.select(fitting.alias("entry")).limit(max_entries + 1).toArrow()["entry"]
-    if len(fetched) > max_entries or fetched.null_count:
+    fits = sum(F.octet_length(name) for name, data_type in entries.dtypes if data_type == "string") <= _MAX_ENTRY_BYTES
+    fetched = entries.select(*(F.when(fits, F.col(name)).alias(name) for name in entries.columns))
+    table = fetched.limit(max_entries + 1).toArrow()
+    if table.num_rows > max_entries or table.column(0).null_count:
         return None
-    return list(zip(*(column.to_pylist() for column in fetched.flatten())))
+    return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -100,7 +100,6 @@ def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_with_layout_file(spark: SparkSession, data_dir: str, layout_path: str = POST_DETAILS_LAYOUT) -> DataFrame:
     """Read the topic under a replacement layout that types places and picks up newer fields."""
-    layout = load_layout(layout_path)
     paths = {
         "post_id": "Id",
         "edit_count": "EditCount",
@@ -109,6 +108,7 @@ def parse_with_layout_file(spark: SparkSession, data_dir: str, layout_path: str
         "longitude": "GeoLocation.Longitude",
         "badge_kind": "User.Badge.Kind",
     }
+    layout = narrow_layout(load_layout(layout_path), paths.values())
     return extract_fields(read_table(spark, data_dir, "post_topic", spread=True), layout, paths).drop("received_at")
 
 

@@ -126,6 +126,9 @@ def _posts(random: Random) -> list[dict]:
     posts += [post(9, at(minute), "Paris", ["gap"]) for minute in (-20, -10)] + [post(9, at(0, 1), "Paris", ["gap"])]
     posts += 3 * [post(10, at(41), "Brest", [f"many{number}" for number in range(70)])]
     posts += 3 * [post(11 + link, at(42), None, [f"chain{link}", f"chain{link * 3 % 7}"]) for link in range(1, 7)]
+    # Authors without a place: a line of contacts that leads to the busy author, and a pair apart from all.
+    posts += [post(account, at(43), None, [], account, [account - 1]) for account in (201, 202, 203, 301)]
+    posts += [post(200, at(43), None, [], 200, [_BUSY_AUTHOR]), post(300, at(43), None, [], 300, [300])]
     for original in random.sample(posts, 30):
         later = original["received_at"] + (moment(random.choice([0, 0, 1500])) - moment(0))
         posts.append(original | {"received_at": later, "text": random.choice(_TEXTS), "retweet": None})
