@@ -25,6 +25,7 @@ _MIN_STEM_LENGTH = 4
 _MAX_ENDING_LENGTH = 4
 # More agreeing labels than this make no stronger kind of suggestion.
 _PLENTY_OF_VOTES = 4
+_CLEAR_MAJORITY = 0.8
 
 _CASE = ["normalized", "label", "rule_country", "basis", "examples"]
 _KIND = ["basis", "signal", "strength"]
@@ -102,8 +103,8 @@ def accuracy_figures() -> dict[str, Column]:
 
 def _suggest(rows: DataFrame, signal: Column, strength: Column, evidence: Column) -> DataFrame:
     """``evidence`` decides between suggestions of the same kind."""
-    details = (signal.alias("signal"), strength.cast("string").alias("strength"), evidence.cast("long").alias("evidence"))
-    return rows.select(*_CASE, "country", *details)
+    details = {"signal": signal, "strength": strength.cast("string"), "evidence": evidence.cast("long")}
+    return rows.withColumns(details).select(*_CASE, "country", *details)
 
 
 def _words() -> Column:
@@ -118,9 +119,8 @@ def _with_cues(cases: DataFrame) -> DataFrame:
 def _by_votes(cases: DataFrame, votes: DataFrame) -> DataFrame:
     agreeing = F.col("votes") - F.col("label").eqNullSafe(F.col("country")).cast("int")
     voters = F.col("all_votes") - F.col("label").isNotNull().cast("int")
-    strength = F.concat_ws(
-        " ", F.least(agreeing, F.lit(_PLENTY_OF_VOTES)), F.when(agreeing >= 0.8 * voters, "clear").otherwise("contested")
-    )
+    clarity = F.when(agreeing >= _CLEAR_MAJORITY * voters, "clear").otherwise("contested")
+    strength = F.concat_ws(" ", F.least(agreeing, F.lit(_PLENTY_OF_VOTES)), clarity)
     majorities = lookup_join(_with_cues(cases), votes, ["signal", "cue"]).where(2 * agreeing > voters)
     return _suggest(majorities, F.col("signal"), strength, agreeing)
 

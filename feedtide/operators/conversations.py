@@ -61,7 +61,7 @@ def countries_by_contact(posts: DataFrame, tagger: CountryTagger) -> DataFrame:
     both_ways = F.array(
         F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     )
-    contacts = materialize(among_authors.select(F.inline(both_ways)).distinct())
+    contacts = among_authors.select(F.inline(both_ways)).distinct()
     settled = spread_labels(authors.dropna(), contacts)
     return (
         authors.select("node")

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms as joins. Every pass is stored, so a lost executor costs at most one."""
+"""Iterative graph algorithms as joins. Their state is stored as they go, so a lost executor costs little."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from feedtide.storage.scratch import Stored, materialize, read_together
 
 # Where a hop is only a lookup in a broadcast table, one pass can afford several.
 _BROADCAST_HOPS = 5
+_PASSES_PER_STORE = 5
+# The number that stands for the base score. Those of nodes are never negative.
+_BASE = -1
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
@@ -76,38 +79,49 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     ``nodes`` need only name those without links. A node without outgoing links shares its score
     among all nodes, so the scores sum to one.
 
-    A score is a base that all nodes share plus what the node has received. What the base sends down
-    the links is summed once, as each node's ``inflow``. So the passes follow only the links of nodes
-    that receive something, and in a mention graph most do not.
+    A score is a base that all nodes share plus the ``amount`` that the node has received. With the base
+    as one more node, a pass is a single join and sum, and several passes fit into one plan.
     """
-    degrees = Stored(_degrees(nodes, links))
-    node_count = max(degrees.count, 1)
-    shares = materialize(
-        lookup_join(links, degrees.rows.withColumnRenamed("node", "source"), ["source"]).select(
-            "source",
-            F.col("target").alias("node"),
-            (damping / F.col("out_degree")).alias("share"),
-            (F.col("in_degree") > 0).alias("source_receives"),
-        )
+    numbered = Stored(_degrees(nodes, links).withColumn("number", F.monotonically_increasing_id()))
+    uniform = 1 / max(numbered.count, 1)
+    shares = Stored(_shares(links, numbered.rows, damping, uniform))
+
+    is_base = F.col("number") == _BASE
+    amount = F.sum(F.col("share") * F.col("amount")) + F.when(is_base, uniform).otherwise(0)
+    sent = shares.rows.where(F.col("sender") == _BASE).withColumn("amount", F.lit(uniform))
+    with joined_repeatedly(shares, ["sender"]) as follow_links:
+        for passes_left in reversed(range(iterations)):
+            state = sent.groupBy("number").agg(amount.alias("amount"))
+            if passes_left % _PASSES_PER_STORE == 0:
+                stored = Stored(state, base=F.max(F.when(is_base, F.col("amount"))))
+                state = stored.rows
+            sent = follow_links(state.withColumnRenamed("number", "sender"))
+    score = (stored.figures["base"] or uniform) + F.zeroifnull("amount")
+    return numbered.rows.join(state, "number", "left").select("node", "in_degree", score.alias("score"))
+
+
+def _shares(links: DataFrame, numbered: DataFrame, damping: float, uniform: float) -> DataFrame:
+    """The ``share`` of its amount that each ``sender`` gives to the node with that ``number``.
+
+    The links of all nodes that receive nothing, which in a mention graph is most of them, merge into
+    those of the base. Whatever is sent down a link is taken out of the base, in equal parts for all nodes.
+    """
+    sources = numbered.where(F.col("out_degree") > 0).select(
+        F.col("node").alias("source"),
+        F.array(F.lit(_BASE), F.when(F.col("in_degree") > 0, F.col("number"))).alias("senders"),
+        (damping / F.col("out_degree")).alias("share"),
+    )
+    targets = numbered.select(F.col("node").alias("target"), "number")
+    to_base = F.col("number").isNull()
+    return (
+        lookup_join(materialize(lookup_join(links, sources, ["source"]).drop("source")), targets, ["target"])
+        .select(F.explode("senders").alias("sender"), "number", "share")
+        .where(F.col("sender").isNotNull())
+        .groupingSets([["sender", "number"], ["sender"]], "sender", "number")
+        .agg(F.sum("share").alias("share"))
+        .withColumn("share", F.when(to_base, -uniform).otherwise(1) * F.col("share"))
+        .fillna(_BASE, "number")
     )
-    all_received = F.zeroifnull(F.sum("received"))
-
-    def base(state: Stored) -> float:
-        return (1 - state.figures["received"]) / node_count
-
-    inflows = shares.groupBy("node").agg(F.sum("share").alias("inflow"))
-    state = Stored(inflows.withColumn("received", F.col("inflow") / node_count), received=all_received)
-    passed_on = (F.col("share") * F.col("received")).alias("received")
-    sums = [F.sum(name).alias(name) for name in ("inflow", "received")]
-    with joined_repeatedly(shares.where("source_receives"), ["source"], state.rows) as follow_links:
-        for _ in range(iterations - 1):
-            from_base = state.rows.withColumn("received", F.col("inflow") * base(state))
-            from_received = follow_links(state.rows.withColumnRenamed("node", "source")).select("node", passed_on)
-            arriving = from_base.unionByName(from_received, allowMissingColumns=True)
-            previous, state = state, Stored(arriving.groupBy("node").agg(*sums), received=all_received)
-            previous.discard()
-    score = base(state) + F.zeroifnull("received")
-    return degrees.rows.join(state.rows, "node", "left").select("node", "in_degree", score.alias("score"))
 
 
 def _degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -129,7 +143,7 @@ def spread_labels(seeds: DataFrame, links: DataFrame) -> DataFrame:
     label among its labelled neighbours, ties going to the least, and never changes it.
     """
     steps = [Stored(seeds.select("node", "label", F.lit(0).alias("step")))]
-    with joined_repeatedly(links, ["source"], steps[0].rows) as follow_links:
+    with joined_repeatedly(Stored(links), ["source"]) as follow_links:
         while steps[-1].count:
             frontier = steps[-1].rows.select(F.col("node").alias("source"), "label")
             reached = (

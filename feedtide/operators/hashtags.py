@@ -29,47 +29,34 @@ def counts_by_country(posts: DataFrame, windows: Windows = SLIDING) -> DataFrame
 def net_counts(posts: DataFrame, notices: DataFrame, windows: Windows = SLIDING) -> DataFrame:
     """Per window and hashtag: all uses, the distinct posts, those not deleted, and those not retweets either.
 
-    Copies of a post need not agree on its time, so each post and hashtag is reduced to the set of
-    slides that it appears in. Posts with the same sets, which is nearly all of a minute's, are
-    counted together before they are spread over their windows.
+    Copies of a post need not agree on its time. So in each slide that it appears in, a post counts only
+    for the windows that do not also hold its previous one, and distinct counts become plain sums.
     """
-    pane = period_no("event_time", windows.slide)
-    uses = hashtag_uses(posts)
     deleted = notices.select("post_id").distinct().withColumn("deleted", F.lit(True))
-    per_post = (
-        uses.where(F.col("post_id").isNotNull())
-        .groupBy("post_id", "hashtag")
-        .agg(
-            F.sort_array(F.collect_set(pane)).alias("panes"),
-            F.sort_array(F.collect_set(F.when(~F.col("retweet").eqNullSafe(True), pane))).alias("original_panes"),
-        )
-    )
-    alike = (
-        lookup_join(per_post, deleted, ["post_id"], "left")
-        .groupBy("hashtag", "panes", "original_panes")
-        .agg(F.count("*").alias("posts"), F.count_if(F.col("deleted").isNull()).alias("live"))
-    )
-    all_uses = (
-        uses.groupBy("hashtag", pane.alias("pane"))
-        .count()
-        .select("hashtag", F.array("pane").alias("panes"), F.col("count").alias("uses"))
-    )
+    tagged = posts.where(F.size("hashtags") > 0).select("post_id", "event_time", "retweet", "hashtags")
+    pane = F.col("pane")
+    earlier = Window.partitionBy("post_id", "hashtag").orderBy(pane).rowsBetween(Window.unboundedPreceding, -1)
 
-    def windows_of(panes: str) -> Column:
-        return F.flatten(F.transform(panes, lambda number: F.sequence(number - (windows.overlap - 1), number)))
+    def new_windows(counts: Column) -> Column:
+        since_previous = pane - F.max(F.when(counts, pane)).over(earlier)
+        return F.when(counts, F.least(since_previous, F.lit(windows.overlap)))
 
-    is_original = F.array_contains("original_windows", F.col("window_no"))
+    has_id = F.col("post_id").isNotNull()
+    is_live = has_id & F.col("deleted").isNull()
+    kinds = {"distinct_posts": has_id, "live_posts": is_live, "original_posts": is_live & F.col("original")}
     return (
-        alike.unionByName(all_uses, allowMissingColumns=True)
-        .withColumn("original_windows", windows_of("original_panes"))
+        hashtag_uses(lookup_join(tagged, deleted, ["post_id"], "left"))
+        .groupBy("post_id", "deleted", "hashtag", period_no("event_time", windows.slide).alias("pane"))
+        .agg(F.count("*").alias("num"), F.bool_or(~F.col("retweet").eqNullSafe(True)).alias("original"))
+        .withColumns({kind: new_windows(counts) for kind, counts in kinds.items()})
+        .groupBy("hashtag", pane, *kinds)
+        .agg(F.sum("num").alias("num"), F.count("*").alias("posts"))
         .repartition("hashtag")
-        .withColumn("window_no", F.explode(F.array_distinct(windows_of("panes"))))
-        .groupBy(period_start(F.col("window_no"), windows.slide).alias("window_start"), "hashtag")
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(windows.overlap - 1))))
+        .groupBy(period_start(pane - F.col("back"), windows.slide).alias("window_start"), "hashtag")
         .agg(
-            F.sum("uses").alias("num"),
-            F.zeroifnull(F.sum("posts")).alias("distinct_posts"),
-            F.zeroifnull(F.sum("live")).alias("live_posts"),
-            F.zeroifnull(F.sum(F.when(is_original, F.col("live")))).alias("original_posts"),
+            F.sum("num").alias("num"),
+            *(F.sum(F.when(F.col("back") < F.col(kind), F.col("posts")).otherwise(0)).alias(kind) for kind in kinds),
         )
     )
 

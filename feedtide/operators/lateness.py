@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedtide.functions.time import DAY, HOUR, MINUTE, floor_time, period_no
 from feedtide.operators.ordered import max_before
 from feedtide.operators.windows import SLIDING, Windows
+from feedtide.storage.scratch import materialize
 
 CANDIDATE_DELAYS = (1, 2, 5, 10, 20, 60)
 
@@ -25,7 +26,7 @@ def delay_losses(
     Posts are taken in batches by ``received_at``. A post loses the windows that the greatest time
     of all earlier batches has already closed.
     """
-    cells = (
+    cells = materialize(
         posts.groupBy(
             floor_time("received_at", trigger_period).alias("batch"),
             period_no("event_time", windows.slide).alias("pane"),
@@ -56,8 +57,11 @@ def _posts_where(condition: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col("posts"))))
 
 
-def delay_quantiles(posts: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per hour of arrival, the delays in milliseconds. A quantile's rank is off by at most ``1 / accuracy``."""
+def delay_quantiles(posts: DataFrame, accuracy: int = 2_000) -> DataFrame:
+    """Per hour of arrival, the delays in milliseconds.
+
+    A quantile's rank is off by at most ``1 / accuracy``. The summary that each task sends grows with it.
+    """
     delay = F.unix_millis("received_at") - F.col("created_at")
     hours = posts.groupBy(floor_time("received_at", HOUR).alias("hour_start")).agg(
         F.count("*").alias("num"),

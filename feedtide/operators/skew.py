@@ -8,15 +8,16 @@ it, the hot keys are counted first; their rows are split into shards and their l
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.operators.sizes import within_broadcast_threshold
 from feedtide.session import shuffle_partitions
-from feedtide.storage.scratch import cached
+from feedtide.storage.scratch import Stored, cached
 
 HOT_KEY_ROWS_SETTING = "spark.feedtide.hotKeyRows"
 
@@ -38,17 +39,24 @@ def lookup_join(
 
 
 @contextmanager
-def joined_repeatedly(
-    rows: DataFrame, keys: Sequence[str], typical_lookup: DataFrame
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def joined_repeatedly(table: Stored, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that joins the same rows to one lookup after another, shuffling them at most once."""
-    if within_broadcast_threshold(typical_lookup):
-        yield lambda lookup: lookup_join(rows, lookup, keys)
-        return
-    hot = _HotKeys.find(rows, keys)
-    placed = hot.split(rows).repartition(shuffle_partitions(rows.sparkSession), *hot.join_keys)
-    with cached(placed.sortWithinPartitions(*hot.join_keys)) as prepared:
-        yield lambda lookup: hot.join(prepared, lookup, "inner")
+    rows = table.rows
+
+    @cache
+    def partitioned() -> tuple[_HotKeys, DataFrame]:
+        hot = _HotKeys.find(rows, keys)
+        placed = hot.split(rows).repartition(shuffle_partitions(rows.sparkSession), *hot.join_keys)
+        return hot, cleanup.enter_context(cached(placed))
+
+    def join(lookup: DataFrame) -> DataFrame:
+        if table.count <= _hot_key_rows(rows) or within_broadcast_threshold(lookup):
+            return rows.join(lookup, list(keys))
+        hot, placed = partitioned()
+        return hot.join(placed, lookup.hint("shuffle_hash"), "inner")
+
+    with ExitStack() as cleanup:
+        yield join
 
 
 def _hot_key_rows(rows: DataFrame) -> int:

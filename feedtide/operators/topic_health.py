@@ -50,9 +50,9 @@ def offset_audit(records: DataFrame) -> DataFrame:
             F.sum(repeats).alias("redelivered"),
         )
     )
-    missing = F.col("last_offset") - F.col("first_offset") + (1 - F.col("records"))
+    missing = (F.col("last_offset") - F.col("first_offset") + (1 - F.col("records"))).alias("missing_offsets")
     return extents.join(gaps, "partition_no").select(
-        "partition_no", "first_offset", "last_offset", "records", missing.alias("missing_offsets"), "gaps", "redelivered"
+        "partition_no", "first_offset", "last_offset", "records", missing, "gaps", "redelivered"
     )
 
 

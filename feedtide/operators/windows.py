@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.time import MINUTE, floor_time, instant
+from feedtide.functions.time import MINUTE, instant, period_no, period_start
 from feedtide.storage.scratch import Stored
 
 
@@ -63,15 +63,27 @@ def window_counts(rows: DataFrame, windows: Windows = SLIDING, keys: Sequence[st
     al., "No Pane, No Gain", 2005).
     """
     number = F.sum("weight") if "weight" in rows.columns else F.count("*")
-    if windows.overlap > 1 and not rows.isStreaming:
-        pane = floor_time("event_time", windows.slide).alias("event_time")
-        rows = rows.groupBy(pane, *keys).agg(number.alias("weight"))
-        number = F.sum("weight")
-        if keys:
-            # However hot, a key now has one row per slide. With those together, no copy is shuffled.
-            rows = rows.repartition(*keys)
-    counts = rows.groupBy(windows.holding(), *keys).agg(number.alias("num"))
-    return counts.select(*window_bounds(), *keys, "num")
+    if rows.isStreaming or windows.overlap == 1:
+        return rows.groupBy(windows.holding(), *keys).agg(number.alias("num")).select(*window_bounds(), *keys, "num")
+
+    pane = period_no("event_time", windows.slide).alias("pane")
+    panes = rows.groupBy(pane, *keys).agg(number.alias("num"))
+    if keys:
+        # However hot, a key now has one row per slide. Unlike ``F.window``, ``explode`` keeps this
+        # partitioning, so no copy is shuffled.
+        panes = panes.repartition(*keys)
+    first_pane = F.col("first_pane")
+    return (
+        panes.withColumn("first_pane", F.explode(F.sequence(F.col("pane") - (windows.overlap - 1), "pane")))
+        .groupBy("first_pane", *keys)
+        .agg(F.sum("num").alias("num"))
+        .select(
+            period_start(first_pane, windows.slide).alias("window_start"),
+            period_start(first_pane + windows.overlap, windows.slide).alias("window_end"),
+            *keys,
+            "num",
+        )
+    )
 
 
 def latest_time(posts: DataFrame) -> int | None:

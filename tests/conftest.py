@@ -29,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             f"-Dderby.system.home={root} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         ),
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         # A zone with an odd offset shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "2",

@@ -40,7 +40,8 @@ _LOCATIONS = [
     "Odesa",
     "far " * 300 + "Lviv",
 ]
-_HASHTAGS = ["Peace", "peace", "ＰＥＡＣＥ", "caf\u00e9", "cafe\u0301", "мир", "\U0001d400", "\uffee", "", " ", None, "a", "b"]
+_SPELLINGS = ["Peace", "peace", "ＰＥＡＣＥ", "caf\u00e9", "cafe\u0301"]
+_HASHTAGS = [*_SPELLINGS, "мир", "\U0001d400", "\uffee", "", " ", None, "a", "b"]
 _TEXTS = [
     None,
     "",
@@ -124,6 +125,8 @@ def _posts(random: Random) -> list[dict]:
     posts += [post(None, at(3), "Kyiv", ["a"], created_at=time) for time in _UNUSABLE_TIMES]
     posts += [post(-5, time, "Lviv", ["Peace"], received_at=moment(at(50))) for time in (0, at(-2 * 24 * 60))]
     posts += [post(9, at(minute), "Paris", ["gap"]) for minute in (-20, -10)] + [post(9, at(0, 1), "Paris", ["gap"])]
+    # Copies of one post that disagree on its time and on being a retweet.
+    posts += [post(8, at(minute), None, ["copy"], retweet=minute % 2 == 0) for minute in (-25, -22, -21, -12, -1, 0)]
     posts += 3 * [post(10, at(41), "Brest", [f"many{number}" for number in range(70)])]
     posts += 3 * [post(11 + link, at(42), None, [f"chain{link}", f"chain{link * 3 % 7}"]) for link in range(1, 7)]
     # Authors without a place: a line of contacts that leads to the busy author, and a pair apart from all.

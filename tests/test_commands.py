@@ -30,13 +30,14 @@ HOURS = ["2023-12-31T23:00", "2024-01-01T02:00+02:00", "2024-01-01T01:00", "2024
 
 @pytest.fixture
 def run(spark, odd_dir, tmp_path):
-    """Run a command line in which ``{tmp}`` is the test's folder and ``{odd}`` that of the odd tables."""
-
-    def run_line(line: str):
-        inputs = {"gazetteer": f"--gazetteer={odd_dir}/gazetteer.parquet", "capture": f"--capture={odd_dir}/post_topic.parquet"}
-        return run_command(spark, [word.format(tmp=tmp_path, odd=odd_dir, **inputs) for word in line.split()])
-
-    return run_line
+    """Run a command line that may use these placeholders."""
+    placeholders = {
+        "tmp": tmp_path,
+        "odd": odd_dir,
+        "gazetteer": f"--gazetteer={odd_dir}/gazetteer.parquet",
+        "capture": f"--capture={odd_dir}/post_topic.parquet",
+    }
+    return lambda line: run_command(spark, [word.format(**placeholders) for word in line.split()])
 
 
 @pytest.fixture
@@ -66,8 +67,8 @@ def test_ingest_resumes_with_only_the_new_files(spark, run, tmp_path):
 
 
 def test_all_stages_in_one_command(run, assert_as_query):
-    panels = run("all --feed-dir={odd} --topics-dir={tmp} {gazetteer} --results-dir={tmp}/tables --state-dir={tmp}/state")
-    assert_as_query(panels, "feed_to_dashboard")
+    line = "all --feed-dir={odd} --topics-dir={tmp} {gazetteer} --results-dir={tmp}/tables --state-dir={tmp}/state"
+    assert_as_query(run(line), "feed_to_dashboard")
 
 
 def test_trends_from_a_broker_to_a_database_and_on_to_the_panels(spark, run, monkeypatch):
@@ -104,7 +105,8 @@ def test_trends_from_a_broker_to_a_database_and_on_to_the_panels(spark, run, mon
     broker = "--bootstrap-servers=broker:9092 --topic=posts --kafka-option=kafka.client.id=test"
     run(f"trends --once {broker} {database} {{gazetteer}} --state-dir={{tmp}} --state-partitions=1 --country=Germany")
 
-    panels = run(f"dashboard {database} --as-of=2024-01-01T00:20 --range-from=2024-01-01T00:01 --range-to=2024-01-01T00:05")
+    viewed = "--range-from=2024-01-01T00:01 --range-to=2024-01-01T00:05"
+    panels = run(f"dashboard {database} --as-of=2024-01-01T00:20 {viewed}")
     assert rows_of(panels) == [
         ("hashtag_ranking", 1, at(20), "Ukraine", 3),
         ("hashtag_ranking", 2, at(20), "Peace", 1),

@@ -53,8 +53,8 @@ def test_names_that_overlap_and_nest_in_every_way(either_spark):
     def text(most_words: int) -> str:
         return random.choice([" ", "-", ", "]).join(random.choices("abcdEİΣ", k=random.randint(1, most_words)))
 
-    kinds = ["country", "region", "city", "city"]
-    gazetteer = [(text(4), random.choice(kinds), random.choice("PQRs"), random.choice([None, -1, 3])) for _ in range(70)]
+    kinds, priorities = ["country", "region", "city", "city"], [None, -1, 3]
+    gazetteer = [(text(4), random.choice(kinds), random.choice("PQRs"), random.choice(priorities)) for _ in range(70)]
     locations = [text(9) for _ in range(400)]
     expected = [(location, *country_of(location, gazetteer)) for location in locations]
     assert tagged(either_spark, gazetteer, locations) == in_order(expected)

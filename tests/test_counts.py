@@ -65,8 +65,8 @@ def test_the_headline_is_the_last_count_that_is_not_null(spark):
 
 @pytest.mark.parametrize("windows", [Windows(90, 45, 0), Windows(3600, 1200, 60)])
 def test_windows_of_other_lengths(spark, odd_dir, tagger, windows):
-    times = [time for time in map(seconds_of, odd_tables()["posts"]) if time is not None]
-    starts = Counter((time // windows.slide - back) * windows.slide for time in times for back in range(windows.overlap))
+    panes = [time // windows.slide for time in map(seconds_of, odd_tables()["posts"]) if time is not None]
+    starts = Counter((pane - back) * windows.slide for pane in panes for back in range(windows.overlap))
     posts = tagger.tag(read_posts(spark, odd_dir))
     direct = {
         trends.TOTALS: trends.post_counts(posts, windows),

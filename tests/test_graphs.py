@@ -16,7 +16,8 @@ from tests.odd_feed import odd_tables
 
 
 def mention_links(posts):
-    return {(author_of(row), target) for row in posts for target in mentions_of(row) if author_of(row) not in (None, target)}
+    mentions = {(author_of(row), target) for row in posts for target in mentions_of(row)}
+    return {(author, target) for author, target in mentions if author not in (None, target)}
 
 
 def assert_ranked_as_by_hand(ranked, nodes, links, iterations):
@@ -27,7 +28,8 @@ def assert_ranked_as_by_hand(ranked, nodes, links, iterations):
         for source, target in links:
             received[target] += scores[source] / out_degree[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
-    assert rows_of(ranked) == [(node, in_degree[node], pytest.approx(scores[node], rel=1e-11)) for node in sorted(nodes)]
+    expected = [(node, in_degree[node], pytest.approx(scores[node], rel=1e-11)) for node in sorted(nodes)]
+    assert rows_of(ranked) == expected
 
 
 def commonest(countries):

@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedtide.models import forecast, themes
@@ -32,11 +33,12 @@ def accuracy(rows, answer="country"):
     return rows.agg(F.avg((F.col(answer) == F.col("label")).cast("int"))).first()[0]
 
 
-def test_the_country_model_beats_the_rule_on_held_out_labels(spark, samples):
-    data_dir = str(samples / "sf0.1")
+@pytest.mark.parametrize(("sample", "least_gain"), [("sf0.01", -0.01), ("sf0.1", 0.02)])
+def test_the_country_model_keeps_up_with_the_rule_and_with_more_labels_beats_it(spark, samples, sample, least_gain):
+    data_dir = str(samples / sample)
     labels = held_out(spark, data_dir)
-    by_rule = accuracy(country_tagger(spark, data_dir).tag(labels))
-    assert accuracy(learned_country_tagger(spark, data_dir).join(labels, "label_id"), "predicted") >= by_rule + 0.02
+    by_model = accuracy(learned_country_tagger(spark, data_dir).join(labels, "label_id"), "predicted")
+    assert by_model >= accuracy(country_tagger(spark, data_dir).tag(labels)) + least_gain
 
 
 def test_held_out_labels_never_influence_a_prediction(spark, odd_dir, tmp_path):
@@ -115,10 +117,11 @@ def test_the_forecast_covers_each_established_hashtag_and_test_period(spark, odd
 def test_a_forecast_depends_only_on_posts_before_its_period(spark):
     random = Random(9)
     posts = [post(1, at(random.randrange(150)), hashtags=[random.choice("aaabbc")]) for _ in range(500)]
-    burst = 100 * [post(2, at(120), hashtags=["a"])]
-    calm, bursting = (
-        {row[:2]: row[4] for row in rows_of(forecast.backtest(posts_frame(spark, rows)))} for rows in (posts, posts + burst)
-    )
+
+    def predictions(rows):
+        return {row[:2]: row[4] for row in rows_of(forecast.backtest(posts_frame(spark, rows)))}
+
+    calm, bursting = predictions(posts), predictions(posts + 100 * [post(2, at(120), hashtags=["a"])])
     assert {key for key in calm if not math.isclose(calm[key], bursting[key])} == {("a", at(130)), ("a", at(140))}
 
 

@@ -53,9 +53,10 @@ def checks(request, spark, cramped_spark, samples, odd_dir, tmp_path_factory) ->
         "cramped": (cramped_spark, odd_dir),
         "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
     }
-    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    selected = (item.callspec.params for item in request.session.items if "checks" in item.fixturenames)
+    cases = [(parameters["tables"], parameters["name"]) for parameters in selected]
     pool = ThreadPoolExecutor(6)
-    yield {(case["tables"], case["name"]): pool.submit(check, *inputs[case["tables"]], case["name"]) for case in selected}
+    yield {(tables, name): pool.submit(check, *inputs[tables], name) for tables, name in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -73,10 +73,17 @@ def test_work_on_single_rows_needs_no_shuffle(spark, odd_dir, plan_of, name):
     assert operators(plan_of(catalog()[name](spark, odd_dir)), "Exchange") == 0
 
 
-@pytest.mark.parametrize("name", ["keyword_filter", "parse_with_layout_file", "rising_hashtags", "country_lookup_by_join"])
+@pytest.mark.parametrize(
+    "name", ["keyword_filter", "parse_with_layout_file", "rising_hashtags", "country_lookup_by_join"]
+)
 def test_work_that_stays_in_the_jvm(spark, odd_dir, plan_of, name):
     plan = plan_of(catalog()[name](spark, odd_dir))
-    assert [operators(plan, name) for name in ("Python", "Cartesian", "NestedLoop")] == [0, 0, 0]
+    assert [operators(plan, kind) for kind in ("Python", "Cartesian", "NestedLoop")] == [0, 0, 0]
+
+
+def test_the_copies_for_overlapping_windows_are_not_shuffled(spark, odd_dir, plan_of):
+    plan = plan_of(trends.hashtag_counts(read_posts(spark, odd_dir)))
+    assert "Exchange" not in plan[: plan.index("Generate")]
 
 
 def test_a_filter_on_the_country_does_not_tag_twice(spark, odd_dir, tagger, plan_of):

@@ -120,7 +120,8 @@ def test_a_store_keeps_values_and_types_in_both_save_modes(spark, folder, databa
 
 
 def test_windowed_counts_read_back_from_a_database_as_from_a_folder(spark, odd_dir, database):
-    assert rows_of(result_table_save_modes(spark, odd_dir, database)) == rows_of(result_table_save_modes(spark, odd_dir))
+    from_folder = rows_of(result_table_save_modes(spark, odd_dir))
+    assert rows_of(result_table_save_modes(spark, odd_dir, database)) == from_folder != []
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
