@@ -47,11 +47,15 @@ def keyword_pieces(text: Column | str) -> Column:
     return F.split(F.regexp_replace(text, f"[^{_KEYWORD_CHARACTERS}]", "X$0X"), "X")
 
 
-def holds_keyword(text: Column, keyword: Column) -> Column:
-    """Whether a searchable text holds a clean keyword with no word character on either side."""
-    literal = F.regexp_replace(keyword, r"\p{Punct}", r"\\$0")
-    pattern = F.concat(F.lit(f"(?:^|[^{_KEYWORD_CHARACTERS}])"), literal, F.lit(f"(?![{_KEYWORD_CHARACTERS}])"))
-    return (keyword != "") & F.contains(text, keyword) & F.rlike(text, pattern)
+def keyword_pattern(keyword: Column) -> Column:
+    """A regular expression for a clean keyword with no word character on either side; null for an empty one.
+
+    It starts with the keyword itself and looks back from there, which lets Java skip through the text.
+    """
+    literal = F.regexp_replace(F.nullif(keyword, F.lit("")), r"\p{Punct}", r"\\$0")
+    # Java looks back by whole code points only if the pattern holds one beyond 16 bits, as this letter is.
+    word_character = f"[{_KEYWORD_CHARACTERS}\N{MATHEMATICAL BOLD CAPITAL A}]"
+    return F.concat(literal, F.lit(f"(?<!{word_character}"), literal, F.lit(f")(?!{word_character})"))
 
 
 def folded_spelling(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedtide.functions.time import instant, utc_date
 from feedtide.jobs.checks import require, require_none
 from feedtide.operators.trends import country_counts
-from feedtide.operators.windows import SLIDING, Windows, is_closed
+from feedtide.operators.windows import SLIDING, Windows, created_between, is_closed
 from feedtide.storage.files import SharedPath
 from feedtide.storage.scratch import Stored, materialize
 from feedtide.storage.versioned import VersionedTable
@@ -39,7 +39,7 @@ class CountryHistory:
         """
         wanted = is_closed(self._windows, as_of)
         if since is not None:
-            posts = posts.where(F.col("created_at") >= since * 1000)
+            posts = created_between(posts, since, as_of or since)
             wanted &= F.col("window_start") >= instant(since)
         recount = materialize(country_counts(posts, self._windows).where(wanted))
         lowered = F.count_if(F.col("recounted_num") < F.col("streamed_num"))

@@ -14,6 +14,7 @@ from feedtide.streaming.group import StreamGroup
 from feedtide.streaming.monitoring import observe_times, total
 from feedtide.streaming.sinks import complete_sink, parquet_sink
 
+_INPUT = "input"
 _SCHEMA = "delivery timestamp, rows_read bigint, rows_without_time bigint, minute_rows bigint, window_rows bigint"
 
 
@@ -24,15 +25,17 @@ class LoggedVolumeJob:
         self._group = group
         self._log = BatchLog(folder / "log", _SCHEMA)
         minutes = VersionedTable(folder / PER_MINUTE.name)
-        group.add(PER_MINUTE.name, complete_sink(minute_counts(observe_times(posts)), minutes))
+        group.add(PER_MINUTE.name, complete_sink(minute_counts(posts), minutes))
         group.add(TOTALS.name, parquet_sink(post_counts(posts), folder / TOTALS.name))
+        # The input is counted by a query without a shuffle, whose figures no retried stage can inflate.
+        group.add(_INPUT, observe_times(posts).writeStream.format("noop"))
 
     def process(self, delivery: int) -> None:
         """Catch up with the delivery that has just arrived, and log the run under its time."""
         reports = self._group.catch_up()
         figures = {
-            "rows_read": total(reports, PER_MINUTE.name, "rows_read"),
-            "rows_without_time": total(reports, PER_MINUTE.name, "rows_without_time"),
+            "rows_read": total(reports, _INPUT, "rows_read"),
+            "rows_without_time": total(reports, _INPUT, "rows_without_time"),
             "minute_rows": total(reports, PER_MINUTE.name, "rows_emitted"),
             "window_rows": total(reports, TOTALS.name, "rows_emitted"),
         }

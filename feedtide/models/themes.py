@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,15 +52,16 @@ def learn_themes(
         .orderBy(F.desc("count"), "term")
         .limit(vocabulary_size)
         .toArrow()
-        .to_pydict()
     )
-    if not commonest["term"]:
+    if not commonest.num_rows:
         return None
-    rarity = np.log((post_count + 1) / np.array([*commonest["count"], post_count]))
-    weighting = [
-        CountVectorizerModel.from_vocabulary([*commonest["term"], _BLANK], inputCol="terms", outputCol="known_terms"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="known_terms", outputCol="features"),
-    ]
+    one_post_per_term = posts.sparkSession.createDataFrame(commonest).select(F.array("term", F.lit(_BLANK)))
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="known_terms", vocabSize=vocabulary_size + 1).fit(
+        one_post_per_term.toDF("terms")
+    )
+    holders = dict(zip(*commonest.to_pydict().values())) | {_BLANK: post_count}
+    rarity = np.log((post_count + 1) / np.array([holders[term] for term in vectorizer.vocabulary]))
+    weighting = [vectorizer, ElementwiseProduct(scalingVec=rarity, inputCol="known_terms", outputCol="features")]
     # Short texts are nearly all equally far apart, so passes spent on choosing distant starts gain nothing.
     clustering = KMeans(k=themes, distanceMeasure="cosine", initMode="random", maxIter=iterations, seed=seed)
     examples = PipelineModel(weighting).transform(posts).where(_has_known_term()).select("features")

@@ -57,11 +57,11 @@ def countries_by_contact(posts: DataFrame, tagger: CountryTagger) -> DataFrame:
         .agg(F.min(known)["country"].alias("label"))
     )
     mentions = _mentions(posts).where(F.col("source") != F.col("target"))
-    among_authors = lookup_join(mentions, authors.select(F.col("node").alias("target")), ["target"], "left_semi")
     both_ways = F.array(
         F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     )
-    contacts = among_authors.select(F.inline(both_ways)).distinct()
+    without_country = authors.where(F.col("label").isNull()).select(F.col("node").alias("target"))
+    contacts = lookup_join(mentions.select(F.inline(both_ways)), without_country, ["target"], "left_semi").distinct()
     settled = spread_labels(authors.dropna(), contacts)
     return (
         authors.select("node")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from feedtide.operators.graph import connected_components
 from feedtide.operators.skew import lookup_join
-from feedtide.storage.scratch import materialize
+from feedtide.session import shuffle_partitions
+from feedtide.storage.scratch import Stored, materialize
 
 # A longer list of hashtags is cut into tiles of this length, so that many tasks share its pairs.
 TILE_LENGTH = 64
@@ -45,41 +46,50 @@ def clusters(posts: DataFrame, min_posts: int = 3, min_jaccard: Fraction = Fract
     )
 
 
-def _hashtag_sets(posts: DataFrame) -> DataFrame:
+def _hashtag_sets(posts: DataFrame) -> Stored:
     """The distinct sorted sets of hashtags, with the number of ``posts`` that have each."""
     hashtags = F.sort_array(F.array_distinct(F.array_compact("hashtags")))
     sets = posts.where(F.size("hashtags") > 0).groupBy(hashtags.alias("hashtags")).agg(F.count("*").alias("posts"))
-    return materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    is_tiled = F.size("hashtags") > TILE_LENGTH
+    return Stored(sets.withColumn("set_id", F.monotonically_increasing_id()), tiled=F.count_if(is_tiled))
 
 
-def _posts_per_hashtag(sets: DataFrame) -> DataFrame:
-    members = sets.select(F.explode("hashtags").alias("hashtag"), "posts")
+def _posts_per_hashtag(sets: Stored) -> DataFrame:
+    members = sets.rows.select(F.explode("hashtags").alias("hashtag"), "posts")
     return materialize(members.groupBy("hashtag").agg(F.sum("posts").alias("num")))
 
 
-def _shared_posts(sets: DataFrame, hashtags: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """The pairs among ``hashtags`` that reach the similarity, with the posts holding both and ``either``."""
-    members = sets.where(F.size("hashtags") > 1).select(
+def _tile_pairs(sets: Stored, hashtags: DataFrame) -> DataFrame:
+    """Each two tiles of a set, and each tile with itself, as its ``lesser`` and ``greater`` hashtags."""
+    members = sets.rows.where(F.size("hashtags") > 1).select(
         "set_id",
         "posts",
         F.floor((F.size("hashtags") - 1) / TILE_LENGTH).alias("last_tile"),
         F.posexplode("hashtags").alias("position", "hashtag"),
     )
     tile = F.floor(F.col("position") / TILE_LENGTH)
-    member = F.struct("hashtag", "num")
-    tile_pairs = (
+    placed = (
         lookup_join(members, hashtags, ["hashtag"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), "last_tile")))
-        .groupBy("set_id", "posts", F.least(tile, "other"), F.greatest(tile, "other"))
-        .agg(
-            F.collect_list(F.when(tile <= F.col("other"), member)).alias("lesser"),
-            F.collect_list(F.when(tile >= F.col("other"), member)).alias("greater"),
-        )
+        .withColumns({"first": F.least(tile, "other"), "second": F.greatest(tile, "other")})
+    )
+    if sets.figures["tiled"]:
+        # Tiles are small until they are paired, so Spark would otherwise gather them in a single task.
+        placed = placed.repartition(shuffle_partitions(placed.sparkSession), "set_id", "first", "second")
+    member = F.struct("hashtag", "num")
+    return placed.groupBy("set_id", "posts", "first", "second").agg(
+        F.collect_list(F.when(tile == F.col("first"), member)).alias("lesser"),
+        F.collect_list(F.when(tile == F.col("second"), member)).alias("greater"),
     )
+
+
+def _shared_posts(sets: Stored, hashtags: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """The pairs among ``hashtags`` that reach the similarity, with the posts holding both and ``either``."""
     # The similarity is at most the ratio of the two counts, which rules out pairs before the shuffle.
     rarer, commoner = F.least("a.num", "b.num"), F.greatest("a.num", "b.num")
     return (
-        tile_pairs.withColumn("a", F.explode("lesser"))
+        _tile_pairs(sets, hashtags)
+        .withColumn("a", F.explode("lesser"))
         .withColumn("b", F.explode("greater"))
         .where(F.col("a.hashtag") < F.col("b.hashtag"))
         .where(rarer * min_jaccard.denominator >= commoner * min_jaccard.numerator)

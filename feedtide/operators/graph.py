@@ -139,8 +139,9 @@ def _degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def spread_labels(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Spread ``(node, label)`` outward, giving each node reached its ``label`` and its distance ``step``.
 
-    ``links`` holds distinct ``(source, target)`` in both directions. A node takes the commonest
-    label among its labelled neighbours, ties going to the least, and never changes it.
+    ``links`` holds distinct ``(source, target)`` in both directions, but those into a seed may be left
+    out. A node takes the commonest label among its labelled neighbours, ties going to the least, and
+    never changes it.
     """
     steps = [Stored(seeds.select("node", "label", F.lit(0).alias("step")))]
     with joined_repeatedly(Stored(links), ["source"]) as follow_links:

@@ -6,10 +6,8 @@ underscore directly before or after it. Punctuation and spaces inside a keyword
 
 from __future__ import annotations
 
-import operator
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from ahocorasick import Automaton
@@ -17,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions.batches import matching_topics
-from feedtide.functions.evaluation import let
-from feedtide.functions.text import clean_keyword, holds_keyword, keyword_pieces, searchable, with_boundaries
+from feedtide.functions.text import clean_keyword, keyword_pattern, keyword_pieces, searchable, with_boundaries
 from feedtide.operators.phrases import find_phrases, text_key
 from feedtide.operators.sizes import collect_if_small
 from feedtide.operators.skew import lookup_join
@@ -28,12 +25,8 @@ TRACKED_KEYWORDS = ("ukraine",)
 
 def filter_by_keywords(posts: DataFrame, keywords: Sequence[str] = TRACKED_KEYWORDS) -> DataFrame:
     """The posts whose ``text`` holds any of a few keywords. No shuffle; works on a stream."""
-
-    def holds_any(text: Column) -> Column:
-        matches = (holds_keyword(text, clean_keyword(F.lit(keyword))) for keyword in keywords)
-        return reduce(operator.or_, matches, F.lit(False))
-
-    return posts.where(let(searchable("text"), holds_any))
+    any_keyword = F.concat_ws("|", *(keyword_pattern(clean_keyword(F.lit(keyword))) for keyword in keywords))
+    return posts.where((any_keyword != "") & F.rlike(searchable("text"), any_keyword))
 
 
 class KeywordRouter:

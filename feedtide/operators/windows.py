@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.time import MINUTE, instant, period_no, period_start
+from feedtide.functions.time import MINUTE, instant, period_no, period_start, utc_date
 from feedtide.storage.scratch import Stored
 
 
@@ -99,7 +99,12 @@ def is_closed(windows: Windows, as_of: int | None) -> Column:
 
 
 def created_between(posts: DataFrame, start: int, end: int) -> DataFrame:
-    """The posts timed in ``[start, end)``. The test is on ``created_at``, so the scan can skip data."""
+    """The posts timed in ``[start, end)``.
+
+    The test is on ``created_at``, and in an archive also on ``event_date``, so the scan can skip data.
+    """
+    if "event_date" in posts.columns:
+        posts = posts.where(F.col("event_date").between(utc_date(instant(start)), utc_date(instant(end))))
     return posts.where((F.col("created_at") >= start * 1000) & (F.col("created_at") < end * 1000))
 
 

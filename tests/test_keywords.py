@@ -30,8 +30,12 @@ def test_the_tracked_keyword_must_stand_alone(spark):
     assert rows_of(filter_by_keywords(texts_frame(spark, KEPT + DROPPED))) == list(enumerate(KEPT))
 
 
+def test_without_a_keyword_no_post_is_kept(spark):
+    assert [filter_by_keywords(texts_frame(spark, KEPT), keywords).count() for keywords in ([], [" "])] == [0, 0]
+
+
 def test_any_of_several_keywords_keeps_a_post_and_punctuation_is_literal(spark):
-    texts, keywords = scribbles(Random(4), 1500, 10), ["a.", " #B ", "\\", "$1", "e+", ""]
+    texts, keywords = scribbles(Random(4), 1500, 10), ["a.", " #B ", "\\", "$1", "e+", "𝐀é", ""]
     expected = [(number, text) for number, text in enumerate(texts) if any(holds(text, word) for word in keywords)]
     assert rows_of(filter_by_keywords(texts_frame(spark, texts), keywords)) == expected
 

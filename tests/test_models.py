@@ -147,3 +147,8 @@ def test_themes_keep_subjects_apart_on_new_posts(spark):
 def test_every_post_is_counted_under_exactly_one_theme(spark, odd_dir):
     themed = post_text_themes(spark, odd_dir).groupBy("window_start", "window_end").agg(F.sum("num"))
     assert rows_of(themed) == rows_of(post_counts(read_posts(spark, odd_dir)))
+
+
+def test_the_same_posts_give_the_same_themes(spark, samples):
+    first, second = (rows_of(post_text_themes(spark, str(samples / "sf0.01"))) for _ in range(2))
+    assert first == second and len({row[3] for row in first}) > 10
