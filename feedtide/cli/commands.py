@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.cli import options
-from feedtide.functions.time import instant
+from feedtide.functions.time import DAY, HOUR, instant
 from feedtide.jobs.archive import archive_job
 from feedtide.jobs.backfill import backfill, history_table
 from feedtide.jobs.census import take_census
@@ -22,6 +22,7 @@ from feedtide.jobs.ingest import dump_feed, ingest_job, subscription_job
 from feedtide.jobs.post_store import PostStore
 from feedtide.jobs.profiles import AuthorTable
 from feedtide.jobs.quarantine import Quarantine
+from feedtide.jobs.reach import AuthorSummaries
 from feedtide.jobs.repair import CountryHistory
 from feedtide.jobs.retag import apply_gazetteer_changes
 from feedtide.jobs.signals import RankingHistory, VolumeAlerts
@@ -33,7 +34,7 @@ from feedtide.operators.parsing import decode_posts
 from feedtide.operators.topic_health import offset_audit
 from feedtide.operators.trends import COUNTRIES
 from feedtide.sources.layout import load_layout
-from feedtide.sources.tables import read_posts, read_table, stream_posts, stream_table
+from feedtide.sources.tables import read_posts, read_table, read_timed_posts, stream_posts, stream_table
 from feedtide.sources.topics import WritableTopic
 from feedtide.storage.files import SharedPath
 from feedtide.storage.scratch import scratch_folder
@@ -182,6 +183,15 @@ def _hashtag_history(spark: SparkSession, args: Namespace) -> None:
         log.info("this hour had been added before")
 
 
+def _reach(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add one hour of arrivals to the stored author summaries, and rank hashtags by their authors over the last day."""
+    summaries = AuthorSummaries(options.output(spark, args))
+    summaries.add_posts(options.received_in_hour(read_timed_posts(spark, args.feed_dir), args), args.hour)
+    last_day = summaries.reach(args.hour + HOUR - DAY).where(F.col("hour_start") <= instant(args.hour))
+    totals = (F.sum("num").alias("num"), F.max_by("authors_so_far", "hour_start").alias("authors"))
+    return last_day.groupBy("hashtag").agg(*totals).orderBy(F.desc("authors"), "hashtag")
+
+
 def _post_store(spark: SparkSession, args: Namespace) -> None:
     """Merge one hour of posts and delete notices into the post store, erasing the deleted posts' text."""
     store = PostStore(options.output(spark, args))
@@ -242,6 +252,7 @@ JOB_COMMANDS = (
     ),
     Command("repair", _repair, (options.add_repair, options.add_tagged_posts, options.add_windows, options.add_output)),
     Command("hashtag-history", _hashtag_history, (*_FEED_TO_TABLE, options.add_hour, options.add_windows)),
+    Command("reach", _reach, (*_FEED_TO_TABLE, options.add_hour)),
     Command("post-store", _post_store, (*_FEED_TO_TABLE, options.add_hour)),
     Command("profiles", _profiles, (*_FEED_TO_TABLE, options.add_gazetteer, *_STREAMING)),
     Command("retag", _retag, (*_FEED_TO_TABLE, options.add_gazetteer, options.add_gazetteer_changes)),

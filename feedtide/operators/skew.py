@@ -1,8 +1,8 @@
 """Joins that stay balanced when a few keys hold much of the data.
 
-Each joins ``rows``, whose keys may be skewed, to a ``lookup`` that has few rows per key and the same
-key types. A lookup within the session's broadcast threshold is left for Spark to broadcast. Beyond
-it, the hot keys are counted first; their rows are split into shards and their lookup rows copied.
+Each joins ``rows``, whose keys may be skewed, to a ``lookup`` that has few rows per key. A lookup
+within the session's broadcast threshold is left for Spark to broadcast. Beyond it, the hot keys are
+counted first; their rows are split into shards and their lookup rows copied.
 """
 
 from __future__ import annotations
@@ -68,6 +68,8 @@ class _HotKeys:
     keys: Sequence[str]
     hashes: Sequence[int] = ()
     shards: int = 1
+    # A hash depends on the type, so the lookup's keys are hashed as the rows' were.
+    key_types: Sequence[str] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> _HotKeys:
@@ -82,7 +84,7 @@ class _HotKeys:
         if not hot:
             return cls(keys)
         shards = min(4 * hot[0]["count"] // threshold, 4 * shuffle_partitions(rows.sparkSession))
-        return cls(keys, [row["hash"] for row in hot], shards)
+        return cls(keys, [row["hash"] for row in hot], shards, [dict(rows.dtypes)[key] for key in keys])
 
     @property
     def join_keys(self) -> list[str]:
@@ -101,4 +103,5 @@ class _HotKeys:
         return split_rows.join(lookup, self.join_keys, how).drop("_shard")
 
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.hashes))
+        typed_keys = (F.col(key).try_cast(key_type) for key, key_type in zip(self.keys, self.key_types))
+        return F.xxhash64(*typed_keys).isin(list(self.hashes))

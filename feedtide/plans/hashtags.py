@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedtide.jobs.reach import AuthorSummaries
 from feedtide.operators import cooccurrence, hashtags, sketches
 from feedtide.plans.support import country_tagger, located_posts
 from feedtide.sources.tables import read_posts, read_table, read_timed_posts
-from feedtide.storage.scratch import materialize
+from feedtide.storage.scratch import scratch_folder
 
 
 def hashtag_counts_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +68,6 @@ def approx_heavy_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hashtag's growing number of authors, estimated from stored hourly summaries."""
-    return sketches.reach(materialize(sketches.author_summaries(read_timed_posts(spark, data_dir))))
+    summaries = AuthorSummaries(scratch_folder(spark, "author-summaries"))
+    summaries.add_posts(read_timed_posts(spark, data_dir))
+    return summaries.reach()

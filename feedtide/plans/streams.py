@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtide.functions.time import instant
+from feedtide.functions.time import HOUR, MINUTE, instant
 from feedtide.jobs.signals import RankingHistory, VolumeAlerts
 from feedtide.jobs.trend_tables import StoredOutput
 from feedtide.jobs.volume_log import LoggedVolumeJob
 from feedtide.operators import trends
+from feedtide.operators.lateness import delay_losses
+from feedtide.operators.windows import SLIDING
 from feedtide.plans.support import country_tagger, run_to_table, stream_group
 from feedtide.sources.deliveries import Deliveries
-from feedtide.sources.tables import read_posts, row_position, stream_posts, stream_table
+from feedtide.sources.tables import read_posts, read_timed_posts, row_position, stream_posts, stream_table
 from feedtide.storage.batch_log import BatchLog
 from feedtide.storage.results import FolderStore
 from feedtide.storage.scratch import scratch_folder
 from feedtide.streaming import stateful
 
+log = logging.getLogger(__name__)
+
 _SNAPSHOT_SCHEMA = "delivery timestamp, window_start timestamp, window_end timestamp, hashtag string, num bigint"
 
 
 def stream_late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding post counts in arrival order: a late post counts in its open windows and is lost from the rest."""
-    deliveries = Deliveries(read_posts(spark, data_dir).select("received_at", "event_time"))
+    """Sliding post counts in arrival order: a late post counts in its open windows and is lost from the rest.
+
+    Spark only reports the partial counts that it drops, so the posts behind them are counted and logged too.
+    """
+    deliveries = Deliveries(read_timed_posts(spark, data_dir).select("received_at", "event_time"))
     counts = trends.post_counts(deliveries.stream(spark))
-    return run_to_table(stream_group(spark, data_dir, "posts"), "closed_totals", counts, deliveries)
+    closed = run_to_table(stream_group(spark, data_dir, "posts"), "closed_totals", counts, deliveries)
+    losses = delay_losses(deliveries.read(), [SLIDING.delay // MINUTE], trigger_period=HOUR).first()
+    log.info("%d posts came too late for some windows, and %d for all", losses.partly_lost_posts, losses.lost_posts)
+    return closed
 
 
 def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

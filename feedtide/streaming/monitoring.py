@@ -68,8 +68,8 @@ class BatchReport:
     def __str__(self) -> str:
         return (
             f"{self.query}, batch {self.batch_id}: read {self.rows_read} rows in {self.seconds:.1f} s, "
-            f"{self.rows_without_time} without a usable time, {self.late_rows_dropped} dropped as late; "
-            f"emitted {self.rows_emitted}, holds {self.state_rows} in state"
+            f"{self.rows_without_time} without a usable time; dropped {self.late_rows_dropped} late partial counts; "
+            f"emitted {self.rows_emitted} rows, holds {self.state_rows} in state"
         )
 
 

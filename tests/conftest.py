@@ -19,25 +19,34 @@ from tests.building import GAZETTEER, frame, write_tables
 from tests.odd_feed import odd_tables
 
 
+# With a few rows, bookkeeping is most of what a Spark job does. None of these changes a plan.
+LESS_BOOKKEEPING = {
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "10",
+    "spark.ui.retainedStages": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     root = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(root / "shared"),
-        # The tests are over before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": (
-            f"-Dderby.system.home={root} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={root} -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
-        "spark.buffer.pageSize": "1m",
         # A zone with an odd offset shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.warehouse.dir": str(root / "warehouse"),
-        "spark.ui.showConsoleProgress": "false",
     }
-    session = open_session("feedtide-tests", "local[8, 2]", settings)
+    session = open_session("feedtide-tests", "local[8, 2]", LESS_BOOKKEEPING | settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

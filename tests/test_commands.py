@@ -167,6 +167,17 @@ def test_hourly_loads_in_any_order_and_with_a_repeat(run, folder, assert_as_quer
     assert "may hold erased text" in caplog.text
 
 
+def test_reach_counts_an_author_once_across_hours_and_late_posts(run, tmp_path):
+    late = {"received_at": moment(at(70))}
+    posts = [post(1, at(5), None, ["a"], author_id=1), post(2, at(65), None, ["a", "b"], author_id=1)]
+    posts += [post(3, at(6), None, ["a"], author_id=2, **late), post(4, at(-25 * 60), None, ["a"], author_id=3, **late)]
+    write_tables(tmp_path / "feed", posts=posts)
+    line = "reach --feed-dir={tmp}/feed --output-dir={tmp}/summaries --hour=2024-01-01T"
+    assert rows_of(run(f"{line}00:00")) == [("a", 1, 1)]
+    for _ in range(2):
+        assert rows_of(run(f"{line}01:00")) == [("a", 3, 2), ("b", 1, 1)]
+
+
 def test_rankings_and_alerts_over_a_replayed_dump(run, folder, assert_as_query):
     run("dump --feed-dir={odd} --output-dir={tmp}/tweets")
     run("rankings --once --topics-dir={tmp} --output-dir={tmp}/rankings --state-dir={tmp}/s1")

@@ -24,7 +24,7 @@ EXAMPLES = [
     ("❤️Ukraine", "Ukraine", "named"),
     ("Lviv", "Ukraine", "implied"),
     ("Lviv", "Ukraine", "implied"),
-    ("Lviv́", "Unknown", "none"),
+    ("Lviv\u0301", "Unknown", "none"),
     ("Berlin, Poland", "Poland", "named"),
     ("Germany / Ukraine", "Germany", "named"),
     ("Guinea-Bissau", "Guinea-Bissau", "named"),

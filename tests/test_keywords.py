@@ -14,7 +14,7 @@ from tests.comparing import in_order, rows_of
 from tests.odd_feed import odd_tables
 
 KEPT = ["ukraine", "#UKRAINE", "News from Ukraine: x", "❤️Ukraine❤️", "a\nukraine\nb", "ukraineX ukraine"]
-DROPPED = [None, "", "Ukrainian", "2ukraine", "ukraine_now", "ukrainé", "𝐀ukraine", "ukraine𝐀", "ukra ine"]
+DROPPED = [None, "", "Ukrainian", "2ukraine", "ukraine_now", "ukraine\u0301", "𝐀ukraine", "ukraine𝐀", "ukra ine"]
 
 
 def texts_frame(spark, texts):
@@ -22,7 +22,7 @@ def texts_frame(spark, texts):
 
 
 def scribbles(random: Random, count: int, longest: int) -> list[str]:
-    characters = [*"aabBEé𝐀_1  .+#\\$\n", "️", "́"]
+    characters = [*"aabBEé𝐀_1  .+#\\$\n", "\ufe0f", "\u0301"]
     return ["".join(random.choices(characters, k=random.randint(0, longest))) for _ in range(count)]
 
 

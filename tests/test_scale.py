@@ -43,7 +43,7 @@ def third_on_one_key(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_split_join_gives_the_rows_of_a_plain_one(cramped_spark, how):
     rows = third_on_one_key(cramped_spark)
-    lookup = frame(cramped_spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")], "key long, label string")
+    lookup = frame(cramped_spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")], "key int, label string")
     assert rows_of(lookup_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
 
 

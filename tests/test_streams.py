@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -14,13 +15,14 @@ from feedtide.jobs.trend_tables import READER, StoredOutput, TrendSettings, stor
 from feedtide.operators import trends
 from feedtide.operators.parsing import decode_posts
 from feedtide.operators.windows import Windows
+from feedtide.plans.streams import stream_late_posts
 from feedtide.sources.layout import load_layout
 from feedtide.storage.results import FolderStore
 from feedtide.streaming import stateful
 from feedtide.streaming.group import ROCKSDB_STATE, StreamGroup
 from feedtide.streaming.monitoring import total
 from feedtide.streaming.sinks import parquet_sink, windows_sink
-from tests.building import SEVEN_POSTS, at, deliver, post
+from tests.building import SEVEN_POSTS, at, deliver, moment, post, write_tables
 from tests.comparing import rows_of
 
 ONE_PARTITION = TrendSettings(state_partitions=1)
@@ -69,7 +71,7 @@ def test_a_late_post_counts_only_in_its_open_windows(spark, folder, topic, setti
 
     def after(*times):
         emitted.clear()
-        deliver(topic, [post(1, moment) for moment in times])
+        deliver(topic, [post(1, created) for created in times])
         reports = group.catch_up()
         return {(end - at(0)) // 60: num for end, num in emitted}, total(reports, "totals", "late_rows_dropped")
 
@@ -79,6 +81,14 @@ def test_a_late_post_counts_only_in_its_open_windows(spark, folder, topic, setti
     assert group.catch_up() == []
 
 
+def test_the_posts_that_came_too_late_are_reported(spark, tmp_path, caplog):
+    late = [post(2, at(minute), received_at=moment(at(61))) for minute in (5, 5, 39, 40, 48, 49)]
+    with caplog.at_level(logging.INFO, "feedtide"):
+        closed = stream_late_posts(spark, write_tables(tmp_path, posts=[post(1, at(59)), *late]))
+    assert rows_of(closed) == []
+    assert "2 posts came too late for some windows, and 3 for all" in caplog.text
+
+
 def test_posts_without_hashtags_close_windows_and_free_their_state(spark, folder, topic):
     counts = trends.hashtag_counts(posts_on(spark, topic, "hashtags"))
     group = StreamGroup(folder / "state", 1)
