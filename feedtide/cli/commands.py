@@ -40,6 +40,7 @@ from feedtide.storage.files import SharedPath
 from feedtide.storage.scratch import scratch_folder
 from feedtide.storage.versioned import VersionedTable
 from feedtide.streaming.group import StreamGroup
+from feedtide.streaming.monitoring import observe_times
 from feedtide.streaming.stateful import tag_stream
 
 log = logging.getLogger(__name__)
@@ -68,7 +69,7 @@ def _feed_and_topics(spark: SparkSession, args: Namespace) -> tuple[DataFrame, D
 
 def _topic_posts(spark: SparkSession, args: Namespace, column: str) -> DataFrame:
     posts = decode_posts(options.source_topic(args).stream(spark), load_layout(args.layout), [column])
-    return posts.select("event_time", column)
+    return observe_times(posts.select("event_time", column))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:

@@ -14,6 +14,7 @@ from feedtide.sources.tables import column_name
 from feedtide.sources.topics import WritableTopic
 from feedtide.storage.files import SharedPath
 from feedtide.streaming.group import StreamGroup
+from feedtide.streaming.monitoring import observe_output
 from feedtide.streaming.sinks import parquet_sink
 
 POST_TOPIC = "tweets"
@@ -40,8 +41,9 @@ def ingest_job(
     broker at least once.
     """
     group = StreamGroup(state)
-    group.add("posts", post_topic.publisher(encode_feed(filter_by_keywords(posts, keywords), load_layout().names)))
-    group.add("delete_notices", delete_topic.publisher(encode_feed(notices, ["Id"])))
+    kept = encode_feed(filter_by_keywords(posts, keywords), load_layout().names)
+    group.add("posts", post_topic.publisher(observe_output(kept)))
+    group.add("delete_notices", delete_topic.publisher(observe_output(encode_feed(notices, ["Id"]))))
     return group
 
 

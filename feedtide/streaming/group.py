@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedtide.session import scoped_settings
+from feedtide.session import SHUFFLE_PARTITIONS, scoped_settings
 from feedtide.storage.batch_log import BatchLog
 from feedtide.storage.files import SharedPath
 from feedtide.storage.scratch import cached
@@ -177,7 +177,7 @@ class StreamGroup:
         writer.option("checkpointLocation", str(self.state / member.name))
         settings = dict(self.settings)
         if is_output and self._state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
+            settings[SHUFFLE_PARTITIONS] = str(self._state_partitions)
         with scoped_settings(self.spark, settings):
             return writer.start()
 
@@ -191,5 +191,7 @@ class StreamGroup:
                 log.info("%s", report)
                 reports.append(report)
         if self._relayed:
-            self._relayed.discard_through(min(output.relay_batch_read for output in self._outputs))
+            # Until the relay has committed a batch, its folder is what keeps a restart from passing it on twice.
+            read_by_all = min(output.relay_batch_read for output in self._outputs)
+            self._relayed.discard_through(min(read_by_all, self._relay.last_reported))
         return reports

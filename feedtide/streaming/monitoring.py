@@ -39,43 +39,45 @@ def observe_relay(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BatchReport:
-    """What one micro-batch of one query did."""
+    """What one micro-batch of one query did. A figure that the query does not observe is None."""
 
     query: str
     batch_id: int
     seconds: float
     rows_read: int
+    rows_without_time: int | None = None
     # As Spark counts them: one for each task's partial count of a window that was already closed.
-    late_rows_dropped: int
-    state_rows: int
-    rows_without_time: int = 0
+    late_rows_dropped: int | None = None
+    rows_emitted: int | None = None
+    state_rows: int | None = None
     latest_time: int | None = None
-    rows_emitted: int = 0
     relay_batch: int | None = None
 
     @classmethod
     def of(cls, query: str, progress: StreamingQueryProgress) -> BatchReport:
-        figures = {
-            "rows_read": progress.numInputRows,
-            "late_rows_dropped": sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
-            "state_rows": sum(state.numRowsTotal for state in progress.stateOperators),
-        }
+        figures = {"rows_read": progress.numInputRows}
+        if states := progress.stateOperators:
+            figures["late_rows_dropped"] = sum(state.numRowsDroppedByWatermark for state in states)
+            figures["state_rows"] = sum(state.numRowsTotal for state in states)
         for observed in progress.observedMetrics.values():
-            known = (item for item in observed.asDict().items() if item[0] in cls.__dataclass_fields__)
-            figures |= {name: value for name, value in known if value is not None}
+            figures |= {name: value for name, value in observed.asDict().items() if name in cls.__dataclass_fields__}
         return cls(query, progress.batchId, progress.batchDuration / 1000, **figures)
 
     def __str__(self) -> str:
-        return (
-            f"{self.query}, batch {self.batch_id}: read {self.rows_read} rows in {self.seconds:.1f} s, "
-            f"{self.rows_without_time} without a usable time; dropped {self.late_rows_dropped} late partial counts; "
-            f"emitted {self.rows_emitted} rows, holds {self.state_rows} in state"
-        )
+        figures = {
+            "rows read": self.rows_read,
+            "without a usable time": self.rows_without_time,
+            "partial counts dropped as late": self.late_rows_dropped,
+            "rows emitted": self.rows_emitted,
+            "in state": self.state_rows,
+        }
+        known = ", ".join(f"{value} {label}" for label, value in figures.items() if value is not None)
+        return f"{self.query}, batch {self.batch_id}, {self.seconds:.1f} s: {known}"
 
 
 def total(reports: Iterable[BatchReport], query: str, figure: str) -> int:
     """One figure, summed over one query's batches."""
-    return sum(getattr(report, figure) for report in reports if report.query == query)
+    return sum(getattr(report, figure) or 0 for report in reports if report.query == query)
 
 
 def latest_time_seen(reports: Iterable[BatchReport]) -> int | None:

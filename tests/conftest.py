@@ -29,7 +29,6 @@ LESS_BOOKKEEPING = {
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.retainedJobs": "10",
     "spark.ui.retainedStages": "10",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
