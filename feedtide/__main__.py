@@ -8,8 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtide.cli.commands import JOB_COMMANDS, Command, build_parser
-from feedtide.cli.options import UsageError
+from feedtide.cli.commands import JOB_COMMANDS, build_parser
+from feedtide.cli.options import Command, UsageError
 from feedtide.plans import catalog
 from feedtide.session import open_session
 from feedtide.sources.layout import LayoutError

@@ -1,264 +1,16 @@
-"""The jobs' entry points. A command's help text is the docstring of its function."""
+"""The jobs' entry points."""
 
 from __future__ import annotations
 
-import logging
-import time
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from feedtide.cli import options
-from feedtide.functions.time import DAY, HOUR, instant
-from feedtide.jobs.archive import archive_job
-from feedtide.jobs.backfill import backfill, history_table
-from feedtide.jobs.census import take_census
-from feedtide.jobs.dashboard import feed_to_panels, refresh
-from feedtide.jobs.hashtag_history import HashtagHistory
-from feedtide.jobs.ingest import dump_feed, ingest_job, subscription_job
-from feedtide.jobs.post_store import PostStore
-from feedtide.jobs.profiles import AuthorTable
-from feedtide.jobs.quarantine import Quarantine
-from feedtide.jobs.reach import AuthorSummaries
-from feedtide.jobs.repair import CountryHistory
-from feedtide.jobs.retag import apply_gazetteer_changes
-from feedtide.jobs.signals import RankingHistory, VolumeAlerts
-from feedtide.jobs.trend_tables import PrintedOutput, StoredOutput, emitted_windows, trend_job
-from feedtide.models.country_model import CountryModel, accuracy_figures
-from feedtide.operators.authors import carried_profiles
-from feedtide.operators.keywords import KeywordRouter
-from feedtide.operators.parsing import decode_posts
-from feedtide.operators.topic_health import offset_audit
-from feedtide.operators.trends import COUNTRIES
-from feedtide.sources.layout import load_layout
-from feedtide.sources.tables import read_posts, read_table, read_timed_posts, stream_posts, stream_table
-from feedtide.sources.topics import WritableTopic
-from feedtide.storage.files import SharedPath
-from feedtide.storage.scratch import scratch_folder
-from feedtide.storage.versioned import VersionedTable
-from feedtide.streaming.group import StreamGroup
-from feedtide.streaming.monitoring import observe_times
-from feedtide.streaming.stateful import tag_stream
+from feedtide.cli import service, side_streams, upkeep
+from feedtide.cli.options import Command
 
-log = logging.getLogger(__name__)
-
-AddOptions = Callable[[ArgumentParser], None]
-Run = Callable[[SparkSession, Namespace], object]
-
-
-@dataclass(frozen=True)
-class Command:
-    """A named job, and the groups of options that it takes."""
-
-    name: str
-    run: Run
-    option_groups: Sequence[AddOptions]
-
-
-def _feed_and_topics(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame, WritableTopic, WritableTopic]:
-    return (
-        stream_table(spark, args.feed_dir, "posts"),
-        stream_table(spark, args.feed_dir, "delete_notices"),
-        options.named_topic(args, args.topic),
-        options.named_topic(args, args.delete_topic),
-    )
-
-
-def _topic_posts(spark: SparkSession, args: Namespace, column: str) -> DataFrame:
-    posts = decode_posts(options.source_topic(args).stream(spark), load_layout(args.layout), [column])
-    return observe_times(posts.select("event_time", column))
-
-
-def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Publish the posts on the tracked keywords, and all delete notices, to their topics."""
-    options.run_streams(ingest_job(*_feed_and_topics(spark, args), options.state(spark, args), args.keywords), args)
-
-
-def _route(spark: SparkSession, args: Namespace) -> None:
-    """Send each post of the feed to every topic that tracks one of its words or phrases."""
-    router = KeywordRouter(options.input_table(spark, args, "tracked_keywords"))
-    posts = stream_table(spark, args.feed_dir, "posts")
-    options.run_streams(subscription_job(posts, router, options.output(spark, args), options.state(spark, args)), args)
-
-
-def _dump(spark: SparkSession, args: Namespace) -> None:
-    """Write the whole feed as JSON lines, which the other commands can replay as a topic."""
-    dump_feed(read_table(spark, args.feed_dir, "posts"), options.output(spark, args))
-
-
-def _trends(spark: SparkSession, args: Namespace) -> StoredOutput | PrintedOutput:
-    """Count the topic's posts, hashtags and countries, and keep the five result tables up to date."""
-    if args.dry_run:
-        output, state = PrintedOutput(args.print_rows), scratch_folder(spark, "dry-run")
-    else:
-        history = SharedPath(spark, args.history_dir) if args.history_dir else None
-        output, state = StoredOutput(options.store(spark, args), history), options.state(spark, args)
-    topic, settings = options.source_topic(args), options.trend_settings(args)
-    options.run_streams(trend_job(topic, options.tagger(spark, args), output, state, settings), args)
-    return output
-
-
-def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Answer the five panels from the result tables."""
-    as_of = int(time.time()) if args.as_of is None else args.as_of
-    return refresh(options.store(spark, args), as_of, args.range_from, args.range_to).orderBy("row_no", "panel")
-
-
-def _all_stages(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run ingest, trends and dashboard once, one after the other."""
-    counting = (options.tagger(spark, args), options.store(spark, args), options.state(spark, args))
-    panels = feed_to_panels(*_feed_and_topics(spark, args), *counting, args.keywords, options.trend_settings(args))
-    return panels.orderBy("row_no", "panel")
-
-
-def _rankings(spark: SparkSession, args: Namespace) -> None:
-    """Append the most used hashtags of each window of the topic to a table, as the window closes."""
-    rankings = RankingHistory(options.output(spark, args), args.limit)
-    group = options.stateful_group(spark, args)
-    group.add("top_hashtags", rankings.sink(_topic_posts(spark, args, "hashtags"), options.windows(args)))
-    options.run_streams(group, args)
-
-
-def _alerts(spark: SparkSession, args: Namespace) -> None:
-    """Append a signal to a table whenever a country's posts on the topic cross the threshold."""
-    alerts = VolumeAlerts(options.output(spark, args), args.threshold)
-    group = options.stateful_group(spark, args)
-    posts = tag_stream(group, _topic_posts(spark, args, "location"), options.tagger(spark, args))
-    group.add("volume_alerts", alerts.sink(posts, options.windows(args)))
-    options.run_streams(group, args)
-
-
-def _archive(spark: SparkSession, args: Namespace) -> None:
-    """Parse and country-tag the topic into an archive by event date and hour."""
-    topic, tagger = options.source_topic(args), options.tagger(spark, args)
-    job = archive_job(topic, tagger, options.output(spark, args), options.state(spark, args), args.layout)
-    options.run_streams(job, args)
-
-
-def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Sort the topic's new records into accepted and rejected ones, and count the rejected by reason."""
-    topic = options.source_topic(args)
-    quarantine = Quarantine(topic, options.output(spark, args), options.state(spark, args), args.layout)
-    quarantine.catch_up()
-    return quarantine.rejected().groupBy("reason").count()
-
-
-def _census(spark: SparkSession, args: Namespace) -> DataFrame:
-    """List the fields that the topic's payloads hold, newest first, and write a layout file for them."""
-    census = take_census(options.source_topic(args).read(spark), SharedPath(spark, args.write_layout))
-    return census.orderBy(F.desc("first_received_at"), "path", "json_type")
-
-
-def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Report each partition's offset range, lost stretches and redelivered records."""
-    if args.topics_dir:
-        raise options.UsageError("a folder of JSON lines has no offsets to audit")
-    return offset_audit(options.source_topic(args).read(spark)).orderBy("partition_no")
-
-
-def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Recompute the history of the five counts from stored posts."""
-    history = history_table(options.output(spark, args))
-    backfill(options.tagged_posts(spark, args), history, args.dates, args.country, options.windows(args))
-
-
-def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Keep a copy of the streamed country counts in which the posts that came too late count after all."""
-    windows = options.windows(args)
-    streamed = emitted_windows(SharedPath(spark, args.history_dir), COUNTRIES).read()
-    if args.since is not None:
-        streamed = streamed.where(F.col("window_start") >= instant(args.since))
-    history = CountryHistory(options.output(spark, args), windows)
-    history.add_streamed(streamed)
-    as_of = streamed.agg(F.unix_seconds(F.max("window_end")) + windows.delay).first()[0]
-    return history.repair(options.tagged_posts(spark, args), as_of, args.since)
-
-
-def _hashtag_history(spark: SparkSession, args: Namespace) -> None:
-    """Add one hour of arrivals to the stored sliding hashtag counts. Adding it again changes nothing."""
-    history = HashtagHistory(options.output(spark, args), options.windows(args))
-    if not history.add_delivery(options.received_in_hour(read_posts(spark, args.feed_dir), args), args.hour):
-        log.info("this hour had been added before")
-
-
-def _reach(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add one hour of arrivals to the stored author summaries, and rank hashtags by their authors over the last day."""
-    summaries = AuthorSummaries(options.output(spark, args))
-    summaries.add_posts(options.received_in_hour(read_timed_posts(spark, args.feed_dir), args), args.hour)
-    last_day = summaries.reach(args.hour + HOUR - DAY).where(F.col("hour_start") <= instant(args.hour))
-    totals = (F.sum("num").alias("num"), F.max_by("authors_so_far", "hour_start").alias("authors"))
-    return last_day.groupBy("hashtag").agg(*totals).orderBy(F.desc("authors"), "hashtag")
-
-
-def _post_store(spark: SparkSession, args: Namespace) -> None:
-    """Merge one hour of posts and delete notices into the post store, erasing the deleted posts' text."""
-    store = PostStore(options.output(spark, args))
-    store.add_posts(options.received_in_hour(read_table(spark, args.feed_dir, "posts"), args), args.hour)
-    store.add_notices(options.received_in_hour(read_table(spark, args.feed_dir, "delete_notices"), args))
-    for folder in store.table.unused_folders():
-        log.warning("an earlier run left %s, which is no longer read but may hold erased text", folder)
-
-
-def _profiles(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table of the feed's authors with their newest profile and country."""
-    authors = AuthorTable(options.output(spark, args), options.tagger(spark, args))
-    group = StreamGroup(options.state(spark, args))
-    group.add("authors", authors.sink(carried_profiles(stream_posts(spark, args.feed_dir))))
-    options.run_streams(group, args)
-
-
-def _retag(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge edits into the gazetteer and update the table of tagged posts, which a first run fills from the feed."""
-    tagged = VersionedTable(options.output(spark, args))
-    tagger = options.tagger(spark, args)
-    if not tagged.exists():
-        tagged.overwrite(tagger.tag(read_posts(spark, args.feed_dir).select("post_id", "location")))
-    changes = options.input_table(spark, args, "gazetteer_changes")
-    return apply_gazetteer_changes(tagger.gazetteer, changes, SharedPath(spark, args.write_gazetteer), tagged)
-
-
-def _train_countries(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Train and save the country model, and report its held-out accuracy next to the gazetteer rule's."""
-    labels = options.input_table(spark, args, "location_labels")
-    model = CountryModel(options.output(spark, args), options.tagger(spark, args))
-    model.train(labels.where(~F.col("held_out")))
-    figures = (figure.alias(name) for name, figure in accuracy_figures().items())
-    return model.predict(labels.where("held_out")).agg(*figures)
-
-
-_FROM_TOPIC = (options.add_source, options.add_layout)
-_FEED_TO_TABLE = (options.add_feed, options.add_output)
-_STREAMING = (options.add_state, options.add_trigger)
-_TRENDS = (options.add_gazetteer, options.add_counts, options.add_window_state)
-_SIGNALS = (*_FROM_TOPIC, options.add_windows, options.add_output, options.add_window_state, options.add_trigger)
-
-JOB_COMMANDS = (
-    Command("ingest", _ingest, (options.add_publishing, *_STREAMING)),
-    Command("trends", _trends, (*_FROM_TOPIC, *_TRENDS, options.add_trend_outputs, options.add_trigger)),
-    Command("dashboard", _dashboard, (options.add_store, options.add_range)),
-    Command("all", _all_stages, (options.add_publishing, options.add_layout, *_TRENDS, options.add_store)),
-    Command("route", _route, (*_FEED_TO_TABLE, options.add_subscriptions, *_STREAMING)),
-    Command("dump", _dump, _FEED_TO_TABLE),
-    Command("rankings", _rankings, (*_SIGNALS, options.add_limit)),
-    Command("alerts", _alerts, (*_SIGNALS, options.add_gazetteer, options.add_threshold)),
-    Command("archive", _archive, (*_FROM_TOPIC, options.add_gazetteer, options.add_output, *_STREAMING)),
-    Command("quarantine", _quarantine, (*_FROM_TOPIC, options.add_output, options.add_state)),
-    Command("census", _census, (options.add_source, options.add_layout_output)),
-    Command("audit", _audit, (options.add_source,)),
-    Command(
-        "backfill", _backfill, (options.add_tagged_posts, options.add_dates, options.add_counts, options.add_output)
-    ),
-    Command("repair", _repair, (options.add_repair, options.add_tagged_posts, options.add_windows, options.add_output)),
-    Command("hashtag-history", _hashtag_history, (*_FEED_TO_TABLE, options.add_hour, options.add_windows)),
-    Command("reach", _reach, (*_FEED_TO_TABLE, options.add_hour)),
-    Command("post-store", _post_store, (*_FEED_TO_TABLE, options.add_hour)),
-    Command("profiles", _profiles, (*_FEED_TO_TABLE, options.add_gazetteer, *_STREAMING)),
-    Command("retag", _retag, (*_FEED_TO_TABLE, options.add_gazetteer, options.add_gazetteer_changes)),
-    Command("train-countries", _train_countries, (options.add_labels, options.add_gazetteer, options.add_output)),
-)
+JOB_COMMANDS = (*service.COMMANDS, *side_streams.COMMANDS, *upkeep.COMMANDS)
 
 
 def build_parser(commands: Sequence[Command] = JOB_COMMANDS) -> ArgumentParser:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,15 @@ from feedtide.streaming.group import ROCKSDB_STATE, TRIGGER_PERIOD, StreamGroup
 PASSWORD_VARIABLE = "FEEDTIDE_DB_PASSWORD"
 
 
+@dataclass(frozen=True)
+class Command:
+    """A named job, and the groups of options that it takes. Its help text is the docstring of ``run``."""
+
+    name: str
+    run: Callable[[SparkSession, Namespace], object]
+    option_groups: Sequence[Callable[[ArgumentParser], None]]
+
+
 class UsageError(ValueError):
     """The options given do not fit together."""
 
@@ -178,13 +189,16 @@ def add_window_state(parser: ArgumentParser) -> None:
     parser.add_argument("--rocksdb", action="store_true", help="keep open windows in RocksDB, not on the heap")
 
 
-def stateful_group(spark: SparkSession, args: Namespace) -> StreamGroup:
-    return StreamGroup(state(spark, args), args.state_partitions, ROCKSDB_STATE if args.rocksdb else {})
+def _state_settings(args: Namespace) -> dict[str, str]:
+    return ROCKSDB_STATE if args.rocksdb else {}
+
+
+def stateful_group(spark: SparkSession, args: Namespace, settings: dict[str, str] | None = None) -> StreamGroup:
+    return StreamGroup(state(spark, args), args.state_partitions, _state_settings(args) | (settings or {}))
 
 
 def trend_settings(args: Namespace) -> TrendSettings:
-    stream_settings = ROCKSDB_STATE if args.rocksdb else {}
-    return TrendSettings(args.layout, args.country, windows(args), args.state_partitions, stream_settings)
+    return TrendSettings(args.layout, args.country, windows(args), args.state_partitions, _state_settings(args))
 
 
 def add_trigger(parser: ArgumentParser) -> None:

@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.time import DAY, instant, period_no
+from feedtide.functions.time import instant
 from feedtide.jobs.ingest import ingest_job
 from feedtide.jobs.trend_tables import DEFAULT_SETTINGS, StoredOutput, TrendSettings, stored_counts, trend_job
 from feedtide.operators import panels
 from feedtide.operators.countries import CountryTagger
 from feedtide.operators.keywords import TRACKED_KEYWORDS
-from feedtide.operators.ordered import sum_before
+from feedtide.operators.ordered import rank_all
 from feedtide.operators.trends import COUNTRIES, COUNTRY_HASHTAGS, HASHTAGS, PER_MINUTE, TOTALS
 from feedtide.sources.topics import Topic, WritableTopic
 from feedtide.storage.files import SharedPath
@@ -30,25 +30,21 @@ def refresh(store: ResultStore, as_of: int, range_from: int | None = None, range
     range_to = as_of if range_to is None else range_to
     range_from = range_to - panels.DEFAULT_RANGE if range_from is None else range_from
     counts = stored_counts(store)
-    no_label = F.lit(None).cast("string")
-
-    points = panels.series(counts[PER_MINUTE], range_from, range_to).withColumn("block", period_no("time", DAY))
-    points = sum_before(points, "earlier", F.lit(1), ["time"])
-    rankings = {
-        "top_countries": panels.top_labels(counts[COUNTRIES], "country").withColumn("time", instant(as_of)),
-        "hashtag_ranking": panels.label_ranking(counts[HASHTAGS], "hashtag", as_of),
-        "country_hashtag_ranking": panels.label_ranking(counts[COUNTRY_HASHTAGS], "hashtag", as_of),
-    }
+    now = instant(as_of)
     shown = [
-        _shown("headline_count", panels.headline(counts[TOTALS], as_of), F.lit(1).cast("long"), no_label, "value"),
-        _shown("minute_series", points, F.col("earlier") + 1, no_label, "value"),
-        *(_shown(panel, rows, F.col("rank_no"), F.col("value"), "metric") for panel, rows in rankings.items()),
+        _shown("headline_count", panels.headline(counts[TOTALS], as_of), now, None, "value"),
+        _shown("minute_series", panels.series(counts[PER_MINUTE], range_from, range_to), "time", None, "value"),
+        _shown("top_countries", panels.top_labels(counts[COUNTRIES], "country"), now, "value", "metric"),
+        _shown("hashtag_ranking", counts[HASHTAGS], now, "hashtag", "num"),
+        _shown("country_hashtag_ranking", counts[COUNTRY_HASHTAGS], now, "hashtag", "num"),
     ]
-    return reduce(DataFrame.union, shown)
+    return rank_all(reduce(DataFrame.union, shown), ["time", *panels.largest_first("num", "label")], ["panel"]).select(
+        "panel", F.col("rank_no").alias("row_no"), "time", "label", "num"
+    )
 
 
-def _shown(panel: str, rows: DataFrame, row_no: Column, label: Column, num: str) -> DataFrame:
-    return rows.select(F.lit(panel), row_no, "time", label, num).toDF("panel", "row_no", "time", "label", "num")
+def _shown(panel: str, rows: DataFrame, time: Column | str, label: str | None, num: str) -> DataFrame:
+    return rows.select(F.lit(panel), time, label or F.lit(None), num).toDF("panel", "time", "label", "num")
 
 
 def update_tables(

@@ -66,10 +66,21 @@ def _before(
     )
 
 
-def rank_all(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``rank_no``, from 1 without ties or gaps, over any number of rows."""
-    numbered = sum_before(with_range_blocks(rows, order), "rank_no", F.lit(1), order)
-    return numbered.withColumn("rank_no", F.col("rank_no") + 1).drop("block")
+def rank_all(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank_no``, from 1 without ties or gaps within each group, over any number of rows.
+
+    After one sort, the rows of a block have consecutive serial numbers. Only the blocks' offsets are missing.
+    """
+    places = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    in_order = materialize(rows.orderBy(*keys, *order).withColumns(places))
+    last_rank = F.sum("size").over(Window.partitionBy(*keys).orderBy("block"))
+    offsets = (
+        in_order.groupBy(*keys, "block")
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+        .select(*keys, "block", (last_rank - F.col("last_serial")).alias("offset"))
+    )
+    rank_no = F.col("serial") + F.col("offset")
+    return in_order.join(offsets, [*keys, "block"]).select(*rows.columns, rank_no.alias("rank_no"))
 
 
 def rank_top(rows: DataFrame, order: Order, limit: int, keys: Sequence[str] = ()) -> DataFrame:

@@ -26,18 +26,19 @@ def series(counts: DataFrame, range_from: int, range_to: int, step: int = MINUTE
 
 def top_labels(counts: DataFrame, key: str, limit: int = TOP_LIMIT) -> DataFrame:
     """The largest counts of one window, as ``rank_no``, the label ``value`` and its count ``metric``."""
-    return rank_top(_labelled(counts, key), _by_size(), limit).select("rank_no", "value", "metric")
+    return rank_top(_labelled(counts, key), largest_first(), limit).select("rank_no", "value", "metric")
 
 
 def label_ranking(counts: DataFrame, key: str, as_of: int | None) -> DataFrame:
     """All counts of one window, as ``time``, the label ``value``, its count ``metric`` and ``rank_no``."""
-    ranked = rank_all(_labelled(counts, key), _by_size())
+    ranked = rank_all(_labelled(counts, key), largest_first())
     return ranked.select(instant(as_of).alias("time"), "value", "metric", "rank_no")
 
 
-def _labelled(counts: DataFrame, key: str) -> DataFrame:
-    return counts.select(F.col(key).alias("value"), F.col("num").alias("metric"))
+def largest_first(count: str = "metric", label: str = "value") -> list[Column]:
+    """The order of a ranking: ties go by label, and the null label comes last among them."""
+    return [F.desc(count), F.asc_nulls_last(label)]
 
 
-def _by_size() -> list[Column]:
-    return [F.desc("metric"), F.asc_nulls_last("value")]
+def _labelled(counts: DataFrame, key: str) -> DataFrame:
+    return counts.select(F.col(key).alias("value"), F.col("num").alias("metric"))

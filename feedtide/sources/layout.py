@@ -7,10 +7,14 @@ from collections import defaultdict
 from collections.abc import Iterable
 from importlib import resources
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from feedtide.storage.files import SharedPath
+
 POST_LAYOUT = "layouts/post.ddl"
 POST_DETAILS_LAYOUT = "layouts/post_details.ddl"
 
@@ -23,19 +27,25 @@ def load_layout(path: str = POST_LAYOUT) -> StructType:
     """Load a layout, written either as a DDL column list or as Spark's JSON form of a schema.
 
     A relative path is resolved beside the job, in the package's own folder, so it means the same
-    from every working directory.
+    from every working directory. A URI names a file on the cluster's file system.
     """
-    file = Path(path) if Path(path).is_absolute() else resources.files("feedtide") / path
     try:
-        text = file.read_text(encoding="utf-8").strip()
+        text = _read_text(path).strip()
         layout = StructType.fromJson(json.loads(text)) if text.startswith("{") else DataType.fromDDL(text)
     except (OSError, ValueError, KeyError, TypeError, PySparkException) as error:
-        raise LayoutError(f"cannot load the layout {file}: {error}") from error
+        raise LayoutError(f"cannot load the layout {path}: {error}") from error
     if not isinstance(layout, StructType) or not layout.fields:
-        raise LayoutError(f"the layout {file} declares no fields")
+        raise LayoutError(f"the layout {path} declares no fields")
     return _all_optional(layout)
 
 
+def _read_text(path: str) -> str:
+    if urlparse(path).scheme:
+        return SharedPath(SparkSession.active(), path).read_text()
+    file = Path(path) if Path(path).is_absolute() else resources.files("feedtide") / path
+    return file.read_text(encoding="utf-8")
+
+
 def narrow_layout(layout: DataType, paths: Iterable[str]) -> DataType:
     """The part of a layout that holds the dotted paths, so that the parser can skip the rest."""
     if isinstance(layout, ArrayType):

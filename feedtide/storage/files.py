@@ -69,6 +69,8 @@ class SharedPath:
         self._system.mkdirs(self._path)
 
     def read_text(self) -> str:
+        if not self.is_file():
+            raise FileNotFoundError(f"there is no file at {self}")
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")

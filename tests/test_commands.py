@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -23,7 +25,9 @@ from feedtide.plans import sql_statement
 from feedtide.sources import topics
 from feedtide.sources.topics import FolderTopic, KafkaTopic
 from tests.building import SEVEN_POSTS, at, deliver, moment, payload, post, write_tables
+from tests.by_hand import seconds_of
 from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.odd_feed import odd_tables
 
 HOURS = ["2023-12-31T23:00", "2024-01-01T02:00+02:00", "2024-01-01T01:00", "2024-01-01T02:00"]
 
@@ -178,12 +182,35 @@ def test_reach_counts_an_author_once_across_hours_and_late_posts(run, tmp_path):
         assert rows_of(run(f"{line}01:00")) == [("a", 3, 2), ("b", 1, 1)]
 
 
-def test_rankings_and_alerts_over_a_replayed_dump(run, folder, assert_as_query):
+def test_the_side_streams_over_a_replayed_dump(spark, run, folder, assert_as_query):
     run("dump --feed-dir={odd} --output-dir={tmp}/tweets")
-    run("rankings --once --topics-dir={tmp} --output-dir={tmp}/rankings --state-dir={tmp}/s1")
-    run("alerts --once --topics-dir={tmp} {gazetteer} --output-dir={tmp}/alerts --state-dir={tmp}/s2")
+    on_topic = ["rankings", "alerts {gazetteer}", "minutes", "distinct-posts", "window-authors {gazetteer}", "episodes"]
+    lines = [*(f"{line} --topics-dir={{tmp}}" for line in on_topic), "withdrawals --feed-dir={odd}"]
+
+    def run_once(line):
+        name = line.split()[0]
+        run(f"{line} --once --output-dir={{tmp}}/{name} --state-dir={{tmp}}/state/{name}")
+
+    def table(name):
+        return spark.read.parquet(str(folder / name))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(run_once, lines))
     assert_as_query(RankingHistory(folder / "rankings").read(), "stream_top_hashtags")
     assert_as_query(VolumeAlerts(folder / "alerts").read(), "stream_volume_alerts")
+    assert_as_query(table("distinct-posts"), "stream_drop_redeliveries")
+    assert_as_query(table("episodes"), "stream_hashtag_episodes")
+    assert_as_query(table("withdrawals"), "stream_match_deletes")
+
+    times = [time for time in map(seconds_of, odd_tables()["posts"]) if time is not None]
+    minutes = Counter(time // 60 * 60 for time in times)
+    windows = Counter(minute - back * 60 for minute in minutes.elements() for back in range(10))
+    assert dict(rows_of(table("minutes"), "window_start", "num")) == {
+        start: num for start, num in minutes.items() if start + 120 <= max(times)
+    }
+    assert dict(rows_of(table("window-authors").groupBy("window_start").sum("num"))) == {
+        start: num for start, num in windows.items() if start + 1200 <= max(times)
+    }
 
 
 def test_routing_and_profiles(run, folder, tagger, assert_as_query):

@@ -189,4 +189,6 @@ def test_the_census_writes_a_layout_that_parsing_can_load(spark, folder):
     payloads = [b'{"Id":1,"At":1,"Tags":[{"Text":"a"}]}', b'{"Id":2,"At":1.5,"Void":null}', b'{"Id":"x","id":3}']
     take_census(records(spark, payloads), folder / "layout.json")
     expected = "At double, Id long, Tags array<struct<Text: string>>, Void string"
-    assert load_layout(str(folder / "layout.json")) == StructType.fromDDL(expected)
+    assert load_layout(f"file:{folder}/layout.json") == StructType.fromDDL(expected)
+    with pytest.raises(LayoutError, match="no file"):
+        load_layout(f"file:{folder}/other.json")

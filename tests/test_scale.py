@@ -66,6 +66,8 @@ def test_running_aggregates_and_ranks_carry_across_blocks(cramped_spark):
         running = max_before(sum_before(blocks, "sum", F.col("value"), ["place"]), "max", F.col("value"), ["place"])
         assert rows_of(running, "place", "sum", "max") == list(zip(range(300), sums, greatest))
         assert rows_of(rank_all(rows, [F.desc("place")]), "place", "rank_no") == [(n, 300 - n) for n in range(300)]
+        by_half = rank_all(rows.withColumn("half", F.col("place") % 2), ["place"], ["half"])
+        assert rows_of(by_half, "place", "rank_no") == [(n, n // 2 + 1) for n in range(300)]
 
 
 @pytest.mark.parametrize("name", ["keyword_filter", "country_lookup", "parse_with_layout_file"])
