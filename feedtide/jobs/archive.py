@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from feedtide.functions.time import utc_date, utc_hour
 from feedtide.operators.countries import CountryTagger
 from feedtide.operators.parsing import decode_posts
+from feedtide.operators.skew import gathered_for_writing
 from feedtide.sources.layout import POST_LAYOUT, load_layout
 from feedtide.sources.topics import Topic
 from feedtide.storage.files import SharedPath
@@ -34,10 +35,8 @@ def archive_job(
         tag_stream(group, observe_times(posts).dropna(subset=["event_time"]), tagger)
         .drop("basis")
         .withColumns({"event_date": utc_date("event_time"), "event_hour": utc_hour("event_time")})
-        # Without this, every task would add a tiny file to every hour that a late post belongs to.
-        .hint("rebalance", *_FOLDERS)
     )
-    group.add("archive", parquet_sink(filed, archive, _FOLDERS))
+    group.add("archive", parquet_sink(gathered_for_writing(filed, _FOLDERS), archive, _FOLDERS))
     return group
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedtide.operators.keywords import TRACKED_KEYWORDS, KeywordRouter, filter_by_keywords
 from feedtide.operators.parsing import encode_feed, payload_columns
+from feedtide.operators.skew import gathered_for_writing
 from feedtide.sources.layout import load_layout
 from feedtide.sources.tables import column_name
 from feedtide.sources.topics import WritableTopic
@@ -56,8 +57,7 @@ def subscription_job(posts: DataFrame, router: KeywordRouter, folder: SharedPath
     posts = posts.select("post_id", "created_at", "received_at", "text")
     routed = router.route(posts) if router.routes_streams else group.relay("routing", posts, router.route, cache=True)
     output = F.when(F.col("topic").rlike(_PLAIN_TOPIC_NAME), F.col("topic")).otherwise(F.sha2("topic", 256))
-    # Without this, every task would add a tiny file to every topic. A busy topic is still split.
-    filed = routed.withColumn("output", output).hint("rebalance", "output")
+    filed = gathered_for_writing(routed.withColumn("output", output), ["output"])
     group.add("subscriptions", parquet_sink(filed, folder, ["output"]))
     return group
 

@@ -1,6 +1,6 @@
-"""Joins that stay balanced when a few keys hold much of the data.
+"""Joins and writes that stay balanced when a few keys hold much of the data.
 
-Each joins ``rows``, whose keys may be skewed, to a ``lookup`` that has few rows per key. A lookup
+A join takes ``rows``, whose keys may be skewed, and a ``lookup`` that has few rows per key. A lookup
 within the session's broadcast threshold is left for Spark to broadcast. Beyond it, the hot keys are
 counted first; their rows are split into shards and their lookup rows copied.
 """
@@ -25,6 +25,7 @@ HOT_KEY_ROWS_SETTING = "spark.feedtide.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 # Any key beyond the largest this many holds at most a thousandth of the rows, and joins unsplit.
 _MAX_HOT_KEYS = 1_000
+_WRITERS_PER_FOLDER = 4
 
 
 def lookup_join(
@@ -59,6 +60,15 @@ def joined_repeatedly(table: Stored, keys: Sequence[str]) -> Iterator[Callable[[
         yield join
 
 
+def gathered_for_writing(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Bring each output folder's rows together, so that not every task adds a tiny file to every folder.
+
+    A folder's rows go to several writers, and Spark splits a writer's share further when it is large.
+    """
+    salted = rows.withColumn("_writer", F.spark_partition_id() % _WRITERS_PER_FOLDER)
+    return salted.hint("rebalance", *folders, "_writer").drop("_writer")
+
+
 def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 

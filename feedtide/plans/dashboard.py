@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from feedtide.functions.time import MINUTE, instant
 from feedtide.jobs.dashboard import feed_to_panels, refresh, update_tables
 from feedtide.jobs.ingest import DELETE_TOPIC, POST_TOPIC
-from feedtide.jobs.trend_tables import TrendSettings
 from feedtide.operators import panels
 from feedtide.operators.countries import TRACKED_COUNTRY
 from feedtide.operators.requests import headlines_as_of, range_totals
 from feedtide.operators.trends import COUNTRIES, country_counts, hashtag_uses, minute_counts
 from feedtide.operators.windows import SLIDING, created_between, is_closed, latest_time, newest_closed_counts
-from feedtide.plans.support import captured_topic, country_tagger, located_posts, state_partitions
+from feedtide.plans.support import captured_topic, country_tagger, located_posts, trend_settings
 from feedtide.sources.tables import read_table, read_timed_posts, stream_table
 from feedtide.sources.topics import FolderTopic
 from feedtide.storage.results import FolderStore, ResultStore
@@ -33,7 +32,7 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Fill the five result tables from the topic, and answer all panels from them for the same moment."""
     folder = scratch_folder(spark, "dashboard")
-    settings = TrendSettings(state_partitions=state_partitions(spark, data_dir, "post_topic"))
+    settings = trend_settings(spark, data_dir)
     store = FolderStore(folder / "tables")
     tagger = country_tagger(spark, data_dir)
     newest = update_tables(captured_topic(data_dir), tagger, store, folder / "state", settings)
@@ -51,7 +50,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         country_tagger(spark, data_dir),
         FolderStore(folder / "tables"),
         folder / "state",
-        settings=TrendSettings(state_partitions=state_partitions(spark, data_dir, "posts")),
+        settings=trend_settings(spark, data_dir, "posts"),
     )
 
 

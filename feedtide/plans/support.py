@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedtide.jobs.trend_tables import TrendSettings
 from feedtide.operators.countries import CountryTagger
 from feedtide.operators.sizes import estimated_bytes
 from feedtide.session import shuffle_partitions
@@ -14,11 +15,13 @@ from feedtide.sources.deliveries import Deliveries
 from feedtide.sources.tables import read_table, read_timed_posts, table_path
 from feedtide.sources.topics import CapturedTopic
 from feedtide.storage.scratch import scratch_folder
-from feedtide.streaming.group import StreamGroup
+from feedtide.streaming.group import ROCKSDB_STATE, StreamGroup
 from feedtide.streaming.sinks import parquet_sink
 
 _INPUT_BYTES_PER_STATE_PARTITION = 4 * 2**20
 _MIN_STATE_PARTITIONS = 2
+# About half a million posts.
+_MAX_INPUT_BYTES_PER_CORE_ON_HEAP = 64 * 2**20
 
 
 def country_tagger(spark: SparkSession, data_dir: str) -> CountryTagger:
@@ -46,11 +49,26 @@ def state_partitions(spark: SparkSession, data_dir: str, table: str) -> int:
     return min(max(wanted, _MIN_STATE_PARTITIONS), shuffle_partitions(spark))
 
 
+def state_settings(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:
+    """Settings that move state to RocksDB if a stored table is large: as one backlog, all of it is open at once."""
+    bytes_per_core = estimated_bytes(read_table(spark, data_dir, table)) / spark.sparkContext.defaultParallelism
+    return ROCKSDB_STATE if bytes_per_core > _MAX_INPUT_BYTES_PER_CORE_ON_HEAP else {}
+
+
 def stream_group(
     spark: SparkSession, data_dir: str, table: str, settings: Mapping[str, str] | None = None
 ) -> StreamGroup:
-    """A group with fresh state, for streams over a stored table."""
-    return StreamGroup(scratch_folder(spark, "state"), state_partitions(spark, data_dir, table), settings)
+    """A group with fresh state, sized for streams over a stored table."""
+    all_settings = {**state_settings(spark, data_dir, table), **(settings or {})}
+    return StreamGroup(scratch_folder(spark, "state"), state_partitions(spark, data_dir, table), all_settings)
+
+
+def trend_settings(spark: SparkSession, data_dir: str, table: str = "post_topic") -> TrendSettings:
+    """The main job's default settings, with state sized for a stored table."""
+    return TrendSettings(
+        state_partitions=state_partitions(spark, data_dir, table),
+        stream_settings=state_settings(spark, data_dir, table),
+    )
 
 
 def run_to_table(group: StreamGroup, name: str, rows: DataFrame, deliveries: Deliveries | None = None) -> DataFrame:

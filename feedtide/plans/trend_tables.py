@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from feedtide.cli.commands import run_command
 from feedtide.functions.time import instant
-from feedtide.jobs.trend_tables import StoredOutput, TrendSettings, stored_counts, trend_job
+from feedtide.jobs.trend_tables import StoredOutput, stored_counts, trend_job
 from feedtide.operators import trends
 from feedtide.operators.countries import TRACKED_COUNTRY
 from feedtide.operators.parsing import decode_posts
-from feedtide.plans.support import captured_topic, country_tagger, run_to_table, state_partitions, stream_group
+from feedtide.plans.support import captured_topic, country_tagger, run_to_table, stream_group, trend_settings
 from feedtide.sources.deliveries import Deliveries
 from feedtide.sources.layout import load_layout
 from feedtide.sources.tables import read_table, table_path
 from feedtide.storage.results import FolderStore
 from feedtide.storage.scratch import scratch_folder
 from feedtide.storage.versioned import VersionedTable
-from feedtide.streaming.group import TRIGGER_PERIOD
+from feedtide.streaming.group import ROCKSDB_STATE, TRIGGER_PERIOD
 from feedtide.streaming.monitoring import observe_times
 from feedtide.streaming.sinks import complete_sink
 from feedtide.streaming.stateful import tag_stream
@@ -40,7 +40,7 @@ def trend_tables_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = Deliveries(read_table(spark, data_dir, "post_topic", spread=True))
     store = FolderStore(folder / "tables")
     output = StoredOutput(store, history=folder / "history")
-    settings = TrendSettings(state_partitions=state_partitions(spark, data_dir, "post_topic"))
+    settings = trend_settings(spark, data_dir)
     job = trend_job(deliveries, country_tagger(spark, data_dir), output, folder / "state", settings)
     for _ in deliveries.arrive():
         job.catch_up()
@@ -72,7 +72,7 @@ def live_trend_service(spark: SparkSession, data_dir: str, period: float = TRIGG
     """
     folder = scratch_folder(spark, "service")
     store = FolderStore(folder / "tables")
-    settings = TrendSettings(state_partitions=state_partitions(spark, data_dir, "post_topic"))
+    settings = trend_settings(spark, data_dir)
     tagger = country_tagger(spark, data_dir)
     job = trend_job(captured_topic(data_dir), tagger, StoredOutput(store), folder / "state", settings)
     started = time.monotonic()
@@ -131,10 +131,12 @@ def _topic_posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 
 def _trends_command(spark: SparkSession, data_dir: str) -> list[str]:
+    settings = trend_settings(spark, data_dir)
     return [
         "trends",
         "--once",
         f"--capture={table_path(data_dir, 'post_topic')}",
         f"--gazetteer={table_path(data_dir, 'gazetteer')}",
-        f"--state-partitions={state_partitions(spark, data_dir, 'post_topic')}",
+        f"--state-partitions={settings.state_partitions}",
+        *(["--rocksdb"] if settings.stream_settings == ROCKSDB_STATE else []),
     ]

@@ -15,7 +15,9 @@ from feedtide.jobs.trend_tables import READER, StoredOutput, TrendSettings, stor
 from feedtide.operators import trends
 from feedtide.operators.parsing import decode_posts
 from feedtide.operators.windows import Windows
+from feedtide.plans import support
 from feedtide.plans.streams import stream_late_posts
+from feedtide.session import SHUFFLE_PARTITIONS, scoped_settings
 from feedtide.sources.layout import load_layout
 from feedtide.storage.results import FolderStore
 from feedtide.streaming import stateful
@@ -172,6 +174,14 @@ def test_the_service_refreshes_the_tables_period_after_period(folder, topic, tag
     assert folder.spark.streams.active == []
 
 
+def test_state_is_sized_by_the_backlog(spark, odd_dir, monkeypatch):
+    assert support.trend_settings(spark, odd_dir) == TrendSettings(state_partitions=2)
+    monkeypatch.setattr(support, "estimated_bytes", lambda rows: 2**40)
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: "500"}):
+        sized = support.trend_settings(spark, odd_dir)
+    assert sized == TrendSettings(state_partitions=500, stream_settings=ROCKSDB_STATE)
+
+
 def test_a_group_leaves_the_session_settings_as_they_were(spark, folder, topic):
     before = spark.conf.getAll
     group = StreamGroup(folder / "state", 1, stateful.EPISODE_SETTINGS)
