@@ -82,6 +82,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     A score is a base that all nodes share plus the ``amount`` that the node has received. With the base
     as one more node, a pass is a single join and sum, and several passes fit into one plan.
     """
+    if iterations < 1:
+        raise ValueError(f"PageRank needs at least one pass, not {iterations}")
     numbered = Stored(_degrees(nodes, links).withColumn("number", F.monotonically_increasing_id()))
     uniform = 1 / max(numbered.count, 1)
     shares = Stored(_shares(links, numbered.rows, damping, uniform))

@@ -15,8 +15,9 @@ from feedtide.jobs.trend_tables import READER, StoredOutput, TrendSettings, stor
 from feedtide.operators import trends
 from feedtide.operators.parsing import decode_posts
 from feedtide.operators.windows import Windows
-from feedtide.plans import support
+from feedtide.plans import sql_statement, support
 from feedtide.plans.streams import stream_late_posts
+from feedtide.plans.trend_tables import live_trend_service
 from feedtide.session import SHUFFLE_PARTITIONS, scoped_settings
 from feedtide.sources.layout import load_layout
 from feedtide.storage.results import FolderStore
@@ -25,7 +26,7 @@ from feedtide.streaming.group import ROCKSDB_STATE, StreamGroup
 from feedtide.streaming.monitoring import total
 from feedtide.streaming.sinks import parquet_sink, windows_sink
 from tests.building import SEVEN_POSTS, at, deliver, moment, post, write_tables
-from tests.comparing import rows_of
+from tests.comparing import assert_same_table, rows_of, run_sql
 
 ONE_PARTITION = TrendSettings(state_partitions=1)
 FIRST_WINDOW = [
@@ -174,6 +175,11 @@ def test_the_service_refreshes_the_tables_period_after_period(folder, topic, tag
     assert folder.spark.streams.active == []
 
 
+def test_the_first_refresh_of_the_service_covers_the_whole_backlog(spark, odd_dir):
+    tables = live_trend_service(spark, odd_dir).drop("within_period")
+    assert_same_table(tables.toArrow(), run_sql(sql_statement("trend_tables_job"), odd_dir))
+
+
 def test_state_is_sized_by_the_backlog(spark, odd_dir, monkeypatch):
     assert support.trend_settings(spark, odd_dir) == TrendSettings(state_partitions=2)
     monkeypatch.setattr(support, "estimated_bytes", lambda rows: 2**40)
