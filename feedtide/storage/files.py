@@ -40,6 +40,11 @@ class SharedPath:
         """The file system's URI scheme, such as ``file`` or ``hdfs``."""
         return self._system.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, for readers that do not share Spark's default file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def fresh(self, prefix: str) -> OwnPath:
         """A path in this folder with a name that nothing has had before."""
         return OwnPath(self.spark, f"{self._text}/{prefix}-{uuid.uuid4().hex}")

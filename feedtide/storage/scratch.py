@@ -41,7 +41,7 @@ class Stored:
     """Rows computed once into a scratch folder, with figures taken while they were written.
 
     ``rows`` reads them back, ``count`` is their number, and ``figures`` holds the value of each
-    aggregate passed by name.
+    aggregate passed by name. Used as a context manager, it is discarded at the end of the block.
     """
 
     def __init__(self, rows: DataFrame, **figures: Column):
@@ -55,6 +55,12 @@ class Stored:
         self.count: int = self.figures["count"]
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Free the space early, once nothing reads ``rows`` any more."""
         self._folder.remove()
