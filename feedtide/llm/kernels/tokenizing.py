@@ -23,8 +23,9 @@ from feedtide.llm.kernels.buffers import bounds_of, flat_bytes, from_flat_bytes,
 ID_TYPE = np.dtype("<u4")
 
 _PUNCTUATION = ".,;:!?"
-# The first UTF-8 bytes of all characters that are or may be white space.
-_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_SPECIAL_OPENERS = "<["
+# The first UTF-8 bytes of all that may be white space or a special token, which ends a text as far as splitting goes.
+_UNSAFE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *_SPECIAL_OPENERS.encode()]
 # Latin, Greek and Cyrillic. No two of their letters compose into one.
 _END_OF_ALPHABETS = 0x500
 _MAX_REMEMBERED_SEGMENTS = 400_000
@@ -56,7 +57,8 @@ def check_definition(definition: str) -> None:
 
     def is_plain(added: dict) -> bool:
         has_options = any(added[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-        return not has_options and not re.search(rf"[\s{_PUNCTUATION}]|^\w+$", added["content"])
+        text = added["content"]
+        return not has_options and text[0] in _SPECIAL_OPENERS and not re.search(rf"[\s{_PUNCTUATION}]", text)
 
     if not (
         spec["model"]["type"] == "BPE"
@@ -144,7 +146,7 @@ def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     data, text_bounds = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = _among(data[:-1], b" \n") & ~_among(data[1:], _SPACE_LEADS)
+    is_cut[:-2] = _among(data[:-1], b" \n") & ~_among(data[1:], _UNSAFE_LEADS)
     is_cut[1:-1] |= _among(data[:-1], string.ascii_letters.encode()) & _among(data[1:], _PUNCTUATION.encode())
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
