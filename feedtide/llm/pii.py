@@ -120,12 +120,9 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
 
-def _with_classes(terms: Column, policy: Policy) -> Column:
-    """The distinct terms in lower case, and their generalisations, which are counted like terms."""
-    return let(
-        F.transform(F.array_distinct(terms), lambda term: F.lower(term)),
-        lambda lowered: F.array_union(lowered, F.transform(lowered, lambda term: policy.generalise(term))),
-    )
+def _forms(word: Column, policy: Policy) -> Column:
+    """A word's term and that term's generalisation, which is counted like a term."""
+    return F.array(F.lower(word), policy.generalise(F.lower(word)))
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
@@ -149,8 +146,7 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
         found = with_slicer(padded, lambda between: F.transform(matches, lambda match: in_context(between, match)))
         return F.when(F.size(matches) > 0, found)
 
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    return numbered.select("row", F.inline(let(_entities(text, policy, named), all_in_context)))
+    return texts.select("row", F.inline(let(_entities(text, policy, named), all_in_context)))
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -158,58 +154,61 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
 
     An entity that is in every document carries no information, so nothing reveals it.
     """
-    texts = documents.select(whole_text().alias("text"))
-    mentions = Stored(_mentions(texts, policy)).rows
-    together = Stored(
-        mentions.select(
-            "entity",
-            "row",
-            F.xxhash64(F.lower(F.concat_ws(" ", "context"))).alias("wording"),
-            F.explode(_with_classes(F.col("context"), policy)).alias("term"),
-        )
-        .where(F.col("term").isNotNull())
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("row").alias("with_both"), F.count_distinct("wording").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
-    ).rows
-    suspects = Lookup(together.select("term").distinct())
-    uses = texts.select(F.explode(_with_classes(_terms(F.col("text")), policy)).alias("term"))
-    with_term = suspects.counts_in(uses, "term").withColumnRenamed("count", "with_term")
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
+    return _assess(documents, policy)[0]
+
 
+def _assess(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The revealing terms, and rows of ``(row_key, place, term)`` that include all their uses.
+
+    The commoner a term, the less it discloses. So a term that is harmless going by its uses beside entities alone
+    is harmless in the corpus too, and only the few others need to be looked for in all texts.
+    """
+    texts = documents.select(
+        F.monotonically_increasing_id().alias("row"), row_key(documents).alias("row_key"), whole_text().alias("text")
+    )
     information = F.log(documents.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
-    revealing = Stored(
-        together.join(with_term, "term")
-        .join(with_entity, "entity")
-        .groupBy("term")
-        .agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
-        .where(F.col("disclosure") >= policy.max_disclosure)
-    ).rows
+    disclosure = F.try_divide(information + F.log(F.col("with_both") / F.col("with_term")), information)
+
+    def revealing_among(pairs: DataFrame, uses: DataFrame) -> DataFrame:
+        return (
+            pairs.join(uses.groupBy("term").agg(F.count_distinct("row").alias("with_term")), "term")
+            .groupBy("term")
+            .agg(F.max(disclosure).alias("disclosure"))
+            .where(F.col("disclosure") >= policy.max_disclosure)
+        )
+
+    with Stored(_mentions(texts, policy)) as mentions:
+        wording = F.xxhash64(F.lower(F.concat_ws(" ", "context")))
+        words = mentions.rows.withColumn("wording", wording).withColumn("word", F.explode(F.array_distinct("context")))
+        nearby = words.select("entity", "row", "wording", F.explode(_forms(F.col("word"), policy)).alias("term"))
+        with Stored(
+            nearby.groupBy("entity", "term")
+            .agg(F.count_distinct("row").alias("with_both"), F.count_distinct("wording").alias("contexts"))
+            .where(F.col("contexts") >= policy.min_contexts)
+            .join(mentions.rows.groupBy("entity").agg(F.count_distinct("row").alias("with_entity")), "entity")
+        ) as together:
+            suspects = Lookup(revealing_among(together.rows, nearby).select("term"))
+            everywhere = texts.select("row", "row_key", F.posexplode(_terms(F.col("text"))).alias("place", "word"))
+            forms = everywhere.select("*", F.posexplode(_forms(F.col("word"), policy)).alias("level", "term"))
+            found = Stored(suspects.join(forms.drop("word").dropna(), ["term"], "left_semi")).rows
+            revealing = Stored(revealing_among(together.rows, found)).rows
+
     unsafe_classes = revealing.select(F.col("term").alias("class"), F.lit(_REMOVED).alias("instead"))
-    return (
+    replaced = (
         revealing.withColumn("class", policy.generalise(F.col("term")))
         .join(unsafe_classes, "class", "left")
         .select("term", "disclosure", F.coalesce("instead", "class", F.lit(_REMOVED)).alias("replacement"))
     )
+    return replaced, found.where(F.col("level") == 0)
 
 
 def _with_spans(documents: DataFrame, policy: Policy) -> DataFrame:
     """Each ``document`` as a struct, with its ``text`` and ``spans``."""
-    replacements = Lookup(revealing_terms(documents, policy).select("term", "replacement"))
-    uses = (
-        documents.select(row_key(documents).alias("row_key"), whole_text().alias("text"))
-        .select("row_key", F.posexplode(_terms(F.col("text"))).alias("place", "term"))
-        .withColumn("term", F.lower("term"))
-    )
-    edits = Lookup(
-        replacements.join(uses, ["term"])
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "replacement"))).alias("edits"))
-    ).side
-    nested = documents.select(
-        F.struct(documents["*"]).alias("document"), row_key(documents).alias("row_key")
-    ).join(edits, "row_key", "left")
+    revealing, uses = _assess(documents, policy)
+    edits = F.sort_array(F.collect_set(F.struct("place", "replacement")))
+    by_document = Lookup(uses.join(revealing, "term").groupBy("row_key").agg(edits.alias("edits")))
+    keyed = documents.select(F.struct(documents["*"]).alias("document"), row_key(documents).alias("row_key"))
+    nested = keyed.join(by_document.side, "row_key", "left")
 
     def masked(detector: Detector, match: Column) -> Column:
         return _span(detector.kind, match, F.lit(f"[{detector.kind.upper()}]"))
