@@ -48,9 +48,10 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# To the JVM, white space is the space and the characters from tab to carriage return.
+_WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
-_LETTERLESS_WORD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D\p{L}]++(?!\p{L})"
+_LETTERLESS_WORD = r"\s[^\s\p{L}]++(?!\p{L})"
 _BULLET = r"^\s*+[-*•‣◦▪]\s"
 _ELLIPSIS = r"(?:\.\.\.|…)\s*+$"
 _REPEAT_WORDS = 3
@@ -100,7 +101,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
-            "n_letterless_words": F.regexp_count(text, F.lit(_LETTERLESS_WORD)),
+            "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(_LETTERLESS_WORD)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET))),
             "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(_ELLIPSIS))),
