@@ -1,6 +1,6 @@
 """Ready-made queries over the corpus tables: each takes a session and a data folder.
 
-Where plain SQL can state a result, or a part of it, ``sql/<query>.sql`` does, in DuckDB's dialect.
+Where plain SQL can state a result's exact columns, a file in ``sql`` does, in DuckDB's dialect.
 """
 
 from __future__ import annotations
