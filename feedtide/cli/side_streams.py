@@ -20,10 +20,9 @@ from feedtide.streaming.sinks import parquet_sink
 
 
 def _topic_posts(group: StreamGroup, args: Namespace, *columns: str) -> DataFrame:
-    """The topic's posts with their time and these columns. A ``location`` brings its country along."""
+    """The topic's posts with their time and these columns."""
     posts = decode_posts(options.source_topic(args).stream(group.spark), load_layout(args.layout), columns)
-    posts = observe_times(posts.select("event_time", *columns))
-    return stateful.tag_stream(group, posts, options.tagger(group.spark, args)) if "location" in columns else posts
+    return observe_times(posts.select("event_time", *columns))
 
 
 def _append(group: StreamGroup, args: Namespace, name: str, rows: DataFrame) -> None:
@@ -43,7 +42,8 @@ def _alerts(spark: SparkSession, args: Namespace) -> None:
     """Append a signal to a table whenever a country's posts on the topic cross the threshold."""
     alerts = VolumeAlerts(options.output(spark, args), args.threshold)
     group = options.stateful_group(spark, args)
-    group.add("volume_alerts", alerts.sink(_topic_posts(group, args, "location"), options.windows(args)))
+    posts = stateful.tag_stream(group, _topic_posts(group, args, "location"), options.tagger(spark, args))
+    group.add("volume_alerts", alerts.sink(posts, options.windows(args)))
     options.run_streams(group, args)
 
 
@@ -63,7 +63,8 @@ def _distinct_posts(spark: SparkSession, args: Namespace) -> None:
 def _window_authors(spark: SparkSession, args: Namespace) -> None:
     """Append an estimate of each country's different authors in each closed window to a table."""
     group = options.stateful_group(spark, args)
-    authors = stateful.window_authors(_topic_posts(group, args, "author_id", "location"), options.windows(args))
+    posts = _topic_posts(group, args, "author_id", "location")
+    authors = stateful.window_authors(group, posts, options.tagger(spark, args), options.windows(args))
     _append(group, args, "window_authors", authors)
 
 

@@ -51,11 +51,12 @@ def ingest_job(
 def subscription_job(posts: DataFrame, router: KeywordRouter, folder: SharedPath, state: SharedPath) -> StreamGroup:
     """Append the posts that each topic tracks, exactly once, to a folder of its own.
 
-    A topic whose name would not survive as a folder name is filed under a digest of it.
+    A topic whose name would not survive as a folder name is filed under a digest of it. Posts are routed
+    inside each micro-batch, so the subscriptions may change, to any size, between runs.
     """
     group = StreamGroup(state)
     posts = posts.select("post_id", "created_at", "received_at", "text")
-    routed = router.route(posts) if router.routes_streams else group.relay("routing", posts, router.route, cache=True)
+    routed = group.relay("routing", posts, router.route, cache=not router.routes_streams)
     output = F.when(F.col("topic").rlike(_PLAIN_TOPIC_NAME), F.col("topic")).otherwise(F.sha2("topic", 256))
     filed = gathered_for_writing(routed.withColumn("output", output), ["output"])
     group.add("subscriptions", parquet_sink(filed, folder, ["output"]))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedtide.operators.countries import TRACKED_COUNTRY, CountryTagger
 from feedtide.operators.parsing import decode_posts
-from feedtide.operators.trends import PER_MINUTE, RESULT_TABLES, ResultTable, condense, trend_counts
+from feedtide.operators.trends import PER_MINUTE, RESULT_TABLES, ResultTable
 from feedtide.operators.windows import SLIDING, Windows
 from feedtide.sources.layout import POST_LAYOUT, load_layout
 from feedtide.sources.topics import Topic
@@ -26,11 +26,10 @@ from feedtide.storage.results import ResultStore
 from feedtide.streaming.group import StreamGroup
 from feedtide.streaming.monitoring import observe_times
 from feedtide.streaming.sinks import EmittedWindows, print_rows, windows_sink
+from feedtide.streaming.stateful import condensed_counts
 
 log = logging.getLogger(__name__)
 
-READER = "condense_topic"
-
 
 @dataclass(frozen=True)
 class TrendSettings:
@@ -130,15 +129,9 @@ def trend_job(
     """The job's queries, ready to ``catch_up`` or ``serve``. They resume from what ``state`` holds."""
     layout = load_layout(settings.layout_path)
     posts = observe_times(decode_posts(topic.stream(state.spark), layout, ["location", "hashtags"]))
-
-    def tag_and_condense(batch: DataFrame) -> DataFrame:
-        return condense(tagger.tag(batch), settings.country, settings.windows)
-
     group = StreamGroup(state, settings.state_partitions, settings.stream_settings)
-    condensed = group.relay(
-        READER, posts.select("event_time", "location", "hashtags"), tag_and_condense, cache=not tagger.tags_streams
-    )
-    for table, counts in trend_counts(condensed, settings.country, settings.windows).items():
+    needed = posts.select("event_time", "location", "hashtags")
+    for table, counts in condensed_counts(group, needed, tagger, settings.country, settings.windows).items():
         group.add(table.name, output.sink(table, counts))
     return group
 

@@ -114,5 +114,5 @@ def approx_window_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different people each country has in every closed sliding window."""
     group = stream_group(spark, data_dir, "posts")
     posts = stream_posts(spark, data_dir).select("event_time", "location", "author_id")
-    authors = stateful.window_authors(stateful.tag_stream(group, posts, country_tagger(spark, data_dir)))
+    authors = stateful.window_authors(group, posts, country_tagger(spark, data_dir))
     return run_to_table(group, "window_authors", authors).drop("window_end")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedtide.cli.commands import run_command
 from feedtide.functions.time import instant
+from feedtide.jobs.tagging import tagged_records, tagging_job
 from feedtide.jobs.trend_tables import StoredOutput, stored_counts, trend_job
 from feedtide.operators import trends
 from feedtide.operators.countries import TRACKED_COUNTRY
@@ -23,7 +24,7 @@ from feedtide.storage.versioned import VersionedTable
 from feedtide.streaming.group import ROCKSDB_STATE, TRIGGER_PERIOD
 from feedtide.streaming.monitoring import observe_times
 from feedtide.streaming.sinks import complete_sink
-from feedtide.streaming.stateful import tag_stream
+from feedtide.streaming.stateful import condensed_counts
 
 
 def trend_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +84,7 @@ def live_trend_service(spark: SparkSession, data_dir: str, period: float = TRIGG
 
 def stream_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's posts per sliding window, each window emitted once, when it is final."""
-    counts = trends.post_counts(_topic_posts(spark, data_dir))
-    return run_to_table(stream_group(spark, data_dir, "post_topic"), trends.TOTALS.name, counts)
+    return _streamed_count(spark, data_dir, trends.TOTALS)
 
 
 def stream_posts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,34 +100,40 @@ def stream_posts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's hashtag uses per closed sliding window."""
-    counts = trends.HASHTAGS.stored_form(trends.hashtag_counts(_topic_posts(spark, data_dir, "hashtags")))
-    return run_to_table(stream_group(spark, data_dir, "post_topic"), trends.HASHTAGS.name, counts)
+    return _streamed_count(spark, data_dir, trends.HASHTAGS, "hashtags")
 
 
 def stream_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's posts per closed sliding window and author's country."""
-    group = stream_group(spark, data_dir, "post_topic")
-    posts = tag_stream(group, _topic_posts(spark, data_dir, "location"), country_tagger(spark, data_dir))
-    return run_to_table(group, trends.COUNTRIES.name, trends.COUNTRIES.stored_form(trends.country_counts(posts)))
+    return _streamed_count(spark, data_dir, trends.COUNTRIES, "location")
 
 
 def stream_country_hashtag_counts(spark: SparkSession, data_dir: str, country: str = TRACKED_COUNTRY) -> DataFrame:
     """The hashtag uses of authors in one country, per sliding window that their own posts have closed."""
-    group = stream_group(spark, data_dir, "post_topic")
-    posts = tag_stream(group, _topic_posts(spark, data_dir, "location", "hashtags"), country_tagger(spark, data_dir))
-    counts = trends.COUNTRY_HASHTAGS.stored_form(trends.country_hashtag_counts(posts, country))
-    return run_to_table(group, trends.COUNTRY_HASHTAGS.name, counts)
+    return _streamed_count(spark, data_dir, trends.COUNTRY_HASHTAGS, "location", "hashtags", country=country)
 
 
 def stream_country_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the topic with its author's country, tagged as it streams by."""
+    folder = scratch_folder(spark, "tagging")
+    tagged = tagged_records(folder / "records")
+    tagging_job(captured_topic(data_dir), country_tagger(spark, data_dir), tagged, folder / "state").catch_up()
+    return tagged.read()
+
+
+def _streamed_count(
+    spark: SparkSession, data_dir: str, table: trends.ResultTable, *columns: str, country: str = TRACKED_COUNTRY
+) -> DataFrame:
+    """One sliding count of the topic, for which only these columns are parsed."""
     group = stream_group(spark, data_dir, "post_topic")
-    posts = tag_stream(group, _topic_posts(spark, data_dir, "location"), country_tagger(spark, data_dir))
-    return run_to_table(group, "tagged_records", posts.select("partition_no", "record_offset", "location", "country"))
+    tagger = country_tagger(spark, data_dir) if "location" in columns else None
+    counts = condensed_counts(group, _topic_posts(spark, data_dir, *columns), tagger, country)[table]
+    return run_to_table(group, table.name, table.stored_form(counts) if table.key else counts)
 
 
 def _topic_posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return observe_times(decode_posts(captured_topic(data_dir).stream(spark), load_layout(), columns))
+    posts = decode_posts(captured_topic(data_dir).stream(spark), load_layout(), columns)
+    return observe_times(posts.select("event_time", *columns))
 
 
 def _trends_command(spark: SparkSession, data_dir: str) -> list[str]:

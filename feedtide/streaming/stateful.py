@@ -2,59 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.time import HOUR, MINUTE
-from feedtide.operators.countries import CountryTagger
+from feedtide.functions.time import HOUR, MINUTE, period_no
+from feedtide.operators.countries import TRACKED_COUNTRY, UNKNOWN, CountryTagger
 from feedtide.operators.sketches import SKETCH_PRECISION
-from feedtide.operators.trends import named_hashtag_uses
+from feedtide.operators.trends import ResultTable, condense, named_hashtag_uses, trend_counts
 from feedtide.operators.windows import SLIDING, Windows, window_bounds
 from feedtide.streaming.group import StreamGroup
 
+READER = "condense_topic"
+
 # With this, each task merges a hashtag's uses into episodes before they are shuffled by hashtag.
 EPISODE_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def tag_stream(group: StreamGroup, posts: DataFrame, tagger: CountryTagger) -> DataFrame:
-    """Tag a stream with countries: in place, or through the group's relay if the gazetteer must be joined."""
-    if tagger.tags_streams:
-        return tagger.tag(posts)
-    return group.relay("country_tagging", posts, tagger.tag, cache=True)
+    """Tag a stream with countries, through the group's relay.
+
+    Whether the gazetteer is broadcast or joined is decided inside each micro-batch. So the queries, and their
+    saved state, have the same shape at every size, and the gazetteer may change between runs.
+    """
+    return group.relay("country_tagging", posts, tagger.tag, cache=not tagger.tags_streams)
 
 
-def _panes(windows: Windows) -> Column:
-    return F.window("event_time", f"{windows.slide} seconds")
+def condensed_counts(
+    group: StreamGroup,
+    posts: DataFrame,
+    tagger: CountryTagger | None = None,
+    country: str = TRACKED_COUNTRY,
+    windows: Windows = SLIDING,
+) -> dict[ResultTable, DataFrame]:
+    """The five counts of a stream whose micro-batches are tagged and condensed once, in the group's relay.
+
+    Only the condensed rows are copied into overlapping windows. Counts by country need a tagger and
+    ``location``, and counts of hashtags need ``hashtags``.
+    """
+
+    def tag_and_condense(batch: DataFrame) -> DataFrame:
+        tagged = tagger.tag(batch) if tagger else batch.withColumn("country", F.lit(UNKNOWN))
+        return condense(tagged, country, windows)
+
+    if "hashtags" not in posts.columns:
+        posts = posts.withColumn("hashtags", F.lit(None).cast("array<string>"))
+    condensed = group.relay(READER, posts, tag_and_condense, cache=bool(tagger) and not tagger.tags_streams)
+    return trend_counts(condensed, country, windows)
 
 
 def distinct_post_counts(posts: DataFrame, windows: Windows = SLIDING) -> DataFrame:
     """Posts per window, where rows with the same id and time are one post and each row without id is one.
 
     Copies are grouped rather than dropped, because a grouping combines them before the shuffle, however
-    many there are. An id is forgotten when its slide closes, and rows that come after that are late.
+    many there are. Each window forgets its ids as it closes, so a late post counts in those that are open.
     """
     posts_in_group = F.when(F.col("post_id").isNull(), F.col("count")).otherwise(1)
     return (
         windows.watermarked(posts)
-        .groupBy(_panes(windows), "post_id", F.unix_seconds("event_time"))
+        .groupBy(windows.holding(), "post_id", F.unix_seconds("event_time"))
         .count()
-        .groupBy(windows.holding("window"))
+        .groupBy("window")
         .agg(F.sum(posts_in_group).alias("num"))
         .select(*window_bounds(), "num")
     )
 
 
-def window_authors(posts: DataFrame, windows: Windows = SLIDING) -> DataFrame:
+def window_authors(
+    group: StreamGroup, posts: DataFrame, tagger: CountryTagger, windows: Windows = SLIDING
+) -> DataFrame:
     """Per window and ``country``, the posts and an estimate of their distinct ``authors``.
 
-    Each post updates one summary, that of its slide, and windows combine the summaries of their
-    slides. Posts that come after their slide has closed are late.
+    The group's relay sums up each micro-batch's authors per slide, and every open window keeps the union of
+    those summaries. So a late post counts in those of its windows that are open.
     """
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return (
+            tagger.tag(batch)
+            .groupBy(period_no("event_time", windows.slide).alias("slide"), "country")
+            .agg(
+                F.max("event_time").alias("event_time"),
+                F.count("*").alias("num"),
+                F.hll_sketch_agg("author_id", SKETCH_PRECISION).alias("summary"),
+            )
+        )
+
     return (
-        windows.watermarked(posts)
-        .groupBy(_panes(windows), "country")
-        .agg(F.count("*").alias("num"), F.hll_sketch_agg("author_id", SKETCH_PRECISION).alias("summary"))
-        .groupBy(windows.holding("window"), "country")
+        windows.watermarked(group.relay("author_summaries", posts, summarize, cache=not tagger.tags_streams))
+        .groupBy(windows.holding(), "country")
         .agg(F.sum("num").alias("num"), F.hll_sketch_estimate(F.hll_union_agg("summary")).alias("authors"))
         .select(*window_bounds(), "country", "num", "authors")
     )

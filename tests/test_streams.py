@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedtide.jobs.signals import VolumeAlerts
-from feedtide.jobs.trend_tables import READER, StoredOutput, TrendSettings, stored_counts, trend_job
+from feedtide.jobs.trend_tables import StoredOutput, TrendSettings, stored_counts, trend_job
 from feedtide.operators import trends
 from feedtide.operators.parsing import decode_posts
 from feedtide.operators.windows import Windows
@@ -25,6 +25,7 @@ from feedtide.streaming import stateful
 from feedtide.streaming.group import ROCKSDB_STATE, StreamGroup
 from feedtide.streaming.monitoring import total
 from feedtide.streaming.sinks import parquet_sink, windows_sink
+from feedtide.streaming.stateful import READER
 from tests.building import SEVEN_POSTS, at, deliver, moment, post, write_tables
 from tests.comparing import assert_same_table, rows_of, run_sql
 
@@ -108,10 +109,25 @@ def test_a_redelivery_in_a_later_batch_counts_once_and_ids_are_forgotten(spark,
     deliver(topic, [post(1, at(0)), post(None, at(0))])
     group.catch_up()
     deliver(topic, [post(1, at(0) + 0.5), post(1, at(0, 1)), post(None, at(0)), post(2, at(20))])
-    assert group.catch_up()[-1].state_rows == 1
+    # What remains is the last post's id, once in each of its open windows.
+    assert group.catch_up()[-1].state_rows == 10
     assert rows_of(spark.read.parquet(str(folder / "counts")), "num") == 10 * [(4,)]
 
 
+def test_distinct_posts_and_authors_count_a_late_post_in_its_open_windows(spark, folder, topic, tagger):
+    distinct, authors = StreamGroup(folder / "s1", 1), StreamGroup(folder / "s2", 1)
+    posts = posts_on(spark, topic, "post_id", "author_id", "location")
+    distinct.add("distinct", parquet_sink(stateful.distinct_post_counts(posts), folder / "distinct"))
+    authors.add("authors", parquet_sink(stateful.window_authors(authors, posts, tagger), folder / "authors"))
+    late, redelivered = post(3, at(0, 30), author_id=3), post(1, at(0))
+    for batch in ([post(1, at(0)), post(2, at(12, 30))], [late, redelivered, post(4, at(20))]):
+        deliver(topic, batch)
+        distinct.catch_up()
+        authors.catch_up()
+    assert rows_of(spark.read.parquet(str(folder / "distinct")), "num") == 2 * [(1,)] + 8 * [(2,)]
+    assert rows_of(spark.read.parquet(str(folder / "authors")), "num", "authors") == 2 * [(1, 1)] + 8 * [(3, 2)]
+
+
 def test_alerts_remember_each_level_across_restarts(spark, folder, topic, tagger):
     def restart_after(*minutes):
         alerts = VolumeAlerts(folder / "alerts", threshold=2)
