@@ -11,6 +11,7 @@ import sys
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 from operator import itemgetter
 
 import pyarrow as pa
@@ -84,15 +85,11 @@ def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Payloads come in few shapes, so they are counted by shape and each shape is walked only once.
     """
-    decoder = json.JSONDecoder(object_hook=_object_shape, parse_constant=_reject_constant)
     for batch in batches:
         arrivals = defaultdict(list)
         for payload, received in zip(*batch.to_pydict().values()):
-            try:
-                shape = decoder.decode(payload.decode("utf-8"))
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(shape, tuple):
+            shape = _payload_shape(payload)
+            if shape is not None:
                 arrivals[shape].append(received)
 
         fields = {}
@@ -116,17 +113,41 @@ def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _object_shape(members: dict) -> tuple:
-    """An object as ``(keys, shapes of their values)``. The decoder calls this from the inside out."""
-    return tuple(members), tuple(_shapes(members.values()))
+def _payload_shape(payload: bytes) -> tuple | None:
+    """The shape of a payload that is one JSON object, else None."""
+    stripped = payload.strip()
+    if not (stripped.startswith(b"{") and stripped.endswith(b"}")):
+        return None
+    try:
+        # Any integer serves as the value of one, however many digits it has.
+        return json.loads(payload.decode(), object_hook=_object_shape, parse_int=len, parse_constant=_reject_constant)
+    except ValueError:
+        return None
+    except RecursionError as error:
+        raise RuntimeError(f"a payload is nested too deeply to tell its fields: {payload[:60]!r}") from error
+
 
+def _object_shape(members: dict) -> tuple:
+    """An object as ``(keys, shapes of their values)``. The decoder calls this from the inside out.
 
-def _shapes(values: Iterable) -> list:
-    """A scalar's shape is its type, and an array's the set of its elements' shapes."""
-    return [
-        value if (kind := type(value)) is tuple else frozenset(_shapes(value)) if kind is list else kind
-        for value in values
+    A scalar's shape is its type.
+    """
+    shapes = [
+        value if (kind := type(value)) is tuple else _array_shape(value) if kind is list else kind
+        for value in members.values()
     ]
+    return tuple(members), tuple(shapes)
+
+
+def _array_shape(elements: list) -> frozenset:
+    """The set of an array's elements' shapes. Arrays inside it share a path, so they are merged level by level."""
+    levels = [elements]
+    while inner := [element for element in levels[-1] if type(element) is list]:
+        levels.append(list(chain.from_iterable(inner)))
+    shape = None
+    for level in reversed(levels):
+        shape = frozenset(item if (kind := type(item)) is tuple else shape if kind is list else kind for item in level)
+    return shape
 
 
 def _fields(root: tuple) -> dict[tuple[str, str], str]:

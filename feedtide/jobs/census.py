@@ -7,16 +7,16 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from feedtide.operators.topic_health import census_layout, field_census
+from feedtide.operators.topic_health import MAX_LAYOUT_FIELDS, census_layout, field_census
 from feedtide.storage.files import SharedPath
 from feedtide.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
-def take_census(records: DataFrame, layout_file: SharedPath) -> DataFrame:
+def take_census(records: DataFrame, layout_file: SharedPath, max_fields: int = MAX_LAYOUT_FIELDS) -> DataFrame:
     """Write a new layout file that the parsing jobs can load, and give the fields and types behind it."""
     census = materialize(field_census(records))
-    layout_file.write_text(json.dumps(census_layout(census).jsonValue(), indent=2))
+    layout_file.write_text(json.dumps(census_layout(census, max_fields).jsonValue(), indent=2))
     log.info("wrote the layout of the fields seen to %s", layout_file)
     return census.drop("parent")

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtide.functions.time import MINUTE, period_no, period_start
 from feedtide.operators.trends import named_hashtag_uses
 from feedtide.operators.windows import latest_time
-from feedtide.storage.scratch import Stored
+from feedtide.storage.scratch import materialize
 
 # Each feature is the mean count over a stretch of earlier periods, from the nearest to the farthest back.
 _FEATURE_STRETCHES = ((1, 1), (2, 3), (4, 6), (7, 12))
 _LOOKBACK = _FEATURE_STRETCHES[-1][1]
-_MIN_TRAINING_ROWS = 10
+# The pull towards repeating the last period, about that of one example. It lets any number of them be fitted.
+_RIDGE = 1.0
 _REWEIGHTINGS = 4
 # Counts are whole numbers, so a smaller error than this earns an example no more weight.
 _LEAST_ERROR = 0.5
@@ -30,12 +30,9 @@ def backtest(posts: DataFrame, period: int = 10 * MINUTE, test_periods: int = 6,
     last = (latest_time(posts) or 0) // period
     first = last - test_periods + 1
     in_training = F.col("period") < first
-    examples = Stored(_examples(posts, period, first, last, min_uses), training=F.count_if(in_training))
-    if examples.figures["training"] >= _MIN_TRAINING_ROWS:
-        predicted = _fit(examples.rows.where(in_training))
-    else:
-        predicted = F.col("features")[0]
-    return examples.rows.where(~in_training).select(
+    examples = materialize(_examples(posts, period, first, last, min_uses))
+    predicted = _fit(examples.where(in_training))
+    return examples.where(~in_training).select(
         "hashtag",
         period_start(F.col("period"), period).alias("period_start"),
         "actual",
@@ -81,11 +78,14 @@ def _fit(training: DataFrame) -> Column:
     Plain least squares would let a single burst decide the fit. So each fit weighs an example by the
     inverse of its error under the one before, starting from the guess that the last period repeats.
     """
-    regression = LinearRegression(labelCol="actual", weightCol="weight", solver="normal", fitIntercept=False)
-    predicted = F.col("features")[0]
+    features = [F.col("features")[number] for number in range(len(_FEATURE_STRETCHES))]
+    pull = _RIDGE * np.eye(len(features))
+    predicted = features[0]
     for _ in range(_REWEIGHTINGS):
         weight = 1 / F.greatest(F.abs(F.col("actual") - predicted), F.lit(_LEAST_ERROR))
-        examples = training.withColumn("weight", weight).withColumn("features", array_to_vector(F.col("features")))
-        coefficients = regression.fit(examples).coefficients
-        predicted = sum(F.col("features")[i] * float(coefficient) for i, coefficient in enumerate(coefficients))
+        products = (F.col("weight") * one * other for one in features for other in (*features, F.col("actual")))
+        sums = training.withColumn("weight", weight).agg(*(F.zeroifnull(F.sum(product)) for product in products))
+        equations = np.reshape(tuple(sums.first()), (len(features), -1))
+        coefficients = np.linalg.solve(equations[:, :-1] + pull, equations[:, -1] + pull[0])
+        predicted = sum(feature * float(coefficient) for feature, coefficient in zip(features, coefficients))
     return F.greatest(predicted, F.lit(0.0))

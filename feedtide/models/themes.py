@@ -7,14 +7,16 @@ on term weights (Dhillon and Modha, 2001). The model's size is themes times voca
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import PipelineModel
+import pyarrow as pa
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, SQLTransformer, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions.text import searchable
 from feedtide.operators.windows import SLIDING, Windows, window_counts
+from feedtide.storage.scratch import materialize
 
 # Links, mentions, the retweet mark and HTML escapes say nothing about a post's subject, and capture nothing.
 _MARKUP_OR_TERM = r"https?://\S+|@\w+|^rt |&\w+;|([\p{L}\p{M}]{2,})"
@@ -39,35 +41,61 @@ def learn_themes(
 ) -> PipelineModel | None:
     """Cluster posts by their ``terms``, or give None if no term is common enough to learn from.
 
-    The vocabulary is the commonest terms that occur in ``min_posts`` posts but in no more than
-    ``max_share`` of them; commoner ones are function words or the tracked keyword itself.
+    Every term counts that occurs in ``min_posts`` posts but in no more than ``max_share`` of them; commoner
+    ones are function words or the tracked keyword itself. The commonest ``vocabulary_size`` have a dimension
+    each, and all others are hashed into as many more, which keeps the model's size bounded.
     """
     post_count = posts.count()
-    commonest = (
+    counts = materialize(
         posts.select(F.explode("terms").alias("term"))
         .where(F.col("term") != _BLANK)
         .groupBy("term")
         .count()
-        .where(F.col("count").between(min_posts, max_share * post_count))
-        .orderBy(F.desc("count"), "term")
-        .limit(vocabulary_size)
-        .toArrow()
+        .where(F.col("count") >= min_posts)
     )
-    if not commonest.num_rows:
+    is_eligible = F.col("count") <= max_share * post_count
+    commonest = counts.where(is_eligible).orderBy(F.desc("count"), "term").limit(vocabulary_size)
+    holders = dict(zip(*commonest.toArrow().to_pydict().values()))
+    if not holders:
         return None
-    one_post_per_term = posts.sparkSession.createDataFrame(commonest).select(F.array("term", F.lit(_BLANK)))
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="known_terms", vocabSize=vocabulary_size + 1).fit(
-        one_post_per_term.toDF("terms")
+    buckets = (
+        counts.where(is_eligible)
+        .join(commonest, "term", "left_anti")
+        .groupBy(F.pmod(F.xxhash64("term"), vocabulary_size))
+        .agg(F.max(F.struct("count", "term"))["term"], F.sum("count"))
+        .collect()
     )
-    holders = dict(zip(*commonest.to_pydict().values())) | {_BLANK: post_count}
+    # At most 1 / max_share times as many terms as a post has on average can be too common.
+    not_hashed = [*holders, *(row.term for row in counts.where(~is_eligible).collect())] if buckets else []
+    hashing = _hashing_stages(not_hashed, {bucket: term for bucket, term, _ in buckets}, vocabulary_size)
+    holders |= {term: min(count, post_count) for _, term, count in buckets}
+
+    one_post_per_term = pa.table({"all_terms": [[term, _BLANK] for term in sorted(holders)]})
+    vectorizer = CountVectorizer(inputCol="all_terms", outputCol="known_terms", vocabSize=len(holders) + 1).fit(
+        posts.sparkSession.createDataFrame(one_post_per_term)
+    )
+    holders[_BLANK] = post_count
     rarity = np.log((post_count + 1) / np.array([holders[term] for term in vectorizer.vocabulary]))
-    weighting = [vectorizer, ElementwiseProduct(scalingVec=rarity, inputCol="known_terms", outputCol="features")]
+    scaling = ElementwiseProduct(scalingVec=rarity, inputCol="known_terms", outputCol="features")
+    weighting = [*hashing, vectorizer, scaling]
     # Short texts are nearly all equally far apart, so passes spent on choosing distant starts gain nothing.
     clustering = KMeans(k=themes, distanceMeasure="cosine", initMode="random", maxIter=iterations, seed=seed)
     examples = PipelineModel(weighting).transform(posts).where(_has_known_term()).select("features")
     return PipelineModel([*weighting, clustering.fit(examples)])
 
 
+def _hashing_stages(not_hashed: list[str], stand_ins: dict[int, str], buckets: int) -> list[Transformer]:
+    """Stages that add ``all_terms``: a post's terms, and for each hashed one the term that stands for its bucket."""
+    # Terms consist of letters alone, so they need no escaping.
+    listed = " ".join(stand_ins.get(bucket, _BLANK) for bucket in range(buckets)).rstrip()
+    stand_in = f"coalesce(get(split('{listed}', ' '), int(pmod(xxhash64(term), {buckets}))), '{_BLANK}')"
+    all_terms = f"array_union(terms, transform(hashed_terms, term -> {stand_in}))"
+    return [
+        StopWordsRemover(inputCol="terms", outputCol="hashed_terms", stopWords=[_BLANK, *not_hashed], caseSensitive=True),
+        SQLTransformer(statement=f"SELECT *, {all_terms} AS all_terms FROM __THIS__"),
+    ]
+
+
 def with_theme(posts: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add each post's ``theme_no``; null if none of its ``terms`` is in the vocabulary. Works on a stream."""
     if model is None:
@@ -80,7 +108,7 @@ def theme_names(model: PipelineModel | None, terms_per_name: int = 5) -> list[st
     """Each theme's weightiest terms, in the order of the theme numbers."""
     if model is None:
         return []
-    vectorizer, _, clustering = model.stages
+    *_, vectorizer, _, clustering = model.stages
     vocabulary = vectorizer.vocabulary
 
     def name(weights: np.ndarray) -> str:

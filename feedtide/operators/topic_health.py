@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
@@ -11,10 +10,10 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, Long
 
 from feedtide.functions.batches import count_fields
 
-log = logging.getLogger(__name__)
-
-MAX_LAYOUT_FIELDS = 10_000
+MAX_LAYOUT_FIELDS = 1_000_000
 
+# Spark cannot plan with types of any depth. What lies deeper is declared as text, which keeps it as JSON.
+_MAX_LAYOUT_DEPTH = 50
 _SCALAR_TYPES = {"integer": LongType(), "number": DoubleType(), "boolean": BooleanType()}
 
 
@@ -61,7 +60,8 @@ def field_census(records: DataFrame) -> DataFrame:
 
     A path joins keys with dots and marks each array level with ``[]``. Payloads that are not one
     JSON object are skipped. Spark cannot walk JSON of unknown depth, so Python workers do, and reduce
-    each batch to its distinct paths before anything is shuffled.
+    each batch to its distinct paths before anything is shuffled. A payload that is nested thousands of
+    levels deep, beyond what Python can decode, stops the job rather than going uncounted.
     """
     return (
         records.where(F.col("payload").isNotNull())
@@ -80,34 +80,36 @@ def census_layout(census: DataFrame, max_fields: int = MAX_LAYOUT_FIELDS) -> Str
     """A layout for the fields of a census, each with its commonest type.
 
     Of keys that differ only in case the commonest is kept, as a table cannot hold both. Payloads that
-    use data as keys have no end of fields; the layout then holds the commonest ``max_fields``.
+    use data as keys have no end of fields, and a layout must fit into memory: more than ``max_fields`` are an error.
     """
-    fields = census.orderBy(F.desc("records"), F.length("path"), "path", "json_type").take(max_fields)
-    if len(fields) == max_fields:
-        log.warning("the layout holds only the %d commonest fields of the census", max_fields)
+    fields = census.take(max_fields + 1)
+    if len(fields) > max_fields:
+        raise ValueError(f"the payloads have more than {max_fields} fields; raise max_fields to lay them all out")
     seen_types = defaultdict(list)
     children = defaultdict(dict)
-    for field in fields:
+    for field in sorted(fields, key=lambda field: (-field.records, len(field.path), field.path, field.json_type)):
         if field.json_type != "null":
             seen_types[field.path].append(field.json_type)
         key = field.path.removeprefix(f"{field.parent}.") if field.parent else field.path
         if key and field.path != f"{field.parent}[]":
             children[field.parent].setdefault(key.lower(), (key, field.path))
 
-    def struct_at(path: str) -> StructType:
+    def struct_at(path: str, depth: int) -> StructType:
         struct = StructType()
         for key, child in sorted(children[path].values()):
-            struct.add(key, type_at(child))
+            struct.add(key, type_at(child, depth + 1))
         return struct
 
-    def type_at(path: str) -> DataType:
+    def type_at(path: str, depth: int) -> DataType:
+        if depth > _MAX_LAYOUT_DEPTH:
+            return StringType()
         commonest, *rarer = seen_types[path] or ["string"]
         if commonest == "array":
-            return ArrayType(type_at(f"{path}[]"))
+            return ArrayType(type_at(f"{path}[]", depth + 1))
         if commonest == "object" and children[path]:
-            return struct_at(path)
+            return struct_at(path, depth)
         if commonest == "integer" and "number" in rarer:
             return DoubleType()
         return _SCALAR_TYPES.get(commonest, StringType())
 
-    return struct_at("")
+    return struct_at("", 0)

@@ -125,6 +125,20 @@ def test_a_forecast_depends_only_on_posts_before_its_period(spark):
     assert {key for key in calm if not math.isclose(calm[key], bursting[key])} == {("a", at(130)), ("a", at(140))}
 
 
+def test_the_forecast_is_fitted_to_as_few_as_three_periods(spark):
+    posts = [post(1, at(10 * period), hashtags=["a"]) for period in range(4) for _ in range(5 * 2**period)]
+    assert rows_of(forecast.backtest(posts_frame(spark, posts), test_periods=1), "previous", "predicted") == [
+        (20, pytest.approx(40, rel=0.15))
+    ]
+
+
+def test_a_term_beyond_the_vocabulary_size_still_gives_a_theme(spark):
+    texts = [(word,) for word in "grain harvest wheat port ship match goal team".split() for _ in range(3)]
+    posts = themes.with_terms(frame(spark, texts, "text string"))
+    model = themes.learn_themes(posts, themes=2, vocabulary_size=2, max_share=0.5)
+    assert themes.with_theme(posts, model).where(F.col("theme_no").isNull()).count() == 0
+
+
 def test_themes_keep_subjects_apart_on_new_posts(spark):
     random = Random(10)
     subjects = ["grain harvest wheat port ship", "match goal team league coach", "power grid outage winter heat"]
