@@ -27,8 +27,8 @@ def learned_country_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.rows.select("label_id", "location_text", "predicted")
 
 
-def model_place_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pretrain and save the place-name model, and give each post's country with its help."""
+def place_spelling_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's country by the gazetteer or, only where that finds none, by a model of how places are spelled."""
     tagger = country_tagger(spark, data_dir)
     model = PlaceModel(scratch_folder(spark, "place-model"))
     model.pretrain(tagger.gazetteer, read_posts(spark, data_dir, spread=True))

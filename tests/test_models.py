@@ -14,7 +14,7 @@ from feedtide.models.country_model import CountryModel
 from feedtide.models.place_model import PlaceModel
 from feedtide.operators.countries import CountryTagger
 from feedtide.operators.trends import post_counts
-from feedtide.plans.models import hashtag_forecast, learned_country_tagger, model_place_tagging, post_text_themes
+from feedtide.plans.models import hashtag_forecast, learned_country_tagger, place_spelling_fallback, post_text_themes
 from feedtide.plans.support import country_tagger
 from feedtide.sources.tables import read_posts, read_table, table_schema
 from feedtide.storage.files import SharedPath
@@ -85,7 +85,7 @@ def test_the_place_model_takes_the_first_named_country_else_the_first_implied(ei
 
 
 def test_the_place_model_speaks_only_where_the_rule_finds_nothing(spark, odd_dir):
-    tagged = rows_of(model_place_tagging(spark, odd_dir), "post_id", "location", "country", "basis", "place_word")
+    tagged = rows_of(place_spelling_fallback(spark, odd_dir), "post_id", "location", "country", "basis", "place_word")
     posts = odd_tables()["posts"]
     assert [row[:2] for row in tagged] == in_order((p["post_id"], (p["author"] or {}).get("Location")) for p in posts)
     for location, country, basis, place_word in {row[1:] for row in tagged}:
