@@ -20,7 +20,7 @@ from feedtide.jobs.profiles import AuthorTable
 from feedtide.jobs.quarantine import Quarantine
 from feedtide.jobs.reach import AuthorSummaries
 from feedtide.jobs.repair import CountryHistory
-from feedtide.jobs.retag import apply_gazetteer_changes
+from feedtide.jobs.retag import TaggedPosts
 from feedtide.jobs.trend_tables import emitted_windows
 from feedtide.models.country_model import CountryModel, accuracy_figures
 from feedtide.operators.authors import carried_profiles
@@ -28,7 +28,6 @@ from feedtide.operators.topic_health import offset_audit
 from feedtide.operators.trends import COUNTRIES
 from feedtide.sources.tables import read_posts, read_table, read_timed_posts, stream_posts
 from feedtide.storage.files import SharedPath
-from feedtide.storage.versioned import VersionedTable
 from feedtide.streaming.group import StreamGroup
 
 log = logging.getLogger(__name__)
@@ -96,13 +95,15 @@ def _reach(spark: SparkSession, args: Namespace) -> DataFrame:
     return last_day.groupBy("hashtag").agg(*totals).orderBy(F.desc("authors"), "hashtag")
 
 
-def _post_store(spark: SparkSession, args: Namespace) -> None:
-    """Merge one hour of posts and delete notices into the post store, erasing the deleted posts' text."""
+def _post_store(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge an hour of posts and delete notices into the post store, and list the older folders left to remove."""
     store = PostStore(options.output(spark, args))
-    store.add_posts(options.received_in_hour(read_table(spark, args.feed_dir, "posts"), args), args.hour)
-    store.add_notices(options.received_in_hour(read_table(spark, args.feed_dir, "delete_notices"), args))
-    for folder in store.table.unused_folders():
-        log.warning("an earlier run left %s, which is no longer read but may hold erased text", folder)
+    posts, notices = (read_table(spark, args.feed_dir, table) for table in ("posts", "delete_notices"))
+    store.add(options.received_in_hour(posts, args), options.received_in_hour(notices, args), args.hour)
+    superseded = [str(folder) for folder in store.table.unused_folders()]
+    if superseded:
+        log.warning("earlier runs left %d folders, which are no longer read but may hold erased text", len(superseded))
+    return spark.tvf.explode(F.lit(superseded).cast("array<string>")).toDF("superseded_folder")
 
 
 def _profiles(spark: SparkSession, args: Namespace) -> None:
@@ -115,12 +116,12 @@ def _profiles(spark: SparkSession, args: Namespace) -> None:
 
 def _retag(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge edits into the gazetteer and update the table of tagged posts, which a first run fills from the feed."""
-    tagged = VersionedTable(options.output(spark, args))
+    tagged = TaggedPosts(options.output(spark, args))
     tagger = options.tagger(spark, args)
     if not tagged.exists():
-        tagged.overwrite(tagger.tag(read_posts(spark, args.feed_dir).select("post_id", "location")))
+        tagged.fill(read_posts(spark, args.feed_dir).select("post_id", "location"), tagger)
     changes = options.input_table(spark, args, "gazetteer_changes")
-    return apply_gazetteer_changes(tagger.gazetteer, changes, SharedPath(spark, args.write_gazetteer), tagged)
+    return tagged.apply_changes(tagger.gazetteer, changes, SharedPath(spark, args.write_gazetteer))
 
 
 def _train_countries(spark: SparkSession, args: Namespace) -> DataFrame:

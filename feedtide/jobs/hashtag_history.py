@@ -5,56 +5,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.time import instant, utc_date
+from feedtide.functions.time import HOUR, instant, period_no
+from feedtide.operators.skew import gathered_for_writing
 from feedtide.operators.trends import hashtag_counts
 from feedtide.operators.windows import SLIDING, Windows
 from feedtide.storage.files import SharedPath
 from feedtide.storage.versioned import VersionedTable
 
 _SCHEMA = """
-    window_date date, window_start timestamp, hashtag string, num bigint,
+    window_hour bigint, window_start timestamp, hashtag string, num bigint,
     first_delivery timestamp, last_delivery timestamp
 """
 
 
 class HashtagHistory:
-    """Uses per window and hashtag, with the first and last delivery that contributed."""
+    """Uses per window and hashtag, with the first and last delivery that contributed.
 
-    def __init__(self, folder: SharedPath, windows: Windows = SLIDING):
+    Counts are filed by the hour in which their window starts. Late posts add small parts to their hours,
+    which reading sums up, and an hour is rewritten only once it has ``max_parts`` of them.
+    """
+
+    def __init__(self, folder: SharedPath, windows: Windows = SLIDING, max_parts: int = 12):
         self._windows = windows
-        self._table = VersionedTable(folder, ["window_date"])
+        self._max_parts = max_parts
+        self._table = VersionedTable(folder, ["window_hour"])
         self._table.create(_SCHEMA)
 
     def add_delivery(self, posts: DataFrame, delivery: int) -> bool:
         """Add a delivery's uses, unless it has been added before. Tells whether it was added.
 
-        A delivery is named by a time in epoch seconds. Only the dates that it touches are rewritten.
+        A delivery is named by a time in epoch seconds.
         """
         changes = hashtag_counts(posts, self._windows).select(
-            utc_date("window_start").alias("window_date"),
+            period_no("window_start", HOUR).alias("window_hour"),
             "window_start",
             "hashtag",
             "num",
             instant(delivery).alias("first_delivery"),
             instant(delivery).alias("last_delivery"),
         )
-        return self._table.merge(changes, _add_up, delivery)
+        return self._table.merge(changes, _merged, delivery, self._max_parts)
 
     def deliveries(self) -> list[int]:
         """The deliveries that have been added, oldest first."""
         return self._table.deliveries()
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return _added_up(self._table.read())
 
 
-def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return (
-        stored.union(changes)
-        .groupBy("window_date", "window_start", "hashtag")
-        .agg(
-            F.sum("num").alias("num"),
-            F.min("first_delivery").alias("first_delivery"),
-            F.max("last_delivery").alias("last_delivery"),
-        )
+def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return gathered_for_writing(_added_up(stored.union(changes)), ["window_hour"])
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_hour", "window_start", "hashtag").agg(
+        F.sum("num").alias("num"),
+        F.min("first_delivery").alias("first_delivery"),
+        F.max("last_delivery").alias("last_delivery"),
     )

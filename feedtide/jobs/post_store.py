@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.operators.skew import gathered_for_writing
 from feedtide.storage.files import SharedPath
 from feedtide.storage.versioned import VersionedTable
 
@@ -17,20 +18,31 @@ _SCHEMA = """
 class PostStore:
     """Posts by id. A deleted id keeps a row without text, so that a redelivery cannot revive it.
 
-    Rows are filed by the leading bits of their id. Ids rise with time, so a merge of recent posts or
-    notices rewrites only the newest ranges.
+    Rows are filed in ranges of ``2 ** range_bits`` ids. Ids rise with time, and the default range is about
+    an hour's worth, so a merge rewrites only the hours of its posts and of the posts that it deletes.
     """
 
-    def __init__(self, folder: SharedPath, range_bits: int = 10):
-        self._id_range = F.shiftright("post_id", 64 - range_bits).alias("id_range")
+    def __init__(self, folder: SharedPath, range_bits: int = 44):
+        self._id_range = F.shiftright("post_id", range_bits).alias("id_range")
         # No superseded version is kept for readers, as it would still hold the erased text.
         self.table = VersionedTable(folder, ["id_range"], kept_versions=1)
         self.table.create(_SCHEMA)
 
+    def add(self, posts: DataFrame, notices: DataFrame, delivery: int | None = None) -> None:
+        """``add_posts`` and ``add_notices`` in one merge, so that the posts which the notices name are never stored."""
+        self.table.merge(self._post_rows(posts).union(self._notice_rows(notices)), _one_row_per_post, delivery)
+
     def add_posts(self, posts: DataFrame, delivery: int | None = None) -> None:
         """Merge in posts; those without an id are left out. A numbered delivery counts only once."""
+        self.table.merge(self._post_rows(posts), _one_row_per_post, delivery)
+
+    def add_notices(self, notices: DataFrame) -> None:
+        """Merge in delete notices, erasing the text of their posts. Repeating them changes nothing."""
+        self.table.merge(self._notice_rows(notices), _one_row_per_post)
+
+    def _post_rows(self, posts: DataFrame) -> DataFrame:
         arrival = F.col("received_at")
-        rows = posts.where(F.col("post_id").isNotNull()).select(
+        return posts.where(F.col("post_id").isNotNull()).select(
             self._id_range,
             "post_id",
             F.lit(1).cast("long").alias("deliveries"),
@@ -39,11 +51,9 @@ class PostStore:
             F.lit(None).cast("timestamp").alias("deleted_at"),
             "text",
         )
-        self.table.merge(rows, _one_row_per_post, delivery)
 
-    def add_notices(self, notices: DataFrame) -> None:
-        """Merge in delete notices, erasing the text of their posts. Repeating them changes nothing."""
-        rows = notices.select(
+    def _notice_rows(self, notices: DataFrame) -> DataFrame:
+        return notices.select(
             self._id_range,
             "post_id",
             F.lit(0).cast("long").alias("deliveries"),
@@ -52,7 +62,6 @@ class PostStore:
             F.col("received_at").alias("deleted_at"),
             F.lit(None).cast("string").alias("text"),
         )
-        self.table.merge(rows, _one_row_per_post)
 
     def read(self) -> DataFrame:
         """Each id with its ``status``: ``live``, ``deleted``, or ``unseen`` if there is only a notice."""
@@ -66,7 +75,7 @@ class PostStore:
 
 def _one_row_per_post(stored: DataFrame, changes: DataFrame) -> DataFrame:
     newest_first = F.struct(-F.unix_micros("last_received_at"), F.col("text").isNull(), "text")
-    return (
+    merged = (
         stored.union(changes)
         .groupBy("id_range", "post_id")
         .agg(
@@ -77,3 +86,4 @@ def _one_row_per_post(stored: DataFrame, changes: DataFrame) -> DataFrame:
             F.when(F.min("deleted_at").isNull(), F.min(newest_first)["text"]).alias("text"),
         )
     )
+    return gathered_for_writing(merged, ["id_range"])

@@ -17,10 +17,15 @@ _SCHEMA = """
 
 
 class AuthorTable:
-    """One row per author. A late, older post adds to the counts but never overwrites a newer profile."""
+    """One row per author. A late, older post adds to the counts but never overwrites a newer profile.
 
-    def __init__(self, folder: SharedPath, tagger: CountryTagger):
+    Each batch's profiles are stored beside the earlier ones, and reading takes the newest. The table is
+    rewritten only once in ``max_parts`` batches, to keep reading cheap.
+    """
+
+    def __init__(self, folder: SharedPath, tagger: CountryTagger, max_parts: int = 360):
         self._tagger = tagger
+        self._max_parts = max_parts
         self._table = VersionedTable(folder)
         self._table.create(_SCHEMA)
 
@@ -31,9 +36,9 @@ class AuthorTable:
     def upsert(self, profiles: DataFrame, batch_id: int) -> None:
         """Merge in one batch. A batch that is replayed after a stop changes nothing."""
         changes = self._tagger.tag(newest_profiles(profiles)).drop("basis")
-        self._table.merge(changes, lambda stored, new: newest_profiles(stored.union(new)), batch_id)
+        self._table.merge(changes, lambda stored, new: newest_profiles(stored.union(new)), batch_id, self._max_parts)
 
     def read(self) -> DataFrame:
-        return self._table.read().select(
+        return newest_profiles(self._table.read()).select(
             "author_id", "screen_name", "location", "followers", "country", "first_time", "last_time", "num"
         )

@@ -5,34 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.time import instant, utc_date
+from feedtide.functions.time import HOUR, period_no
 from feedtide.operators.sketches import author_summaries, reach
+from feedtide.operators.skew import gathered_for_writing
 from feedtide.storage.files import SharedPath
 from feedtide.storage.versioned import VersionedTable
 
-_SCHEMA = "hashtag string, hour_start timestamp, hour_date date, num bigint, summary binary"
+_SCHEMA = "hashtag string, hour_start timestamp, hour_no bigint, num bigint, summary binary"
 
 
 class AuthorSummaries:
-    """One summary of bounded size per hashtag and hour, in folders by date."""
+    """Summaries of bounded size per hashtag and hour, in folders by hour.
 
-    def __init__(self, folder: SharedPath):
-        self._table = VersionedTable(folder, ["hour_date"])
+    Late posts add small parts to their hours, and an hour is rewritten only once it has ``max_parts`` of them.
+    """
+
+    def __init__(self, folder: SharedPath, max_parts: int = 12):
+        self._max_parts = max_parts
+        self._table = VersionedTable(folder, ["hour_no"])
         self._table.create(_SCHEMA)
 
     def add_posts(self, posts: DataFrame, delivery: int | None = None) -> None:
         """Merge timed posts into the summaries of their hours. A numbered delivery counts only once."""
-        self._table.merge(author_summaries(posts).withColumn("hour_date", utc_date("hour_start")), _unite, delivery)
+        changes = author_summaries(posts).withColumn("hour_no", period_no("hour_start", HOUR))
+        self._table.merge(changes, _merged, delivery, self._max_parts)
 
     def reach(self, since: int = 0) -> DataFrame:
         """Each hashtag's estimated authors per hour, and in all hours from ``since`` up to that one."""
-        start = instant(since)
-        return reach(self._table.read().where((F.col("hour_date") >= utc_date(start)) & (F.col("hour_start") >= start)))
+        return reach(_united(self._table.read().where(F.col("hour_no") * HOUR >= since)))
+
+
+def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return gathered_for_writing(_united(stored.union(changes)), ["hour_no"])
 
 
-def _unite(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return (
-        stored.union(changes)
-        .groupBy("hashtag", "hour_start", "hour_date")
-        .agg(F.sum("num").alias("num"), F.hll_union_agg("summary").alias("summary"))
+def _united(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("hashtag", "hour_start", "hour_no").agg(
+        F.sum("num").alias("num"), F.hll_union_agg("summary").alias("summary")
     )

@@ -8,28 +8,60 @@ from pyspark.sql import functions as F
 from feedtide.jobs.checks import require
 from feedtide.operators.countries import CountryTagger
 from feedtide.operators.locations import merge_changes
+from feedtide.operators.phrases import text_key
+from feedtide.operators.skew import gathered_for_writing, lookup_join
 from feedtide.storage.files import SharedPath
+from feedtide.storage.scratch import Stored
 from feedtide.storage.versioned import VersionedTable
 
+_POSTS_PER_BUCKET = 1_000_000
+_MIN_BUCKETS = 16
+_MAX_BUCKETS = 65_536
 
-def apply_gazetteer_changes(
-    gazetteer: DataFrame, changes: DataFrame, merged_folder: SharedPath, tagged_posts: VersionedTable
-) -> DataFrame:
-    """Write the merged gazetteer to a new folder, retag the stored posts, and list the locations that moved.
-
-    The stored posts have ``location`` and ``country``. Each keeps its ``previous_country`` until the
-    next retagging.
-    """
-    merge_changes(gazetteer, changes).write.parquet(str(merged_folder))
-    tagger = CountryTagger(merged_folder.spark.read.schema(gazetteer.schema).parquet(str(merged_folder)))
-    before = tagged_posts.read()
-    expected = before.count()
-    tagged_posts.overwrite(tagger.tag(before.withColumn("previous_country", F.col("country"))))
-
-    after = tagged_posts.read()
-    require(after.count() == expected, "retagging changed the number of stored posts")
-    return (
-        after.where(F.col("country") != F.col("previous_country"))
-        .groupBy("location", F.col("previous_country").alias("old_country"), F.col("country").alias("new_country"))
-        .agg(F.count("*").alias("num"))
-    )
+
+class TaggedPosts:
+    """Stored posts with their country, filed by a hash of their location, so that an edit rewrites few of them."""
+
+    def __init__(self, folder: SharedPath):
+        self._table = VersionedTable(folder, ["bucket"])
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("bucket")
+
+    def fill(self, posts: DataFrame, tagger: CountryTagger) -> None:
+        """Replace the stored posts by these, which have a ``location``."""
+        buckets = min(max(posts.count() // _POSTS_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
+        filed = tagger.tag(posts).withColumn("bucket", F.pmod(F.xxhash64("location"), buckets))
+        self._table.overwrite(gathered_for_writing(filed, ["bucket"]))
+
+    def apply_changes(self, gazetteer: DataFrame, changes: DataFrame, merged_folder: SharedPath) -> DataFrame:
+        """Write the merged gazetteer to a new folder, update the posts, and list the locations that changed country.
+
+        Only the distinct locations are tagged again, and only the buckets with one that moved are rewritten.
+        """
+        merge_changes(gazetteer, changes).write.parquet(str(merged_folder))
+        tagger = CountryTagger(merged_folder.spark.read.schema(gazetteer.schema).parquet(str(merged_folder)))
+        stored = self._table.read()
+        old_tags = F.col("country").alias("old_country"), F.col("basis").alias("old_basis")
+        locations = stored.groupBy("bucket", "location", *old_tags).agg(F.count("*").alias("num"))
+        moved = Stored(
+            tagger.tag(locations)
+            .where((F.col("country") != F.col("old_country")) | (F.col("basis") != F.col("old_basis")))
+            .withColumnsRenamed({"country": "new_country", "basis": "new_basis"}),
+            buckets=F.collect_set("bucket"),
+        )
+        if buckets := list(moved.figures["buckets"]):
+            before = stored.where(F.col("bucket").isin(buckets))
+            new_tags = moved.rows.select(text_key("location").alias("_key"), "new_country", "new_basis")
+            after = (
+                lookup_join(before.withColumn("_key", text_key("location")), new_tags, ["_key"], "left")
+                .withColumns({tag: F.coalesce(f"new_{tag}", tag) for tag in ("country", "basis")})
+                .select(*stored.columns)
+            )
+            require(after.count() == before.count(), "retagging would change the number of stored posts")
+            self._table.replace_partitions(gathered_for_writing(after, ["bucket"]), buckets)
+        changed = moved.rows.where(F.col("new_country") != F.col("old_country"))
+        return changed.select("location", "old_country", "new_country", "num")

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtide.jobs.retag import apply_gazetteer_changes
+from feedtide.jobs.retag import TaggedPosts
 from feedtide.operators import locations
 from feedtide.operators.authors import country_stays
 from feedtide.operators.countries import CountryTagger
 from feedtide.plans.support import country_tagger, located_posts
 from feedtide.sources.tables import read_posts, read_table
 from feedtide.storage.scratch import scratch_folder
-from feedtide.storage.versioned import VersionedTable
 
 
 def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +42,10 @@ def misspelled_place_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def gazetteer_merge_retag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pending edits into the gazetteer, retag the stored posts, and list the locations that moved."""
     folder = scratch_folder(spark, "retag")
-    tagged_posts = VersionedTable(folder / "posts")
-    tagged_posts.overwrite(country_lookup(spark, data_dir))
+    tagged_posts = TaggedPosts(folder / "posts")
+    tagged_posts.fill(read_posts(spark, data_dir).select("post_id", "location"), country_tagger(spark, data_dir))
     gazetteer, changes = (read_table(spark, data_dir, table) for table in ("gazetteer", "gazetteer_changes"))
-    return apply_gazetteer_changes(gazetteer, changes, folder / "gazetteer", tagged_posts)
+    return tagged_posts.apply_changes(gazetteer, changes, folder / "gazetteer")
 
 
 def author_country_history(spark: SparkSession, data_dir: str) -> DataFrame:

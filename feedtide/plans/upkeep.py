@@ -60,7 +60,7 @@ def upsert_hashtag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     resumed = HashtagHistory(folder)
     for delivery in resumed.deliveries()[-1:]:
         resumed.add_delivery(deliveries.read(delivery), delivery)
-    return resumed.read().drop("window_date")
+    return resumed.read().drop("window_hour")
 
 
 def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:

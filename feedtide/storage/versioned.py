@@ -8,7 +8,7 @@ the folders that make up the table. There must be one writer at a time; a second
 from __future__ import annotations
 
 import json
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Iterable
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
@@ -19,8 +19,6 @@ from pyspark.sql.types import StructType
 from feedtide.storage.files import OwnPath, SharedPath
 from feedtide.storage.scratch import cached
 
-_REMEMBERED_DELIVERIES = 10_000
-
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -30,7 +28,8 @@ class _Manifest:
     schema: dict = field(default_factory=dict)
     # Each live folder, relative to the table, with the partition value that it holds.
     folders: dict[str, str | None] = field(default_factory=dict)
-    deliveries: list[int] = field(default_factory=list)
+    # All applied deliveries, as the start, stop and step of ranges. Regular ones need only one range.
+    deliveries: list[list[int]] = field(default_factory=list)
 
     @property
     def file(self) -> str:
@@ -45,9 +44,17 @@ class _Manifest:
         return {folder: value for folder, value in self.folders.items() if value not in values}
 
     def has_applied(self, delivery: int) -> bool:
-        if len(self.deliveries) >= _REMEMBERED_DELIVERIES and delivery < self.deliveries[0]:
-            raise ValueError(f"delivery {delivery} is too old to tell whether it was applied")
-        return delivery in self.deliveries
+        return any(delivery in range(*run) for run in self.deliveries)
+
+    def deliveries_and(self, delivery: int | None) -> list[list[int]]:
+        if delivery is None:
+            return self.deliveries
+        for start, stop, step in self.deliveries[-1:]:
+            if stop == start + step:
+                stop, step = delivery, delivery - start
+            if stop == delivery:
+                return [*self.deliveries[:-1], [start, stop + step, step]]
+        return [*self.deliveries, [delivery, delivery + 1, 1]]
 
 
 class VersionedTable:
@@ -83,8 +90,8 @@ class VersionedTable:
         return self._read(current.folders, StructType.fromJson(current.schema))
 
     def deliveries(self) -> list[int]:
-        """The newest deliveries that ``merge`` has applied."""
-        return self._current().deliveries
+        """The deliveries that ``merge`` has applied, oldest first."""
+        return sorted(delivery for run in self._current().deliveries for delivery in range(*run))
 
     def unused_folders(self) -> list[SharedPath]:
         """The folders that the current state does not use, for a retention process to remove."""
@@ -109,18 +116,24 @@ class VersionedTable:
         current = self._current()
         self._write(current, rows, kept=current.outside(partitions))
 
-    def merge(self, changes: DataFrame, combine: Combine, delivery: int | None = None) -> bool:
+    def merge(self, changes: DataFrame, combine: Combine, delivery: int | None = None, max_parts: int = 1) -> bool:
         """Replace the partitions that ``changes`` touches by ``combine(stored rows, changes)``.
 
+        A partition with fewer than ``max_parts`` parts is not rewritten: its changes are added as one more part,
+        and readers combine the parts. So most merges cost only what changed.
+
         The changes have the table's columns. A numbered delivery is recorded in the same manifest as
         its rows, so offering it again changes nothing. Tells whether the changes were applied.
         """
         current = self._current()
         if delivery is not None and current.has_applied(delivery):
             return False
-        may_keep_some = self._partition_by and current.folders
-        with cached(changes) if may_keep_some else nullcontext():
-            kept = current.outside(self._partitions_of(changes)) if may_keep_some else {}
+        rewritten = {value for value, parts in Counter(current.folders.values()).items() if parts >= max_parts}
+        may_spare_some = self._partition_by and rewritten
+        with cached(changes) if may_spare_some else nullcontext():
+            if may_spare_some:
+                rewritten &= set(map(str, self._partitions_of(changes)))
+            kept = {folder: value for folder, value in current.folders.items() if value not in rewritten}
             stored = self._read(current.folders.keys() - kept.keys(), changes.schema)
             self._write(current, combine(stored, changes), kept, delivery)
         return True
@@ -154,8 +167,7 @@ class VersionedTable:
             for value in target.partition_values(column):
                 folders[f"{name}/{column}={value}"] = value
                 self._written[f"{name}/{column}={value}"] = target / f"{column}={value}"
-        deliveries = sorted(current.deliveries + ([] if delivery is None else [delivery]))[-_REMEMBERED_DELIVERIES:]
-        self._publish(_Manifest(current.version + 1, rows.schema.jsonValue(), folders, deliveries))
+        self._publish(_Manifest(current.version + 1, rows.schema.jsonValue(), folders, current.deliveries_and(delivery)))
 
     def _publish(self, manifest: _Manifest) -> None:
         pending = (self._folder / "_manifests").fresh("pending")

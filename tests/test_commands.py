@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
@@ -171,6 +172,16 @@ def test_hourly_loads_in_any_order_and_with_a_repeat(run, folder, assert_as_quer
     assert "may hold erased text" in caplog.text
 
 
+def test_the_post_store_lists_every_older_folder_that_holds_deleted_text(run, tmp_path):
+    posts = [post(1, at(0), text="stays"), post(2, at(0), text="goes")]
+    write_tables(tmp_path / "feed", posts=posts, delete_notices=[(2, moment(at(70)))])
+    line = "post-store --feed-dir={tmp}/feed --output-dir={tmp}/store --hour=2024-01-01T"
+    assert rows_of(run(f"{line}00:00")) == []
+    superseded = [folder for (folder,) in rows_of(run(f"{line}01:00"))]
+    others = [file for file in (tmp_path / "store").rglob("*.parquet") if not any(map(file.is_relative_to, superseded))]
+    assert {text for file in others for text in pq.ParquetFile(file).read()["text"].to_pylist()} == {None, "stays"}
+
+
 def test_reach_counts_an_author_once_across_hours_and_late_posts(run, tmp_path):
     late = {"received_at": moment(at(70))}
     posts = [post(1, at(5), None, ["a"], author_id=1), post(2, at(65), None, ["a", "b"], author_id=1)]

@@ -13,7 +13,7 @@ from feedtide.plans.dashboard import result_table_save_modes
 from feedtide.storage.batch_log import BatchLog
 from feedtide.storage.results import FolderStore, JdbcStore
 from feedtide.storage.scratch import Stored, scratch_folder, shared_root
-from feedtide.storage.versioned import VersionedTable
+from feedtide.storage.versioned import VersionedTable, _Manifest
 from tests.building import frame, moment
 from tests.comparing import rows_of
 
@@ -52,6 +52,23 @@ def test_a_merge_rewrites_only_its_partitions_and_a_replay_nothing(spark, folder
     assert rows_of(VersionedTable(folder).read()) == [(MONDAY, 1), (TUESDAY, 6)]
 
 
+def test_a_partition_is_rewritten_only_when_it_has_its_most_parts(spark, folder):
+    table = VersionedTable(folder, ["day"])
+    for parts in ([1], [1, 1], [3], [1, 3]):
+        table.merge(frame(spark, [(MONDAY, 1)], SCHEMA), add_up, max_parts=2)
+        assert rows_of(table.read()) == [(MONDAY, num) for num in parts]
+
+
+def test_any_number_of_deliveries_is_remembered_in_little_space():
+    manifest = _Manifest()
+    applied = [*range(3_600, 3_600 * 20_000, 3_600), 7, 5, 3, 100]
+    for delivery in applied:
+        assert not manifest.has_applied(delivery)
+        manifest.deliveries = manifest.deliveries_and(delivery)
+    assert len(manifest.deliveries) == 3
+    assert all(map(manifest.has_applied, applied)) and not any(map(manifest.has_applied, [0, 1, 4, 101, 3_601]))
+
+
 def test_a_failed_merge_leaves_the_table_and_can_be_tried_again(spark, folder):
     table = VersionedTable(folder)
     table.overwrite(frame(spark, [(MONDAY, 1)], SCHEMA))

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from feedtide.jobs.backfill import backfill, check_totals, history_table
 from feedtide.jobs.checks import CheckFailed
+from feedtide.jobs.hashtag_history import HashtagHistory
 from feedtide.jobs.post_store import PostStore
 from feedtide.jobs.profiles import AuthorTable
+from feedtide.jobs.reach import AuthorSummaries
 from feedtide.jobs.repair import CountryHistory
+from feedtide.jobs.retag import TaggedPosts
 from feedtide.operators import trends
 from feedtide.operators.authors import carried_profiles
+from feedtide.sources.tables import table_schema
 from tests.building import SEVEN_POSTS, at, frame, moment, post, posts_frame
 from tests.comparing import rows_of
 
@@ -79,3 +83,51 @@ def test_a_repair_looks_only_at_its_stretch_and_never_lowers_a_count(spark, fold
     corrections = [(at(0), "France", 0, 1, "insert"), (at(0), "Ukraine", 1, 2, "update")]
     assert rows_of(history.repair(everything, at(30), since=at(0))) == corrections
     assert rows_of(history.read())[:9] == streamed[:9]
+
+
+def post_at(minute: int) -> dict:
+    """A post with an id that follows from its time, and an author and a location of its own."""
+    return post(minute * 60_000 << 22, at(minute), f"village {minute}", ["a"], author_id=minute)
+
+
+def rows_written(folder, change) -> int:
+    before = set(Path(str(folder)).rglob("*.parquet"))
+    change()
+    return sum(pq.read_metadata(file).num_rows for file in set(Path(str(folder)).rglob("*.parquet")) - before)
+
+
+@pytest.fixture
+def day_of_posts(spark):
+    return posts_frame(spark, [post_at(minute) for minute in range(0, 24 * 60, 10)])
+
+
+def test_a_late_post_writes_only_its_own_counts(spark, folder, tagger, day_of_posts):
+    history, summaries = HashtagHistory(folder / "history"), AuthorSummaries(folder / "summaries")
+    authors = AuthorTable(folder / "authors", tagger)
+
+    def deliver(posts, delivery):
+        history.add_delivery(posts, delivery)
+        summaries.add_posts(posts, delivery)
+        authors.upsert(carried_profiles(posts), delivery)
+
+    deliver(day_of_posts, 0)
+    assert rows_written(folder, lambda: deliver(posts_frame(spark, [post_at(30)]), 1)) == 10 + 1 + 1
+    assert rows_of(history.read().groupBy("num").count()) == [(1, 1430), (2, 10)]
+    assert rows_of(authors.read().groupBy("num").count()) == [(1, 143), (2, 1)]
+    assert rows_of(summaries.reach())[:2] == [("a", at(0), 7, 6, 6), ("a", at(60), 6, 6, 12)]
+
+
+def test_a_notice_rewrites_only_the_hour_of_its_post(spark, folder, day_of_posts):
+    store = PostStore(folder)
+    store.add_posts(day_of_posts)
+    notice = frame(spark, [(post_at(30)["post_id"], moment(at(90)))], table_schema("delete_notices"))
+    assert rows_written(folder, lambda: store.add_notices(notice)) == 7
+    assert rows_of(store.read().groupBy("status").count()) == [("deleted", 1), ("live", 143)]
+
+
+def test_an_edit_rewrites_only_the_buckets_of_the_locations_that_moved(spark, folder, tagger, day_of_posts):
+    tagged = TaggedPosts(folder / "posts")
+    tagged.fill(day_of_posts.select("post_id", "location"), tagger)
+    edit = frame(spark, [(1, "upsert", "Village 30", "city", "Poland", 0)], table_schema("gazetteer_changes"))
+    assert 0 < rows_written(folder / "posts", lambda: tagged.apply_changes(tagger.gazetteer, edit, folder / "new")) < 20
+    assert rows_of(tagged.read().groupBy("country", "basis").count()) == [("Poland", "implied", 1), ("Unknown", "none", 143)]
