@@ -15,6 +15,7 @@ from feedtide.jobs.archive import archive_job
 from feedtide.jobs.backfill import backfill, history_table
 from feedtide.jobs.census import take_census
 from feedtide.jobs.hashtag_history import HashtagHistory
+from feedtide.jobs.ingest import write_typed_posts
 from feedtide.jobs.post_store import PostStore
 from feedtide.jobs.profiles import AuthorTable
 from feedtide.jobs.quarantine import Quarantine
@@ -40,6 +41,11 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     options.run_streams(job, args)
 
 
+def _parse(spark: SparkSession, args: Namespace) -> None:
+    """Write all the topic's records, with every field of the layout, as a new typed table."""
+    write_typed_posts(options.source_topic(args).read(spark), options.output(spark, args), args.layout)
+
+
 def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sort the topic's new records into accepted and rejected ones, and count the rejected by reason."""
     topic = options.source_topic(args)
@@ -139,6 +145,7 @@ _FROM_FEED = (options.add_feed, options.add_output)
 
 COMMANDS = (
     Command("archive", _archive, (*_FROM_TOPIC, options.add_gazetteer, options.add_trigger)),
+    Command("parse", _parse, (options.add_source, options.add_layout, options.add_output)),
     Command("quarantine", _quarantine, _FROM_TOPIC),
     Command("census", _census, (options.add_source, options.add_layout_output)),
     Command("audit", _audit, (options.add_source,)),

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.operators.keywords import TRACKED_KEYWORDS, KeywordRouter, filter_by_keywords
-from feedtide.operators.parsing import encode_feed, payload_columns
+from feedtide.operators.parsing import decode_feed, encode_feed, payload_columns
 from feedtide.operators.skew import gathered_for_writing
-from feedtide.sources.layout import load_layout
+from feedtide.sources.layout import POST_LAYOUT, load_layout
 from feedtide.sources.tables import column_name
 from feedtide.sources.topics import WritableTopic
 from feedtide.storage.files import SharedPath
@@ -68,6 +68,13 @@ def read_subscriptions(folder: SharedPath) -> DataFrame:
     return folder.spark.read.schema(_ROUTED_SCHEMA).parquet(str(folder)).drop("output")
 
 
+def write_typed_posts(records: DataFrame, folder: SharedPath, layout_path: str = POST_LAYOUT) -> DataFrame:
+    """Write every record, damaged or not, with all fields of the layout to a new Parquet folder, and give that table."""
+    typed = decode_feed(records, load_layout(layout_path))
+    typed.write.parquet(str(folder))
+    return folder.spark.read.schema(typed.schema).parquet(str(folder))
+
+
 def dump_feed(feed: DataFrame, folder: SharedPath) -> None:
     """Write every post, with all its fields under their payload keys, as one line of JSON in a new folder."""
     feed.select(*payload_columns(load_layout().names)).write.json(str(folder))

@@ -11,13 +11,14 @@ from feedtide.jobs import ingest
 from feedtide.jobs.census import take_census
 from feedtide.jobs.quarantine import Quarantine
 from feedtide.operators.keywords import TRACKED_KEYWORDS, KeywordRouter, filter_by_keywords, keyword_yield
-from feedtide.operators.parsing import decode_feed, extract_fields
+from feedtide.operators.parsing import extract_fields
 from feedtide.operators.topic_health import offset_audit
 from feedtide.plans.support import captured_topic
 from feedtide.sources.layout import POST_DETAILS_LAYOUT, load_layout, narrow_layout
 from feedtide.sources.tables import read_table, stream_table, with_post_columns
 from feedtide.sources.topics import FolderTopic
-from feedtide.storage.scratch import materialize, scratch_folder
+from feedtide.storage.files import SharedPath
+from feedtide.storage.scratch import scratch_folder
 
 
 def ingest_feed_to_topics(
@@ -80,9 +81,10 @@ def publish_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every record of the topic, damaged or not, into a typed table, and give its main columns."""
-    typed = materialize(decode_feed(read_table(spark, data_dir, "post_topic", spread=True), load_layout()))
+def parse_posts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Decode every record of the topic into a typed table in the new folder ``destination``; give its main columns."""
+    folder = SharedPath(spark, destination) if destination else scratch_folder(spark, "parsed") / "posts"
+    typed = ingest.write_typed_posts(read_table(spark, data_dir, "post_topic", spread=True), folder)
     return with_post_columns(typed).select(
         "partition_no",
         "record_offset",

@@ -22,8 +22,11 @@ from feedtide.jobs.ingest import read_subscriptions
 from feedtide.jobs.post_store import PostStore
 from feedtide.jobs.profiles import AuthorTable
 from feedtide.jobs.signals import RankingHistory, VolumeAlerts
+from feedtide.operators.parsing import RECORD_POSITION
 from feedtide.plans import sql_statement
+from feedtide.plans.ingest import parse_posts
 from feedtide.sources import topics
+from feedtide.sources.tables import read_table
 from feedtide.sources.topics import FolderTopic, KafkaTopic
 from tests.building import SEVEN_POSTS, at, deliver, moment, payload, post, write_tables
 from tests.by_hand import seconds_of
@@ -233,6 +236,16 @@ def test_routing_and_profiles(run, folder, tagger, assert_as_query):
     assert_as_query(AuthorTable(folder / "authors", tagger).read(), "author_profiles_upsert")
 
 
+def test_the_typed_table_has_every_field_of_the_layout(spark, run, odd_dir, tmp_path):
+    run("parse {capture} --output-dir={tmp}/by-command")
+    parse_posts(spark, odd_dir, str(tmp_path / "by-query"))
+    by_command, by_query = (spark.read.parquet(str(tmp_path / name)) for name in ("by-command", "by-query"))
+    post_columns = read_table(spark, odd_dir, "posts").drop("received_at").dtypes
+    assert by_command.drop(*RECORD_POSITION).dtypes == post_columns and len(post_columns) == 27
+    assert by_command.count() == len(odd_tables()["post_topic"])
+    assert by_command.exceptAll(by_query).isEmpty()
+
+
 def test_checks_on_the_topic(run, assert_as_query, caplog):
     assert_as_query(run("audit {capture}"), "topic_offset_audit")
     assert_as_query(run("census {capture} --write-layout={tmp}/layout.json"), "payload_field_census")
