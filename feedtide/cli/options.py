@@ -57,6 +57,11 @@ def _needed(args: Namespace, name: str) -> str:
     return getattr(args, _one_of(args, name))
 
 
+def _settings(given: Sequence[str] | None) -> dict[str, str]:
+    """The values of a repeatable ``KEY=VALUE`` option."""
+    return {key: value for key, _, value in (setting.partition("=") for setting in given or ())}
+
+
 def iso_time(text: str) -> int:
     """An ISO time in epoch seconds. It is in UTC unless it has an offset."""
     moment = datetime.fromisoformat(text)
@@ -101,8 +106,7 @@ def add_publishing(parser: ArgumentParser) -> None:
 def named_topic(args: Namespace, name: str) -> FolderTopic | KafkaTopic:
     if _one_of(args, "bootstrap_servers", "topics_dir") == "topics_dir":
         return FolderTopic(f"{args.topics_dir}/{name}", args.max_per_batch)
-    settings = (setting.partition("=") for setting in args.kafka_option or ())
-    return KafkaTopic(args.bootstrap_servers, name, args.max_per_batch, {key: value for key, _, value in settings})
+    return KafkaTopic(args.bootstrap_servers, name, args.max_per_batch, _settings(args.kafka_option))
 
 
 def add_source(parser: ArgumentParser) -> None:
@@ -216,13 +220,16 @@ def run_streams(group: StreamGroup, args: Namespace) -> None:
 def add_store(parser: ArgumentParser) -> None:
     parser.add_argument("--db-url", help="JDBC URL of the database that holds the result tables")
     parser.add_argument("--db-user", help=f"database user; the password is read from ${PASSWORD_VARIABLE}")
+    parser.add_argument("--db-option", action="append", metavar="KEY=VALUE", help="JDBC option, such as driver=CLASS")
+    parser.add_argument("--db-connections", type=int, default=8, help="most connections for one read or write")
     parser.add_argument("--results-dir", help="folder that holds the result tables, in place of a database")
 
 
 def store(spark: SparkSession, args: Namespace) -> ResultStore:
     if _one_of(args, "db_url", "results_dir") == "results_dir":
         return FolderStore(SharedPath(spark, args.results_dir))
-    return JdbcStore(spark, args.db_url, args.db_user, os.environ.get(PASSWORD_VARIABLE))
+    password = os.environ.get(PASSWORD_VARIABLE)
+    return JdbcStore(spark, args.db_url, args.db_user, password, args.db_connections, _settings(args.db_option))
 
 
 def add_trend_outputs(parser: ArgumentParser) -> None:

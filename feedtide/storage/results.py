@@ -66,6 +66,7 @@ class JdbcStore:
         options: Mapping[str, str] | None = None,
     ):
         self._spark = spark
+        self._connections = max_connections
         given = {"url": url, "user": user, "password": password, **(options or {})}
         self._options = {key: value for key, value in given.items() if value is not None}
         self._write_options = {"truncate": "true", "batchsize": "10000", "numPartitions": str(max_connections)}
@@ -77,7 +78,19 @@ class JdbcStore:
         self._save(table, rows, _checked(mode))
 
     def read(self, table: str) -> DataFrame:
-        return self._spark.read.load(format="jdbc", dbtable=table, **{"fetchsize": "10000", **self._options})
+        """A table with a text column, as the rankings have, is read over several connections.
+
+        Most counts of a ranking are equal, so its rows are dealt out by the length of that text.
+        """
+        url, options = self._options["url"], {"fetchsize": "10000", **self._options}
+        whole = self._spark.read.jdbc(url, table, properties=options)
+        label = next((name for name, data_type in whole.dtypes if data_type == "string"), None)
+        if label is None:
+            return whole
+        quoted = getattr(self._spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url).quoteIdentifier(label)
+        share = f"MOD(COALESCE(LENGTH({quoted}), 0), {self._connections})"
+        shares = [f"{share} = {number}" for number in range(self._connections)]
+        return self._spark.read.jdbc(url, table, predicates=shares, properties=options)
 
     def _save(self, table: str, rows: DataFrame, mode: str) -> None:
         rows.write.save(format="jdbc", mode=mode, dbtable=table, **(self._write_options | self._options))

@@ -128,6 +128,12 @@ def test_trends_from_a_broker_to_a_database_and_on_to_the_panels(spark, run, mon
     ]
 
 
+@pytest.mark.parametrize("line", ["dashboard", "trends --once {capture} {gazetteer} --state-dir={tmp}"])
+def test_database_options_reach_reads_and_writes(run, line):
+    with pytest.raises(Exception, match=r"ClassNotFoundException: no\.such\.Class"):
+        run(f"{line} --db-url=jdbc:derby:memory:options;create=true --db-option=driver=no.such.Class")
+
+
 def test_broker_options_limit_batches_and_stay_out_of_logs():
     # The secret is made up for the test.
     topic = KafkaTopic("broker:9092", "posts", 500, {"kafka.ssl.key.password": "made-up"})

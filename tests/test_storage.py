@@ -132,6 +132,7 @@ def test_a_store_keeps_values_and_types_in_both_save_modes(spark, folder, databa
     store.write("counts", frame(spark, [(3, moment(120), None)], schema), "append")
     store.create("counts", frame(spark, [], schema))
     assert rows_of(store.read("counts")) == [(3, 120, None), (2**62 + 1, 60, "мир 𝐀")]
+    assert kind == "folder" or store.read("counts").select(F.spark_partition_id()).distinct().count() == 2
     with pytest.raises(ValueError, match="save mode"):
         store.write("counts", frame(spark, [], schema), "ignore")
 
