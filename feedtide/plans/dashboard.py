@@ -1,6 +1,7 @@
 """The dashboard's panels, from the result tables or straight from stored posts, and viewers' requests.
 
-The greatest event time in the data stands in for now.
+Times are epoch seconds. Without ``as_of``, the greatest event time in the data stands in for now, which
+costs a scan of all times.
 """
 
 from __future__ import annotations
@@ -54,37 +55,43 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def headline_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_count(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
     """The number of posts in the newest closed window."""
-    posts = read_timed_posts(spark, data_dir)
-    as_of = latest_time(posts)
-    return panels.headline(newest_closed_counts(posts, as_of), as_of)
+    as_of = _now(spark, data_dir, as_of)
+    return panels.headline(newest_closed_counts(read_timed_posts(spark, data_dir), as_of), as_of)
 
 
-def minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts per minute over the last hour."""
-    posts = read_timed_posts(spark, data_dir)
-    as_of = latest_time(posts) or 0
-    range_from = as_of - panels.DEFAULT_RANGE
-    return panels.series(minute_counts(created_between(posts, range_from, as_of + MINUTE)), range_from, as_of)
+def minute_series(
+    spark: SparkSession, data_dir: str, range_from: int | None = None, range_to: int | None = None
+) -> DataFrame:
+    """Posts per minute in a range, by default the last hour."""
+    range_to = _now(spark, data_dir, range_to) or 0
+    range_from = range_to - panels.DEFAULT_RANGE if range_from is None else range_from
+    posts = created_between(read_timed_posts(spark, data_dir), range_from, range_to + MINUTE)
+    return panels.series(minute_counts(posts), range_from, range_to)
 
 
-def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_countries(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
     """The 20 countries with most posts in the newest closed window."""
-    as_of = latest_time(read_timed_posts(spark, data_dir))
+    as_of = _now(spark, data_dir, as_of)
     return panels.top_labels(newest_closed_counts(located_posts(spark, data_dir), as_of, keys=["country"]), "country")
 
 
-def hashtag_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_ranking(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
     """All hashtags of the newest closed window that has any, ranked by use."""
-    posts = read_timed_posts(spark, data_dir)
-    return _ranked_hashtags(posts, latest_time(posts))
+    return _ranked_hashtags(read_timed_posts(spark, data_dir), _now(spark, data_dir, as_of))
 
 
-def country_hashtag_ranking(spark: SparkSession, data_dir: str, country: str = TRACKED_COUNTRY) -> DataFrame:
+def country_hashtag_ranking(
+    spark: SparkSession, data_dir: str, country: str = TRACKED_COUNTRY, as_of: int | None = None
+) -> DataFrame:
     """The hashtags of authors in one country in the newest closed window that has any, ranked by use."""
     posts = located_posts(spark, data_dir).where(F.col("country") == country)
-    return _ranked_hashtags(posts, latest_time(read_timed_posts(spark, data_dir)))
+    return _ranked_hashtags(posts, _now(spark, data_dir, as_of))
+
+
+def _now(spark: SparkSession, data_dir: str, as_of: int | None) -> int | None:
+    return latest_time(read_timed_posts(spark, data_dir)) if as_of is None else as_of
 
 
 def _ranked_hashtags(posts: DataFrame, as_of: int | None) -> DataFrame:
