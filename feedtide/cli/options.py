@@ -142,6 +142,13 @@ def tagger(spark: SparkSession, args: Namespace) -> CountryTagger:
 
 def add_gazetteer_changes(parser: ArgumentParser) -> None:
     parser.add_argument("--gazetteer-changes", required=True, help="Parquet table of pending edits")
+
+
+def add_live_gazetteer(parser: ArgumentParser) -> None:
+    parser.add_argument("--live-gazetteer", required=True, help="folder that holds the editions of the gazetteer")
+
+
+def add_gazetteer_output(parser: ArgumentParser) -> None:
     parser.add_argument("--write-gazetteer", required=True, help="new folder for the merged gazetteer")
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.cli import options
 from feedtide.cli.options import Command
+from feedtide.jobs.rollout import LiveGazetteer, live_country_counts
 from feedtide.jobs.signals import RankingHistory, VolumeAlerts
 from feedtide.operators.parsing import decode_posts
 from feedtide.operators.trends import minute_counts
 from feedtide.sources.layout import load_layout
 from feedtide.sources.tables import row_position, stream_posts, stream_table
+from feedtide.storage.files import SharedPath
 from feedtide.streaming import stateful
 from feedtide.streaming.group import StreamGroup
 from feedtide.streaming.monitoring import observe_times
@@ -68,6 +70,21 @@ def _window_authors(spark: SparkSession, args: Namespace) -> None:
     _append(group, args, "window_authors", authors)
 
 
+def _countries(spark: SparkSession, args: Namespace) -> None:
+    """Append each closed window's posts per country to a table, following the edits that are put live."""
+    gazetteer = LiveGazetteer(SharedPath(spark, args.live_gazetteer))
+    gazetteer.start(options.input_table(spark, args, "gazetteer"))
+    group = options.stateful_group(spark, args)
+    counts = live_country_counts(group, _topic_posts(group, args, "location"), gazetteer, options.windows(args))
+    _append(group, args, "countries", counts)
+
+
+def _roll_out(spark: SparkSession, args: Namespace) -> None:
+    """Merge edits into the live gazetteer. A running countries command uses them from its next batch on."""
+    changes = options.input_table(spark, args, "gazetteer_changes")
+    LiveGazetteer(SharedPath(spark, args.live_gazetteer)).publish(changes)
+
+
 def _episodes(spark: SparkSession, args: Namespace) -> None:
     """Append each hashtag's spells of activity on the topic to a table, once it has gone quiet."""
     group = options.stateful_group(spark, args, stateful.EPISODE_SETTINGS)
@@ -91,6 +108,8 @@ COMMANDS = (
     Command("minutes", _minutes, _FROM_TOPIC),
     Command("distinct-posts", _distinct_posts, _IN_WINDOWS),
     Command("window-authors", _window_authors, (*_IN_WINDOWS, options.add_gazetteer)),
+    Command("countries", _countries, (*_IN_WINDOWS, options.add_gazetteer, options.add_live_gazetteer)),
+    Command("roll-out", _roll_out, (options.add_live_gazetteer, options.add_gazetteer_changes)),
     Command("episodes", _episodes, _FROM_TOPIC),
     Command("withdrawals", _withdrawals, (options.add_feed, *_APPENDING)),
 )

@@ -142,6 +142,7 @@ def _train_countries(spark: SparkSession, args: Namespace) -> DataFrame:
 _FROM_TOPIC = (options.add_source, options.add_layout, options.add_output, options.add_state)
 _FROM_TAGGED_POSTS = (options.add_tagged_posts, options.add_output)
 _FROM_FEED = (options.add_feed, options.add_output)
+_EDITING_GAZETTEER = (options.add_gazetteer, options.add_gazetteer_changes, options.add_gazetteer_output)
 
 COMMANDS = (
     Command("archive", _archive, (*_FROM_TOPIC, options.add_gazetteer, options.add_trigger)),
@@ -155,6 +156,6 @@ COMMANDS = (
     Command("reach", _reach, (*_FROM_FEED, options.add_hour)),
     Command("post-store", _post_store, (*_FROM_FEED, options.add_hour)),
     Command("profiles", _profiles, (*_FROM_FEED, options.add_gazetteer, options.add_state, options.add_trigger)),
-    Command("retag", _retag, (*_FROM_FEED, options.add_gazetteer, options.add_gazetteer_changes)),
+    Command("retag", _retag, (*_FROM_FEED, *_EDITING_GAZETTEER)),
     Command("train-countries", _train_countries, (options.add_labels, options.add_gazetteer, options.add_output)),
 )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.operators import conversations
+from feedtide.operators.retweets import trace_retweets
 from feedtide.plans.support import country_tagger
-from feedtide.sources.tables import read_posts
+from feedtide.sources.tables import read_posts, read_timed_posts
 
 
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +23,8 @@ def mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_by_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's country, inferred from their contacts where their own location gives none."""
     return conversations.countries_by_contact(read_posts(spark, data_dir), country_tagger(spark, data_dir))
+
+
+def retweet_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each retweeted message with the post that it repeats, how widely it spread, and when it peaked."""
+    return trace_retweets(read_timed_posts(spark, data_dir))

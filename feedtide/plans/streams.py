@@ -7,19 +7,23 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.functions.time import HOUR, MINUTE, instant
+from feedtide.jobs.rollout import LiveGazetteer, live_country_counts
 from feedtide.jobs.signals import RankingHistory, VolumeAlerts
 from feedtide.jobs.trend_tables import StoredOutput
 from feedtide.jobs.volume_log import LoggedVolumeJob
 from feedtide.operators import trends
 from feedtide.operators.lateness import delay_losses
+from feedtide.operators.parsing import decode_posts
 from feedtide.operators.windows import SLIDING
 from feedtide.plans.support import country_tagger, run_to_table, stream_group
 from feedtide.sources.deliveries import Deliveries
-from feedtide.sources.tables import read_posts, read_timed_posts, row_position, stream_posts, stream_table
+from feedtide.sources.layout import load_layout
+from feedtide.sources.tables import read_posts, read_table, read_timed_posts, row_position, stream_posts, stream_table
 from feedtide.storage.batch_log import BatchLog
 from feedtide.storage.results import FolderStore
 from feedtide.storage.scratch import scratch_folder
 from feedtide.streaming import stateful
+from feedtide.streaming.sinks import parquet_sink
 
 log = logging.getLogger(__name__)
 
@@ -116,3 +120,20 @@ def approx_window_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = stream_posts(spark, data_dir).select("event_time", "location", "author_id")
     authors = stateful.window_authors(group, posts, country_tagger(spark, data_dir))
     return run_to_table(group, "window_authors", authors).drop("window_end")
+
+
+def stream_gazetteer_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the topic's posts by country, delivery by delivery, and put the gazetteer's edits live halfway through."""
+    deliveries = Deliveries(read_table(spark, data_dir, "post_topic", spread=True))
+    gazetteer = LiveGazetteer(scratch_folder(spark, "gazetteer"))
+    gazetteer.start(read_table(spark, data_dir, "gazetteer"))
+    posts = decode_posts(deliveries.stream(spark), load_layout(), ["location"]).select("event_time", "location")
+    group = stream_group(spark, data_dir, "post_topic")
+    counts = live_country_counts(group, posts, gazetteer).drop("window_end")
+    table = scratch_folder(spark, "countries")
+    group.add("countries", parquet_sink(counts, table))
+    for number, _ in enumerate(deliveries.arrive()):
+        if number == len(deliveries.names) // 2:
+            gazetteer.publish(read_table(spark, data_dir, "gazetteer_changes"))
+        group.catch_up()
+    return spark.read.schema(counts.schema).parquet(str(table))

@@ -26,10 +26,11 @@ class Deliveries:
         self._arrived.make_folder()
         numbered = rows.withColumn("delivery", period_no("received_at", period) * period)
         numbered.write.partitionBy("delivery").parquet(str(self._waiting))
+        self.names = sorted(int(value) for value in self._waiting.partition_values("delivery"))
 
     def arrive(self) -> Iterator[int]:
         """Hand over the deliveries one at a time, oldest first, yielding the name of each."""
-        for delivery in sorted(int(value) for value in self._waiting.partition_values("delivery")):
+        for delivery in self.names:
             (self._waiting / f"delivery={delivery}").move_to(self._arrived / str(delivery))
             yield delivery
 

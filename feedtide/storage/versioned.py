@@ -74,7 +74,11 @@ class VersionedTable:
         self._written: dict[str, OwnPath] = {}
 
     def exists(self) -> bool:
-        return self._current().version > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """How many states the table has had."""
+        return self._current().version
 
     def create(self, schema: StructType | str) -> None:
         """Start the table empty, unless it exists."""

@@ -269,6 +269,20 @@ def test_retagging_twice_moves_nothing_the_second_time(run, assert_as_query):
     assert rows_of(run(f"{line} --gazetteer={{tmp}}/second --write-gazetteer={{tmp}}/third")) == []
 
 
+def test_edits_go_live_without_losing_the_open_windows(spark, run, tmp_path):
+    edits = [(1, "upsert", "Newtown", "city", "Poland", 0), (2, "upsert", "x" * 600, "city", "Poland", 0)]
+    write_tables(tmp_path / "edits", gazetteer_changes=edits)
+    live = "--live-gazetteer={tmp}/live"
+    count = f"countries --once --topics-dir={{tmp}} {{gazetteer}} {live} --output-dir={{tmp}}/counts --state-dir={{tmp}}/s"
+    deliver(tmp_path / "tweets", [post(1, at(0), "Newtown"), post(2, at(0), "Poland")])
+    run(count)
+    run(f"roll-out {live} --gazetteer-changes={{tmp}}/edits/gazetteer_changes.parquet")
+    deliver(tmp_path / "tweets", [post(3, at(0), "Newtown"), post(4, at(11))])
+    run(count)
+    counts = spark.read.parquet(str(tmp_path / "counts"))
+    assert rows_of(counts, "country", "num", "merged_num") == [("Poland", 2, 1), ("Unknown", 1, 0)]
+
+
 def test_training_reports_both_accuracies(run):
     report = run("train-countries --location-labels={odd}/location_labels.parquet {gazetteer} --output-dir={tmp}")
     assert report.columns == ["model_accuracy", "rule_accuracy"]
