@@ -5,6 +5,8 @@ Each stage takes the documents that the one before it kept, and all but the last
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from feedtide.llm.packing import pack_documents
 from feedtide.llm.pii import sanitise_documents
 from feedtide.llm.queries import BYTE_VOCABULARY, SEQUENCE_END_ID, SEQUENCE_TOKENS
 from feedtide.llm.vocabulary import Vocabulary
+from feedtide.session import open_session
 from feedtide.storage.scratch import Stored
 
 
@@ -62,3 +65,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and lay it out in training sequences.")
+    parser.add_argument("data_dir", help="folder with the documents and benchmark tables")
+    parser.add_argument("output_dir", help="new folder that gets each stage's result under the stage's name")
+    args = parser.parse_args()
+    spark = open_session("corpus-pipeline")
+    docs = read_corpus(spark, args.data_dir, "documents")
+    for name, stage in STAGES:
+        stage(spark, docs, args.data_dir).write.parquet(f"{args.output_dir}/{name}")
+        docs = spark.read.parquet(f"{args.output_dir}/{name}")
+
+
+if __name__ == "__main__":
+    main()
