@@ -42,7 +42,8 @@ def _format_chats(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _pack(spark: SparkSession, args: Namespace) -> DataFrame:
     """Pack documents into sequences of token ids."""
-    pieces = materialize(packing.document_pieces(spark.read.parquet(args.input), args.tokenizer, args.tokens, args.end_id))
+    documents = spark.read.parquet(args.input)
+    pieces = materialize(packing.document_pieces(documents, args.tokenizer, args.tokens, args.end_id))
     return packing.fill_sequences(packing.best_fit(pieces.drop("ids"), args.tokens), pieces)
 
 

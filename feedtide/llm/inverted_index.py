@@ -91,9 +91,8 @@ class InvertedIndex:
             "serial", "phrase_id", start.alias("start"), F.col("second_id").alias("term_id"), "offset"
         )
         occurrence = ["serial", "phrase_id", "start"]
-        candidates = Stored(
-            _near(anchors, seconds.join(postings, ["term_id"], "left_semi"), "term_id", slack).select(*occurrence).distinct()
-        )
+        both_present = _near(anchors, seconds.join(postings, ["term_id"], "left_semi"), "term_id", slack)
+        candidates = Stored(both_present.select(*occurrence).distinct())
 
         expected = plans.join(candidates.rows, ["phrase_id"]).select(*occurrence, "length", F.inline("terms"))
         stretches = Lookup(_with_stretches(expected, slack).select("serial", "stretch").distinct())
@@ -113,7 +112,8 @@ class InvertedIndex:
 
     def _plans(self, phrases: DataFrame) -> tuple[Lookup, Lookup]:
         """The phrases' ``term_id``s, and each phrase whose terms all occur, with those ``terms`` rarest first."""
-        uses = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+        each_term = F.posexplode("terms").alias("offset", "term")
+        uses = phrases.select("phrase_id", F.size("terms").alias("length"), each_term)
         uses = uses.withColumn("term_id", F.xxhash64("term"))
         vocabulary = Lookup(uses.select("term_id").distinct())
         counted = Lookup(vocabulary.counts_in(self._postings, "term_id")).join(uses, ["term_id"])

@@ -136,7 +136,8 @@ def identify_languages(
         F.transform("prior", lambda share: F.log(share)),
         _declaration_evidence(scored, len(model.languages)),
     )
-    fused = _with_priors(scored, len(model.languages)).withColumn("posterior", computed_once(_normalized(log_posterior)))
+    posterior = computed_once(_normalized(log_posterior))
+    fused = _with_priors(scored, len(model.languages)).withColumn("posterior", posterior)
 
     def likeliest(values: str) -> Column:
         winner = F.element_at(languages, F.array_position(values, F.array_max(values)).cast("int"))
@@ -161,7 +162,8 @@ def keep_identified_documents(
         documents, model, row_key(documents), F.col("text"), F.col("source"), min_confidence=min_confidence
     )
     is_wanted = F.col("language").isin(list(model.languages if wanted is None else wanted))
-    return without_documents(documents, verdicts.where(~(F.col("kept") & is_wanted)).withColumnRenamed("key", "row_key"))
+    rejected = verdicts.where(~(F.col("kept") & is_wanted))
+    return without_documents(documents, rejected.withColumnRenamed("key", "row_key"))
 
 
 def _sum_of(first: Column, *others: Column) -> Column:

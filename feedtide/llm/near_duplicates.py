@@ -79,7 +79,9 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 
 def _grouped(documents: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row's ``row_key``, ``doc_id`` and set ``size``, and the ``keeper`` of its group."""
-    texts = documents.select(row_key(documents).alias("row_key"), F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = documents.select(
+        row_key(documents).alias("row_key"), F.col("doc_id").cast("long"), whole_text().alias("text")
+    )
     with ExitStack() as scratch:
         sketches = scratch.enter_context(
             Stored(
@@ -141,7 +143,8 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, scratch:
 def _verified(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> Stored:
     """Those pairs of nodes whose whole sets are alike. Only the first one's set travels with each pair."""
     with_sets = pairs.toDF("node", "other").distinct().join(sets, "node").join(sets.toDF("other", "others"), "other")
-    sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect("shingles", "others"), "shingles", "others"))
+    shared = F.array_intersect("shingles", "others")
+    sizes = (F.size(shingles).cast("long") for shingles in (shared, "shingles", "others"))
     return Stored(with_sets.where(likeness.is_reached(*sizes)).select("node", "other"))
 
 

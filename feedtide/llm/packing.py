@@ -126,13 +126,15 @@ def _next_round(rounds: list[Stored], capacity: int) -> Stored:
     waiting = rounds[-1].rows.where(F.col("sequence_id").isNull())
     both = waiting.unionByName(gaps.rows.select("length", offers.alias("sequence_id")), allowMissingColumns=True)
     places = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    in_order = Stored(both.orderBy(F.desc("length"), F.desc_nulls_last("sequence_id"), F.xxhash64("item")).withColumns(places))
+    order = [F.desc("length"), F.desc_nulls_last("sequence_id"), F.xxhash64("item")]
+    in_order = Stored(both.orderBy(*order).withColumns(places))
 
     # While gaps may hold more leading items than they had slots for, another round is better than new sequences.
     may_open = gaps.figures["roomy"] <= 1 and (gaps.figures["most_slots"] or 0) <= max_slots
     next_id = 1 + max(done.figures["last_id"] or 0 for done in rounds)
     opened = F.when(F.lit(may_open) & (length >= shortest_leading), next_id + F.floor(F.col("rank") / per_sequence))
-    result = _stored_round(_swept(in_order.rows).select("item", "length", F.coalesce("match", opened).alias("sequence_id")))
+    sequence_id = F.coalesce("match", opened).alias("sequence_id")
+    result = _stored_round(_swept(in_order.rows).select("item", "length", sequence_id))
     gaps.discard()
     in_order.discard()
     return result

@@ -141,7 +141,9 @@ def compile_rules(text: Column, rules: Sequence[Rule], stop_words: Collection[st
     """A struct of a text's counts, ``failed_rules``, the measures that are out of range, and ``kept``."""
 
     def judge(counts: Column) -> Column:
-        failures = (F.when(~_measure(counts, rule.measure).between(rule.least, rule.most), rule.measure) for rule in rules)
+        failures = (
+            F.when(~_measure(counts, rule.measure).between(rule.least, rule.most), rule.measure) for rule in rules
+        )
         failed = F.array_compact(F.array(*failures).cast("array<string>"))
         return counts.withField("failed_rules", failed).withField("kept", F.size(failed) == 0)
 

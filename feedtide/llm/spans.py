@@ -33,7 +33,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
         return F.transform(F.sequence(F.lit(0), F.size(items), width), lambda start: F.slice(items, start + 1, width))
 
     def scan_blocks(blocks: Column) -> Column:
-        carried = scan(F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: combine(a, b))), F.lit(0))
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda done, item: combine(done, item)))
+        carried = scan(totals, F.lit(0))
         return F.zip_with(
             blocks,
             F.slice(carried, 1, F.size(blocks)),
@@ -66,7 +67,8 @@ def with_slicer(text: Column, body: Callable[[Callable[[Column, Column], Column]
     def slicer(points: Column) -> Callable[[Column, Column], Column]:
         def between(start: Column, end: Column) -> Column:
             # The decoder takes a leading U+FEFF for a byte order mark, so it is given one to take.
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), points.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
+            marked = F.concat(F.lit(_BYTE_ORDER_MARK), points.substr(4 * start + 1, 4 * (end - start)))
+            return F.decode(marked, "UTF-32")
 
         return between
 

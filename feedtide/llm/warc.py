@@ -148,8 +148,12 @@ def resolve_revisits(records: DataFrame, permitted_headers: Collection[str] = PE
         .where(F.col("revisit").isNotNull())
         .select("url", "revisit", "latest.response_key")
     )
-    originals = records.where(is_full).select(key.alias("response_key"), F.struct(*details, "payload").alias("original"))
-    joined = lookup_join(revisits.rows, originals.dropDuplicates(["response_key"]), ["response_key"], "left", revisits.count)
+    originals = (
+        records.where(is_full)
+        .select(key.alias("response_key"), F.struct(*details, "payload").alias("original"))
+        .dropDuplicates(["response_key"])
+    )
+    joined = lookup_join(revisits.rows, originals, ["response_key"], "left", revisits.count)
 
     is_resolved = F.col("outcome") == "resolved"
     merged = _merged(F.col("original.headers"), F.col("revisit.headers"), permitted_headers)

@@ -39,10 +39,10 @@ def test_the_template_and_its_mask(spark):
 
 def test_windows_keep_the_budget_the_system_turn_and_each_target_once(either_spark):
     rng, budget = random.Random(3), Budget(tokens=100, history_tokens=30, history_turns=2)
-    talks = {}
+    talks, sizes = {}, [1, 5, 10, 10, 25, 60, 120]
     for conv_id, count in enumerate([1, 2, 3, 9, 9, 30, 30, 400]):
         roles = ["system"] * (conv_id % 2) + ["user", "assistant"] * count
-        talks[conv_id] = [(role, f"say {turn}", rng.choice([1, 5, 10, 10, 25, 60, 120])) for turn, role in enumerate(roles)]
+        talks[conv_id] = [(role, f"say {turn}", rng.choice(sizes)) for turn, role in enumerate(roles)]
     rows = [(conv_id, 1_000 * turn, *said) for conv_id, turns in talks.items() for turn, said in enumerate(turns)]
     rng.shuffle(rows)
     windows = format_conversations(turns_frame(either_spark, rows), budget, F.col("exact")).withColumns(

@@ -26,7 +26,8 @@ def inputs(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("inputs")
     for name, rows in TABLES.items():
         frame(spark, rows, SCHEMAS[name]).write.parquet(str(folder / name))
-    (folder / "crawl.warc").write_bytes(response("r", "http://example.org/", 0) + revisit("v", "http://example.org/", 1))
+    url = "http://example.org/"
+    (folder / "crawl.warc").write_bytes(response("r", url, 0) + revisit("v", url, 1))
     return folder
 
 

@@ -42,7 +42,10 @@ def identified(spark, model, rows) -> dict:
 
 
 def test_host_domain_suffix_and_markup_each_decide_an_ambiguous_text(either_spark, model):
-    sites = {"aa": ["one.example.xa", "a.mixed.xc", "x.shop.co.xd"], "bb": ["two.example.xb", "b.mixed.xc", "y.inn.co.xd"]}
+    sites = {
+        "aa": ["one.example.xa", "a.mixed.xc", "x.shop.co.xd"],
+        "bb": ["two.example.xb", "b.mixed.xc", "y.inn.co.xd"],
+    }
     known = [
         (None, said_in(language, seed), f"https://{host}/{seed}", language)
         for language, hosts in sites.items()
@@ -92,7 +95,8 @@ def test_markup_is_read_and_removed(spark):
         '<html data-lang="es"><p lang="en">1 < 2': (None, ["1", "<", "2"]),
     }
     html = F.col("html")
-    read = frame(spark, [(page,) for page in pages], "html string").select(html, declared_language(html), visible_text(html))
+    rows = frame(spark, [(page,) for page in pages], "html string")
+    read = rows.select(html, declared_language(html), visible_text(html))
     assert {page: (declared, text.split()) for page, declared, text in read.collect()} == pages
 
 
@@ -107,5 +111,6 @@ def test_held_out_accuracy(spark, corpus_dir):
 def test_the_query_covers_documents_and_pages(spark, corpus_dir):
     verdicts = queries.languages(spark, corpus_dir).collect()
     for table, key in (("documents", "doc_id"), ("pages", "page_id")):
-        assert sorted((row[key],) for row in verdicts if row[key] is not None) == sorted(stored_rows(corpus_dir, table, key))
+        covered = [(row[key],) for row in verdicts if row[key] is not None]
+        assert sorted(covered) == sorted(stored_rows(corpus_dir, table, key))
     assert sum(row.kept for row in verdicts) > 0.99 * len(verdicts)

@@ -93,7 +93,8 @@ def test_revealing_terms_go_everywhere_and_nothing_else_changes(either_spark):
 
 
 def test_given_phrases_can_be_protected(spark):
-    rows = [(1, "Grey Fever and quorin"), (2, "quorin and grey fever"), *((number, "and fever") for number in range(3, 9))]
+    rows = [(1, "Grey Fever and quorin"), (2, "quorin and grey fever")]
+    rows += [(number, "and fever") for number in range(3, 9)]
     policy = Policy([Detector.of_phrases("illness", ["grey fever"])])
     sanitised = dict(rows_of(find_personal_data(documents(spark, rows), policy), "doc_id", "sanitised"))
     assert sanitised == dict(rows) | {1: "[ILLNESS] and [REMOVED]", 2: "[REMOVED] and [ILLNESS]"}

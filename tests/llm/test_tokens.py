@@ -29,7 +29,8 @@ def library_ids(vocabulary: Vocabulary, text: str | None) -> list[int]:
 
 def test_segments_give_the_ids_of_the_whole_text(vocabulary):
     rng = random.Random(0)
-    parts = [*"".join(ODD_TEXTS[1:]), *" \n" * 30, "'s", "'re", "the", "<|endoftext|>", *map(chr, range(0xA0, 0x520, 7))]
+    parts = [*"".join(ODD_TEXTS[1:]), *" \n" * 30, "'s", "'re", "the", "<|endoftext|>"]
+    parts += map(chr, range(0xA0, 0x520, 7))
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(8_000)]
     texts += [f"{letter} a{letter} {letter}{letter}" for letter in map(chr, range(0x600))]
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})

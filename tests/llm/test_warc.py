@@ -20,8 +20,9 @@ MONDAY, TUESDAY = (f"Last-Modified: {day} Jan 2024 00:00:00 GMT" for day in ("Mo
 def record(kind, name, url, second, http_lines, body=b"", fields=()) -> bytes:
     block = "\r\n".join([*http_lines, "", ""]).encode() + body
     date = "never" if second is None else f"{moment(MIDNIGHT + second):%Y-%m-%dT%H:%M:%SZ}"
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"WARC-Target-URI: {url}", f"WARC-Date: {date}"]
-    return "\r\n".join([*head, *fields, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"WARC-Target-URI: {url}"]
+    head += [f"WARC-Date: {date}", *fields, f"Content-Length: {len(block)}"]
+    return "\r\n".join([*head, "", ""]).encode() + block + b"\r\n\r\n"
 
 
 def response(name, url, second, *headers, body=b"page", status=200, fields=()) -> bytes:
@@ -55,7 +56,8 @@ def test_files_are_read_and_headers_merged(spark, tmp_path):
     stored = ["Content-Length: 9", 'ETag: "a"', "Vary: A", "Vary: B", "X-Note: one,\r\n\ttwo", "Expires: 0"]
     fresh = ["content-length: 0", 'etag:"a"', "VARY: C", "Set-Cookie: made=up"]
     (tmp_path / "first crawl.warc").write_bytes(response("r", url, 0, *stored, body=body) + b"junk\r\n")
-    later = [record("request", "q", url, 5, ["GET / HTTP/1.1"]), revisit("v", url, 5, *fresh), response("cut", url, 3)[:-6]]
+    later = [record("request", "q", url, 5, ["GET / HTTP/1.1"]), revisit("v", url, 5, *fresh)]
+    later.append(response("cut", url, 3)[:-6])
     (tmp_path / "second.warc.gz").write_bytes(b"".join(map(gzip.compress, later)))
 
     records = parse_records(read_warc(spark, str(tmp_path)))
