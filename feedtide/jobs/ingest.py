@@ -69,7 +69,7 @@ def read_subscriptions(folder: SharedPath) -> DataFrame:
 
 
 def write_typed_posts(records: DataFrame, folder: SharedPath, layout_path: str = POST_LAYOUT) -> DataFrame:
-    """Write every record, damaged or not, with all fields of the layout to a new Parquet folder, and give that table."""
+    """Write every record, damaged or not, with all fields of the layout to a new folder, and give that table."""
     typed = decode_feed(records, load_layout(layout_path))
     typed.write.parquet(str(folder))
     return folder.spark.read.schema(typed.schema).parquet(str(folder))

@@ -31,6 +31,7 @@ def tagging_job(
             table.append(tagger.tag(batch).drop("basis"), batch_id)
 
     records = decode_posts(topic.stream(state.spark), load_layout(layout_path), ["location"])
+    located = records.select("partition_no", "record_offset", "location")
     group = StreamGroup(state)
-    group.add("tagged_records", records.select("partition_no", "record_offset", "location").writeStream.foreachBatch(append))
+    group.add("tagged_records", located.writeStream.foreachBatch(append))
     return group

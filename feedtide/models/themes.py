@@ -90,8 +90,9 @@ def _hashing_stages(not_hashed: list[str], stand_ins: dict[int, str], buckets: i
     listed = " ".join(stand_ins.get(bucket, _BLANK) for bucket in range(buckets)).rstrip()
     stand_in = f"coalesce(get(split('{listed}', ' '), int(pmod(xxhash64(term), {buckets}))), '{_BLANK}')"
     all_terms = f"array_union(terms, transform(hashed_terms, term -> {stand_in}))"
+    skipped = [_BLANK, *not_hashed]
     return [
-        StopWordsRemover(inputCol="terms", outputCol="hashed_terms", stopWords=[_BLANK, *not_hashed], caseSensitive=True),
+        StopWordsRemover(inputCol="terms", outputCol="hashed_terms", stopWords=skipped, caseSensitive=True),
         SQLTransformer(statement=f"SELECT *, {all_terms} AS all_terms FROM __THIS__"),
     ]
 

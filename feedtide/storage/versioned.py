@@ -171,7 +171,8 @@ class VersionedTable:
             for value in target.partition_values(column):
                 folders[f"{name}/{column}={value}"] = value
                 self._written[f"{name}/{column}={value}"] = target / f"{column}={value}"
-        self._publish(_Manifest(current.version + 1, rows.schema.jsonValue(), folders, current.deliveries_and(delivery)))
+        deliveries = current.deliveries_and(delivery)
+        self._publish(_Manifest(current.version + 1, rows.schema.jsonValue(), folders, deliveries))
 
     def _publish(self, manifest: _Manifest) -> None:
         pending = (self._folder / "_manifests").fresh("pending")

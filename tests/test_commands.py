@@ -273,7 +273,7 @@ def test_edits_go_live_without_losing_the_open_windows(spark, run, tmp_path):
     edits = [(1, "upsert", "Newtown", "city", "Poland", 0), (2, "upsert", "x" * 600, "city", "Poland", 0)]
     write_tables(tmp_path / "edits", gazetteer_changes=edits)
     live = "--live-gazetteer={tmp}/live"
-    count = f"countries --once --topics-dir={{tmp}} {{gazetteer}} {live} --output-dir={{tmp}}/counts --state-dir={{tmp}}/s"
+    count = "countries --once --topics-dir={tmp} {gazetteer} --output-dir={tmp}/counts --state-dir={tmp}/state " + live
     deliver(tmp_path / "tweets", [post(1, at(0), "Newtown"), post(2, at(0), "Poland")])
     run(count)
     run(f"roll-out {live} --gazetteer-changes={{tmp}}/edits/gazetteer_changes.parquet")

@@ -130,4 +130,5 @@ def test_an_edit_rewrites_only_the_buckets_of_the_locations_that_moved(spark, fo
     tagged.fill(day_of_posts.select("post_id", "location"), tagger)
     edit = frame(spark, [(1, "upsert", "Village 30", "city", "Poland", 0)], table_schema("gazetteer_changes"))
     assert 0 < rows_written(folder / "posts", lambda: tagged.apply_changes(tagger.gazetteer, edit, folder / "new")) < 20
-    assert rows_of(tagged.read().groupBy("country", "basis").count()) == [("Poland", "implied", 1), ("Unknown", "none", 143)]
+    tags = tagged.read().groupBy("country", "basis").count()
+    assert rows_of(tags) == [("Poland", "implied", 1), ("Unknown", "none", 143)]
