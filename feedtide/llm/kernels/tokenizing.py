@@ -147,6 +147,8 @@ def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, text_bounds = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = _among(data[:-1], b" \n") & ~_among(data[1:], _UNSAFE_LEADS)
+    # What follows a text's last byte belongs to the next text.
+    is_cut[text_bounds - 1] = False
     is_cut[1:-1] |= _among(data[:-1], string.ascii_letters.encode()) & _among(data[1:], _PUNCTUATION.encode())
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
