@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ SCHEMAS = {
 _DEFAULT_MAX_LOOKUP_BYTES = 32 * 2**20
 # What a row takes in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 48
+# A Bloom filter has a 64-bit word for every few keys, up to this many words, which take 80 MB to broadcast.
+_KEYS_PER_FILTER_WORD = 4
+_MAX_FILTER_WORDS = 2**21
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,9 +62,27 @@ class Lookup(Stored):
         """``rows`` joined to this lookup. Beyond the bound both are shuffled, and hot keys are split."""
         return rows.join(self.side, list(keys), how) if self.is_small else lookup_join(rows, self.rows, keys, how)
 
+    def pick(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """As ``join``, for an inner or semi join that keeps few rows. Most others go before any shuffle."""
+        return self.join(rows if self.is_small else self._screened(rows, keys), keys, how)
+
     def counts_in(self, rows: DataFrame, key: str) -> DataFrame:
-        """The ``count`` of rows for each of this lookup's keys, and maybe for other keys. Only counts are shuffled."""
-        return (rows.join(self.side, key, "left_semi") if self.is_small else rows).groupBy(key).count()
+        """The ``count`` of rows for each of this lookup's keys that occurs. Only counts are shuffled."""
+        if self.is_small:
+            return self.join(rows, [key], "left_semi").groupBy(key).count()
+        return self._screened(rows, [key]).groupBy(key).count().join(self.rows, key, "left_semi")
+
+    def _screened(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that pass a Bloom filter of this lookup's keys: all that have one, and some others."""
+        hashed = F.xxhash64(*(F.col(key).cast(self.rows.schema[key].dataType) for key in keys))
+        word = F.pmod(hashed, min(self.count // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS))
+        # A shift goes by the lowest six bits of its distance.
+        distances = (F.shiftrightunsigned(hashed, skipped).cast("int") for skipped in (46, 52, 58))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances)
+        mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+        words = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+        return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ class InvertedIndex:
         The lists of the two rarest terms are intersected first. The other lists are then read only for the
         stretches of text that remain, and there terms are compared as strings.
         """
-        vocabulary, plans = self._plans(phrases)
+        plans = self._plans(phrases)
         postings = self._postings.select("term_id", "serial", "position")
         first, second = F.col("terms")[0], F.coalesce(F.get("terms", 1), F.col("terms")[0])
         leads = Lookup(
@@ -87,19 +87,17 @@ class InvertedIndex:
         )
         seconds = Lookup(leads.rows.select(F.col("second_id").alias("term_id")).distinct())
         start = F.col("position") - F.col("first_offset")
-        anchors = leads.join(postings, ["term_id"]).select(
+        anchors = leads.pick(postings, ["term_id"]).select(
             "serial", "phrase_id", start.alias("start"), F.col("second_id").alias("term_id"), "offset"
         )
         occurrence = ["serial", "phrase_id", "start"]
-        both_present = _near(anchors, seconds.join(postings, ["term_id"], "left_semi"), "term_id", slack)
+        both_present = _near(anchors, seconds.pick(postings, ["term_id"], "left_semi"), "term_id", slack)
         candidates = Stored(both_present.select(*occurrence).distinct())
 
         expected = plans.join(candidates.rows, ["phrase_id"]).select(*occurrence, "length", F.inline("terms"))
         stretches = Lookup(_with_stretches(expected, slack).select("serial", "stretch").distinct())
-        spelled = self._postings.withColumn("stretch", _stretch(F.col("position")))
-        if not stretches.is_small:
-            spelled = vocabulary.join(spelled, ["term_id"], "left_semi")
-        nearby = spelled.join(stretches.side, ["serial", "stretch"], "left_semi").select("term", "serial", "position")
+        spelled = self._postings.select("term", "serial", "position", _stretch(F.col("position")).alias("stretch"))
+        nearby = stretches.pick(spelled, ["serial", "stretch"], "left_semi")
         return (
             _near(expected, nearby, "term", slack)
             .groupBy(*occurrence, "length", "offset")
@@ -110,8 +108,8 @@ class InvertedIndex:
             .drop("found")
         )
 
-    def _plans(self, phrases: DataFrame) -> tuple[Lookup, Lookup]:
-        """The phrases' ``term_id``s, and each phrase whose terms all occur, with those ``terms`` rarest first."""
+    def _plans(self, phrases: DataFrame) -> Lookup:
+        """Each phrase whose terms all occur, with those ``terms`` rarest first."""
         each_term = F.posexplode("terms").alias("offset", "term")
         uses = phrases.select("phrase_id", F.size("terms").alias("length"), each_term)
         uses = uses.withColumn("term_id", F.xxhash64("term"))
@@ -119,7 +117,7 @@ class InvertedIndex:
         counted = Lookup(vocabulary.counts_in(self._postings, "term_id")).join(uses, ["term_id"])
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "offset", "term_id", "term")))
         plans = counted.groupBy("phrase_id", "length").agg(rarest_first.alias("terms"))
-        return vocabulary, Lookup(plans.where(F.size("terms") == F.col("length")))
+        return Lookup(plans.where(F.size("terms") == F.col("length")))
 
 
 def _stretch(position: Column) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from feedtide.llm.corpus import Lookup, row_key, whole_text, without_documents
 from feedtide.llm.kernels.minhash import full_sets, sketch
 from feedtide.operators.graph import connected_components
+from feedtide.operators.skew import lookup_join
 from feedtide.storage.scratch import Stored
 
 
@@ -117,12 +118,12 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, scratch:
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = Lookup(entries.groupBy("bucket").count().where("count > 1"))
     centrality = F.sum("count").over(Window.partitionBy("node"))
-    members = scratch.enter_context(Stored(shared.join(entries, ["bucket"]).withColumn("centrality", centrality))).rows
+    members = scratch.enter_context(Stored(shared.pick(entries, ["bucket"]).withColumn("centrality", centrality))).rows
     centres = Lookup(members.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "size")).alias("centre")))
     spokes = centres.join(members, ["bucket"]).where(F.col("node") != F.col("centre.node"))
 
     wanted = Lookup(nodes.join(members, "node", "left_semi").select("keeper.row_key", "node"))
-    wanted_texts = texts.join(wanted.side, "row_key").select("node", "text").distinct()
+    wanted_texts = wanted.pick(texts, ["row_key"]).select("node", "text").distinct()
     shingled = wanted_texts.mapInArrow(partial(full_sets, likeness.shingle_words), "node long, shingles array<long>")
     sets = scratch.enter_context(Stored(shingled)).rows
 
@@ -141,8 +142,10 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, scratch:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> Stored:
-    """Those pairs of nodes whose whole sets are alike. Only the first one's set travels with each pair."""
-    with_sets = pairs.toDF("node", "other").distinct().join(sets, "node").join(sets.toDF("other", "others"), "other")
+    """Those pairs of nodes whose whole sets are alike. The second of a pair may be in very many pairs."""
+    distinct = Stored(pairs.toDF("node", "other").distinct())
+    with_others = lookup_join(distinct.rows, sets.toDF("other", "others"), ["other"], row_count=distinct.count)
+    with_sets = with_others.join(sets, "node")
     shared = F.array_intersect("shingles", "others")
     sizes = (F.size(shingles).cast("long") for shingles in (shared, "shingles", "others"))
     return Stored(with_sets.where(likeness.is_reached(*sizes)).select("node", "other"))
@@ -169,14 +172,14 @@ def _pairs_across_components(sets: DataFrame, likeness: Likeness, scratch: ExitS
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "shingle")).cast("long")
     ranked = common.join(uses, ["shingle"]).select("shingle", "root", "node", "size", left.alias("left"))
     left, size = F.col("left"), F.col("size")
-    larger = scratch.enter_context(Stored(ranked.where(likeness.is_reached(left, size, left)))).rows
-    smaller = larger.where(likeness.is_reached(left, size, size)).toDF(
+    larger = scratch.enter_context(Stored(ranked.where(likeness.is_reached(left, size, left))))
+    smaller = larger.rows.where(likeness.is_reached(left, size, size)).toDF(
         "shingle", "other_root", "other", "other_size", "other_left"
     )
     # Meeting the other components before their members keeps a component's own pairs from ever being formed.
     holders = smaller.select("shingle", "other_root").distinct()
     return (
-        larger.join(holders, "shingle")
+        lookup_join(larger.rows, holders, ["shingle"], row_count=larger.count)
         .where(F.col("root") != F.col("other_root"))
         .join(smaller, ["shingle", "other_root"])
         .where(F.struct(size, "node") > F.struct(F.col("other_size").alias("size"), F.col("other").alias("node")))

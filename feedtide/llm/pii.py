@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedtide.functions.evaluation import computed_once, let
 from feedtide.llm.corpus import Lookup, row_key, whole_text
 from feedtide.llm.spans import find_all, or_empty, running, with_slicer
+from feedtide.operators.skew import lookup_join
 from feedtide.storage.scratch import Stored
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
@@ -169,9 +170,10 @@ def _assess(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]
     information = F.log(documents.count() / F.col("with_entity"))
     disclosure = F.try_divide(information + F.log(F.col("with_both") / F.col("with_term")), information)
 
-    def revealing_among(pairs: DataFrame, uses: DataFrame) -> DataFrame:
+    def revealing_among(pairs: Stored, uses: DataFrame) -> DataFrame:
+        with_term = uses.groupBy("term").agg(F.count_distinct("row").alias("with_term"))
         return (
-            pairs.join(uses.groupBy("term").agg(F.count_distinct("row").alias("with_term")), "term")
+            lookup_join(pairs.rows, with_term, ["term"], row_count=pairs.count)
             .groupBy("term")
             .agg(F.max(disclosure).alias("disclosure"))
             .where(F.col("disclosure") >= policy.max_disclosure)
@@ -187,11 +189,11 @@ def _assess(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]
             .where(F.col("contexts") >= policy.min_contexts)
             .join(mentions.rows.groupBy("entity").agg(F.count_distinct("row").alias("with_entity")), "entity")
         ) as together:
-            suspects = Lookup(revealing_among(together.rows, nearby).select("term"))
+            suspects = Lookup(revealing_among(together, nearby).select("term"))
             everywhere = texts.select("row", "row_key", F.posexplode(_terms(F.col("text"))).alias("place", "word"))
             forms = everywhere.select("*", F.posexplode(_forms(F.col("word"), policy)).alias("level", "term"))
-            found = Stored(suspects.join(forms.drop("word").dropna(), ["term"], "left_semi")).rows
-            revealing = Stored(revealing_among(together.rows, found)).rows
+            found = Stored(suspects.pick(forms.drop("word").dropna(), ["term"], "left_semi")).rows
+            revealing = Stored(revealing_among(together, found)).rows
 
     unsafe_classes = revealing.select(F.col("term").alias("class"), F.lit(_REMOVED).alias("instead"))
     replaced = (
@@ -206,7 +208,8 @@ def _with_spans(documents: DataFrame, policy: Policy) -> DataFrame:
     """Each ``document`` as a struct, with its ``text`` and ``spans``."""
     revealing, uses = _assess(documents, policy)
     edits = F.sort_array(F.collect_set(F.struct("place", "replacement")))
-    by_document = Lookup(uses.join(revealing, "term").groupBy("row_key").agg(edits.alias("edits")))
+    replaced = Lookup(revealing.drop("disclosure")).join(uses, ["term"])
+    by_document = Lookup(replaced.groupBy("row_key").agg(edits.alias("edits")))
     keyed = documents.select(F.struct(documents["*"]).alias("document"), row_key(documents).alias("row_key"))
     nested = keyed.join(by_document.side, "row_key", "left")
 
