@@ -3,7 +3,7 @@
 Masking an address is not enough if the surname that always stands beside it stays. Following Sánchez and
 Batet, "C-sanitized" (2016), a term ``t`` discloses the share ``PMI(c; t) / IC(c)`` of the information in a
 protected entity ``c``, with both estimated from counts over the whole corpus. A term that discloses too much
-of any entity is generalised wherever it occurs, or removed if its generalisation would disclose too much as well.
+of any entity is generalised, or removed if its generalisation would disclose too much as well.
 """
 
 from __future__ import annotations
@@ -89,14 +89,15 @@ class Policy:
     """What to protect, and how strictly.
 
     A term occurs with an entity if it lies within ``context_chars`` of it. It is revealing if it discloses
-    ``max_disclosure`` or more of the entity, where 1 means that it occurs nowhere else, and if it does so in
-    ``min_contexts`` differently worded places: copies of one passage are no evidence. ``generalise`` maps a
-    lower-case term to the name of a wider class, or to null.
+    ``max_disclosure`` or more of the entity, where 1 means that it occurs nowhere else. A document with any
+    protected entity loses all revealing terms. Other documents lose only the established ones, which occur with
+    their entity in ``min_contexts`` documents and as many wordings: copies of one passage are no evidence.
+    ``generalise`` maps a lower-case term to the name of a wider class, or to null.
     """
 
     detectors: Sequence[Detector] = PERSONAL_DATA
     max_disclosure: float = 0.9
-    min_contexts: int = 2
+    min_contexts: int = 3
     context_chars: int = 100
     generalise: Callable[[Column], Column] = by_prefix
 
@@ -151,7 +152,7 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each revealing ``term`` of the corpus, with its greatest ``disclosure`` and its ``replacement``.
+    """Each revealing ``term`` with its greatest ``disclosure``, ``is_established`` and ``replacement``.
 
     An entity that is in every document carries no information, so nothing reveals it.
     """
@@ -169,14 +170,15 @@ def _assess(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]
     )
     information = F.log(documents.count() / F.col("with_entity"))
     disclosure = F.try_divide(information + F.log(F.col("with_both") / F.col("with_term")), information)
+    is_established = F.least("with_both", "contexts") >= policy.min_contexts
 
     def revealing_among(pairs: Stored, uses: DataFrame) -> DataFrame:
         with_term = uses.groupBy("term").agg(F.count_distinct("row").alias("with_term"))
         return (
             lookup_join(pairs.rows, with_term, ["term"], row_count=pairs.count)
+            .where(disclosure >= policy.max_disclosure)
             .groupBy("term")
-            .agg(F.max(disclosure).alias("disclosure"))
-            .where(F.col("disclosure") >= policy.max_disclosure)
+            .agg(F.max(disclosure).alias("disclosure"), F.bool_or(is_established).alias("is_established"))
         )
 
     with Stored(_mentions(texts, policy)) as mentions:
@@ -186,7 +188,6 @@ def _assess(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]
         with Stored(
             nearby.groupBy("entity", "term")
             .agg(F.count_distinct("row").alias("with_both"), F.count_distinct("wording").alias("contexts"))
-            .where(F.col("contexts") >= policy.min_contexts)
             .join(mentions.rows.groupBy("entity").agg(F.count_distinct("row").alias("with_entity")), "entity")
         ) as together:
             suspects = Lookup(revealing_among(together, nearby).select("term"))
@@ -199,7 +200,7 @@ def _assess(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]
     replaced = (
         revealing.withColumn("class", policy.generalise(F.col("term")))
         .join(unsafe_classes, "class", "left")
-        .select("term", "disclosure", F.coalesce("instead", "class", F.lit(_REMOVED)).alias("replacement"))
+        .select(*revealing.columns, F.coalesce("instead", "class", F.lit(_REMOVED)).alias("replacement"))
     )
     return replaced, found.where(F.col("level") == 0)
 
@@ -207,7 +208,7 @@ def _assess(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]
 def _with_spans(documents: DataFrame, policy: Policy) -> DataFrame:
     """Each ``document`` as a struct, with its ``text`` and ``spans``."""
     revealing, uses = _assess(documents, policy)
-    edits = F.sort_array(F.collect_set(F.struct("place", "replacement")))
+    edits = F.sort_array(F.collect_set(F.struct("place", "replacement", "is_established")))
     replaced = Lookup(revealing.drop("disclosure")).join(uses, ["term"])
     by_document = Lookup(replaced.groupBy("row_key").agg(edits.alias("edits")))
     keyed = documents.select(F.struct(documents["*"]).alias("document"), row_key(documents).alias("row_key"))
@@ -216,12 +217,16 @@ def _with_spans(documents: DataFrame, policy: Policy) -> DataFrame:
     def masked(detector: Detector, match: Column) -> Column:
         return _span(detector.kind, match, F.lit(f"[{detector.kind.upper()}]"))
 
-    def edited(terms: Column) -> Column:
-        return F.transform("edits", lambda edit: _span("term", terms[edit["place"]], edit["replacement"]))
+    def with_terms(entities: Column) -> Column:
+        due = F.filter("edits", lambda edit: edit["is_established"] | (F.size(entities) > 0))
+
+        def edited(terms: Column) -> Column:
+            return F.transform(due, lambda edit: _span("term", terms[edit["place"]], edit["replacement"]))
+
+        return F.concat(entities, or_empty(F.when(F.size(due) > 0, let(find_all(text, _TERM), edited))))
 
     text = F.col("text")
-    term_spans = or_empty(F.when(F.col("edits").isNotNull(), let(find_all(text, _TERM), edited)))
-    spans = computed_once(F.concat(_entities(text, policy, masked), term_spans))
+    spans = computed_once(let(_entities(text, policy, masked), with_terms))
     return nested.withColumn("text", whole_text("document.text")).select("document", "text", spans.alias("spans"))
 
 

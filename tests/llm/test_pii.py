@@ -66,16 +66,16 @@ def test_detectors_match_their_plain_patterns(spark):
 def test_disclosure_is_mutual_information_over_information_content(spark):
     disclosure = pytest.approx(math.log(99 * 3 / (3 * 4)) / math.log(99 / 3))
     assert rows_of(revealing_terms(documents(spark, LETTERS))) == [
-        ("marlow", disclosure, "mar*"),
-        ("zyx*", disclosure, "[REMOVED]"),
-        ("zyxon", disclosure, "[REMOVED]"),
+        ("marlow", disclosure, True, "mar*"),
+        ("zyx*", disclosure, True, "[REMOVED]"),
+        ("zyxon", disclosure, True, "[REMOVED]"),
     ]
     assert revealing_terms(documents(spark, LETTERS), Policy(max_disclosure=0.95)).count() == 0
 
 
-def test_revealing_terms_go_everywhere_and_nothing_else_changes(either_spark):
-    copied = [(200, "copied notice 10.0.0.7")] * 3
-    odd = [(None, "\ufeff+4222222222222\ufeff call"), (300, None), (301, "")]
+def test_established_terms_go_everywhere_and_others_only_beside_personal_data(either_spark):
+    copied = [*[(200, "Quill has 10.0.0.7")] * 3, (201, "a quill")]
+    odd = [(None, "\ufeff+4222222222222\ufeff today"), (300, None), (301, "")]
     original = documents(either_spark, LETTERS + copied + odd)
     expected = [
         (1, "write to mar* [REMOVED] at [EMAIL] today"),
@@ -83,8 +83,9 @@ def test_revealing_terms_go_everywhere_and_nothing_else_changes(either_spark):
         (3, "today [EMAIL] has [REMOVED], mar*"),
         (4, "😀 [REMOVED] has mar* at home"),
         *LETTERS[4:],
-        *[(200, "copied notice [IP]")] * 3,
-        (None, "\ufeff[PHONE]\ufeff call"),
+        *[(200, "[REMOVED] has [IP]")] * 3,
+        (201, "a quill"),
+        (None, "\ufeff[PHONE]\ufeff today"),
         *odd[1:],
     ]
     sanitised = sanitise_documents(original)

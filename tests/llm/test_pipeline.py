@@ -25,15 +25,16 @@ def write_corpus(spark, folder, texts: dict[int, str | None]) -> str:
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
-    # The address is made up.
-    texts = {1: text(1), 2: None, 3: f"{text(1)} again", 4: f"{text(4)} {text(9, 20)}", 5: f"ann@example.org {text(5)}"}
+    # The address is made up. The words beside it occur elsewhere too, so they do not reveal it.
+    letter = f"{text(1, 30)} {text(5)}"
+    texts = {1: text(1), 2: None, 3: f"{text(1)} again", 4: f"{text(4)} {text(9, 20)}", 5: f"ann@example.org {letter}"}
     data_dir = write_corpus(spark, tmp_path, texts)
     docs = original = read_corpus(spark, data_dir, "documents")
     for (_, stage), left in zip(corpus_pipeline.STAGES, [[1, 3, 4, 5], [1, 4, 5], [1, 5], [1, 5]]):
         docs = materialize(stage(spark, docs, data_dir))
         assert docs.dtypes == original.dtypes
         assert rows_of(docs, "doc_id") == [(doc_id,) for doc_id in left]
-    final = [(1, text(1)), (5, f"[EMAIL] {text(5)}")]
+    final = [(1, text(1)), (5, f"[EMAIL] {letter}")]
     assert rows_of(docs) == [(doc_id, body, "xx", "site", len(body)) for doc_id, body in final]
     layout = corpus_pipeline.pack(spark, docs, data_dir)
     assert rows_of(layout, *layout.columns[:5]) == pieces_by_hand(final, Vocabulary.load(BYTE_VOCABULARY), 1024)
