@@ -1,8 +1,8 @@
 """A positional inverted index over a corpus, built and searched with built-in functions alone.
 
 The index is a Parquet table with one posting for each word. It is partitioned by document: each task
-inverts its own documents into a segment sorted by term, so building it needs no shuffle, and even the
-commonest word's postings are spread over all segments. It can be searched any number of times.
+inverts an even share of the documents into a segment sorted by term. So no posting is shuffled, and even
+the commonest word's postings are spread over all segments. It can be searched any number of times.
 """
 
 from __future__ import annotations
@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 from feedtide.llm.corpus import Lookup, row_key, whole_text
 from feedtide.storage.scratch import Stored
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one, the separators are a single table lookup to the JVM. Each range would be a test of its own.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _DOCUMENT = "struct<doc_id: long, row_key: string, n_words: long>"
 # Only a document's first posting describes it. One without words has a posting without a term.
 _POSTINGS = f"term_id long, term string, serial long, position int, document {_DOCUMENT}"
-_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(32 * 2**20)}
+# Sorted terms compress well without a dictionary, which would have to be held in memory.
+_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 * 2**20),
+}
 # Positions meet in stretches of this many, so that a word repeated all over a long text is no hot key.
 _STRETCH = 64
 
@@ -44,7 +52,10 @@ class InvertedIndex:
         """Index every word of rows of ``(doc_id, text)`` into a new folder."""
         described = F.struct("doc_id", "row_key", F.size("words")).cast(_DOCUMENT)
         postings = (
-            documents.select("doc_id", row_key(documents).alias("row_key"), words_of(whole_text()).alias("words"))
+            documents.select("doc_id", row_key(documents).alias("row_key"), "text")
+            # Postings take some twenty times the room of their text, so a whole input split's are too many to sort.
+            .hint("rebalance", "row_key")
+            .select("doc_id", "row_key", words_of(whole_text()).alias("words"))
             .select(F.monotonically_increasing_id().alias("serial"), described.alias("document"), "words")
             .select("serial", "document", F.posexplode_outer("words").alias("position", "word"))
             .withColumn("term", term_of(F.col("word")))
