@@ -75,6 +75,8 @@ class SegmentTokenizer:
 
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
+        # Segments are remembered here, and the library's own cache would stay in the worker after every task.
+        tokenizer.model._resize_cache(0)
         self.merge = tokenizer.model.tokenize
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
