@@ -28,6 +28,8 @@ from feedtide.storage.scratch import Stored, read_together
 _PIECE_KEY = ("doc_id", "piece", "start", "length", "ids_crc32")
 # A round has at most about this many slots for each waiting item.
 _SLOTS_PER_ITEM = 4
+# Once this many of the longest item fit into a sequence, sequences are also opened by the items' total length.
+_SMALL_ITEMS_PER_SEQUENCE = 6
 
 
 def document_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
@@ -94,7 +96,7 @@ def best_fit(items: DataFrame, capacity: int) -> DataFrame:
 def _stored_round(items: DataFrame, **figures: Column) -> Stored:
     waiting = F.when(F.col("sequence_id").isNull(), F.col("length"))
     sizes = {"waiting": F.count(waiting), "shortest": F.min(waiting), "longest": F.max(waiting)}
-    return Stored(items, last_id=F.max("sequence_id"), **sizes, **figures)
+    return Stored(items, last_id=F.max("sequence_id"), volume=F.sum(waiting), **sizes, **figures)
 
 
 def _placed(rounds: list[Stored]) -> DataFrame:
@@ -117,21 +119,30 @@ def _next_round(rounds: list[Stored], capacity: int) -> Stored:
         .groupBy("sequence_id")
         .agg((capacity - F.sum(length)).alias("length"))
         .where(length >= figures["shortest"]),
+        room=F.zeroifnull(F.sum(length)),
         wide=F.count_if(length >= longest),
         most_slots=F.max(slots),
         roomy=F.count_if(F.floor(length / shortest_leading) > slots),
     )
     max_slots = _SLOTS_PER_ITEM * math.ceil(figures["waiting"] / max(gaps.figures["wide"], 1))
-    offers = F.explode(F.array_repeat("sequence_id", F.least(slots, F.lit(max_slots)).cast("int")))
+    offered = gaps.rows.select("sequence_id", "length", F.least(slots, F.lit(max_slots)).alias("slots"))
+    next_id = 1 + max(done.figures["last_id"] or 0 for done in rounds)
+    needed = math.ceil((figures["volume"] - gaps.figures["room"]) / capacity)
+    if needed > 0 and per_sequence >= _SMALL_ITEMS_PER_SEQUENCE:
+        # No packing can do without these. Offering them now spares a round for each class of small items.
+        empty = gaps.rows.sparkSession.range(next_id, next_id + needed)
+        offered = offered.union(empty.select("id", F.lit(capacity), F.lit(per_sequence)))
+        next_id += needed
+
+    offers = F.explode(F.array_repeat("sequence_id", F.col("slots").cast("int")))
     waiting = rounds[-1].rows.where(F.col("sequence_id").isNull())
-    both = waiting.unionByName(gaps.rows.select("length", offers.alias("sequence_id")), allowMissingColumns=True)
+    both = waiting.unionByName(offered.select("length", offers.alias("sequence_id")), allowMissingColumns=True)
     places = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     order = [F.desc("length"), F.desc_nulls_last("sequence_id"), F.xxhash64("item")]
     in_order = Stored(both.orderBy(*order).withColumns(places))
 
     # While gaps may hold more leading items than they had slots for, another round is better than new sequences.
     may_open = gaps.figures["roomy"] <= 1 and (gaps.figures["most_slots"] or 0) <= max_slots
-    next_id = 1 + max(done.figures["last_id"] or 0 for done in rounds)
     opened = F.when(F.lit(may_open) & (length >= shortest_leading), next_id + F.floor(F.col("rank") / per_sequence))
     sequence_id = F.coalesce("match", opened).alias("sequence_id")
     result = _stored_round(_swept(in_order.rows).select("item", "length", sequence_id))

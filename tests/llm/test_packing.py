@@ -6,11 +6,12 @@ import random
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from feedtide.llm import queries
+from feedtide.llm import packing, queries
 from feedtide.llm.packing import best_fit, document_pieces, fill_sequences, pack_documents
 from feedtide.llm.vocabulary import Vocabulary
 from tests.building import frame
@@ -64,6 +65,15 @@ def test_as_few_sequences_as_best_fit_decreasing(cramped_spark, shape):
     assert checked_sequences(layout, 100) <= 1.01 * sequences_by_hand([length for _, length in items], 100)
 
 
+def test_a_corpus_of_short_items_takes_few_rounds(spark, monkeypatch):
+    rng, next_round = random.Random(5), Mock(wraps=packing._next_round)
+    monkeypatch.setattr(packing, "_next_round", next_round)
+    lengths = [rng.randint(1, 50) for _ in range(8_000)]
+    layout = best_fit(frame(spark, zip(lengths), "length int"), 1024).collect()
+    assert checked_sequences(layout, 1024) <= 1 + sequences_by_hand(lengths, 1024)
+    assert next_round.call_count <= 8
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_an_item_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="between 1 and 10"):
