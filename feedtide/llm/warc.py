@@ -153,7 +153,10 @@ def resolve_revisits(records: DataFrame, permitted_headers: Collection[str] = PE
         .select(key.alias("response_key"), F.struct(*details, "payload").alias("original"))
         .dropDuplicates(["response_key"])
     )
-    joined = lookup_join(revisits.rows, originals, ["response_key"], "left", revisits.count)
+    # Revisits without an original go around the join, where they would all have the same key.
+    has_original = F.col("response_key").isNotNull()
+    matched = lookup_join(revisits.rows.where(has_original), originals, ["response_key"], "left", revisits.count)
+    joined = matched.unionByName(revisits.rows.where(~has_original), allowMissingColumns=True)
 
     is_resolved = F.col("outcome") == "resolved"
     merged = _merged(F.col("original.headers"), F.col("revisit.headers"), permitted_headers)
