@@ -22,12 +22,15 @@ from feedtide.llm.kernels.buffers import bounds_of, flat_bytes, from_flat_bytes,
 
 ID_TYPE = np.dtype("<u4")
 
-_PUNCTUATION = ".,;:!?"
+_PUNCTUATION = '.,;:!?")*#$%&@'
 _SPECIAL_OPENERS = "<["
 # The first UTF-8 bytes of all that may be white space or a special token, which ends a text as far as splitting goes.
 _UNSAFE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *_SPECIAL_OPENERS.encode()]
 # Latin, Greek and Cyrillic. No two of their letters compose into one.
 _END_OF_ALPHABETS = 0x500
+# The two UTF-8 bytes of accented Latin-1 letters and of Cyrillic ones. Those that end the signs × and ÷ are left out.
+_LETTER_LEADS = [0xC3, 0xD0, 0xD1]
+_LETTER_ENDS = [byte for byte in range(0x80, 0xC0) if byte not in "×÷".encode()]
 _MAX_REMEMBERED_SEGMENTS = 400_000
 _MAX_REMEMBERED_LENGTH = 48
 
@@ -93,6 +96,8 @@ class SegmentTokenizer:
 
     def ids(self, segment: str) -> bytes:
         """A segment's ids, as 32-bit integers."""
+        if self._is_plain_word(segment):
+            return array("I", [token.id for token in self.merge(segment.translate(self._spellings))]).tobytes()
         ids = []
         for pre_token in self.pre_tokens(segment):
             if pre_token in self._special:
@@ -118,7 +123,10 @@ class SegmentTokenizer:
 
 
 class _Remembered(dict):
-    """A function of segments that remembers a bounded number of its results."""
+    """A function of segments that remembers a bounded number of its results.
+
+    Common words come up early, so when it is full it forgets the segments that came last.
+    """
 
     def __init__(self, compute: Callable):
         self._compute = compute
@@ -126,7 +134,8 @@ class _Remembered(dict):
     def __missing__(self, segment: str):
         result = self._compute(segment)
         if len(self) >= _MAX_REMEMBERED_SEGMENTS:
-            self.clear()
+            for _ in range(len(self) // 4):
+                self.popitem()
         if len(segment) <= _MAX_REMEMBERED_LENGTH:
             self[segment] = result
         return result
@@ -144,14 +153,18 @@ def _among(data: np.ndarray, members: bytes | list[int]) -> np.ndarray:
 def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All texts' segments in a row, and the bounds between texts.
 
-    A cut lies before the last white space ahead of a visible character, and between a letter and punctuation.
+    A cut lies before the last white space ahead of a visible character, after it too if it is a line break, and
+    between a letter and punctuation.
     """
     data, text_bounds = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = _among(data[:-1], b" \n") & ~_among(data[1:], _UNSAFE_LEADS)
     # What follows a text's last byte belongs to the next text.
     is_cut[text_bounds - 1] = False
-    is_cut[1:-1] |= _among(data[:-1], string.ascii_letters.encode()) & _among(data[1:], _PUNCTUATION.encode())
+    is_cut[1:] |= is_cut[:-1] & (data == ord("\n"))
+    ends_letter = _among(data, string.ascii_letters.encode()).copy()
+    ends_letter[1:] |= _among(data[:-1], _LETTER_LEADS) & _among(data[1:], _LETTER_ENDS)
+    is_cut[1:-1] |= ends_letter[:-1] & _among(data[1:], _PUNCTUATION.encode())
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return from_flat_bytes(data, cuts, pa.string()), np.searchsorted(cuts, text_bounds)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import string
 import zlib
 from itertools import accumulate, pairwise
 
@@ -33,6 +34,8 @@ def test_segments_give_the_ids_of_the_whole_text(vocabulary):
     parts += map(chr, range(0xA0, 0x520, 7))
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(8_000)]
     texts += [f"{letter} a{letter} {letter}{letter}" for letter in map(chr, range(0x600))]
+    texts += [f"a{letter}. \n{letter}, {letter}!\n\n{letter}s" for letter in map(chr, range(0x600))]
+    texts += [f"é{mark}{other}s a{mark}{other}" for mark in string.punctuation for other in string.punctuation]
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
     encoded = tokenizing.encoded_batches(vocabulary.definition, 7, [batch.slice(0, 9), batch.slice(9)])
     actual = [ids[start:stop].tolist() for _, ids, bounds in encoded for start, stop in pairwise(bounds)]
@@ -41,6 +44,14 @@ def test_segments_give_the_ids_of_the_whole_text(vocabulary):
     assert counted["n_tokens"].to_pylist() == [len(ids) - 1 for ids in actual]
 
 
+def test_ids_do_not_depend_on_what_is_remembered(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_SEGMENTS", 20)
+    texts = [" ".join(prose(seed % 3, 200)) for seed in range(6)]
+    batches = [pa.record_batch({"doc_id": [0], "text": [text]}) for text in texts]
+    actual = [ids.tolist() for _, ids, _ in tokenizing.encoded_batches(vocabulary.definition, 7, batches)]
+    assert actual == [[*library_ids(vocabulary, text), 7] for text in texts]
+
+
 def test_a_vocabulary_string_that_the_merges_never_reach_is_no_shortcut():
     spec = json.loads(Vocabulary.load(queries.BYTE_VOCABULARY).definition) | {"added_tokens": []}
     spec["model"]["vocab"] = {token: number for number, token in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
