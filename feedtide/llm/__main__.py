@@ -9,6 +9,7 @@ from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedtide.llm import chat, decontamination, language, near_duplicates, packing, pii, quality, warc
 from feedtide.llm.token_counts import count_tokens
@@ -37,7 +38,9 @@ def _filter_quality(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _format_chats(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cut conversations into formatted windows with loss masks."""
-    return chat.format_conversations(spark.read.parquet(args.input), chat.Budget(args.tokens, args.history_tokens))
+    budget = chat.Budget(args.tokens, args.history_tokens, args.history_turns)
+    exact_tokens = F.col(args.token_column) if args.token_column else None
+    return chat.format_conversations(spark.read.parquet(args.input), budget, exact_tokens)
 
 
 def _pack(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -95,6 +98,8 @@ def build_parser() -> ArgumentParser:
     chats = command("format-chats", _format_chats)
     chats.add_argument("--tokens", type=int, default=chat.Budget.tokens, help="budget of a window")
     chats.add_argument("--history-tokens", type=int, default=chat.Budget.history_tokens, help="part kept for history")
+    chats.add_argument("--history-turns", type=int, default=chat.Budget.history_turns, help="most turns to repeat")
+    chats.add_argument("--token-column", help="column with each text's exact tokens; else they are estimated")
     deduplicate = command("deduplicate", _deduplicate)
     deduplicate.add_argument("--shingle-words", type=int, default=5, help="words in a shingle")
     languages = command("filter-languages", _filter_languages)

@@ -40,6 +40,7 @@ def inputs(spark, tmp_path_factory):
         ("deduplicate {0}/documents {1}", "doc_id", [1, 3]),
         ("decontaminate {0}/documents {1} --benchmark={0}/benchmark", "doc_id", [1, 2]),
         ("format-chats {0}/conversations {1}", "conv_id", [5]),
+        ("format-chats {0}/conversations {1} --token-column=conv_id --history-turns=0", "n_tokens", [10]),
         ("resolve-revisits {0}/crawl.warc {1}", "payload", [b"page"]),
         (f"count-tokens {{0}}/documents {{1}} {TOKENIZER}", "n_bytes", [1, len(STORY), len(STORY)]),
         (f"pack {{0}}/documents {{1}} {TOKENIZER} --end-id=2", "size(lengths)", [3]),
