@@ -88,10 +88,12 @@ def by_prefix(term: Column) -> Column:
 class Policy:
     """What to protect, and how strictly.
 
-    A term occurs with an entity if it lies within ``context_chars`` of it. It is revealing if it discloses
-    ``max_disclosure`` or more of the entity, where 1 means that it occurs nowhere else. A document with any
-    protected entity loses all revealing terms. Other documents lose only the established ones, which occur with
-    their entity in ``min_contexts`` documents and as many wordings: copies of one passage are no evidence.
+    A term occurs with an entity if a document holds both, however far apart, and the term is no part of the
+    entity. It is revealing if it discloses ``max_disclosure`` or more of the entity, where 1 means that it occurs
+    nowhere else, and it either lies within ``context_chars`` of it somewhere or is established. An established term
+    occurs with its entity in ``min_contexts`` documents and as many wordings: copies of one passage are no
+    evidence. The wording is that of the entity's context if the term lies in it, and else that of the document.
+    A document with any protected entity loses all revealing terms, and other documents only the established ones.
     ``generalise`` maps a lower-case term to the name of a wider class, or to null.
     """
 
@@ -127,20 +129,33 @@ def _forms(word: Column, policy: Policy) -> Column:
     return F.array(F.lower(word), policy.generalise(F.lower(word)))
 
 
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each mention of an entity: the number of its ``row``, the ``entity`` and the terms of its ``context``."""
+def _all_forms(words: Column, policy: Policy) -> Column:
+    return F.flatten(F.transform(words, lambda word: _forms(word, policy)))
+
+
+def _holders(texts: DataFrame, policy: Policy) -> DataFrame:
+    """For each text that holds an entity: the number of its ``row``, its ``mentions``, ``words`` and ``wording``.
+
+    A mention has its ``entity``, the words of its ``context`` and hashes of its ``own`` terms, which it overlaps.
+    """
     text, reach = F.col("text"), policy.context_chars
 
     def named(detector: Detector, match: Column) -> Column:
-        return match.withField("value", F.concat_ws(":", F.lit(detector.kind), detector.identity(match["value"])))
+        return match.withField("name", F.concat_ws(":", F.lit(detector.kind), detector.identity(match["value"])))
 
     def in_context(between: Callable[[Column, Column], Column], match: Column) -> Column:
         # The text is padded. One more character is read on each side, and a term that touches it is out of reach.
         before = between(match["start"], match["start"] + reach + 1)
         after = between(match["end"] + reach + 1, match["end"] + 2 * (reach + 1))
         around = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|{_TERM}\z", "")
-        # Only a digest of the entity is stored.
-        return F.struct(F.unhex(F.md5(match["value"])).alias("entity"), _terms(around).alias("context"))
+        head, tail = F.regexp_extract(before, rf"{_TERM}\z", 0), F.regexp_extract(after, rf"\A{_TERM}", 0)
+        own = _all_forms(_terms(F.concat(head, match["value"], tail)), policy)
+        # Only digests of the entity are stored, and the text's words are sorted so that they do not spell it out.
+        return F.struct(
+            F.unhex(F.md5(match["name"])).alias("entity"),
+            _terms(around).alias("context"),
+            F.transform(own, lambda term: F.xxhash64(term)).alias("own"),
+        )
 
     def all_in_context(matches: Column) -> Column:
         padding = F.lit(" " * (reach + 1))
@@ -148,7 +163,80 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
         found = with_slicer(padded, lambda between: F.transform(matches, lambda match: in_context(between, match)))
         return F.when(F.size(matches) > 0, found)
 
-    return texts.select("row", F.inline(let(_entities(text, policy, named), all_in_context)))
+    return (
+        texts.withColumn("mentions", computed_once(let(_entities(text, policy, named), all_in_context)))
+        .where(F.col("mentions").isNotNull())
+        .withColumn("words", _terms(text))
+        .select("row", "mentions", F.sort_array("words").alias("words"), _wording("words").alias("wording"))
+    )
+
+
+def _wording(words: str) -> Column:
+    return F.xxhash64(F.lower(F.concat_ws(" ", words)))
+
+
+def _each_term(rows: DataFrame, words: Column, policy: Policy, *kept: str) -> DataFrame:
+    """The ``kept`` columns with a ``term`` for each form of each word."""
+    each_word = rows.select(*kept, F.explode(words).alias("word"))
+    return each_word.select(*kept, F.explode(_forms(F.col("word"), policy)).alias("term")).dropna(subset="term")
+
+
+def _disclosure(document_count: int, with_both: str = "with_both") -> Column:
+    information = F.log(document_count / F.col("with_entity"))
+    return F.try_divide(information + F.log(F.col(with_both) / F.col("with_term")), information)
+
+
+def _suspect_pairs(holders: DataFrame, document_count: int, policy: Policy) -> Stored:
+    """``(term, with_entity, with_both, is_established)`` for each entity and each term that may reveal it.
+
+    The commoner a term, the less it discloses. So a term that is harmless going by its number of holders alone is
+    harmless in the corpus too.
+    """
+    use = ["entity", "row", "term"]
+    mentions = holders.select("row", "wording", F.inline("mentions"))
+    contexts = mentions.withColumn("wording", _wording("context"))
+    near = _each_term(contexts, F.array_distinct("context"), policy, "entity", "row", "wording")
+    own = mentions.select("entity", "row", F.explode("own").alias("hash")).groupBy("entity", "row", "hash").count()
+    entities = mentions.select("entity", "row", "wording").distinct()
+    # A context also has the rest of a word that its entity cuts through, which is no word of the text.
+    vocabulary = F.array_distinct(_all_forms(F.array_union("words", F.flatten("mentions.context")), policy))
+    held = holders.select(F.explode(vocabulary).alias("term")).dropna()
+
+    def recurs(count: str) -> Column:
+        # What only one document has is either counted as near or cannot be established.
+        return F.col(count) >= min(policy.min_contexts, 2)
+
+    with (
+        Lookup(held.groupBy("term").agg(F.count("*").alias("with_term"))) as term_counts,
+        Lookup(entities.groupBy("entity").agg(F.count("*").alias("with_entity"))) as entity_counts,
+        Lookup(entity_counts.join(entities, ["entity"]).where(recurs("with_entity"))) as recurring,
+    ):
+        searched = holders.join(recurring.side, "row", "left_semi")
+        terms = _each_term(searched, F.col("words"), policy, "row")
+        far = (
+            term_counts.join(terms.groupBy("row", "term").agg(F.count("*").alias("uses")), ["term"])
+            .where(recurs("with_term"))
+            .join(recurring.side, "row")
+            # At best, a term is in all of the entity's documents.
+            .where(_disclosure(document_count, with_both="with_entity") >= policy.max_disclosure)
+            .withColumn("hash", F.xxhash64("term"))
+            .join(own, ["entity", "row", "hash"], "left")
+            .where(F.col("uses") > F.zeroifnull("count"))
+            .join(near, use, "left_anti")
+        )
+        uses = near.withColumn("is_near", F.lit(True))
+        uses = uses.unionByName(far.select(*near.columns, F.lit(False).alias("is_near")))
+        with_both, wordings = F.count_distinct("row"), F.count_distinct("wording")
+        is_established = F.least(with_both, wordings) >= policy.min_contexts
+        counted = uses.groupBy("entity", "term").agg(
+            with_both.alias("with_both"), is_established.alias("is_established"), F.bool_or("is_near").alias("is_near")
+        )
+        with Stored(counted.where(F.col("is_near") | F.col("is_established"))) as pairs:
+            return Stored(
+                entity_counts.join(term_counts.join(pairs.rows, ["term"]), ["entity"])
+                .where(_disclosure(document_count) >= policy.max_disclosure)
+                .select("term", "with_entity", "with_both", "is_established")
+            )
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -162,39 +250,27 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
 def _assess(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
     """The revealing terms, and rows of ``(row_key, place, term)`` that include all their uses.
 
-    The commoner a term, the less it discloses. So a term that is harmless going by its uses beside entities alone
-    is harmless in the corpus too, and only the few others need to be looked for in all texts.
+    Only the few terms that the texts with entities leave suspect need to be looked for in all texts.
     """
     texts = documents.select(
         F.monotonically_increasing_id().alias("row"), row_key(documents).alias("row_key"), whole_text().alias("text")
     )
-    information = F.log(documents.count() / F.col("with_entity"))
-    disclosure = F.try_divide(information + F.log(F.col("with_both") / F.col("with_term")), information)
-    is_established = F.least("with_both", "contexts") >= policy.min_contexts
-
-    def revealing_among(pairs: Stored, uses: DataFrame) -> DataFrame:
-        with_term = uses.groupBy("term").agg(F.count_distinct("row").alias("with_term"))
-        return (
+    document_count = documents.count()
+    disclosure = _disclosure(document_count)
+
+    with Stored(_holders(texts, policy)) as holders:
+        pairs = _suspect_pairs(holders.rows, document_count, policy)
+    with pairs, Lookup(pairs.rows.select("term").distinct()) as suspects:
+        everywhere = texts.select("row", "row_key", F.posexplode(_terms(F.col("text"))).alias("place", "word"))
+        forms = everywhere.select("*", F.posexplode(_forms(F.col("word"), policy)).alias("level", "term"))
+        found = Stored(suspects.pick(forms.drop("word").dropna(), ["term"], "left_semi")).rows
+        with_term = found.groupBy("term").agg(F.count_distinct("row").alias("with_term"))
+        revealing = Stored(
             lookup_join(pairs.rows, with_term, ["term"], row_count=pairs.count)
             .where(disclosure >= policy.max_disclosure)
             .groupBy("term")
-            .agg(F.max(disclosure).alias("disclosure"), F.bool_or(is_established).alias("is_established"))
-        )
-
-    with Stored(_mentions(texts, policy)) as mentions:
-        wording = F.xxhash64(F.lower(F.concat_ws(" ", "context")))
-        words = mentions.rows.withColumn("wording", wording).withColumn("word", F.explode(F.array_distinct("context")))
-        nearby = words.select("entity", "row", "wording", F.explode(_forms(F.col("word"), policy)).alias("term"))
-        with Stored(
-            nearby.groupBy("entity", "term")
-            .agg(F.count_distinct("row").alias("with_both"), F.count_distinct("wording").alias("contexts"))
-            .join(mentions.rows.groupBy("entity").agg(F.count_distinct("row").alias("with_entity")), "entity")
-        ) as together:
-            suspects = Lookup(revealing_among(together, nearby).select("term"))
-            everywhere = texts.select("row", "row_key", F.posexplode(_terms(F.col("text"))).alias("place", "word"))
-            forms = everywhere.select("*", F.posexplode(_forms(F.col("word"), policy)).alias("level", "term"))
-            found = Stored(suspects.pick(forms.drop("word").dropna(), ["term"], "left_semi")).rows
-            revealing = Stored(revealing_among(together, found)).rows
+            .agg(F.max(disclosure).alias("disclosure"), F.bool_or("is_established").alias("is_established"))
+        ).rows
 
     unsafe_classes = revealing.select(F.col("term").alias("class"), F.lit(_REMOVED).alias("instead"))
     replaced = (

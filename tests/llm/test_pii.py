@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -93,6 +94,70 @@ def test_established_terms_go_everywhere_and_others_only_beside_personal_data(ei
     assert rows_of(sanitised) == rows_of(documents(either_spark, expected))
 
 
+FILLER = "write to market today at home " * 5
+
+
+def test_a_name_far_from_its_address_goes_but_one_off_and_copied_words_stay(spark):
+    letters = [(number, f"Zyxon {word} {FILLER}mz@example.org") for number, word in enumerate(["oak", "elm", "fir"])]
+    copies = [(3, f"Quill {FILLER}10.0.0.7")] * 3
+    others = [(4, "ask zyxon"), *((number, FILLER) for number in range(5, 100))]
+    rows = letters + copies + others
+    expected = [
+        (doc_id, re.sub("[Zz]yxon", "[REMOVED]", text).replace("mz@example.org", "[EMAIL]").replace("10.0.0.7", "[IP]"))
+        for doc_id, text in rows
+    ]
+    assert rows_of(find_personal_data(documents(spark, rows)), "doc_id", "sanitised") == in_order(expected)
+
+
+def revealing_by_hand(texts: list[str], policy: Policy) -> dict[str, tuple[float, bool]]:
+    def forms(words: list[re.Match]) -> set[str]:
+        return {word[0] for word in words} | {f"{word[0][:3]}*" for word in words if len(word[0]) > 3}
+
+    with_term, near, reach = Counter(), set(), policy.context_chars
+    with_entity, with_both, wordings = defaultdict(set), defaultdict(set), defaultdict(set)
+    for row, text in enumerate(texts):
+        words, places = list(re.finditer("[a-z0-9]+", text)), defaultdict(list)
+        with_term.update(forms(words))
+        for _, start, end in spans_by_hand(text):
+            places[text[start:end]].append((start, end))
+        for entity, spans in places.items():
+            with_entity[entity].add(row)
+            outside = [[word for word in words if word.end() <= start or word.start() >= end] for start, end in spans]
+            contexts = [
+                [word for word in others if word.start() >= start - reach and word.end() <= end + reach]
+                for others, (start, end) in zip(outside, spans)
+            ]
+            free = [word for word in words if all(word in others for others in outside)]
+            for term in forms(sum(contexts, free)):
+                passages = [context for context in contexts if term in forms(context)]
+                near.update([(entity, term)] if passages else [])
+                with_both[entity, term].add(row)
+                wordings[entity, term].update(tuple(word[0] for word in passage) for passage in passages or [words])
+    revealing = {}
+    for (entity, term), rows in with_both.items():
+        disclosure = 1 + math.log(len(rows) / with_term[term]) / math.log(len(texts) / len(with_entity[entity]))
+        is_established = min(len(rows), len(wordings[entity, term])) >= policy.min_contexts
+        if disclosure >= policy.max_disclosure and (is_established or (entity, term) in near):
+            greatest, was_established = revealing.get(term, (0, False))
+            revealing[term] = max(greatest, disclosure), was_established or is_established
+    return revealing
+
+
+def test_terms_and_entities_are_counted_together_over_whole_documents(either_spark):
+    rng = random.Random(5)
+    texts = [f"zyxon {FILLER * (number > 1)}mz@example.org {FILLER * number}" for number in range(1, 9)]
+    for _ in range(150):
+        person, other = rng.randrange(30), rng.randrange(30)
+        rare = [f"u{person}@example.org"] * 2 + [f"10.0.0.{person}", f"u{person}", f"{person}name", f"{other}name"]
+        words = FILLER.split() * 3 + rng.sample(rare, rng.randrange(6))
+        texts += [" ".join(rng.sample(words, len(words)))] * rng.choice([1, 1, 1, 3])
+    texts += [FILLER] * 500
+    expected = revealing_by_hand(texts, Policy())
+    assert expected["zyxon"] == (1, True)
+    found = revealing_terms(documents(either_spark, enumerate(texts))).collect()
+    assert {row.term: (pytest.approx(row.disclosure), row.is_established) for row in found} == expected
+
+
 def test_given_phrases_can_be_protected(spark):
     rows = [(1, "Grey Fever and quorin"), (2, "quorin and grey fever")]
     rows += [(number, "and fever") for number in range(3, 9)]
