@@ -33,7 +33,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that quote ten words of a benchmark item, exactly or nearly, or all of a shorter one."""
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 

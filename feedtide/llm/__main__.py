@@ -65,7 +65,7 @@ def _filter_languages(spark: SparkSession, args: Namespace) -> DataFrame:
 def _decontaminate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the documents that quote no benchmark item."""
     documents, benchmark = map(spark.read.parquet, (args.input, args.benchmark))
-    return decontamination.drop_contaminated(documents, benchmark, args.window_words)
+    return decontamination.drop_contaminated(documents, benchmark, args.window_words, args.slack)
 
 
 def _write_tokens(spark: SparkSession, args: Namespace) -> None:
@@ -108,6 +108,7 @@ def build_parser() -> ArgumentParser:
     decontaminate = command("decontaminate", _decontaminate)
     decontaminate.add_argument("--benchmark", required=True, help="table of item_id and text")
     decontaminate.add_argument("--window-words", type=int, default=10, help="words that make a quotation")
+    decontaminate.add_argument("--slack", type=int, default=2, help="places that its words may be off; 0 for exact")
     command("resolve-revisits", _resolve_revisits)
 
     count, pack, write = map(command, ("count-tokens", "pack", "write-tokens"), (_count_tokens, _pack, _write_tokens))

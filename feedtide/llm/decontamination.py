@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +28,21 @@ def _windows(text: Column, width: int) -> Column:
     return let(F.transform(words_of(text), term_of), runs)
 
 
-def contamination_in_index(
-    index: InvertedIndex, benchmark: DataFrame, window_words: int = 10, slack: int = 2
-) -> DataFrame:
-    """As ``find_contamination``, with each document's ``row_key``, over an index that is kept for many benchmarks."""
+def _search(index: InvertedIndex, benchmark: DataFrame, window_words: int, slack: int) -> tuple[DataFrame, DataFrame]:
+    """The benchmark's windows as ``(phrase_id, item_id)``, and their occurrences in the index."""
     if window_words < 1 or slack < 0:
         raise ValueError("a window needs at least one word, and the slack must not be negative")
     windows = benchmark.select("item_id", F.explode(_windows(whole_text(), window_words)).alias("terms"))
     phrases = Stored(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id())).rows
-    sources = Lookup(windows.join(phrases, "terms").select("phrase_id", "item_id").distinct())
-    matches = Stored(index.search(phrases, slack)).rows
+    return windows.join(phrases, "terms").select("phrase_id", "item_id").distinct(), index.search(phrases, slack)
+
+
+def contamination_in_index(
+    index: InvertedIndex, benchmark: DataFrame, window_words: int = 10, slack: int = 2
+) -> DataFrame:
+    """As ``find_contamination``, with each document's ``row_key``, over an index that is kept for many benchmarks."""
+    windows, occurrences = _search(index, benchmark, window_words, slack)
+    sources, matches = Lookup(windows), Stored(occurrences).rows
 
     is_exact = F.col("drift") == 0
     covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
@@ -59,10 +66,11 @@ def contamination_in_index(
     )
 
 
-def _contamination(documents: DataFrame, benchmark: DataFrame, window_words: int, slack: int) -> DataFrame:
+def _with_index(documents: DataFrame, read: Callable[[InvertedIndex], DataFrame]) -> DataFrame:
+    """What ``read`` finds in a temporary index of the documents."""
     folder = scratch_folder(documents.sparkSession, "index")
     index = InvertedIndex.build(documents, str(folder / "postings"))
-    report = Stored(contamination_in_index(index, benchmark, window_words, slack))
+    report = Stored(read(index))
     folder.remove()
     return report.rows
 
@@ -78,9 +86,20 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     not listed, and a repeated item counts once. Documents with null or repeated ids each give a row. Other
     columns are ignored, no documents give no rows, and an empty benchmark contaminates nothing.
     """
-    return _contamination(documents, benchmark, window_words, slack).drop("row_key")
+    report = _with_index(documents, lambda index: contamination_in_index(index, benchmark, window_words, slack))
+    return report.drop("row_key")
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10, slack: int = 2) -> DataFrame:
+    """The documents, with all their columns, in which no window of the benchmark occurs.
+
+    A window of ``window_words`` words also counts if they are up to ``slack`` places off, as after light editing.
+    A shorter item must occur exactly, since a few words often stand close together by chance.
+    """
 
+    def quoting(index: InvertedIndex) -> DataFrame:
+        _, occurrences = _search(index, benchmark, window_words, slack)
+        quotes = occurrences.where((F.col("drift") == 0) | (F.col("length") == window_words))
+        return Lookup(quotes.select("serial").distinct()).pick(index.documents, ["serial"], "left_semi")
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The documents, with all their columns, in which no window of the benchmark occurs."""
-    return without_documents(documents, _contamination(documents, benchmark, window_words, 0).where("contaminated"))
+    return without_documents(documents, _with_index(documents, quoting))

@@ -69,6 +69,16 @@ def test_only_the_quoting_documents_go(spark):
     assert rows_of(kept) == rows_of(documents(spark, clean))
 
 
+def test_lightly_edited_quotations_of_full_windows_go(either_spark):
+    # The item and its edits are made up for the test.
+    item = prose(2, 12)
+    rows = [(count, " ".join([*item[:6], *["um"] * count, *item[6:]])) for count in range(4)]
+    corpus = documents(either_spark, [*rows, (4, "red old fox"), (5, "a red fox")])
+    items = benchmark(either_spark, [(1, " ".join(item)), (2, "red fox")])
+    assert rows_of(drop_contaminated(corpus, items), "doc_id") == [(3,), (4,)]
+    assert rows_of(drop_contaminated(corpus, items, slack=0), "doc_id") == [(1,), (2,), (3,), (4,)]
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b")]), ([(1, "a b")], [])])
 def test_empty_tables(spark, rows, items):
     found = find_contamination(documents(spark, rows), benchmark(spark, items))
