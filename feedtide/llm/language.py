@@ -63,7 +63,9 @@ def train_text_model(labelled: DataFrame, max_examples: int = 2_000) -> TextMode
     languages raise ``ValueError``.
     """
     examples = labelled.select("lang", "text").where(F.col("lang") != UNDETERMINED)
-    sizes = dict(examples.groupBy("lang").count().take(_MAX_LANGUAGES + 1))
+    # Thinning keeps or drops all copies of a text together, so they count once.
+    distinct_texts = F.count_distinct(F.xxhash64(whole_text()))
+    sizes = dict(examples.groupBy("lang").agg(distinct_texts).take(_MAX_LANGUAGES + 1))
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {_MAX_LANGUAGES} languages")
     languages = (UNDETERMINED, *sorted(sizes))

@@ -88,6 +88,14 @@ def test_without_labels_or_rows(spark, model):
     assert identified(spark, model, []) == {}
 
 
+def test_copies_do_not_thin_out_the_examples(spark):
+    def weights(rows):
+        return train_text_model(frame(spark, rows, "text string, lang string"), max_examples=5).weights
+
+    labelled = [(said_in(language, seed), language) for language in ("aa", "bb") for seed in range(30)]
+    assert (weights(labelled + labelled[:1] * 3_000) == weights(labelled)).all()
+
+
 def test_markup_is_read_and_removed(spark):
     pages = {
         "<HTML class=x LANG='De-CH'><p>Hallo</p>": ("de", ["Hallo"]),
