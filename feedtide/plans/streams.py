@@ -79,14 +79,14 @@ def stream_rows_written_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding post counts in which a redelivered post counts only once."""
     counts = stateful.distinct_post_counts(stream_posts(spark, data_dir).select("post_id", "event_time"))
-    return run_to_table(stream_group(spark, data_dir, "posts"), "distinct_totals", counts)
+    return run_to_table(stream_group(spark, data_dir, "posts", state_per_row=True), "distinct_totals", counts)
 
 
 def stream_match_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that are withdrawn soon after they arrive, from the post and delete streams joined."""
     posts = stream_posts(spark, data_dir).withColumn("position", row_position())
     matches = stateful.match_deletes(posts, stream_table(spark, data_dir, "delete_notices"))
-    return run_to_table(stream_group(spark, data_dir, "posts"), "withdrawn_posts", matches)
+    return run_to_table(stream_group(spark, data_dir, "posts", state_per_row=True), "withdrawn_posts", matches)
 
 
 def stream_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

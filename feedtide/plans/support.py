@@ -39,13 +39,20 @@ def captured_topic(data_dir: str) -> CapturedTopic:
     return CapturedTopic(table_path(data_dir, "post_topic"))
 
 
-def state_partitions(spark: SparkSession, data_dir: str, table: str) -> int:
+def state_partitions(spark: SparkSession, data_dir: str, table: str, state_per_row: bool = False) -> int:
     """Partitions of state for a stream over a stored table.
 
     Spark does not adapt their number as it does in batch, and each costs a file per micro-batch. So
     it follows the table's size, up to the session's shuffle partitions.
+
+    In every micro-batch, each partition's task also sends the driver metrics for all partitions, which
+    costs the square of their number. Counts are far smaller than their table, so once every core has a
+    partition, theirs grow only with the square root of its size. Set ``state_per_row`` for a stream
+    that remembers single rows: its tasks stay small only if partitions grow in proportion.
     """
     wanted = math.ceil(estimated_bytes(read_table(spark, data_dir, table)) / _INPUT_BYTES_PER_STATE_PARTITION)
+    if not state_per_row:
+        wanted = max(min(wanted, spark.sparkContext.defaultParallelism), math.isqrt(wanted))
     return min(max(wanted, _MIN_STATE_PARTITIONS), shuffle_partitions(spark))
 
 
@@ -56,11 +63,16 @@ def state_settings(spark: SparkSession, data_dir: str, table: str) -> dict[str,
 
 
 def stream_group(
-    spark: SparkSession, data_dir: str, table: str, settings: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    settings: Mapping[str, str] | None = None,
+    state_per_row: bool = False,
 ) -> StreamGroup:
     """A group with fresh state, sized for streams over a stored table."""
     all_settings = {**state_settings(spark, data_dir, table), **(settings or {})}
-    return StreamGroup(scratch_folder(spark, "state"), state_partitions(spark, data_dir, table), all_settings)
+    partitions = state_partitions(spark, data_dir, table, state_per_row)
+    return StreamGroup(scratch_folder(spark, "state"), partitions, all_settings)
 
 
 def trend_settings(spark: SparkSession, data_dir: str, table: str = "post_topic") -> TrendSettings:

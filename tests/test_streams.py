@@ -16,8 +16,8 @@ from feedtide.operators import trends
 from feedtide.operators.parsing import decode_posts
 from feedtide.operators.windows import Windows
 from feedtide.plans import sql_statement, support
-from feedtide.plans.streams import stream_late_posts
-from feedtide.plans.trend_tables import live_trend_service
+from feedtide.plans.streams import stream_drop_redeliveries, stream_late_posts, stream_match_deletes
+from feedtide.plans.trend_tables import live_trend_service, trend_tables_restart
 from feedtide.session import SHUFFLE_PARTITIONS, scoped_settings
 from feedtide.sources.layout import load_layout
 from feedtide.storage.results import FolderStore
@@ -204,6 +204,31 @@ def test_state_is_sized_by_the_backlog(spark, odd_dir, monkeypatch):
     assert sized == TrendSettings(state_partitions=500, stream_settings=ROCKSDB_STATE)
 
 
+def test_the_squared_partitions_of_a_count_grow_no_faster_than_the_backlog(spark, odd_dir, monkeypatch):
+    def partitions(megabytes):
+        monkeypatch.setattr(support, "estimated_bytes", lambda rows: megabytes * 2**20)
+        return support.trend_settings(spark, odd_dir).state_partitions
+
+    assert spark.sparkContext.defaultParallelism == 8
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: "500"}):
+        assert [partitions(size) for size in (0, 16, 40, 400, 1_600, 40_000)] == [2, 4, 8, 10, 20, 100]
+
+
+@pytest.mark.parametrize(
+    ("query", "partitions"), [(trend_tables_restart, 8), (stream_drop_redeliveries, 12), (stream_match_deletes, 12)]
+)
+def test_only_state_per_post_is_split_in_proportion_to_the_backlog(spark, odd_dir, monkeypatch, query, partitions):
+    catch_up, groups = StreamGroup.catch_up, []
+    monkeypatch.setattr(StreamGroup, "catch_up", lambda group: groups.append(group) or catch_up(group))
+    monkeypatch.setattr(support, "estimated_bytes", lambda rows: 48 * 2**20)
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: "16"}):
+        rows = query(spark, odd_dir).toArrow()
+    assert_same_table(rows, run_sql(sql_statement(query.__name__), odd_dir))
+    state = groups[0].state
+    saved = [state / output / "state" / "0" for output in state.names() if not output.startswith(READER)]
+    assert {sum(name.isdigit() for name in operator.names()) for operator in saved} == {partitions}
+
+
 def test_a_group_leaves_the_session_settings_as_they_were(spark, folder, topic):
     before = spark.conf.getAll
     group = StreamGroup(folder / "state", 1, stateful.EPISODE_SETTINGS)
