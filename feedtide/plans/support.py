@@ -20,6 +20,7 @@ from feedtide.streaming.sinks import parquet_sink
 
 _INPUT_BYTES_PER_STATE_PARTITION = 4 * 2**20
 _MIN_STATE_PARTITIONS = 2
+_ROW_STATE_SPLIT = 4
 # About half a million posts.
 _MAX_INPUT_BYTES_PER_CORE_ON_HEAP = 64 * 2**20
 
@@ -45,15 +46,14 @@ def state_partitions(spark: SparkSession, data_dir: str, table: str, state_per_r
     Spark does not adapt their number as it does in batch, and each costs a file per micro-batch. So
     it follows the table's size, up to the session's shuffle partitions.
 
-    In every micro-batch, each partition's task also sends the driver metrics for all partitions, which
-    costs the square of their number. Counts are far smaller than their table, so once every core has a
-    partition, theirs grow only with the square root of its size. Set ``state_per_row`` for a stream
-    that remembers single rows: its tasks stay small only if partitions grow in proportion.
+    In every micro-batch, each partition's task also reports metrics for all partitions, which costs the
+    square of their number. So once every core has a partition, they grow only with the square root of
+    the table's size. Set ``state_per_row`` for a stream that remembers single rows: its state is far
+    larger than a count's, and is split into several times as many.
     """
     wanted = math.ceil(estimated_bytes(read_table(spark, data_dir, table)) / _INPUT_BYTES_PER_STATE_PARTITION)
-    if not state_per_row:
-        wanted = max(min(wanted, spark.sparkContext.defaultParallelism), math.isqrt(wanted))
-    return min(max(wanted, _MIN_STATE_PARTITIONS), shuffle_partitions(spark))
+    most = max(spark.sparkContext.defaultParallelism, math.isqrt(wanted)) * (_ROW_STATE_SPLIT if state_per_row else 1)
+    return min(max(min(wanted, most), _MIN_STATE_PARTITIONS), shuffle_partitions(spark))
 
 
 def state_settings(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:

@@ -214,6 +214,16 @@ def test_the_squared_partitions_of_a_count_grow_no_faster_than_the_backlog(spark
         assert [partitions(size) for size in (0, 16, 40, 400, 1_600, 40_000)] == [2, 4, 8, 10, 20, 100]
 
 
+def test_the_squared_partitions_of_state_per_post_grow_no_faster_than_the_backlog(spark, odd_dir, monkeypatch):
+    def partitions(megabytes):
+        monkeypatch.setattr(support, "estimated_bytes", lambda rows: megabytes * 2**20)
+        return support.state_partitions(spark, odd_dir, "posts", state_per_row=True)
+
+    assert spark.sparkContext.defaultParallelism == 8
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: "500"}):
+        assert [partitions(size) for size in (0, 16, 40, 200, 400, 1_600, 40_000)] == [2, 4, 10, 32, 40, 80, 400]
+
+
 @pytest.mark.parametrize(
     ("query", "partitions"), [(trend_tables_restart, 8), (stream_drop_redeliveries, 12), (stream_match_deletes, 12)]
 )
