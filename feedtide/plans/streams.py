@@ -37,7 +37,8 @@ def stream_late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     deliveries = Deliveries(read_timed_posts(spark, data_dir).select("received_at", "event_time"))
     counts = trends.post_counts(deliveries.stream(spark))
-    closed = run_to_table(stream_group(spark, data_dir, "posts"), "closed_totals", counts, deliveries)
+    group = stream_group(spark, data_dir, "posts", deliveries=deliveries)
+    closed = run_to_table(group, "closed_totals", counts, deliveries)
     losses = delay_losses(deliveries.read(), [SLIDING.delay // MINUTE], trigger_period=HOUR).first()
     log.info("%d posts came too late for some windows, and %d for all", losses.partly_lost_posts, losses.lost_posts)
     return closed
@@ -47,7 +48,8 @@ def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per minute for long runs: each minute is appended once, after a minute's wait, and forgotten."""
     deliveries = Deliveries(read_posts(spark, data_dir).select("received_at", "event_time"))
     counts = trends.PER_MINUTE.stored_form(trends.minute_counts(deliveries.stream(spark)))
-    return run_to_table(stream_group(spark, data_dir, "posts"), "closed_minutes", counts, deliveries)
+    group = stream_group(spark, data_dir, "posts", deliveries=deliveries)
+    return run_to_table(group, "closed_minutes", counts, deliveries)
 
 
 def stream_latest_window_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def stream_latest_window_snapshots(spark: SparkSession, data_dir: str) -> DataFr
     deliveries = Deliveries(read_posts(spark, data_dir).select("received_at", "event_time", "hashtags"))
     folder = scratch_folder(spark, "snapshots")
     store = FolderStore(folder / "tables")
-    group = stream_group(spark, data_dir, "posts")
+    group = stream_group(spark, data_dir, "posts", deliveries=deliveries)
     table = trends.HASHTAGS
     group.add(table.name, StoredOutput(store).sink(table, trends.hashtag_counts(deliveries.stream(spark))))
 
@@ -69,7 +71,7 @@ def stream_latest_window_snapshots(spark: SparkSession, data_dir: str) -> DataFr
 def stream_rows_written_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery, the rows that the running job read, found without a time, and wrote."""
     deliveries = Deliveries(read_posts(spark, data_dir).select("received_at", "event_time"))
-    group = stream_group(spark, data_dir, "posts")
+    group = stream_group(spark, data_dir, "posts", deliveries=deliveries)
     job = LoggedVolumeJob(deliveries.stream(spark), scratch_folder(spark, "volume"), group)
     for delivery in deliveries.arrive():
         job.process(delivery)
@@ -128,7 +130,7 @@ def stream_gazetteer_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     gazetteer = LiveGazetteer(scratch_folder(spark, "gazetteer"))
     gazetteer.start(read_table(spark, data_dir, "gazetteer"))
     posts = decode_posts(deliveries.stream(spark), load_layout(), ["location"]).select("event_time", "location")
-    group = stream_group(spark, data_dir, "post_topic")
+    group = stream_group(spark, data_dir, "post_topic", deliveries=deliveries)
     counts = live_country_counts(group, posts, gazetteer).drop("window_end")
     table = scratch_folder(spark, "countries")
     group.add("countries", parquet_sink(counts, table))

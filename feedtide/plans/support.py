@@ -40,7 +40,9 @@ def captured_topic(data_dir: str) -> CapturedTopic:
     return CapturedTopic(table_path(data_dir, "post_topic"))
 
 
-def state_partitions(spark: SparkSession, data_dir: str, table: str, state_per_row: bool = False) -> int:
+def state_partitions(
+    spark: SparkSession, data_dir: str, table: str, state_per_row: bool = False, deliveries: Deliveries | None = None
+) -> int:
     """Partitions of state for a stream over a stored table.
 
     Spark does not adapt their number as it does in batch, and each costs a file per micro-batch. So
@@ -48,11 +50,14 @@ def state_partitions(spark: SparkSession, data_dir: str, table: str, state_per_r
 
     In every micro-batch, each partition's task also reports metrics for all partitions, which costs the
     square of their number. So once every core has a partition, they grow only with the square root of
-    the table's size. Set ``state_per_row`` for a stream that remembers single rows: its state is far
-    larger than a count's, and is split into several times as many.
+    a batch's size: the whole table, or the average of its ``deliveries``, each of which pays that cost
+    anew. Set ``state_per_row`` for a stream that remembers single rows: its state is far larger than a
+    count's, and is split into several times as many.
     """
     wanted = math.ceil(estimated_bytes(read_table(spark, data_dir, table)) / _INPUT_BYTES_PER_STATE_PARTITION)
-    most = max(spark.sparkContext.defaultParallelism, math.isqrt(wanted)) * (_ROW_STATE_SPLIT if state_per_row else 1)
+    batches = max(len(deliveries.names), 1) if deliveries else 1
+    split = _ROW_STATE_SPLIT if state_per_row else 1
+    most = max(spark.sparkContext.defaultParallelism, math.isqrt(wanted // batches)) * split
     return min(max(min(wanted, most), _MIN_STATE_PARTITIONS), shuffle_partitions(spark))
 
 
@@ -68,17 +73,20 @@ def stream_group(
     table: str,
     settings: Mapping[str, str] | None = None,
     state_per_row: bool = False,
+    deliveries: Deliveries | None = None,
 ) -> StreamGroup:
     """A group with fresh state, sized for streams over a stored table."""
     all_settings = {**state_settings(spark, data_dir, table), **(settings or {})}
-    partitions = state_partitions(spark, data_dir, table, state_per_row)
+    partitions = state_partitions(spark, data_dir, table, state_per_row, deliveries)
     return StreamGroup(scratch_folder(spark, "state"), partitions, all_settings)
 
 
-def trend_settings(spark: SparkSession, data_dir: str, table: str = "post_topic") -> TrendSettings:
+def trend_settings(
+    spark: SparkSession, data_dir: str, table: str = "post_topic", deliveries: Deliveries | None = None
+) -> TrendSettings:
     """The main job's default settings, with state sized for a stored table."""
     return TrendSettings(
-        state_partitions=state_partitions(spark, data_dir, table),
+        state_partitions=state_partitions(spark, data_dir, table, deliveries=deliveries),
         stream_settings=state_settings(spark, data_dir, table),
     )
 

@@ -41,7 +41,7 @@ def trend_tables_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = Deliveries(read_table(spark, data_dir, "post_topic", spread=True))
     store = FolderStore(folder / "tables")
     output = StoredOutput(store, history=folder / "history")
-    settings = trend_settings(spark, data_dir)
+    settings = trend_settings(spark, data_dir, deliveries=deliveries)
     job = trend_job(deliveries, country_tagger(spark, data_dir), output, folder / "state", settings)
     for _ in deliveries.arrive():
         job.catch_up()

@@ -87,6 +87,7 @@ def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = Deliveries(located_posts(spark, data_dir).select("received_at", "event_time", "country"))
     counts = country_counts(deliveries.stream(spark))
     history = CountryHistory(scratch_folder(spark, "country-history"))
-    history.add_streamed(run_to_table(stream_group(spark, data_dir, "posts"), "countries", counts, deliveries))
+    group = stream_group(spark, data_dir, "posts", deliveries=deliveries)
+    history.add_streamed(run_to_table(group, "countries", counts, deliveries))
     arrived = deliveries.read()
     return history.repair(arrived, latest_time(arrived))

@@ -26,7 +26,7 @@ from feedtide.streaming.group import ROCKSDB_STATE, StreamGroup
 from feedtide.streaming.monitoring import total
 from feedtide.streaming.sinks import parquet_sink, windows_sink
 from feedtide.streaming.stateful import READER
-from tests.building import SEVEN_POSTS, at, deliver, moment, post, write_tables
+from tests.building import SEVEN_POSTS, at, deliver, moment, payload, post, write_tables
 from tests.comparing import assert_same_table, rows_of, run_sql
 
 ONE_PARTITION = TrendSettings(state_partitions=1)
@@ -239,6 +239,28 @@ def test_only_state_per_post_is_split_in_proportion_to_the_backlog(spark, odd_di
     assert {sum(name.isdigit() for name in operator.names()) for operator in saved} == {partitions}
 
 
+@pytest.mark.parametrize("query", [trend_tables_restart, stream_late_posts])
+def test_more_hours_at_the_same_rate_add_no_state_partitions(spark, tmp_path, monkeypatch, query):
+    class Sized(Exception):
+        pass
+
+    def stop_once_sized(group, state, state_partitions, settings):
+        raise Sized(state_partitions)
+
+    def partitions(hours):
+        posts = [post(hour, at(60 * hour)) for hour in range(hours)]
+        records = [(row["post_id"], 0, row["received_at"], None, payload(row)) for row in posts]
+        data_dir = write_tables(tmp_path / str(hours), posts=posts, post_topic=records)
+        monkeypatch.setattr(support, "estimated_bytes", lambda rows: hours * 400 * 2**20)
+        with pytest.raises(Sized) as sized:
+            query(spark, data_dir)
+        return sized.value.args[0]
+
+    monkeypatch.setattr(StreamGroup, "__init__", stop_once_sized)
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: "500"}):
+        assert [partitions(hours) for hours in (0, 1, 4, 25)] == [2, 10, 10, 10]
+
+
 def test_a_group_leaves_the_session_settings_as_they_were(spark, folder, topic):
     before = spark.conf.getAll
     group = StreamGroup(folder / "state", 1, stateful.EPISODE_SETTINGS)
